@@ -84,9 +84,9 @@ class Boosting:
         )
 
 
-OIL_FOREST = Forest(n_estimators=400, max_depth=6)
+OIL_FOREST = Forest(n_estimators=400, max_depth=5)
 RISK_FOREST = Forest(n_estimators=500, max_depth=5)
-OIL_BOOSTING = Boosting(n_estimators=15, max_depth=4, step_size=0.1)
+OIL_BOOSTING = Boosting(n_estimators=12, max_depth=3, step_size=0.3)
 
 
 @dataclass(frozen=True)
