@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from welltally.concurrency import run_together
 from welltally.functions.calendar import period_of_day
 from welltally.jobs.medallion import archived_loads
-from welltally.operators.upsert import same_partitions, upsert
-from welltally.plans.gold import MONTHLY_SUMS, derive_kpis, monthly_totals
+from welltally.operators.upsert import upsert
+from welltally.plans.gold import MONTHLY_SUMS, derive_kpis, monthly_totals, stack_days
 from welltally.sources.feeds import COSTS, FEEDS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.scratch import staged
 from welltally.streaming.silver import merge_into_silver
 from welltally.tables import BY_MONTH, INCREMENTAL_KPIS, SILVER
 
@@ -37,17 +36,21 @@ def apply_load(lake: Lakehouse, number: int, load: Mapping[Feed, DataFrame]) ->
         totals = _totals(lake.read(SILVER[PRODUCTION]), lake.read(SILVER[COSTS]))
         upsert(lake, INCREMENTAL_KPIS, _kpi_rows(lake, totals))
         return
-    touched = readings.select(WELL_PERIOD).union(costs.select(WELL_PERIOD)).distinct()
-    with staged(lake.spark, touched) as touched:
-        upsert(lake, INCREMENTAL_KPIS, _affected_rows(lake, touched, quotes))
+    touched = readings.select(WELL_PERIOD).union(costs.select(WELL_PERIOD))
+    resummed = touched.agg(F.collect_set("period")).first()[0]
+    repriced = quotes.agg(F.collect_set(period_of_day("fecha"))).first()[0]
+    if resummed or repriced:
+        rows = _affected_rows(lake, touched.distinct(), resummed, repriced)
+        upsert(lake, INCREMENTAL_KPIS, rows, within=F.col("period") >= min(resummed + repriced))
 
 
-def _affected_rows(lake: Lakehouse, touched: DataFrame, quotes: DataFrame) -> DataFrame:
+def _affected_rows(
+    lake: Lakehouse, touched: DataFrame, resummed: list[int], repriced: list[int]
+) -> DataFrame:
     """Touched well-months are summed from silver; all others reuse their stored, unrounded sums."""
-    months = same_partitions(touched, INCREMENTAL_KPIS)
+    months = F.col("period").isin(resummed)
     production, costs = (lake.read(SILVER[feed]).where(months) for feed in (PRODUCTION, COSTS))
     fresh = BY_MONTH.assign(_totals(production, costs)).join(touched, WELL_PERIOD, "semi")
-    repriced = quotes.agg(F.collect_set(period_of_day("fecha"))).first()[0]
     is_changed = F.col("fresh.totals").isNotNull() | F.col("period").isin(repriced)
 
     histories = (
@@ -68,7 +71,8 @@ def _affected_rows(lake: Lakehouse, touched: DataFrame, quotes: DataFrame) -> Da
 
 
 def _totals(production: DataFrame, costs: DataFrame) -> DataFrame:
-    sums = monthly_totals(production, costs, F.expr("int(min(batch_id)) AS first_load"))
+    first_load = F.expr("int(min(batch_id) FILTER (WHERE is_reading)) AS first_load")
+    sums = monthly_totals(stack_days(production, costs), first_load)
     totals = F.struct(*MONTHLY_SUMS.values()).alias("totals")
     return sums.select("pozo_id", "mes", "first_load", totals)
 

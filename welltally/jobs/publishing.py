@@ -20,7 +20,7 @@ def publish_forecasts(lake: Lakehouse, forecasts: DataFrame) -> None:
     """
     table, stored = PREDICTION_HISTORY, None
     if lake.exists(table):
-        stored = lake.read(table).where(same_partitions(table.partition.assign(forecasts), table))
+        stored = lake.read(table).where(same_partitions(forecasts, table))
     lake.replace_partitions(table, last_batches(forecasts, rivals=stored))
 
 

@@ -1,4 +1,4 @@
-"""MERGE for Parquet tables, at a cost that follows the change instead of the table."""
+"""MERGE for Parquet tables, which touches only the partitions that the changes fall into."""
 
 from __future__ import annotations
 
@@ -9,15 +9,21 @@ from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.sources.scratch import staged
 
 
-def upsert(lake: Lakehouse, table: Table, changes: DataFrame, on_match: str = "new") -> Column:
+def upsert(
+    lake: Lakehouse,
+    table: Table,
+    changes: DataFrame,
+    on_match: str = "new",
+    within: Column | None = None,
+) -> None:
     """Insert the keys that ``table`` lacks and update those it has. Null counts as a key value.
 
     ``changes`` holds each key once. ``on_match`` is SQL over the structs ``new`` and ``old`` that
     gives the row to keep; if it is idempotent, so is the upsert, also after a stop halfway.
 
-    Only the partitions that the changes fall into are read. Those that merely gain keys are
-    appended to; only those in which a stored row really changes are rewritten. Returns a filter
-    that narrows the table to where the changes may lie.
+    Only the partitions that the changes fall into are read; a caller who knows them saves a pass
+    with the filter ``within``. Partitions that merely gain keys are appended to, and only those in
+    which a stored row really changes are rewritten.
     """
     if not lake.exists(table):
         write = lake.append if table.partition else lake.replace
@@ -26,42 +32,39 @@ def upsert(lake: Lakehouse, table: Table, changes: DataFrame, on_match: str = "n
         merged = _merge(changes, lake.read(table), table, on_match, "full")
         lake.replace(table, merged.select("merged.*"))
     else:
-        return _upsert_partitions(lake, table, changes, on_match)
-    return F.lit(True)
+        touched = same_partitions(changes, table) if within is None else within
+        stored = lake.read(table).where(touched)
+        matched = _merge(table.partition.assign(changes), stored, table, on_match, "left")
+        _apply(lake, table, matched)
 
 
 def same_partitions(rows: DataFrame, table: Table) -> Column:
-    """A filter that prunes ``table`` to the partitions occurring in ``rows``."""
+    """A filter that prunes ``table`` to the partitions that ``rows`` fall into."""
     column = table.partition.column
-    return F.col(column).isin(rows.agg(F.collect_set(column)).first()[0])
+    placed = rows if column in rows.columns else table.partition.assign(rows)
+    return F.col(column).isin(placed.agg(F.collect_set(column)).first()[0])
 
 
-def _upsert_partitions(lake: Lakehouse, table: Table, changes: DataFrame, on_match: str) -> Column:
-    partition = F.col(table.partition.column)
-    offered, differing = Observation(), Observation()
-    changes = table.partition.assign(changes).observe(offered, F.collect_set(partition).alias("all"))
-    with staged(lake.spark, changes) as changes:
-        touched = partition.isin(list(offered.get["all"]))
-        delta = (
-            _merge(changes, lake.read(table).where(touched), table, on_match, "left")
-            .where("merged IS DISTINCT FROM old")
-            .selectExpr("merged.*", "old IS NOT NULL AS is_update")
-            .observe(
-                differing,
-                F.collect_set(partition).alias("all"),
-                F.collect_set(F.when(F.col("is_update"), partition)).alias("updated"),
-            )
-            .drop("is_update")
+def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
+    partition, differing = F.col(table.partition.column), Observation()
+    differences = (
+        matched.where("merged IS DISTINCT FROM old")
+        .selectExpr("merged.*", "old IS NOT NULL AS is_update")
+        .observe(
+            differing,
+            F.collect_set(partition).alias("all"),
+            F.collect_set(F.when(F.col("is_update"), partition)).alias("updated"),
         )
-        with staged(lake.spark, delta) as delta:
-            if updated := list(differing.get["updated"]):
-                is_updated = partition.isin(updated)
-                stored = lake.read(table).where(is_updated)
-                merged = _merge(delta.where(is_updated), stored, table, "new", "full")
-                lake.rewrite_partitions(table, merged.select("merged.*"))
-            if grown := [value for value in differing.get["all"] if value not in updated]:
-                lake.append(table, delta.where(partition.isin(grown)))
-    return touched
+        .drop("is_update")
+    )
+    with staged(lake.spark, differences) as delta:
+        if updated := list(differing.get["updated"]):
+            is_updated = partition.isin(updated)
+            stored = lake.read(table).where(is_updated)
+            merged = _merge(delta.where(is_updated), stored, table, "new", "full")
+            lake.rewrite_partitions(table, merged.select("merged.*"))
+        if grown := [value for value in differing.get["all"] if value not in updated]:
+            lake.append(table, delta.where(partition.isin(grown)))
 
 
 def _merge(

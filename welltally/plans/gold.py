@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from welltally.functions.calendar import month_start
 from welltally.functions.numeric import round_half_away
 from welltally.operators.expectations import Rule
-from welltally.plans.silver import read_clean
-from welltally.sources.feeds import COSTS, FEEDS, OIL, OPEX, PRICES, PRODUCTION
+from welltally.plans.silver import gather_by_well, read_clean
+from welltally.sources.feeds import COSTS, OIL, OPEX, PRICES, PRODUCTION, Feed
 
 # The monthly sum that each daily measure goes into.
 MONTHLY_SUMS = {
@@ -22,28 +23,55 @@ MONTHLY_SUMS = {
     "capex_usd": "capex_usd",
 }
 
-# The KPI columns in table order, with the decimals they are stored at.
-KPI_DECIMALS = {
-    "oil_bbl": 2,
-    "gas_m3": 2,
-    "agua_bbl": 2,
-    "opex_usd": 2,
-    "capex_usd": 2,
-    "precio_usd_bbl": 2,
-    "lifting_cost_usd_bbl": 4,
-    "ingreso_usd": 2,
-    "margen_usd": 2,
-    "gor": 4,
-    "rentabilidad_pct": 2,
-    "oil_bbl_cum": 2,
-    "capex_cum": 2,
-}
+REVENUE = "(precio_usd_bbl * oil_bbl)"
+MARGIN = f"({REVENUE} - opex_usd)"
+TO_DATE = "OVER (PARTITION BY pozo_id ORDER BY mes ROWS UNBOUNDED PRECEDING)"
 
-# KPIs that come from a subtraction, with the size of what was subtracted.
-OPERAND_SIZES = {
-    "margen_usd": "abs(ingreso_usd) + abs(opex_usd)",
-    "rentabilidad_pct": "100 + abs(rentabilidad_pct)",
-}
+
+@dataclass(frozen=True)
+class Kpi:
+    """A column of the KPI table.
+
+    ``formula`` is SQL over the month's unrounded sums and its price; without one, the column is
+    that sum or price itself. ``needs`` names a sum that not every caller provides. For a
+    difference, ``magnitude`` is the size of its operands; see :func:`round_half_away`.
+    """
+
+    name: str
+    formula: str | None = None
+    decimals: int = 2
+    needs: str = "oil_bbl"
+    magnitude: str | None = None
+
+    def exact(self) -> str:
+        """SQL for the unrounded value, under a name of its own."""
+        return f"{self.formula or self.name} AS exact_{self.name}"
+
+    def stored(self) -> Column:
+        """The :meth:`exact` value as the table holds it."""
+        return round_half_away(f"exact_{self.name}", self.decimals, self.magnitude).alias(self.name)
+
+
+MONTHLY_OIL = Kpi("oil_bbl")
+KPI_COLUMNS = (
+    MONTHLY_OIL,
+    Kpi("gas_m3", needs="gas_m3"),
+    Kpi("agua_bbl", needs="agua_bbl"),
+    Kpi("opex_usd"),
+    Kpi("capex_usd", needs="capex_usd"),
+    Kpi("precio_usd_bbl"),
+    Kpi("lifting_cost_usd_bbl", "if(oil_bbl > 0, opex_usd / oil_bbl, NULL)", decimals=4),
+    Kpi("ingreso_usd", REVENUE),
+    Kpi("margen_usd", MARGIN, magnitude=f"abs({REVENUE}) + abs(opex_usd)"),
+    Kpi("gor", "if(oil_bbl > 0, gas_m3 / oil_bbl, NULL)", decimals=4, needs="gas_m3"),
+    Kpi(
+        "rentabilidad_pct",
+        f"100 * try_divide({MARGIN}, {REVENUE})",
+        magnitude="100 + abs(exact_rentabilidad_pct)",
+    ),
+    Kpi("oil_bbl_cum", f"sum(oil_bbl) {TO_DATE}"),
+    Kpi("capex_cum", f"sum(capex_usd) {TO_DATE}", needs="capex_usd"),
+)
 
 KPI_RULES = (
     Rule("oil_non_negative", "oil_bbl >= 0"),
@@ -77,9 +105,21 @@ def with_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(monthly_prices(prices)), "mes", "left")
 
 
-def monthly_totals(production: DataFrame, costs: DataFrame, *extra: Column) -> DataFrame:
-    """Sums for each well-month with production; ``extra`` aggregates its production rows."""
-    return monthly_sums(production, *extra).join(monthly_sums(costs), ["pozo_id", "mes"], "left")
+def stack_days(production: DataFrame, costs: DataFrame) -> DataFrame:
+    """Both silver tables as one, so that a single aggregation sums them and no join is needed."""
+    readings = production.withColumn("is_reading", F.lit(True))
+    return readings.unionByName(costs, allowMissingColumns=True)
+
+
+def monthly_totals(days: DataFrame, *extra: Column) -> DataFrame:
+    """The sums of :func:`stack_days` for each well-month that has production.
+
+    Undated readings form a month of their own, which undated costs do not belong to.
+    """
+    totals = monthly_sums(days, F.expr("bool_or(is_reading) AS produced"), *extra)
+    costs = (name for name in COSTS.measures if name in days.columns)
+    dated_costs = {name: F.expr(f"if(mes IS NULL, NULL, {name})") for name in costs}
+    return totals.where("produced").drop("produced").withColumns(dated_costs)
 
 
 def derive_kpis(totals: DataFrame, prices: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -87,59 +127,38 @@ def derive_kpis(totals: DataFrame, prices: DataFrame, carry: Sequence[str] = ())
 
     Margin is revenue less opex; capex only accumulates. Everything is rounded last.
     """
-    to_date = "OVER (PARTITION BY pozo_id ORDER BY mes ROWS UNBOUNDED PRECEDING)"
-    exact = (
-        with_price(totals, prices)
-        .selectExpr(
-            "*",
-            "CASE WHEN oil_bbl > 0 THEN opex_usd / oil_bbl END AS lifting_cost_usd_bbl",
-            "CASE WHEN oil_bbl > 0 THEN gas_m3 / oil_bbl END AS gor",
-            "precio_usd_bbl * oil_bbl AS ingreso_usd",
-            "precio_usd_bbl * oil_bbl - opex_usd AS margen_usd",
-            f"sum(oil_bbl) {to_date} AS oil_bbl_cum",
-            f"sum(capex_usd) {to_date} AS capex_cum",
-        )
-        .selectExpr("*", "100 * try_divide(margen_usd, ingreso_usd) AS rentabilidad_pct")
-    )
-    return exact.select("pozo_id", "mes", *map(_stored, KPI_DECIMALS), *carry)
+    kpis = [kpi for kpi in KPI_COLUMNS if kpi.needs in totals.columns]
+    exact = with_price(totals, prices).selectExpr("*", *(kpi.exact() for kpi in kpis))
+    return exact.select("pozo_id", "mes", *(kpi.stored() for kpi in kpis), *carry)
 
 
 def monthly_kpis(production: DataFrame, costs: DataFrame, prices: DataFrame) -> DataFrame:
     """The KPI table from the three silver tables: one row per well and month of production."""
-    return derive_kpis(monthly_totals(production, costs), prices)
+    return derive_kpis(monthly_totals(stack_days(production, costs)), prices)
 
 
 def monthly_oil(production: DataFrame) -> DataFrame:
     """The KPI table's ``oil_bbl``, which needs neither costs nor prices."""
-    return monthly_sums(production).select("pozo_id", "mes", _stored("oil_bbl"))
-
+    exact = monthly_sums(production).selectExpr("pozo_id", "mes", MONTHLY_OIL.exact())
+    return exact.select("pozo_id", "mes", MONTHLY_OIL.stored())
 
-def read_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI rows of the archived feeds."""
-    return monthly_kpis(*(read_clean(spark, data_dir, feed) for feed in FEEDS))
 
-
-def read_economics(spark: SparkSession, data_dir: str, with_capex: bool = False) -> DataFrame:
-    """The oil and money columns of :func:`read_kpis`, without reading gas or water.
+def read_kpis(
+    spark: SparkSession, data_dir: str, production: Feed = PRODUCTION, costs: Feed = COSTS
+) -> DataFrame:
+    """The KPI rows of the archived feeds, as far as the measures of the given feeds allow.
 
     Every measure takes part in choosing among deliveries, so Spark cannot prune them by itself.
     """
-    unread = F.lit(None).cast("double")
-    production = read_clean(spark, data_dir, OIL).withColumns(
-        dict.fromkeys(PRODUCTION.measures[1:], unread)
-    )
-    costs = read_clean(spark, data_dir, COSTS if with_capex else OPEX)
-    unknown = ["gas_m3", "agua_bbl", "gor"]
-    if not with_capex:
-        costs = costs.withColumn("capex_usd", unread)
-        unknown += ["capex_usd", "capex_cum"]
-    return monthly_kpis(production, costs, read_clean(spark, data_dir, PRICES)).drop(*unknown)
+    days = stack_days(read_clean(spark, data_dir, production), read_clean(spark, data_dir, costs))
+    return derive_kpis(monthly_totals(gather_by_well(days)), read_clean(spark, data_dir, PRICES))
 
 
-def read_monthly_oil(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`monthly_oil` of the archived production feed."""
-    return monthly_oil(read_clean(spark, data_dir, OIL))
+def read_economics(spark: SparkSession, data_dir: str, with_capex: bool = False) -> DataFrame:
+    """The oil and money columns of :func:`read_kpis`, without reading gas or water."""
+    return read_kpis(spark, data_dir, OIL, COSTS if with_capex else OPEX)
 
 
-def _stored(kpi: str) -> Column:
-    return round_half_away(kpi, KPI_DECIMALS[kpi], OPERAND_SIZES.get(kpi)).alias(kpi)
+def read_monthly_oil(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`monthly_oil` of the archived production feed."""
+    return monthly_oil(gather_by_well(read_clean(spark, data_dir, OIL)))

@@ -1,4 +1,4 @@
-"""From delivered text to typed rows with each key once. Batch jobs and streams share these steps."""
+"""From delivered text to typed rows with each key once, for batch jobs and streams alike."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ KEY_PARSERS = {"pozo_id": empty_to_null, "fecha": parse_date}
 
 
 def parse_lines(lines: DataFrame, feed: Feed, keep: Sequence[Column | str] = LINEAGE) -> DataFrame:
-    """Every raw line with its fields typed, and the columns to ``keep``. Unreadable text is null."""
+    """Each raw line with typed fields, null where unreadable, and the columns to ``keep``."""
     return lines.select(
         *(KEY_PARSERS[name](name).alias(name) for name in feed.keys),
         *(parse_number(name).alias(name) for name in feed.measures),
@@ -41,6 +41,15 @@ def clean(lines: DataFrame, feed: Feed) -> DataFrame:
     return first_delivery(deliveries(lines, feed), feed.keys, feed.measures)
 
 
+def gather_by_well(days: DataFrame) -> DataFrame:
+    """Freshly cleaned rows, shuffled once for every later sum and window within a well.
+
+    Deduplication scatters a well's days over all tasks, so summing months before this shuffle
+    would combine next to nothing. Nor can a well be hot any more: it has each day once.
+    """
+    return days.repartition("pozo_id")
+
+
 def reported_days(rows: DataFrame) -> DataFrame:
     """Per well and month, ``day_bits`` with bit d-1 set if day d has a row.
 

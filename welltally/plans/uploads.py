@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from welltally.functions.csv_text import split_fields, split_lines
-from welltally.functions.parsing import empty_to_null, parse_date, parse_integer, parse_number
-from welltally.sources.archive import read_archive
+from welltally.functions.parsing import parse_date, parse_integer, parse_number
+from welltally.sources.archive import read_uploads
 from welltally.sources.feeds import FEEDS
 from welltally.sources.scratch import checkpoint
 
@@ -20,7 +20,13 @@ COPY_SALTS = 64
 
 
 def open_files(uploads: DataFrame) -> DataFrame:
-    """Add each file's header ``names``, null if absent or broken, and its ``data_lines``."""
+    """Add what each file's header says, and its ``data_lines``.
+
+    ``names`` is the header, null if absent or broken. ``header_columns`` holds each name once with
+    its first position, and ``extra_columns`` those of them that no feed has.
+    """
+    header_columns = """transform(array_distinct(names), name ->
+        named_struct('name', name, 'position', int(array_position(names, name)) - 1))"""
     return (
         uploads.withColumn("lines", split_lines(F.col("csv_text")))
         .withColumn("header", split_fields(F.get("lines", 0)))
@@ -29,11 +35,13 @@ def open_files(uploads: DataFrame) -> DataFrame:
             "transform(header, name -> lower(trim(name))) AS names",
             "slice(lines, 2, size(lines)) AS data_lines",
         )
+        .withColumn("header_columns", F.expr(header_columns))
+        .withColumn("extra_columns", _columns_other_than(FEED_FIELDS))
     )
 
 
 def read_lines(uploads: DataFrame) -> DataFrame:
-    """One row per data line; its ``fields`` match the header's ``names``, or are null if malformed."""
+    """One row per data line. Its ``fields`` match the header, or are null if it is malformed."""
     return _explode_lines(open_files(uploads)).where("line IS NOT NULL")
 
 
@@ -43,18 +51,16 @@ def field(name: str) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 
 
-def other_fields(known: Sequence[str]) -> Column:
-    """Of :func:`read_lines`, the non-empty fields whose names aren't ``known``, with those names."""
-    return F.filter(
-        _named_fields(), lambda named: (named["value"] != "") & ~named["name"].isin(list(known))
-    )
+def extra_fields() -> Column:
+    """Of :func:`read_lines`, the non-empty fields that no feed has, as ``name`` and ``value``."""
+    named = """transform(extra_columns, extra ->
+        named_struct('name', extra.name, 'value', get(fields, extra.position)))"""
+    return F.expr(f"filter({named}, extra -> extra.value != '')")
 
 
 def match_columns(lines: DataFrame) -> DataFrame:
     """Well-formed lines in the feeds' columns; unknown ones are rescued into ``extra_fields``."""
-    extras = F.transform(
-        other_fields(FEED_FIELDS), lambda named: F.concat_ws("=", named["name"], named["value"])
-    )
+    extras = F.transform(extra_fields(), lambda pair: F.concat_ws("=", pair["name"], pair["value"]))
     return lines.where("fields IS NOT NULL").select(
         "file_path",
         "feed",
@@ -88,12 +94,16 @@ def audit_files(uploads: DataFrame) -> DataFrame:
 def infer_columns(
     uploads: DataFrame, by: Sequence[str] = ("feed",), skip: Sequence[str] = ()
 ) -> DataFrame:
-    """Each header name with its files, its values and the narrowest type that fits all of them."""
+    """Each header name but those to ``skip``, with the narrowest type that fits all its values."""
+    files = (
+        open_files(uploads)
+        .withColumn("wanted", _columns_other_than(skip))
+        .withColumn("data_lines", F.expr("CASE WHEN array_size(wanted) > 0 THEN data_lines END"))
+    )
     values = (
-        _explode_lines(open_files(uploads))
-        .select(*by, F.expr("coalesce(line_no, 0) = 0 AS opens_file"), F.inline(_named_fields()))
-        .where(~F.col("name").isin(list(skip)))
-        .withColumn("value", empty_to_null("value"))
+        _explode_lines(files)
+        .selectExpr(*by, "coalesce(line_no, 0) = 0 AS opens_file", "fields", "inline(wanted)")
+        .withColumn("value", F.expr("nullif(get(fields, position), '')"))
     )
     fitting_types = (
         F.when((F.count(parse("value")) == F.count("value")) & (F.count("value") > 0), data_type)
@@ -106,21 +116,19 @@ def infer_columns(
     )
 
 
-def _explode_lines(files: DataFrame) -> DataFrame:
-    """A file without data lines keeps one row, with a null line."""
-    lines = files.select(
-        "file_path", "feed", "names", F.posexplode_outer("data_lines").alias("line_no", "line")
-    )
-    return lines.withColumn("fields", split_fields(F.col("line"))).withColumn(
-        "fields", F.expr("CASE WHEN array_size(fields) = array_size(names) THEN fields END")
-    )
+def _columns_other_than(known: Sequence[str]) -> Column:
+    return F.filter("header_columns", lambda column: ~column["name"].isin(list(known)))
 
 
-def _named_fields() -> Column:
-    """Pairs of name and value in header order. Of a repeated name, the first counts."""
-    return F.expr(
-        """transform(array_distinct(names), name ->
-               named_struct('name', name, 'value', get(fields, int(array_position(names, name)) - 1)))"""
+def _explode_lines(files: DataFrame) -> DataFrame:
+    """A file without data lines keeps one row, with a null line."""
+    fits_header = "CASE WHEN array_size(fields) = array_size(names) THEN fields END"
+    return (
+        files.select("*", F.posexplode_outer("data_lines").alias("line_no", "line"))
+        # Filters stop at a generator; below a plain projection each would split the line again.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+        .withColumn("fields", F.expr(fits_header))
+        .drop("csv_text", "data_lines")
     )
 
 
@@ -148,9 +156,9 @@ def _with_originals(files: DataFrame) -> DataFrame:
 
 def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation report of every uploaded file."""
-    return audit_files(read_archive(spark, data_dir, "csv_uploads"))
+    return audit_files(read_uploads(spark, data_dir))
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's columns and types, as found in all of its uploaded files."""
-    return infer_columns(read_archive(spark, data_dir, "csv_uploads"))
+    return infer_columns(read_uploads(spark, data_dir))

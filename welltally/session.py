@@ -15,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch uploads only what it changed in that state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_DEFAULTS = {
@@ -23,6 +25,9 @@ STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every load runs the same plans. These let it reuse their compiled code, also across streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -36,5 +41,6 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the library's defaults."""
-    builder = SparkSession.builder.appName("welltally")
-    return apply_defaults(builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate())
+    chosen = {**STARTUP_DEFAULTS, **(settings or {})}
+    spark = SparkSession.builder.appName("welltally").config(map=chosen).getOrCreate()
+    return apply_defaults(spark)

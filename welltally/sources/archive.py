@@ -31,6 +31,8 @@ SCHEMAS = {
 
 # Where a replay of the archive in two loads stops and starts again, unless told otherwise.
 DEFAULT_LOAD_CUTS = (datetime(2025, 7, 1, tzinfo=timezone.utc),)
+# With less than this for each core, a table may have too few row groups to keep all of them busy.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,6 +51,16 @@ def stream_archive(
     return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(path)
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived uploads, one row per file."""
+    return _spread_uploads(read_archive(spark, data_dir, "csv_uploads"), data_dir)
+
+
+def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived uploads as a stream."""
+    return _spread_uploads(stream_archive(spark, data_dir, "csv_uploads"), data_dir)
+
+
 def split_into_loads(rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
     """``rows`` as successive loads by ``landed_at``; each of the rising ``cuts`` opens a load."""
     loads = []
@@ -56,3 +68,11 @@ def split_into_loads(rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFram
         load = rows if start is None else rows.where(F.col("landed_at") >= start)
         loads.append(load if end is None else load.where(F.col("landed_at") < end))
     return loads
+
+
+def _spread_uploads(uploads: DataFrame, data_dir: str) -> DataFrame:
+    """Each row is a whole file to parse, so a small archive is worth a shuffle to use all cores."""
+    spark = uploads.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Location(spark, f"{data_dir}/csv_uploads.parquet").size() < cores * ROW_GROUP_BYTES
+    return uploads.repartition(cores, "file_path") if is_small else uploads

@@ -8,11 +8,13 @@ one writing job at a time.
 from __future__ import annotations
 
 import json
+import secrets
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from welltally.errors import MissingInputError
 from welltally.session import apply_defaults
@@ -22,6 +24,9 @@ from welltally.sources.streams import file_stream
 
 PENDING_MARKER = "_PENDING"
 APPLIED_MARKER = "_APPLIED"
+# A write commits every finished task under its attempt number, which by default is always 0. With
+# a number of its own, it cannot pick up the files that a killed job left uncommitted.
+WRITE_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,10 @@ class Partition:
         """``rows`` with the partition column."""
         return rows.withColumn(self.column, self.derive()) if self.derive else rows
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`assign`, with each derived partition in few tasks and a large one split."""
+        return self.assign(rows).hint("rebalance", self.column) if self.derive else rows
+
 
 @dataclass(frozen=True)
 class Table:
@@ -88,10 +97,6 @@ class Lakehouse:
         """Whether this or an earlier session has created the table."""
         return self._open(table) is not None
 
-    def version(self, table: Table) -> int:
-        """A number that rises whenever the table is replaced or widened."""
-        return self._require(table).version
-
     def data_folder(self, table: Table) -> Location:
         """The folder that holds the table's current files."""
         return self.root / table.name / self._require(table).folder
@@ -135,24 +140,25 @@ class Lakehouse:
         The table alternates between two folders and switches only once the idle one is fully
         written, so a stop at any point leaves the former rows in place.
         """
-        version = self.version(table) + 1 if self.exists(table) else 0
+        version = self._require(table).version + 1 if self.exists(table) else 0
         definition = _Definition(version, f"data_{version % 2}", dict(rows.dtypes))
         rows.write.parquet((self.root / table.name / definition.folder).path, mode="overwrite")
         self._define(table, definition)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to a partitioned table."""
-        self._insert(table, rows, overwrite=False)
+        self._write_partitions(table, table.partition.gather(rows), "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. After a stop, do it again."""
-        self._insert(table, rows, overwrite=True)
+        self._write_partitions(table, table.partition.gather(rows), "overwrite")
 
     def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Like :meth:`replace_partitions`, for rows computed from those very partitions.
 
         Such rows cannot be computed again once the overwrite has begun. They are saved first, and
-        whoever next opens the table completes an overwrite that was cut short.
+        whoever next opens the table completes an overwrite that was cut short. The new files hold
+        sorted ranges of keys.
         """
         saved = FreshFolder(self.root / table.name / "rewrites", "rewrite")
         rows.write.parquet(saved.path)
@@ -162,17 +168,24 @@ class Lakehouse:
 
     def _apply_rewrite(self, table: Table, saved: Location) -> None:
         schema = _column_list(self._require(table).columns)
-        self.replace_partitions(table, self.spark.read.schema(schema).parquet(saved.path))
+        order = (table.partition.column, *table.keys)
+        ranges = self.spark.read.schema(schema).parquet(saved.path).repartitionByRange(*order)
+        self._write_partitions(table, ranges.sortWithinPartitions(*order), "overwrite")
         (saved / PENDING_MARKER).rename(saved / APPLIED_MARKER)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        if table.partition.derive:
-            # Gathers each partition into few files, and splits one that holds too many rows.
-            rows = table.partition.assign(rows).hint("rebalance", table.partition.column)
+    def _write_partitions(self, table: Table, rows: DataFrame, mode: str) -> None:
         self.declare(table, rows.dtypes)
-        name = self.full_name(table)
+        column, written = table.partition.column, Observation()
+        writer = (
+            rows.observe(written, F.collect_set(column).alias("values"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .option(WRITE_ATTEMPT_OPTION, secrets.randbits(31))
+        )
         try:
-            rows.select(self.spark.table(name).columns).write.insertInto(name, overwrite)
+            writer.parquet(self.data_folder(table).path, mode, partitionBy=column)
+            if values := written.get["values"]:
+                added = " ".join(f"PARTITION ({column} = {_literal(str(v))})" for v in values)
+                self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {added}")
         except BaseException:
             # Files and catalog may disagree now; opening the table afresh repairs that.
             self._definitions.pop(table.name, None)
@@ -221,8 +234,7 @@ class Lakehouse:
             partitioning = f"PARTITIONED BY ({table.partition.column})" if table.partition else ""
             self.spark.sql(
                 f"""CREATE TABLE {name} ({_column_list(definition.columns)}) USING parquet
-                    OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {location}
-                    COMMENT {_literal(table.comment)}
+                    {partitioning} LOCATION {location} COMMENT {_literal(table.comment)}
                     TBLPROPERTIES (quality = {_literal(table.quality)})"""
             )
         self._definitions[table.name] = definition

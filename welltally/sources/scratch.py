@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from welltally.errors import MissingInputError
 from welltally.sources.files import FreshFolder, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -46,9 +48,15 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _default_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.mkdtemp(prefix="welltally-")
+    if spark.sparkContext.master.partition("[")[0] in SINGLE_MACHINE_MASTERS:
+        return _folder_of_this_process().name
     warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir")).qualified()
     if warehouse.path.startswith("file:"):
         raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return (warehouse / "_checkpoints").path
+
+
+@cache
+def _folder_of_this_process() -> TemporaryDirectory:
+    """Made on first use and removed when the process ends."""
+    return TemporaryDirectory(prefix="welltally-", ignore_cleanup_errors=True)

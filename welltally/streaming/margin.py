@@ -45,14 +45,15 @@ def update_daily_margin(
         months = same_partitions(changed, DAILY_MARGIN)
         production, costs = (lake.read(side).where(months) for side in SIDES)
         arrived = production.join(changed, list(WELL_DAY), "semi")
-        upsert(lake, DAILY_MARGIN, daily_margins(arrived, costs, prices))
+        upsert(lake, DAILY_MARGIN, daily_margins(arrived, costs, prices), within=months)
 
     produced, spent = (
         lake.stream(side, files_per_batch).select(*WELL_DAY, "period") for side in SIDES
     )
     drain(produced.union(spent), lake, DAILY_MARGIN, match)
     if not lake.exists(DAILY_MARGIN):
-        lake.append(DAILY_MARGIN, daily_margins(*map(lake.read, SIDES), prices).limit(0))
+        margins = daily_margins(*map(lake.read, SIDES), prices)
+        lake.declare(DAILY_MARGIN, DAILY_MARGIN.partition.assign(margins).dtypes)
 
 
 def stream_daily_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,10 @@ def update_monthly_production(lake: Lakehouse, files_per_batch: int | None = Non
     silver = SILVER[PRODUCTION]
 
     def refresh(changed: DataFrame, _batch_id: int) -> None:
-        readings = lake.read(silver).where(same_partitions(changed, silver))
-        months = _volumes(readings).join(changed.distinct(), changed.columns, "semi")
-        upsert(lake, MONTHLY_PRODUCTION, months)
+        months = same_partitions(changed, silver)
+        volumes = _volumes(lake.read(silver).where(months))
+        moved = volumes.join(changed.distinct(), changed.columns, "semi")
+        upsert(lake, MONTHLY_PRODUCTION, moved, within=months)
 
     changes = lake.stream(silver, files_per_batch).select("pozo_id", "period")
     drain(changes, lake, MONTHLY_PRODUCTION, refresh)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from welltally.plans.uploads import (
     FEED_FIELDS,
     TYPE_PARSERS,
+    extra_fields,
     field,
     infer_columns,
     match_columns,
-    other_fields,
     read_lines,
 )
-from welltally.sources.archive import stream_archive
-from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.archive import stream_uploads
+from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.streaming.runner import drain, of_batch
 from welltally.tables import MALFORMED_UPLOADS, UPLOADS, WIDE_UPLOADS
 
@@ -33,22 +33,14 @@ FIXED_COLUMNS = {
 def update_uploads(lake: Lakehouse, files: DataFrame) -> None:
     """Append the well-formed lines of the stream of ``files``, and quarantine the others."""
 
-    def sort_lines(batch: DataFrame, batch_id: int = 0) -> tuple[DataFrame, DataFrame]:
-        lines = read_lines(batch)
-        malformed = lines.where("fields IS NULL").selectExpr(
-            "file_path", "feed", "line_no + 1 AS data_line_no", "line"
-        )
-        return of_batch(match_columns(lines), batch_id), of_batch(malformed, batch_id)
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        well_formed, malformed = sort_lines(batch, batch_id)
-        lake.replace_partitions(UPLOADS, well_formed)
-        lake.replace_partitions(MALFORMED_UPLOADS, malformed)
+        for table, rows in _sort_lines(batch).items():
+            lake.replace_partitions(table, of_batch(rows, batch_id))
 
     drain(files, lake, UPLOADS, store)
-    if not lake.exists(UPLOADS):
-        for table, rows in zip((MALFORMED_UPLOADS, UPLOADS), reversed(sort_lines(files))):
-            lake.declare(table, rows.dtypes)
+    if not lake.exists(MALFORMED_UPLOADS):
+        for table, rows in _sort_lines(files).items():
+            lake.declare(table, of_batch(rows).dtypes)
 
 
 def update_wide_uploads(lake: Lakehouse, files: DataFrame, max_columns: int = MAX_COLUMNS) -> None:
@@ -70,6 +62,14 @@ def update_wide_uploads(lake: Lakehouse, files: DataFrame, max_columns: int = MA
     drain(files, lake, WIDE_UPLOADS, store)
 
 
+def _sort_lines(files: DataFrame) -> dict[Table, DataFrame]:
+    lines = read_lines(files)
+    malformed = lines.where("fields IS NULL").selectExpr(
+        "file_path", "feed", "line_no + 1 AS data_line_no", "line"
+    )
+    return {UPLOADS: match_columns(lines), MALFORMED_UPLOADS: malformed}
+
+
 def _widen(lake: Lakehouse, files: DataFrame, max_columns: int) -> None:
     stored = lake.read(WIDE_UPLOADS).columns
     name = F.col("column_name")
@@ -92,7 +92,7 @@ def _typed_lines(files: DataFrame, added: dict[str, str]) -> DataFrame:
             "file_path",
             "feed",
             *(field(name).alias(name) for name in (*FEED_FIELDS, *added)),
-            other_fields(FEED_FIELDS).alias("_rescued"),
+            extra_fields().alias("_rescued"),
         )
         .withColumns({name: _typed(name, kind) for name, kind in added.items()})
     )
@@ -108,12 +108,12 @@ def _typed(name: str, kind: str) -> Column:
 def upload_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of all archived uploads, matched to the feeds' columns by name."""
     lake = Lakehouse.scratch(spark)
-    update_uploads(lake, stream_archive(spark, data_dir, "csv_uploads"))
+    update_uploads(lake, stream_uploads(spark, data_dir))
     return lake.read(UPLOADS).drop("batch_id")
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw table that began with the feeds' columns, after the archived uploads have widened it."""
+    """A raw table that began with the feeds' columns, once the archived uploads have widened it."""
     lake = Lakehouse.scratch(spark)
-    update_wide_uploads(lake, stream_archive(spark, data_dir, "csv_uploads"))
+    update_wide_uploads(lake, stream_uploads(spark, data_dir))
     return lake.read(WIDE_UPLOADS).withColumn("_rescued", F.to_json("_rescued")).drop("batch_id")
