@@ -1,43 +1,51 @@
 """Strict reading of feed text: whatever is not plainly a date or a number becomes null.
 
 A bare cast is too lenient. It takes ``2024`` for a date, and ``NaN``, ``1d`` or ``0x1p3`` for
-numbers. So each cast sits behind a pattern, which also spares it from failing row by row.
+numbers. So each cast sits behind a pattern. Matching costs several times as much as casting, so
+the everyday spellings, on which cast and pattern agree, are recognised by a few bytes instead.
 """
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^ *+(?!0000)[0-9]{4}-[0-9]{1,2}+-[0-9]{1,2}+(?:[ T]|\z)"
 INTEGER_PATTERN = r"^ *+[+-]?+[0-9]++ *+\z"
 NUMBER_PATTERN = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-# The everyday spelling of a measure: too short to overflow, so it needs no second look.
-SHORT_NUMBER_PATTERN = r"^[0-9]{1,20}+\.?+[0-9]*+\z"
 
 
 def parse_date(text: str) -> Column:
     """The day in column ``text``: year-month-day, optionally followed by a space or T and more."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{DATE_PATTERN}' THEN try_cast({text} AS DATE) END")
+    everyday = f"octet_length({text}) = 10 AND instr({text}, '-') = 5 AND {_has_plain_ends(text)}"
+    return F.expr(_cast_if_readable(text, "DATE", DATE_PATTERN, everyday))
 
 
 def parse_number(text: str) -> Column:
     """The finite decimal in column ``text``, with optional sign, exponent and outer spaces."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{SHORT_NUMBER_PATTERN}'
-                   OR {text} RLIKE r'{NUMBER_PATTERN}' AND abs({number}) < double('inf')
-                 THEN {number} END"""
-    )
+    everyday = f"contains({text}, '.') AND {_has_plain_ends(text)}"
+    number = _cast_if_readable(text, "DOUBLE", NUMBER_PATTERN, everyday)
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def parse_integer(text: str) -> Column:
     """The 64-bit integer in column ``text``, with optional sign and outer spaces."""
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS BIGINT) END"
-    )
+    return F.expr(_cast_if_readable(text, "BIGINT", INTEGER_PATTERN))
 
 
 def empty_to_null(text: str) -> Column:
     """Column ``text`` with the empty string as null; spaces alone are a value."""
     return F.expr(f"nullif({text}, '')")
+
+
+def _cast_if_readable(text: str, data_type: str, pattern: str, everyday: str = "false") -> str:
+    is_readable = f"{everyday} OR {text} RLIKE r'{pattern}'"
+    return f"CASE WHEN {is_readable} THEN try_cast({text} AS {data_type}) END"
+
+
+def _has_plain_ends(text: str) -> str:
+    """SQL that rules out signs, padding, ``0x`` prefixes and type suffixes."""
+    last_digits = ", ".join(f"'%{digit}'" for digit in digits)
+    return f"({text} >= '1' OR {text} LIKE '0.%') AND {text} LIKE ANY ({last_digits})"

@@ -32,7 +32,7 @@ def rebuild_gold(lake: Lakehouse) -> None:
 
 
 def take_snapshot(lake: Lakehouse) -> None:
-    """Copy gold to the table that dashboards and features read, which later refreshes leave alone."""
+    """Copy gold to the table that dashboards and features read, which refreshes leave alone."""
     lake.replace(KPI_SNAPSHOT, lake.read(KPIS))
 
 

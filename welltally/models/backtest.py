@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from welltally.concurrency import run_together
 from welltally.functions.calendar import period_of_instant
+from welltally.models.fitted import predict_oil
 from welltally.models.run_log import RunLog
 from welltally.models.training import (
     IS_TEST,
@@ -17,7 +18,6 @@ from welltally.models.training import (
     OIL_FOREST,
     Forest,
     experiment_on_archive,
-    predict_oil,
     train_oil_model,
 )
 from welltally.plans.features import FEATURE_NAMES, OIL_LABEL, complete_rows
@@ -50,8 +50,8 @@ def backtest(lake: Lakehouse, cut_offs: int = CUT_OFFS, size: Forest = OIL_FORES
 
 
 def _replay(log: RunLog, rows: DataFrame, cut_off: int, size: Forest) -> DataFrame:
-    side = f"CASE WHEN label_period <= {cut_off} THEN 'train' WHEN period = {cut_off} THEN 'test' END"
-    split = rows.withColumn("split", F.expr(side))
+    is_known, is_due = F.col("label_period") <= cut_off, F.col("period") == cut_off
+    split = rows.withColumn("split", F.when(is_known, "train").when(is_due, "test"))
     content = F.xxhash64(*WELL_MONTH, *FEATURE_NAMES, OIL_LABEL)
     n_train, baseline, fingerprint = (
         split.where(IS_TRAIN).agg(F.count("*"), F.avg(OIL_LABEL), F.bit_xor(content)).first()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from welltally.functions.calendar import months_after
-from welltally.models.training import experiment_on_archive, predict_oil, train_oil_model
+from welltally.models.fitted import Model, predict_oil
+from welltally.models.training import experiment_on_archive, train_oil_model
 from welltally.plans.features import LAGS, latest_complete_rows
 from welltally.tables import FEATURES
 
@@ -16,23 +18,23 @@ HORIZON_MONTHS = 6
 HISTORY_ROWS = 6
 
 
-def forecast_ahead(
-    model: PipelineModel, features: DataFrame, months: int = HORIZON_MONTHS
-) -> DataFrame:
+def forecast_ahead(model: Model, features: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:
     """Oil for each scorable well and each of the next ``months``.
 
-    Every well carries its recent oil in an array, newest first, so all steps run in one stage.
+    Every well carries its recent oil and its forecasts as columns, so all steps run in one stage.
     """
     by_month = Window.partitionBy("pozo_id").orderBy("mes")
-    history = F.array(*(F.lag("oil_bbl", back).over(by_month) for back in range(HISTORY_ROWS)))
-    wells = latest_complete_rows(features.withColumn("history", history), "history")
-    horizons = range(1, months + 1)
-    for horizon in horizons:
-        step = F.expr(f"struct({horizon} AS horizon, oil_bbl_ma3 AS input_ma3, y_hat_oil_bbl)")
-        wells = predict_oil(model, wells, "y_hat_oil_bbl").withColumn(f"step_{horizon}", step)
-        wells = _with_newest_oil(wells, "y_hat_oil_bbl")
-    steps = F.inline(F.array(*(f"step_{horizon}" for horizon in horizons)))
-    return wells.select("pozo_id", "mes", steps).select(
+    past = {f"oil_{n}_ago": F.lag("oil_bbl", n).over(by_month) for n in range(HISTORY_ROWS - 1)}
+    wells = latest_complete_rows(features.withColumns(past), *past)
+    newest_first, steps = list(past), []
+    for horizon in range(1, months + 1):
+        if horizon > 1:
+            wells = _with_oil_features(wells, newest_first)
+        forecast, given = f"oil_in_{horizon}", f"ma3_at_{horizon}"
+        wells = predict_oil(model, wells.withColumn(given, F.col("oil_bbl_ma3")), forecast)
+        newest_first.insert(0, forecast)
+        steps.append(f"({horizon} AS horizon, {given} AS input_ma3, {forecast} AS y_hat_oil_bbl)")
+    return wells.selectExpr("pozo_id", "mes", f"inline(array({', '.join(steps)}))").select(
         "pozo_id",
         "horizon",
         months_after("mes", "horizon").alias("target_mes"),
@@ -41,25 +43,28 @@ def forecast_ahead(
     )
 
 
-def _with_newest_oil(wells: DataFrame, oil: str) -> DataFrame:
-    """Move column ``oil`` into the history and work out the six oil features again.
+def _with_oil_features(wells: DataFrame, newest_first: Sequence[str]) -> DataFrame:
+    """Work out the six oil features again from the columns that hold each well's history.
 
     A scorable well may lack its latest month's oil. The model takes no nulls, so when that month
     becomes a lag, the three-month average stands in.
     """
+    last_three = newest_first[:3]
+    squares = [f"pow({oil} - oil_bbl_ma3, 2)" for oil in last_three]
+    formulas = {
+        **{f"oil_bbl_lag{lag}": f"coalesce({newest_first[lag]}, oil_bbl_ma3)" for lag in LAGS},
+        "oil_bbl_ma6": _mean(newest_first[:HISTORY_ROWS]),
+        "oil_bbl_std3": f"sqrt({_mean(squares, degrees_lost=1)})",
+    }
+    averaged = wells.withColumn("oil_bbl_ma3", F.expr(_mean(last_three)))
+    return averaged.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
-    def total(values: str, term: str = "x") -> str:
-        return f"aggregate({values}, 0D, (so_far, x) -> so_far + {term})"
 
-    squares = total("last3", "pow(x - oil_bbl_ma3, 2)")
-    return (
-        wells.withColumn("history", F.slice(F.array_prepend("history", F.col(oil)), 1, HISTORY_ROWS))
-        .withColumns({f"last{n}": F.array_compact(F.slice("history", 1, n)) for n in (3, 6)})
-        .withColumns({f"oil_bbl_ma{n}": F.expr(f"{total(f'last{n}')} / size(last{n})") for n in (3, 6)})
-        .withColumns({f"oil_bbl_lag{n}": F.expr(f"coalesce(history[{n}], oil_bbl_ma3)") for n in LAGS})
-        .withColumn("oil_bbl_std3", F.expr(f"sqrt({squares} / (size(last3) - 1))"))
-        .drop(oil, "last3", "last6")
-    )
+def _mean(values: Sequence[str], degrees_lost: int = 0) -> str:
+    """SQL for the mean of those ``values`` that are not null."""
+    total = " + ".join(f"coalesce({value}, 0)" for value in values)
+    count = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+    return f"({total}) / ({count} - {degrees_lost})"
 
 
 def recursive_oil_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

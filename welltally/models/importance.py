@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltally.models.training import IS_TEST, experiment_on_archive, predict_oil, train_oil_model
+from welltally.models.fitted import Model, predict_oil
+from welltally.models.training import IS_TEST, experiment_on_archive, train_oil_model
 from welltally.operators.metrics import rmse
 from welltally.operators.running import with_positions
 from welltally.operators.splits import SEED, with_random_positions
@@ -31,14 +31,17 @@ def shuffle_each_feature(rows: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
-def rank_features(model: PipelineModel, test_rows: DataFrame, base_rmse: float) -> DataFrame:
+def rank_features(model: Model, test_rows: DataFrame, base_rmse: float) -> DataFrame:
     """The features by how far shuffling them lifts the error above ``base_rmse``."""
     return (
         predict_oil(model, shuffle_each_feature(test_rows))
         .groupBy("feature")
-        .agg(F.lit(base_rmse).alias("base_rmse"), rmse("prediction", OIL_LABEL).alias("shuffled_rmse"))
-        .withColumn("importance", F.expr("shuffled_rmse - base_rmse"))
-        .withColumn("importance_rank", F.expr("row_number() OVER (ORDER BY importance DESC, feature)"))
+        .agg(
+            F.lit(base_rmse).alias("base_rmse"),
+            rmse("prediction", OIL_LABEL).alias("shuffled_rmse"),
+        )
+        .selectExpr("*", "shuffled_rmse - base_rmse AS importance")
+        .selectExpr("*", "row_number() OVER (ORDER BY importance DESC, feature) AS importance_rank")
     )
 
 

@@ -9,13 +9,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from welltally.errors import MissingInputError
 from welltally.functions.numeric import is_finite
+from welltally.models.fitted import Model
 from welltally.plans.runs import FINISHED, METRICS
+from welltally.sources.files import Location
 from welltally.sources.lakehouse import Lakehouse
 from welltally.tables import RUN_LOG
 
@@ -78,18 +79,19 @@ class RunLog:
         """The runs called ``name`` whose models are complete."""
         return self.runs().where((F.col("run_status") == FINISHED) & (F.col("run_name") == name))
 
-    def save_model(self, run_id: str, artifact: str, model: PipelineModel) -> None:
+    def save_model(self, run_id: str, artifact: str, model: Model) -> None:
         """Store ``model`` as the run's ``artifact``."""
-        model.save(f"{self._folder(run_id)}/{artifact}")
+        model.save((self._folder(run_id) / artifact).path)
 
-    def load_model(self, run_id: str, artifact: str) -> PipelineModel:
+    def load_model(self, run_id: str, artifact: str) -> Model:
         """The model that a run stored as ``artifact``."""
-        if not (self.lake.root / "models" / run_id / artifact).exists():
+        saved = self._folder(run_id) / artifact
+        if not saved.exists():
             raise MissingInputError(f"Run {run_id} has no saved {artifact}.")
-        return PipelineModel.load(f"{self._folder(run_id)}/{artifact}")
+        return Model.load(self.lake.spark, saved.path)
 
-    def _folder(self, run_id: str) -> str:
-        return (self.lake.root / "models" / run_id).path
+    def _folder(self, run_id: str) -> Location:
+        return self.lake.root / "models" / run_id
 
     def _record(self, run: Run, status: str, end_time: datetime | None) -> None:
         params = (F.lit(str(part)) for param in run.params.items() for part in param)
@@ -101,7 +103,7 @@ class RunLog:
             "start_time": run.start_time,
             "end_time": end_time,
             "params": F.create_map(*params),
-            "artifact_path": self._folder(run.run_id),
+            "artifact_path": self._folder(run.run_id).path,
             "run_id": run.run_id,
             **run.metrics,
         }

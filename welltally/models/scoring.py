@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.errors import MissingInputError
+from welltally.models.fitted import predict_oil, predict_risk
 from welltally.models.run_log import RunLog
-from welltally.models.training import (
-    experiment_on_archive,
-    predict_oil,
-    predict_risk,
-    train_oil_model,
-    train_risk_model,
-)
+from welltally.models.training import experiment_on_archive, train_oil_model, train_risk_model
 from welltally.plans.features import latest_complete_rows
 from welltally.plans.forecasts import FORECAST
 from welltally.plans.runs import OIL_ARTIFACT, RISK_ARTIFACT, RISK_RUN_NAME, choose_best_runs
@@ -22,35 +16,40 @@ from welltally.sources.lakehouse import Lakehouse
 from welltally.tables import FEATURES, PREDICTIONS, RISK, WELL_MONTH
 
 
-def best_oil_model(log: RunLog) -> PipelineModel:
-    """The saved model of the experiment's best regression run."""
+def best_oil_run(log: RunLog) -> str:
+    """The id of the experiment's best regression run."""
     best = choose_best_runs(log.runs()).first()
     if best is None:
         raise MissingInputError(f"There is no experiment {log.experiment}. Train a model first.")
     if best.run_id is None:
         raise MissingInputError(f"No finished run of {log.experiment} has an rmse.")
-    return log.load_model(best.run_id, OIL_ARTIFACT)
+    return best.run_id
 
 
-def best_risk_model(log: RunLog) -> PipelineModel:
-    """The saved classifier with the highest AUC; of equals, the last started."""
+def best_risk_run(log: RunLog) -> str:
+    """The id of the classifier run with the highest AUC; of equals, the last started."""
     candidates = log.finished_runs(RISK_RUN_NAME).where("auc IS NOT NULL")
     best = candidates.orderBy(F.desc("auc"), F.desc("start_time"), "run_id").first()
     if best is None:
         raise MissingInputError(f"No finished run of {log.experiment} has an auc.")
-    return log.load_model(best.run_id, RISK_ARTIFACT)
+    return best.run_id
 
 
-def score_oil(log: RunLog) -> None:
-    """Replace the predictions table with next month's oil for the latest month's wells."""
-    model = best_oil_model(log)
+def score_oil(log: RunLog) -> str:
+    """Replace the predictions table with next month's oil, and return the run that forecast it."""
+    run_id = best_oil_run(log)
+    model = log.load_model(run_id, OIL_ARTIFACT)
     log.lake.replace(PREDICTIONS, predict_oil(model, _rows_to_score(log.lake), FORECAST))
+    return run_id
 
 
-def score_risk(log: RunLog) -> None:
-    """Replace the risk table with the latest month's wells and their chance of a loss."""
-    scored = predict_risk(best_risk_model(log), _rows_to_score(log.lake), flag="at_risk")
+def score_risk(log: RunLog) -> str:
+    """Replace the risk table with each well's chance of a loss, and return the run behind it."""
+    run_id = best_risk_run(log)
+    model = log.load_model(run_id, RISK_ARTIFACT)
+    scored = predict_risk(model, _rows_to_score(log.lake), flag="at_risk")
     log.lake.replace(RISK, scored.select(*WELL_MONTH, "probability", "at_risk"))
+    return run_id
 
 
 def _rows_to_score(lake: Lakehouse) -> DataFrame:

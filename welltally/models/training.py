@@ -4,41 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from math import ceil
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welltally.concurrency import run_together
 from welltally.errors import MissingInputError
-from welltally.operators.metrics import area_under_roc, confusion, is_flagged, rmse
+from welltally.models.fitted import Model, predict_oil, predict_risk
+from welltally.models.run_log import RunLog
+from welltally.operators.metrics import area_under_roc, confusion, rmse
 from welltally.operators.splits import SEED, class_weights, random_split, stratified_split
-from welltally.plans.features import (
-    FEATURE_NAMES,
-    OIL_LABEL,
-    RISK_LABEL,
-    complete_rows,
-    read_features,
-)
+from welltally.plans.features import OIL_LABEL, RISK_LABEL, complete_rows, read_features
 from welltally.plans.runs import OIL_ARTIFACT, OIL_RUN_NAME, RISK_ARTIFACT, RISK_RUN_NAME
-from welltally.models.run_log import RunLog
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.scratch import checkpoint
 from welltally.tables import FEATURES, WELL_MONTH
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
-MAX_BINS = 64
-
-# Each task sends its own histograms for every node of every tree, so tasks should not be tiny;
-# each row carries a sample count for every tree, so they should not be huge either.
-MIN_ROWS_PER_TASK = 4_000
-MAX_ROWS_PER_TASK = 250_000
-USUAL_TASKS = 8
+TREE_SETTINGS = {"maxBins": 64, "seed": SEED}
 
 
 @dataclass(frozen=True)
@@ -59,7 +46,7 @@ class Forest:
         return RandomForestClassifier(labelCol=RISK_LABEL, weightCol="weight", **self._settings())
 
     def _settings(self) -> dict[str, int]:
-        return dict(numTrees=self.n_estimators, maxDepth=self.max_depth, maxBins=MAX_BINS, seed=SEED)
+        return {"numTrees": self.n_estimators, "maxDepth": self.max_depth, **TREE_SETTINGS}
 
 
 @dataclass(frozen=True)
@@ -79,8 +66,7 @@ class Boosting:
             maxIter=self.n_estimators,
             maxDepth=self.max_depth,
             stepSize=self.step_size,
-            maxBins=MAX_BINS,
-            seed=SEED,
+            **TREE_SETTINGS,
         )
 
 
@@ -94,36 +80,11 @@ class Trained:
     """A logged model with its test metrics, and the split rows it was trained and tested on."""
 
     run_id: str
-    model: PipelineModel
+    model: Model
     rows: DataFrame
     metrics: Mapping[str, float]
 
 
-def fit(estimator: Estimator, rows: DataFrame, n_rows: int) -> PipelineModel:
-    """Fit on the eight features of ``rows``, of which there are ``n_rows``.
-
-    MLlib draws its samples by position, so rows are placed by key. The same rows then give the
-    same model, whatever their order, the cluster's size or the executors lost on the way.
-    """
-    tasks = max(min(ceil(n_rows / MIN_ROWS_PER_TASK), USUAL_TASKS), ceil(n_rows / MAX_ROWS_PER_TASK))
-    placed = rows.repartition(tasks, *WELL_MONTH).sortWithinPartitions(*WELL_MONTH)
-    assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features")
-    # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
-    return Pipeline(stages=[assembler, estimator]).fit(placed).copy()
-
-
-def predict_oil(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
-    """``rows`` with the model's forecast in column ``name``."""
-    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
-
-
-def predict_risk(model: PipelineModel, rows: DataFrame, flag: str = "predicted") -> DataFrame:
-    """``rows`` with the ``probability`` of a loss, and 1 in ``flag`` where that raises the alarm."""
-    probability = vector_to_array("probability")[1].alias("probability")
-    scored = model.transform(rows).select(*rows.columns, probability)
-    return scored.withColumn(flag, is_flagged("probability").cast("int"))
-
-
 def oil_split(lake: Lakehouse) -> DataFrame:
     """The complete rows of the feature table in the split that all oil models share."""
     return random_split(complete_rows(lake.read(FEATURES)), WELL_MONTH)
@@ -143,10 +104,12 @@ def train_oil_model(
             f"Too few complete well-months: {n_train} to train on and {n_test} to test on."
         )
     with log.start(size.run_name, {**asdict(size), "seed": SEED, **(params or {})}) as run:
-        model = fit(size.regressor(), rows.where(IS_TRAIN), n_train)
-        tested = predict_oil(model, rows.where(IS_TEST))
-        run.metrics["rmse"] = tested.agg(rmse("prediction", OIL_LABEL)).first()[0]
-        log.save_model(run.run_id, OIL_ARTIFACT, model)
+        model = Model.fit(size.regressor(), rows.where(IS_TRAIN), n_train)
+        test_and_save = (
+            lambda: run.metrics.update(_oil_metrics(model, rows.where(IS_TEST))),
+            lambda: log.save_model(run.run_id, OIL_ARTIFACT, model),
+        )
+        run_together(log.lake.spark, test_and_save)
     return Trained(run.run_id, model, rows, run.metrics)
 
 
@@ -156,18 +119,31 @@ def train_risk_model(log: RunLog, size: Forest = RISK_FOREST) -> Trained:
     rows = checkpoint(stratified_split(complete, WELL_MONTH, RISK_LABEL))
     if rows.select("split", RISK_LABEL).distinct().count() < 4:
         raise MissingInputError("Train and test rows must each hold risky and safe well-months.")
-    train = rows.where(IS_TRAIN)
-    safe, risky = sorted(class_weights(train, RISK_LABEL).collect())
+    safe, risky = sorted(class_weights(rows.where(IS_TRAIN), RISK_LABEL).collect())
     weight = F.when(F.col(RISK_LABEL) == 1, risky.weight).otherwise(safe.weight)
+    weighted = rows.where(IS_TRAIN).withColumn("weight", weight)
     with log.start(RISK_RUN_NAME, {**asdict(size), "seed": SEED}) as run:
-        model = fit(size.classifier(), train.withColumn("weight", weight), safe.n_rows + risky.n_rows)
-        tested = checkpoint(predict_risk(model, rows.where(IS_TEST)).select("probability", RISK_LABEL))
-        run.metrics["auc"] = area_under_roc(tested, "probability", RISK_LABEL).first().auc
-        run.metrics["f1"] = confusion(tested, "probability", RISK_LABEL).first().f1
-        log.save_model(run.run_id, RISK_ARTIFACT, model)
+        model = Model.fit(size.classifier(), weighted, safe.n_rows + risky.n_rows)
+        test_and_save = (
+            lambda: run.metrics.update(_risk_metrics(model, rows.where(IS_TEST))),
+            lambda: log.save_model(run.run_id, RISK_ARTIFACT, model),
+        )
+        run_together(log.lake.spark, test_and_save)
     return Trained(run.run_id, model, rows, run.metrics)
 
 
+def _oil_metrics(model: Model, test_rows: DataFrame) -> dict[str, float]:
+    return {"rmse": predict_oil(model, test_rows).agg(rmse("prediction", OIL_LABEL)).first()[0]}
+
+
+def _risk_metrics(model: Model, test_rows: DataFrame) -> dict[str, float]:
+    scores = checkpoint(predict_risk(model, test_rows).select("probability", RISK_LABEL))
+    return {
+        "auc": area_under_roc(scores, "probability", RISK_LABEL).first().auc,
+        "f1": confusion(scores, "probability", RISK_LABEL).first().f1,
+    }
+
+
 def experiment_on_archive(spark: SparkSession, data_dir: str) -> RunLog:
     """An empty run log in a new lakehouse that holds the feature table of the archived feeds."""
     lake = Lakehouse.scratch(spark)

@@ -1,17 +1,28 @@
 """Choosing one delivery for each key, the same one however rows are ordered or partitioned.
 
 The choice is an aggregate, so each task reduces its own copies of a key before the shuffle. A meter
-that floods the feed with one well-day sends one row per task across the network.
+that floods the feed with one well-day sends one row per task across the network. Every key
+includes the day, ``fecha``, and null counts as a key value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
+def group_deliveries(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``rows`` grouped by ``keys``, for taking the least or greatest struct of each group.
+
+    Spark does that by sorting, and compares the first key's leading eight bytes before it fetches
+    whole rows. A number derived from all the keys settles nearly every comparison there.
+    """
+    prefix = f"shiftleft(bigint(unix_date(fecha)), 32) + hash({', '.join(keys)}) AS sort_prefix"
+    return rows.groupBy(F.expr(prefix), *keys)
+
+
 def delivery_order(measures: Sequence[str], row: str = "") -> str:
     """SQL for a struct that sorts deliveries by landing time, file and measures, nulls last.
 
@@ -23,15 +34,16 @@ def delivery_order(measures: Sequence[str], row: str = "") -> str:
     return f"struct({prefix}landed_at, {prefix}source_file{values})"
 
 
+def measures_of(delivery: str, measures: Sequence[str]) -> list[str]:
+    """SQL that takes the measures back out of the :func:`delivery_order` struct ``delivery``."""
+    return [f"nanvl({delivery}.{name}, NULL) AS {name}" for name in measures]
+
+
 def first_delivery(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The earliest delivery of each key, whole. Null counts as a key value."""
-    first = rows.groupBy(*keys).agg(F.expr(f"min({delivery_order(measures)}) AS kept"))
-    return first.selectExpr(
-        *keys,
-        *(f"nanvl(kept.{name}, NULL) AS {name}" for name in measures),
-        "kept.source_file",
-        "kept.landed_at",
-    )
+    """The earliest delivery of each key, whole."""
+    first = group_deliveries(rows, keys).agg(F.expr(f"min({delivery_order(measures)}) AS kept"))
+    lineage = ("kept.source_file", "kept.landed_at")
+    return first.selectExpr(*keys, *measures_of("kept", measures), *lineage)
 
 
 def correction_order(measures: Sequence[str], row: str = "") -> str:
@@ -42,7 +54,7 @@ def correction_order(measures: Sequence[str], row: str = "") -> str:
 
 def last_delivery(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The latest delivery of each key, whole, and when the key was first delivered."""
-    last = rows.groupBy(*keys).agg(
+    last = group_deliveries(rows, keys).agg(
         F.expr(f"max({correction_order(measures)}) AS kept"),
         F.min("landed_at").alias("first_landed_at"),
     )

@@ -59,10 +59,11 @@ def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
     )
     with staged(lake.spark, differences) as delta:
         if updated := list(differing.get["updated"]):
-            is_updated = partition.isin(updated)
-            stored = lake.read(table).where(is_updated)
-            merged = _merge(delta.where(is_updated), stored, table, "new", "full")
-            lake.rewrite_partitions(table, merged.select("merged.*"))
+            new = delta.where(partition.isin(updated)).alias("new")
+            old = lake.read(table).where(partition.isin(updated)).alias("old")
+            # Spark knows the size of the staged rows. If they are few, stored ones aren't shuffled.
+            unchanged = old.join(new, _same_key(table), "anti")
+            lake.rewrite_partitions(table, unchanged.unionByName(new))
         if grown := [value for value in differing.get["all"] if value not in updated]:
             lake.append(table, delta.where(partition.isin(grown)))
 
@@ -71,11 +72,12 @@ def _merge(
     changes: DataFrame, stored: DataFrame, table: Table, on_match: str, how: str
 ) -> DataFrame:
     row = f"struct({', '.join(stored.columns)})"
-    same_key = F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in table.keys))
-    pairs = changes.selectExpr(f"{row} AS new").join(
-        stored.selectExpr(f"{row} AS old"), same_key, how
-    )
-    return pairs.selectExpr(
+    new, old = changes.selectExpr(f"{row} AS new"), stored.selectExpr(f"{row} AS old")
+    return new.join(old, _same_key(table), how).selectExpr(
         "old",
         f"CASE WHEN old IS NULL THEN new WHEN new IS NULL THEN old ELSE {on_match} END AS merged",
     )
+
+
+def _same_key(table: Table) -> Column:
+    return F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in table.keys))

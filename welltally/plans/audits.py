@@ -103,9 +103,9 @@ def coverage_grid(
     readings: DataFrame, costs: DataFrame, prices: DataFrame, months_back: int = GRID_MONTHS_BACK
 ) -> DataFrame:
     """Every well against the latest month of production and the ``months_back`` before it."""
-    day_count = "bigint(bit_count(day_bits))"
-    produced = reported_days(readings).selectExpr("pozo_id", "mes", f"{day_count} AS production_days")
-    spent = reported_days(costs).selectExpr("pozo_id", "mes", f"{day_count} AS cost_days")
+    days = "bigint(bit_count(day_bits))"
+    produced = reported_days(readings).selectExpr("pozo_id", "mes", f"{days} AS production_days")
+    spent = reported_days(costs).selectExpr("pozo_id", "mes", f"{days} AS cost_days")
     reported = checkpoint(
         produced.join(spent.where("pozo_id IS NOT NULL"), ["pozo_id", "mes"], "full")
     )

@@ -41,11 +41,21 @@ def mean_lifting_cost(kpis: DataFrame) -> DataFrame:
     return kpis.groupBy("mes").agg(F.avg("lifting_cost_usd_bbl").alias("avg_lifting_cost"))
 
 
+def lifting_cost_series(kpis: DataFrame) -> DataFrame:
+    """The :func:`mean_lifting_cost`, month by month."""
+    return mean_lifting_cost(kpis).orderBy("mes")
+
+
 def margin_series(kpis: DataFrame) -> DataFrame:
     """Each well's margin, month by month."""
     return kpis.select("mes", "pozo_id", "margen_usd").orderBy("mes", "pozo_id")
 
 
+def margin_history(kpis: DataFrame) -> DataFrame:
+    """The points of :func:`margin_series` well by well, as the rows of a heat map."""
+    return kpis.select("pozo_id", "mes", "margen_usd").orderBy("pozo_id", "mes")
+
+
 def margin_ranking(kpis: DataFrame) -> DataFrame:
     """All wells by accumulated margin, best first."""
     totals = kpis.groupBy("pozo_id").agg(F.sum("margen_usd").alias("margen_acum"))
@@ -60,7 +70,8 @@ def health_panel(kpis: DataFrame) -> DataFrame:
 
 def widget_series(kpis: DataFrame) -> DataFrame:
     """The points of all three charts, from a single reading of ``kpis``."""
-    state = checkpoint(kpis.select("pozo_id", "mes", "oil_bbl", "margen_usd", "lifting_cost_usd_bbl"))
+    charted = ("oil_bbl", "margen_usd", "lifting_cost_usd_bbl")
+    state = checkpoint(kpis.select("pozo_id", "mes", *charted))
     per_well = state.unpivot(
         ["pozo_id", "mes"],
         [F.col("oil_bbl").alias("production"), F.col("margen_usd").alias("margin")],
@@ -80,7 +91,7 @@ def production_by_well_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_lifting_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifting cost chart."""
-    return mean_lifting_cost(read_economics(spark, data_dir)).orderBy("mes")
+    return lifting_cost_series(read_economics(spark, data_dir))
 
 
 def margin_by_well_month(spark: SparkSession, data_dir: str) -> DataFrame:

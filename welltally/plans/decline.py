@@ -57,7 +57,8 @@ def fit_robust_decline(production: DataFrame, delta: float = HUBER_DELTA) -> Dat
         ends = [huber.huber_line(x, y, delta) for x, y in zip(days, log_oils)]
         return pd.DataFrame(np.exp(ends), columns=["start_rate_bbl", "end_rate_bbl"])
 
-    wells = _per_well(production, F.expr("sort_array(collect_list(struct(day, log_oil))) AS points"))
+    points = F.expr("sort_array(collect_list(struct(day, log_oil))) AS points")
+    wells = _per_well(production, points)
     fitted = wells.withColumn("rates", rates("points.day", "points.log_oil"))
     return fitted.select("pozo_id", "n_days", "rates.*")
 

@@ -87,7 +87,7 @@ def solve_rate_of_return(kpis: DataFrame) -> DataFrame:
         F.lit(0.0),
         lambda low, step: F.when(_present_value(low + step) > 0, low + step).otherwise(low),
     )
-    return wells.select("pozo_id", "net_cash_usd", F.when(is_bracketed, rate).alias("monthly_return"))
+    return wells.withColumn("monthly_return", F.when(is_bracketed, rate)).drop("flows")
 
 
 def _present_value(rate: Column) -> Column:

@@ -79,15 +79,15 @@ def measure_drift(features: DataFrame) -> DataFrame:
         features.where("mes IS NOT NULL")
         .withColumn("trained", F.expr(" AND ".join(f"{c} IS NOT NULL" for c in features.columns)))
         .unpivot(["mes", "trained"], list(FEATURE_NAMES), "feature", "value")
-        .withColumn("trained_value", F.expr("CASE WHEN trained THEN value END"))
+        .withColumn("learned", F.expr("CASE WHEN trained THEN value END"))
     )
     # One pass yields each month's row and, under a null month, the row for all months together.
     summary = values.groupingSets([["feature", "mes"], ["feature"]], "feature", "mes").agg(
         F.expr("count(value) AS n_values"),
         F.expr("count_if(value IS NULL) AS n_nulls"),
         F.expr("avg(value) AS mean_value"),
-        F.expr("avg(trained_value) AS centre"),
-        F.expr("if(min(trained_value) < max(trained_value), stddev(trained_value), NULL) AS spread"),
+        F.expr("avg(learned) AS centre"),
+        F.expr("if(min(learned) < max(learned), stddev(learned), NULL) AS spread"),
     )
     overall = "OVER (PARTITION BY feature ORDER BY mes NULLS FIRST)"
     return summary.selectExpr(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from welltally.functions.calendar import month_start
 from welltally.functions.numeric import round_half_away
+from welltally.operators.dedupe import delivery_order, group_deliveries, measures_of
 from welltally.operators.expectations import Rule
-from welltally.plans.silver import gather_by_well, read_clean
+from welltally.plans.silver import gather_by_well, read_clean, read_deliveries
 from welltally.sources.feeds import COSTS, OIL, OPEX, PRICES, PRODUCTION, Feed
 
 # The monthly sum that each daily measure goes into.
@@ -101,7 +102,7 @@ def monthly_prices(prices: DataFrame) -> DataFrame:
 
 
 def with_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """``rows`` with the price of their ``mes``. The calendar bounds the broadcast: a row a month."""
+    """``rows`` with the price of their ``mes``. The broadcast holds one row a calendar month."""
     return rows.join(F.broadcast(monthly_prices(prices)), "mes", "left")
 
 
@@ -111,8 +112,26 @@ def stack_days(production: DataFrame, costs: DataFrame) -> DataFrame:
     return readings.unionByName(costs, allowMissingColumns=True)
 
 
+def pair_days(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
+    """One row per well-day, with its first reading and its first cost line among ``delivered``.
+
+    Both feeds are deduplicated in the same shuffle, which also joins them.
+    """
+    readings, costs = (
+        rows.selectExpr(*feed.keys, f"{delivery_order(feed.measures)} AS {feed.name}")
+        for feed, rows in delivered.items()
+    )
+    both = readings.unionByName(costs, allowMissingColumns=True)
+    first = group_deliveries(both, PRODUCTION.keys).agg(
+        *(F.expr(f"min({feed.name}) AS {feed.name}") for feed in delivered)
+    )
+    measures = (column for feed in delivered for column in measures_of(feed.name, feed.measures))
+    is_reading = f"{PRODUCTION.name} IS NOT NULL AS is_reading"
+    return first.selectExpr(*PRODUCTION.keys, is_reading, *measures)
+
+
 def monthly_totals(days: DataFrame, *extra: Column) -> DataFrame:
-    """The sums of :func:`stack_days` for each well-month that has production.
+    """The sums of :func:`stack_days` or :func:`pair_days` for each well-month with production.
 
     Undated readings form a month of their own, which undated costs do not belong to.
     """
@@ -150,7 +169,7 @@ def read_kpis(
 
     Every measure takes part in choosing among deliveries, so Spark cannot prune them by itself.
     """
-    days = stack_days(read_clean(spark, data_dir, production), read_clean(spark, data_dir, costs))
+    days = pair_days({feed: read_deliveries(spark, data_dir, feed) for feed in (production, costs)})
     return derive_kpis(monthly_totals(gather_by_well(days)), read_clean(spark, data_dir, PRICES))
 
 

@@ -18,7 +18,7 @@ FALLBACK_RUNS = 100
 
 
 def summarise_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
-    """One row per run with the last finite value it logged for each metric; ties to the greatest."""
+    """One row per run with each metric's last finite value; ties go to the greatest."""
     latest = (
         metrics.where(is_finite("metric_value"))
         .groupBy("run_id")

@@ -9,7 +9,9 @@ from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.tables import QUALITY_LOG
 
 
-def log_counts(lake: Lakehouse, table: Table, counts: DataFrame, batch_id: int | None = None) -> None:
+def log_counts(
+    lake: Lakehouse, table: Table, counts: DataFrame, batch_id: int | None = None
+) -> None:
     """Record rule counts for one batch of ``table``, or without ``batch_id`` for all of it.
 
     Logging the same batch again, or the whole table again, replaces the earlier entry.

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# By default Spark silently skips files modified a week before the newest one. None is too late here.
+# By default Spark silently skips files a week older than the newest one. None is too late here.
 MAX_FILE_AGE = "36500d"
 
 

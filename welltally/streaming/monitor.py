@@ -9,7 +9,7 @@ from welltally.functions.calendar import utc_day
 from welltally.operators.expectations import count_rules
 from welltally.plans.silver import parse_lines
 from welltally.sources.archive import stream_archive
-from welltally.sources.feeds import PRODUCTION
+from welltally.sources.feeds import OIL, PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.streaming.runner import drain, of_batch
 from welltally.tables import LANDING_QUALITY_LOG
@@ -22,7 +22,7 @@ def update_landing_quality(lake: Lakehouse, lines: DataFrame) -> None:
         lake.replace_partitions(LANDING_QUALITY_LOG, of_batch(_daily_counts(batch), batch_id))
 
     lake.declare(LANDING_QUALITY_LOG, of_batch(_daily_counts(lines)).dtypes)
-    drain(lines.select("pozo_id", "fecha", "aceite_bbl", "landed_at"), lake, LANDING_QUALITY_LOG, log)
+    drain(lines.select(*OIL.fields, "landed_at"), lake, LANDING_QUALITY_LOG, log)
 
 
 def landing_quality(lake: Lakehouse) -> DataFrame:
@@ -36,7 +36,7 @@ def landing_quality(lake: Lakehouse) -> DataFrame:
 
 def _daily_counts(lines: DataFrame) -> DataFrame:
     landing_day = utc_day("landed_at").alias("landing_day")
-    typed = parse_lines(lines, PRODUCTION.leading_measure_only(), keep=[landing_day])
+    typed = parse_lines(lines, OIL, keep=[landing_day])
     return count_rules(typed, PRODUCTION.bronze_rules, by=["landing_day"])
 
 

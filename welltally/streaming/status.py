@@ -45,18 +45,14 @@ def _advance(lake: Lakehouse, readings: DataFrame) -> None:
             history = lake.read(SILVER[PRODUCTION]).join(unsure, "pozo_id", "semi")
             readings = readings.union(history.select(*READING))
             board = board.join(unsure, "pozo_id", "anti")
-        known = board.selectExpr("pozo_id", "struct(*) AS known")
-        advanced = (
-            _latest(readings)
-            .join(known, "pozo_id", "left")
-            .selectExpr(
-                "pozo_id",
-                "greatest(last_fecha, known.last_fecha) AS last_fecha",
-                "if(known.last_fecha > last_fecha, known.last_oil_bbl, last_oil_bbl) AS last_oil_bbl",
-                "greatest(last_producing_fecha, known.last_producing_fecha) AS last_producing_fecha",
-            )
+        pairs = _latest(readings).alias("new").join(board.alias("old"), "pozo_id", "left")
+        advanced = pairs.selectExpr(
+            "pozo_id",
+            "greatest(new.last_fecha, old.last_fecha)",
+            "if(old.last_fecha > new.last_fecha, old.last_oil_bbl, new.last_oil_bbl)",
+            "greatest(new.last_producing_fecha, old.last_producing_fecha)",
         )
-        upsert(lake, WELL_BOARD, advanced)
+        upsert(lake, WELL_BOARD, advanced.toDF(*board.columns))
 
 
 def _contradicted(board: DataFrame, readings: DataFrame) -> DataFrame:

@@ -71,6 +71,6 @@ def stream_timely_dedupe(
     spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """The first reading of each well and day that landed within ``horizon_days`` of that day."""
-    lake = Lakehouse.scratch(spark)
-    update_timely_production(lake, stream_archive(spark, data_dir, PRODUCTION.archive), horizon_days)
+    lake, lines = Lakehouse.scratch(spark), stream_archive(spark, data_dir, PRODUCTION.archive)
+    update_timely_production(lake, lines, horizon_days)
     return lake.read(TIMELY_PRODUCTION).select(*PRODUCTION.columns)
