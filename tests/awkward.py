@@ -11,7 +11,8 @@ NAN, INFINITY = float("nan"), float("inf")
 WELLS = ["W01", "W02", "W03", "w01", "W01 ", " ", "Ｗ04", "W\U0001f6e2", 'W"5,x']
 ODD_DATES = [
     *(None, "", " ", "pendiente", "2025", "2025-06", "2025-02-29", "31/05/2025", "2025-13-01"),
-    *("2025-6-1", " 2025-06-02 ", "2025-06-03T", "2025-06-04 at\nnoon", "2025-06-05x", "2025-06-061"),
+    *("2025-6-1", " 2025-06-02 ", "2025-06-03T", "2025-06-04 at\nnoon", "2025-06-05x"),
+    "2025-06-061",
     *("\t2025-06-07", "+2025-06-08", "02025-06-09", "0000-01-01", "2000-01-01", "2024-02-29"),
 ]
 ODD_NUMBERS = [
@@ -33,13 +34,15 @@ UPLOAD_TEXTS = [
 def awkward_tables() -> dict[str, list[tuple]]:
     chance = random.Random(7)
     runs = _runs(chance)
+    readings = _daily_lines(chance, [(20, 90), (9_000, 90_000), (0, 30)])
+    folders = ("production", "costs", "prices", "other")
     return {
-        "production_feed": _daily_lines(chance, [(20, 90), (9_000, 90_000), (0, 30)]) + _flood(chance),
+        "production_feed": readings + _flood(chance),
         "cost_feed": _daily_lines(chance, [(500, 7_500), (0, 60)]) + _drilling_costs(),
         "price_feed": _quotes(chance),
         "cost_plan": _plan(chance),
         "csv_uploads": [
-            (f"f{number}", ("production", "costs", "prices", "other")[number % 4], at("2025-01"), text)
+            (f"f{number}", folders[number % 4], at("2025-01"), text)
             for number, text in enumerate(UPLOAD_TEXTS)
         ],
         "model_runs": runs,
@@ -54,7 +57,8 @@ def _landing(chance: random.Random, day: date) -> tuple:
 
 
 def _number(chance: random.Random, low: float, high: float) -> str | None:
-    return chance.choice(ODD_NUMBERS) if chance.random() < 0.1 else f"{chance.uniform(low, high):.2f}"
+    is_odd = chance.random() < 0.1
+    return chance.choice(ODD_NUMBERS) if is_odd else f"{chance.uniform(low, high):.2f}"
 
 
 def _daily_lines(chance: random.Random, ranges: list[tuple[int, int]]) -> list[tuple]:
@@ -87,7 +91,7 @@ def _drilling_costs() -> list[tuple]:
 
 def _quotes(chance: random.Random) -> list[tuple]:
     quotes = [
-        (f"2025-{month}-{day}", f"{chance.uniform(35, 125):.2f}", "p.csv", at(f"2025-{month:02}-20"))
+        (f"2025-{month}-{day}", f"{chance.uniform(35, 125):.2f}", "p", at(f"2025-{month:02}-20"))
         for month in (3, 4, 6, 7, 8, 9, 10, 11, 12)
         for day in (2, 2, 15)
     ]
@@ -107,7 +111,11 @@ def _plan(chance: random.Random) -> list[tuple]:
 
 def _runs(chance: random.Random) -> list[tuple]:
     usual = ["rf_regression_oil_next", "RF_regression_oil_next", None]
-    experiments = [(1, 30, usual, "FINISHED"), (2, 260, usual[1:], "FINISHED"), (3, 4, usual, "KILLED")]
+    experiments = [
+        (1, 30, usual, "FINISHED"),
+        (2, 260, usual[1:], "FINISHED"),
+        (3, 4, usual, "KILLED"),
+    ]
     return [
         (
             f"run{experiment}_{number:03}",
@@ -129,7 +137,7 @@ def _metrics(chance: random.Random, run_ids: list[str]) -> list[tuple]:
         (
             chance.choice([*run_ids, "unknown"]),
             chance.choice(["rmse", "rmse", "RMSE", "auc", "f1", "mae"]),
-            chance.choice([NAN, -INFINITY, float(chance.randint(1, 40)), 2.0 + chance.randint(1, 9)]),
+            float(chance.choice([NAN, -INFINITY, chance.randint(1, 40), chance.randint(3, 11)])),
             at(f"2025-0{chance.randint(5, 6)}"),
         )
         for _ in range(1500)
@@ -142,7 +150,7 @@ def _forecasts(chance: random.Random) -> list[tuple]:
             run,
             well,
             at(f"2025-{month:02}"),
-            chance.choice([None, NAN, INFINITY, 0.0, chance.uniform(0, 2000), chance.uniform(0, 2000)]),
+            chance.choice([None, NAN, INFINITY, 0.0, *(chance.uniform(0, 2000) for _ in range(2))]),
             chance.choice([None, NAN, 0.0, 0.25, 0.5, 0.5, 0.75, 0.75]),
             at(f"2025-12-0{issue}"),
         )

@@ -1,9 +1,17 @@
 """Failures that an operator of the jobs is expected to act on."""
 
 
-class MissingInputError(RuntimeError):
+class WelltallyError(RuntimeError):
+    """A job stopped on purpose; the message says what to put right."""
+
+
+class MissingInputError(WelltallyError):
     """A stage lacks a folder, table, run or rows that an earlier stage should have provided."""
 
 
-class FeedLayoutError(ValueError):
+class FeedLayoutError(WelltallyError):
     """A landing folder's CSV header lacks columns of its feed."""
+
+
+class ForeignFolderError(WelltallyError):
+    """A job was told to replace files that it did not write."""

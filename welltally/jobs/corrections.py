@@ -13,7 +13,8 @@ from welltally.plans.silver import deliveries
 from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
 from welltally.sources.feeds import PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
-from welltally.tables import CORRECTED_PRODUCTION
+from welltally.streaming.runner import drain
+from welltally.tables import BRONZE, CORRECTED_PRODUCTION
 
 
 def apply_corrections(lake: Lakehouse, lines: DataFrame) -> None:
@@ -25,6 +26,12 @@ def apply_corrections(lake: Lakehouse, lines: DataFrame) -> None:
     upsert(lake, CORRECTED_PRODUCTION, readings, on_match=f"struct({later}{earliest}, new.period)")
 
 
+def update_corrections(lake: Lakehouse) -> None:
+    """Apply the production lines that bronze has gained since the last run."""
+    lines = lake.stream(BRONZE[PRODUCTION]).select(*PRODUCTION.columns)
+    drain(lines, lake, CORRECTED_PRODUCTION, lambda load, _batch_id: apply_corrections(lake, load))
+
+
 def production_corrections_upsert(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DEFAULT_LOAD_CUTS
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from welltally.concurrency import run_together
@@ -11,7 +13,8 @@ from welltally.jobs.gold import (
     rebuild_features,
     take_snapshot,
 )
-from welltally.jobs.medallion import archived_loads, deliver, refresh
+from welltally.jobs.medallion import backfill, refresh
+from welltally.jobs.publishing import publish_latest_predictions
 from welltally.models.run_log import RunLog
 from welltally.models.scoring import score_oil
 from welltally.models.training import (
@@ -24,6 +27,7 @@ from welltally.models.training import (
 from welltally.plans.dashboards import VIEW_QUERIES
 from welltally.plans.forecasts import beside_same_month
 from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.landing import Source
 from welltally.sources.scratch import scratch_folder
 from welltally.tables import KPI_SNAPSHOT, PREDICTIONS
 
@@ -37,8 +41,13 @@ def publish_gold(lake: Lakehouse) -> None:
     rebuild_features(lake)
 
 
+def score_and_publish(log: RunLog) -> None:
+    """Forecast next month's oil with the best logged run, and keep the forecasts in the history."""
+    publish_latest_predictions(log.lake, score_oil(log))
+
+
 def run_all(
-    lake: Lakehouse, source: str, oil: Forest = OIL_FOREST, risk: Forest = RISK_FOREST
+    lake: Lakehouse, source: Source, oil: Forest = OIL_FOREST, risk: Forest = RISK_FOREST
 ) -> DataFrame:
     """Run every stage on what the one before it stored, and return the forecast dashboard.
 
@@ -47,14 +56,17 @@ def run_all(
     refresh(lake, source)
     publish_gold(lake)
     log = RunLog(lake)
-    run_together(lake.spark, (lambda: train_oil_model(log, oil), lambda: train_risk_model(log, risk)))
-    score_oil(log)
+
+    def forecast_oil() -> None:
+        train_oil_model(log, oil)
+        score_and_publish(log)
+
+    run_together(lake.spark, (forecast_oil, partial(train_risk_model, log, risk)))
     return beside_same_month(lake.read(PREDICTIONS), lake.read(KPI_SNAPSHOT))
 
 
 def feeds_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast dashboard after a full run over the archived feeds, delivered as CSV."""
     source = scratch_folder(spark).path
-    for load in archived_loads(spark, data_dir):
-        deliver(spark, load, source)
+    backfill(spark, data_dir, source)
     return run_all(Lakehouse.scratch(spark), source)

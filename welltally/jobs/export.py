@@ -8,14 +8,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from welltally.concurrency import run_together
+from welltally.errors import ForeignFolderError
 from welltally.plans.silver import read_clean
 from welltally.sources.feeds import FEEDS, Feed
-from welltally.sources.landing import read_feed_csv, write_feed_csv
+from welltally.sources.files import Location
+from welltally.sources.landing import feed_folder, read_feed_csv, write_feed_csv
 from welltally.sources.scratch import scratch_folder
 
+EXPORT_MARKER = "_EXPORT"
+
 
 def export_feeds(spark: SparkSession, silver: Mapping[Feed, DataFrame], base: str) -> None:
-    """Write each feed's rows to its own folder under ``base``, in place of an earlier export."""
+    """Write each feed's rows to its own folder under ``base``, in place of an earlier export.
+
+    Landing folders have the same layout, so feed folders that no export has made are refused.
+    """
+    _claim(Location(spark, base))
     writes = (
         partial(write_feed_csv, rows.select(*feed.fields), base, feed, mode="overwrite")
         for feed, rows in silver.items()
@@ -36,6 +44,15 @@ def read_export(spark: SparkSession, base: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), folders)
 
 
+def _claim(base: Location) -> None:
+    if (base / EXPORT_MARKER).exists():
+        return
+    for folder in (feed_folder(base.spark, base.path, feed) for feed in FEEDS):
+        if folder.exists() and folder.any_data_file():
+            raise ForeignFolderError(f"{folder.path} holds files that are not from an export.")
+    base.publish(EXPORT_MARKER)
+
+
 def landing_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of the archived feeds, exported and read back."""
     base = scratch_folder(spark).path

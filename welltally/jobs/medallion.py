@@ -15,15 +15,15 @@ from welltally.jobs.gold import rebuild_gold
 from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
 from welltally.sources.feeds import FEEDS, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.landing import write_feed_csv
+from welltally.sources.landing import Source, write_feed_csv
 from welltally.sources.scratch import scratch_folder
 from welltally.streaming.bronze import update_bronze
 from welltally.streaming.silver import update_silver
 from welltally.tables import BRONZE, KPIS, SILVER
 
 
-def refresh(lake: Lakehouse, source: str, files_per_batch: int | None = None) -> None:
-    """Ingest the files that are new under ``source`` into the schema ``lake`` and rebuild gold.
+def refresh(lake: Lakehouse, source: Source, files_per_batch: int | None = None) -> None:
+    """Ingest the files that are new in ``source`` into the schema ``lake`` and rebuild gold.
 
     The feeds advance side by side, each from bronze to silver, and gold waits for all three. Run
     it again after a stop, or whenever more files have landed.
@@ -64,11 +64,16 @@ def archived_loads(
     return (dict(zip(FEEDS, lines)) for lines in zip(*loads))
 
 
-def deliver(spark: SparkSession, load: Mapping[Feed, DataFrame], source: str) -> None:
-    """Add one load to the landing folders under ``source``, as a backfill does."""
+def deliver(spark: SparkSession, load: Mapping[Feed, DataFrame], source: Source) -> None:
+    """Add one load of raw lines, unchanged, to the landing folders of ``source``."""
     run_together(spark, (partial(write_feed_csv, load[feed], source, feed) for feed in load))
 
 
+def backfill(spark: SparkSession, data_dir: str, source: Source) -> None:
+    """Deliver the whole archive, so that a new schema takes in history the way it takes in news."""
+    deliver(spark, next(archived_loads(spark, data_dir)), source)
+
+
 def medallion_refresh(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DEFAULT_LOAD_CUTS
 ) -> DataFrame:

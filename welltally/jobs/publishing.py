@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from welltally.operators.upsert import same_partitions, upsert
-from welltally.plans.forecasts import last_batches, oil_forecasts
+from welltally.plans.forecasts import FORECAST, last_batches, oil_forecasts
 from welltally.plans.runs import read_run_summary
-from welltally.sources.archive import read_archive
+from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
 from welltally.sources.lakehouse import Lakehouse
-from welltally.tables import PREDICTION_HISTORY, RUN_SUMMARY
+from welltally.tables import PREDICTION_HISTORY, PREDICTIONS, RUN_SUMMARY, WELL_MONTH
 
 
 def publish_forecasts(lake: Lakehouse, forecasts: DataFrame) -> None:
@@ -24,15 +28,25 @@ def publish_forecasts(lake: Lakehouse, forecasts: DataFrame) -> None:
     lake.replace_partitions(table, last_batches(forecasts, rivals=stored))
 
 
+def publish_latest_predictions(lake: Lakehouse, run_id: str) -> None:
+    """Publish the predictions table as a batch that ``run_id`` issues now."""
+    stamp = {"run_id": F.lit(run_id), "issued_at": F.lit(datetime.now(timezone.utc))}
+    publish_forecasts(lake, lake.read(PREDICTIONS).select(*WELL_MONTH, FORECAST).withColumns(stamp))
+
+
 def prediction_history(lake: Lakehouse) -> DataFrame:
     """The forecasts now published for every month."""
     return lake.read(PREDICTION_HISTORY).drop(PREDICTION_HISTORY.partition.column)
 
 
-def publish_predictions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction history after all archived scoring batches."""
+def publish_predictions_by_month(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DEFAULT_LOAD_CUTS
+) -> DataFrame:
+    """The prediction history after the archived scoring batches have been published in loads."""
     lake = Lakehouse.scratch(spark)
-    publish_forecasts(lake, oil_forecasts(read_archive(spark, data_dir, "issued_forecasts")))
+    forecasts = oil_forecasts(read_archive(spark, data_dir, "issued_forecasts"))
+    for load in split_into_loads(forecasts, cuts, arrival="issued_at"):
+        publish_forecasts(lake, load)
     return prediction_history(lake)
 
 

@@ -15,7 +15,7 @@ from welltally.quality_log import log_counts, whole_table_counts
 from welltally.sources.archive import read_archive
 from welltally.sources.feeds import FEEDS, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse, Table
-from welltally.tables import ACCEPTED_PRODUCTION, KPIS, QUARANTINED_PRODUCTION, SILVER
+from welltally.tables import ACCEPTED_PRODUCTION, BRONZE, KPIS, QUARANTINED_PRODUCTION, SILVER
 
 
 def check_table(lake: Lakehouse, table: Table, rows: DataFrame, rules: Sequence[Rule]) -> None:
@@ -39,6 +39,15 @@ def quarantine_production(lake: Lakehouse, lines: DataFrame) -> None:
     run_together(lake.spark, writes)
 
 
+def check_stored_tables(lake: Lakehouse) -> DataFrame:
+    """Check the stored silver and gold tables, quarantine bronze's broken readings, and report."""
+    rules = {**{SILVER[feed]: feed.silver_rules for feed in FEEDS}, KPIS: KPI_RULES}
+    checks = [partial(check_table, lake, table, lake.read(table), rules[table]) for table in rules]
+    lines = lake.read(BRONZE[PRODUCTION]).select(*PRODUCTION.columns)
+    run_together(lake.spark, [*checks, partial(quarantine_production, lake, lines)])
+    return whole_table_counts(lake).orderBy("table_name", "rule_name")
+
+
 def silver_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed and failed rows for each rule of the three silver tables."""
     lake = Lakehouse.scratch(spark)

@@ -1,4 +1,4 @@
-"""Planned costs, brought into the shape of the cost feed."""
+"""Planned costs, brought into the shape of the cost feed and held against it."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welltally.plans.gold import monthly_sums
+from welltally.plans.silver import read_clean
 from welltally.sources.archive import read_archive
+from welltally.sources.feeds import COSTS
 
 DEFAULT_END_DAY = date(2025, 12, 18)
 
 
 def plan_spans(plan: DataFrame, end_day: date) -> DataFrame:
-    """Each plan line with its well's id and ``last_day``: its month's end, or ``end_day`` if sooner."""
+    """Each plan line with its well's id and ``last_day``: its month's end, at most ``end_day``."""
     return plan.where(F.col("fecha") <= end_day).select(
         F.expr("CASE WHEN well_no IS NOT NULL THEN format_string('W%02d', well_no) END AS pozo_id"),
         "fecha",
@@ -29,8 +32,47 @@ def expand_to_days(plan: DataFrame, end_day: date) -> DataFrame:
     return days.selectExpr("pozo_id", "string(day) AS fecha", "opex_usd", "capex_usd")
 
 
+def planned_months(plan: DataFrame, end_day: date) -> DataFrame:
+    """Each well's planned spending by month, without spreading the lines over their days.
+
+    A line holds until the well's next one starts. Nothing tells which of the lines that start on
+    the same day is the revision, so of these the greatest amounts count.
+    """
+    next_start = "lead(fecha) OVER (PARTITION BY pozo_id ORDER BY fecha)"
+    days = f"datediff(least({next_start}, date_add(last_day, 1)), fecha)"
+    lines = (
+        plan_spans(plan.where("well_no IS NOT NULL"), end_day)
+        .groupBy("pozo_id", "fecha", "last_day")
+        .agg(*(F.max(cost).alias(cost) for cost in COSTS.measures))
+        .selectExpr("pozo_id", "fecha", *(f"{cost} * {days} AS {cost}" for cost in COSTS.measures))
+    )
+    return monthly_sums(lines)
+
+
+def compare_with_plan(costs: DataFrame, plan: DataFrame, end_day: date) -> DataFrame:
+    """Planned and real spending up to ``end_day`` for every well-month that has either."""
+    spent = monthly_sums(costs.where(F.col("pozo_id").isNotNull() & (F.col("fecha") <= end_day)))
+    planned = planned_months(plan, end_day).withColumnsRenamed(
+        {cost: f"planned_{cost}" for cost in COSTS.measures}
+    )
+    amounts = (
+        amount
+        for cost in COSTS.measures
+        for amount in (f"planned_{cost}", cost, f"{cost} - planned_{cost} AS excess_{cost}")
+    )
+    return planned.join(spent, ["pozo_id", "mes"], "full").selectExpr("pozo_id", "mes", *amounts)
+
+
 def cost_plan_to_daily(
     spark: SparkSession, data_dir: str, end_day: date = DEFAULT_END_DAY
 ) -> DataFrame:
     """The archived cost plan as daily lines up to ``end_day``."""
     return expand_to_days(read_archive(spark, data_dir, "cost_plan"), end_day)
+
+
+def cost_plan_variance(
+    spark: SparkSession, data_dir: str, end_day: date = DEFAULT_END_DAY
+) -> DataFrame:
+    """By how much each well's monthly costs exceeded the plan."""
+    plan = read_archive(spark, data_dir, "cost_plan")
+    return compare_with_plan(read_clean(spark, data_dir, COSTS), plan, end_day)

@@ -1,4 +1,4 @@
-"""Exponential decline curves through daily oil, and how long they stay above cost."""
+"""How wells age: declining oil, rising water, and how long they stay above cost."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from welltally.functions import huber
 from welltally.functions.calendar import utc_day
 from welltally.plans.silver import read_clean
-from welltally.sources.feeds import OIL, OPEX, PRICES
+from welltally.sources.feeds import OIL, OPEX, PRICES, PRODUCTION
 
 MIN_POINTS = 30
 # A reading dated further back than this when it lands comes from a reset clock.
@@ -19,6 +19,7 @@ MAX_DELAY_DAYS = 365
 # Residuals in log oil beyond this, about 10%, count linearly instead of squared.
 HUBER_DELTA = 0.1
 MIN_DAILY_DECLINE = 1e-6
+DAYS_PER_YEAR = 365
 
 # The solver travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(huber)
@@ -63,6 +64,28 @@ def fit_robust_decline(production: DataFrame, delta: float = HUBER_DELTA) -> Dat
     return fitted.select("pozo_id", "n_days", "rates.*")
 
 
+def fit_water_cut(production: DataFrame) -> DataFrame:
+    """Water's share of each well's liquids: overall, and along the straight line through its days.
+
+    A steep rise warns of water breaking through before the loss of oil shows in the margin.
+    """
+    liquids = "(agua_bbl + aceite_bbl)"
+    wells = _per_well(
+        production.where("agua_bbl >= 0"),
+        F.expr(f"sum(agua_bbl) / sum({liquids}) AS water_cut"),
+        F.expr(f"avg(agua_bbl / {liquids}) AS mean_cut"),
+        F.expr(f"regr_slope(agua_bbl / {liquids}, day) AS slope"),
+        F.expr("max(day) - avg(day) AS days_to_end"),
+    )
+    return wells.selectExpr(
+        "pozo_id",
+        "n_days",
+        "water_cut",
+        "mean_cut + slope * days_to_end AS end_water_cut",
+        f"{DAYS_PER_YEAR} * slope AS yearly_rise",
+    )
+
+
 def project_to_limit(curves: DataFrame, costs: DataFrame, prices: DataFrame) -> DataFrame:
     """Follow each curve down to the daily oil that just covers opex at the latest price."""
     quotes = prices.where("fecha IS NOT NULL AND precio_usd_bbl > 0")
@@ -91,7 +114,7 @@ def _per_well(production: DataFrame, *aggregates: Column) -> DataFrame:
     delay = F.datediff(utc_day("landed_at"), "fecha")
     return (
         production.where((F.col("aceite_bbl") > 0) & delay.between(0, MAX_DELAY_DAYS))
-        .selectExpr("pozo_id", "fecha", "unix_date(fecha) AS day", "ln(aceite_bbl) AS log_oil")
+        .selectExpr("*", "unix_date(fecha) AS day", "ln(aceite_bbl) AS log_oil")
         .groupBy("pozo_id")
         .agg(F.count("*").alias("n_days"), *aggregates)
         .where(F.col("n_days") >= MIN_POINTS)
@@ -108,6 +131,11 @@ def robust_decline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_robust_decline(read_clean(spark, data_dir, OIL))
 
 
+def water_cut_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much water every well lifts with its oil, and how fast that share rises."""
+    return fit_water_cut(read_clean(spark, data_dir, PRODUCTION))
+
+
 def economic_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and barrels that each well has left before it stops covering its opex."""
     costs, prices = (read_clean(spark, data_dir, feed) for feed in (OPEX, PRICES))

@@ -40,6 +40,28 @@ def find_loss_streaks(kpis: DataFrame) -> DataFrame:
     )
 
 
+def explain_margin_changes(kpis: DataFrame) -> DataFrame:
+    """Each change of margin from one calendar month to the next, split into its three causes.
+
+    Volume is valued at the earlier price and price at the later volume, so that they add up.
+    """
+    row = F.struct("month", "oil_bbl", "precio_usd_bbl", "opex_usd", "margen_usd")
+    return (
+        kpis.where("margen_usd IS NOT NULL")
+        .withColumn("month", month_number("mes"))
+        .withColumn("before", F.lag(row).over(Window.partitionBy("pozo_id").orderBy("mes")))
+        .where("month = before.month + 1")
+        .selectExpr(
+            "pozo_id",
+            "mes",
+            "margen_usd - before.margen_usd AS margin_change_usd",
+            "(oil_bbl - before.oil_bbl) * before.precio_usd_bbl AS volume_effect_usd",
+            "(precio_usd_bbl - before.precio_usd_bbl) * oil_bbl AS price_effect_usd",
+            "before.opex_usd - opex_usd AS opex_effect_usd",
+        )
+    )
+
+
 def cash_flows(kpis: DataFrame) -> DataFrame:
     """The dated KPI rows with ``cash_flow``: margin less capex, an unknown amount counting 0."""
     cash_flow = F.expr("coalesce(margen_usd, 0) - coalesce(capex_usd, 0)")
@@ -151,6 +173,11 @@ def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_loss_streaks(read_economics(spark, data_dir))
 
 
+def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in margin came from volume, price and opex."""
+    return explain_margin_changes(read_economics(spark, data_dir))
+
+
 def capex_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each well paid back its capital spending for good."""
     return find_payback(read_economics(spark, data_dir, with_capex=True))

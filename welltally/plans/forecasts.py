@@ -15,6 +15,7 @@ from welltally.sources.archive import read_archive
 from welltally.sources.scratch import checkpoint
 
 FORECAST = "y_hat_oil_bbl_next"
+SCORE_BANDS = 10
 
 
 def oil_forecasts(issued: DataFrame) -> DataFrame:
@@ -82,6 +83,24 @@ def forecast_errors(issued: DataFrame, kpis: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill(issued: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Each run's error beside that of just repeating the month's oil, on the same well-months.
+
+    ``skill`` is the share of that naive error which the run saves; below 0 it does harm.
+    """
+    return (
+        _with_outcomes(issued, "forecast_bbl", kpis, "oil_bbl")
+        .where("oil_bbl IS NOT NULL")
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            rmse("forecast_bbl", "outcome").alias("rmse"),
+            rmse("oil_bbl", "outcome").alias("naive_rmse"),
+        )
+        .withColumn("skill", F.expr("1 - try_divide(rmse, naive_rmse)"))
+    )
+
+
 def labelled_risk_scores(issued: DataFrame, kpis: DataFrame) -> DataFrame:
     """Each run's risk scores with whether the well's next margin did turn out negative."""
     pairs = _with_outcomes(issued, "risk_score", kpis, "margen_usd")
@@ -100,15 +119,29 @@ def sweep_thresholds(scores: DataFrame) -> DataFrame:
     )
 
 
-def flagged_wells(issued: DataFrame, kpis: DataFrame) -> DataFrame:
-    """The wells flagged in the latest scored month, ranked by score, with that month's KPIs."""
+def calibration(scores: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
+    """In equal bands of :func:`labelled_risk_scores`, the chance claimed and the losses seen."""
+    band = F.expr(f"least(greatest(floor(risk_score * {bands}), 0), {bands - 1}) / {bands}")
+    return scores.groupBy("run_id", band.alias("band_start")).agg(
+        F.count("*").alias("n_pairs"),
+        F.avg("risk_score").alias("mean_score"),
+        F.avg(RISK_LABEL).alias("loss_share"),
+    )
+
+
+def latest_risk_scores(issued: DataFrame) -> DataFrame:
+    """Each well's last issued risk score for the latest scored month."""
     scores = issued.where(is_finite("risk_score"))
-    flagged = checkpoint(
+    return (
         scores.where(F.col("mes") == scores.agg(F.max("mes")).scalar())
         .groupBy("pozo_id", "mes")
         .agg(F.expr("max_by(risk_score, struct(issued_at, run_id)) AS risk_score"))
-        .where(is_flagged("risk_score"))
     )
+
+
+def flagged_wells(scores: DataFrame, kpis: DataFrame) -> DataFrame:
+    """The wells whose ``risk_score`` raises the alarm, ranked by it, with that month's KPIs."""
+    flagged = checkpoint(scores.where(is_flagged("risk_score")))
     ties = flagged.groupBy("risk_score").agg(F.count("*").alias("wells"))
     ranks = with_running_sums(ties, ["wells"], [F.desc("risk_score")]).selectExpr(
         "risk_score", "wells_running - wells + 1 AS risk_rank"
@@ -129,8 +162,8 @@ def _with_outcomes(issued: DataFrame, value: str, kpis: DataFrame, measure: str)
         .agg(F.max_by(value, "issued_at").alias(value))
     )
     outcome = F.lead(measure).over(Window.partitionBy("pozo_id").orderBy("mes"))
-    outcomes = kpis.select("pozo_id", "mes", outcome.alias("outcome")).where("outcome IS NOT NULL")
-    return said.join(outcomes, ["pozo_id", "mes"])
+    outcomes = kpis.select("pozo_id", "mes", measure, outcome.alias("outcome"))
+    return said.join(outcomes.where("outcome IS NOT NULL"), ["pozo_id", "mes"])
 
 
 def _read_issued(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +188,8 @@ def real_vs_prediction_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wells_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk dashboard: wells most recently flagged for a negative margin."""
-    return flagged_wells(_read_issued(spark, data_dir), read_economics(spark, data_dir))
+    scores = latest_risk_scores(_read_issued(spark, data_dir))
+    return flagged_wells(scores, read_economics(spark, data_dir))
 
 
 def forecast_rmse_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +197,11 @@ def forecast_rmse_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_errors(_read_issued(spark, data_dir), read_monthly_oil(spark, data_dir))
 
 
+def forecast_skill_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's oil forecasts beat assuming that nothing changes."""
+    return forecast_skill(_read_issued(spark, data_dir), read_monthly_oil(spark, data_dir))
+
+
 def risk_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each run ranked loss-making wells above the rest."""
     return area_under_roc(_read_risk_scores(spark, data_dir), "risk_score", RISK_LABEL, ["run_id"])
@@ -176,3 +215,8 @@ def risk_f1_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's precision and recall at every alarm level."""
     return sweep_thresholds(_read_risk_scores(spark, data_dir))
+
+
+def risk_calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's risk scores can be read as probabilities."""
+    return calibration(_read_risk_scores(spark, data_dir))

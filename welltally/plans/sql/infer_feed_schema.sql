@@ -7,7 +7,8 @@ WITH headers AS (
     SELECT feed, name, count(*) AS n_values,
            CASE WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+')
                               AND try_cast(v AS BIGINT) IS NOT NULL) THEN 'bigint'
-                WHEN bool_and(regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                WHEN bool_and(regexp_full_match(
+                                  v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                               AND isfinite(try_cast(v AS DOUBLE)) IS TRUE) THEN 'double'
                 WHEN bool_and(v NOT LIKE '0000%' AND try_cast(
                          regexp_extract(v, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T]|$)', 1) AS DATE

@@ -61,12 +61,14 @@ def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_uploads(stream_archive(spark, data_dir, "csv_uploads"), data_dir)
 
 
-def split_into_loads(rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """``rows`` as successive loads by ``landed_at``; each of the rising ``cuts`` opens a load."""
+def split_into_loads(
+    rows: DataFrame, cuts: Sequence[datetime], arrival: str = "landed_at"
+) -> list[DataFrame]:
+    """``rows`` as successive loads by ``arrival``; each of the rising ``cuts`` opens a load."""
     loads = []
     for start, end in pairwise([None, *cuts, None]):
-        load = rows if start is None else rows.where(F.col("landed_at") >= start)
-        loads.append(load if end is None else load.where(F.col("landed_at") < end))
+        load = rows if start is None else rows.where(F.col(arrival) >= start)
+        loads.append(load if end is None else load.where(F.col(arrival) < end))
     return loads
 
 

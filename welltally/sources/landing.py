@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from welltally.errors import FeedLayoutError, MissingInputError
 from welltally.functions.parsing import empty_to_null
-from welltally.sources.feeds import LINEAGE, Feed
+from welltally.sources.feeds import Feed
 from welltally.sources.files import Location
 from welltally.sources.streams import file_stream
 
@@ -24,13 +26,18 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Quoted fields may hold line breaks, so one task reads a whole file. Written files stay small.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# One folder with a subfolder named after each feed, or the path of each feed's folder.
+Source = str | Mapping[Feed, str]
+
 
-def feed_folder(spark: SparkSession, source: str, feed: Feed) -> Location:
-    """The feed's own folder under ``source``."""
-    return Location(spark, source) / feed.name
+def feed_folder(spark: SparkSession, source: Source, feed: Feed) -> Location:
+    """The feed's own folder in ``source``."""
+    if isinstance(source, str):
+        return Location(spark, source) / feed.name
+    return Location(spark, source[feed])
 
 
-def write_feed_csv(rows: DataFrame, source: str, feed: Feed, mode: str = "append") -> None:
+def write_feed_csv(rows: DataFrame, source: Source, feed: Feed, mode: str = "append") -> None:
     """Put ``rows`` into the feed's folder as CSV files, each with a header."""
     writer = rows.write.options(
         **CSV_OPTIONS, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=MAX_ROWS_PER_FILE
@@ -38,20 +45,20 @@ def write_feed_csv(rows: DataFrame, source: str, feed: Feed, mode: str = "append
     writer.csv(feed_folder(rows.sparkSession, source, feed).path, mode=mode)
 
 
-def read_feed_csv(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
+def read_feed_csv(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     """A folder of files in exactly the feed's layout, every field as text."""
     reader = spark.read.schema(_text_schema(feed.fields)).options(**CSV_OPTIONS)
     return reader.csv(feed_folder(spark, source, feed).path, enforceSchema=False)
 
 
 def stream_feed_csv(
-    spark: SparkSession, source: str, feed: Feed, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, feed: Feed, files_per_batch: int | None = None
 ) -> DataFrame:
     """New files of the feed's folder as raw lines, with the path they came from in ``_source``.
 
     The folder's files share one header, in any column order; a file that differs stops the stream
-    instead of filling the wrong columns. Lines that don't state their ``source_file`` and
-    ``landed_at`` get their file's path and modification time.
+    instead of filling the wrong columns. Where the files have no ``source_file`` column, or a line
+    has no ``landed_at``, the file's own path and modification time are used.
     """
     folder = feed_folder(spark, source, feed)
     header = _read_header(folder, feed)
@@ -60,13 +67,12 @@ def stream_feed_csv(
         .options(**CSV_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
         .csv(folder.path)
     )
-    source_file, landed_at = (name if name in header else "NULL" for name in LINEAGE)
+    source_file = "source_file" if "source_file" in header else "_metadata.file_path"
+    landed_at = "try_cast(landed_at AS TIMESTAMP)" if "landed_at" in header else "NULL"
     return lines.select(
         *(empty_to_null(name).alias(name) for name in feed.fields),
-        F.expr(f"coalesce({source_file}, _metadata.file_path) AS source_file"),
-        F.expr(
-            f"coalesce(try_cast({landed_at} AS TIMESTAMP), _metadata.file_modification_time)"
-        ).alias("landed_at"),
+        F.expr(f"{source_file} AS source_file"),
+        F.expr(f"coalesce({landed_at}, _metadata.file_modification_time) AS landed_at"),
         F.expr("_metadata.file_path AS _source"),
     )
 

@@ -10,16 +10,16 @@ from welltally.quality_log import log_counts
 from welltally.sources.archive import read_archive
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.landing import stream_feed_csv, write_feed_csv
+from welltally.sources.landing import Source, stream_feed_csv, write_feed_csv
 from welltally.sources.scratch import scratch_folder
 from welltally.streaming.runner import drain, of_batch
 from welltally.tables import BRONZE
 
 
 def update_bronze(
-    lake: Lakehouse, feed: Feed, source: str, files_per_batch: int | None = None
+    lake: Lakehouse, feed: Feed, source: Source, files_per_batch: int | None = None
 ) -> None:
-    """Append the new files in the feed's folder under ``source`` to its bronze table.
+    """Append the new files in the feed's folder of ``source`` to its bronze table.
 
     The feed's ingestion rules are counted over all lines and logged; dropping rules also remove
     the lines that fail them. Values stay as they were sent.
