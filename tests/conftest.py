@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import write_archive
 from welltally.session import build_session
 from welltally.sources.lakehouse import Lakehouse
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Days and months must come out in UTC in any session.
             "spark.sql.session.timeZone": "America/Mexico_City",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
@@ -44,6 +45,21 @@ def archive(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_rows() -> dict[str, list[tuple]]:
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_archive(awkward_rows, tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "lake"))

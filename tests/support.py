@@ -1,19 +1,23 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, interrupting jobs and comparing results."""
 
 from __future__ import annotations
 
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from welltally.sources.archive import SCHEMAS
-from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.sqlfiles import load_sql
 
 ARROW_TYPES = {
@@ -54,8 +58,14 @@ def drop_file(folder: Path, schema: str, rows) -> None:
     pq.write_table(arrow_table(schema, rows), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def put_text(path: Path, text: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
 def write_archive(folder: Path, **tables) -> str:
     """An archive with the given rows; tables that aren't named are empty."""
+    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
@@ -63,8 +73,28 @@ def write_archive(folder: Path, **tables) -> str:
 
 def reopen(lake: Lakehouse) -> Lakehouse:
     """The same files as a new session would find them, with nothing in its catalog."""
-    lake.spark.sql(f"DROP SCHEMA IF EXISTS {lake.schema}_again")
-    return Lakehouse(lake.spark, f"{lake.schema}_again", lake.root.path)
+    return Lakehouse(lake.spark, f"test_{uuid.uuid4().hex}", lake.root.path)
+
+
+def files_of(lake: Lakehouse, table: Table) -> set[Path]:
+    return set(Path(urlparse(lake.data_folder(table).path).path).rglob("*.parquet"))
+
+
+def quality_mark(lake: Lakehouse, table: Table) -> str:
+    return lake.spark.sql(f"SHOW TBLPROPERTIES {lake.full_name(table)} ('quality')").first().value
+
+
+@contextmanager
+def stopped_after(owner, step: str):
+    """Expect the job in the ``with`` block to die right after it has called ``owner.step``."""
+    original = getattr(owner, step)
+
+    def step_then_die(*args, **kwargs):
+        original(*args, **kwargs)
+        raise OSError("stopped on purpose")
+
+    with patch.object(owner, step, step_then_die), pytest.raises(Exception, match="on purpose"):
+        yield
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -19,7 +19,7 @@ def group_deliveries(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     Spark does that by sorting, and compares the first key's leading eight bytes before it fetches
     whole rows. A number derived from all the keys settles nearly every comparison there.
     """
-    prefix = f"shiftleft(bigint(unix_date(fecha)), 32) + hash({', '.join(keys)}) AS sort_prefix"
+    prefix = f"shiftleft(bigint(unix_date(fecha)), 32) + hash({', '.join(keys)})"
     return rows.groupBy(F.expr(prefix), *keys)
 
 

@@ -32,6 +32,7 @@ def upsert(
         merged = _merge(changes, lake.read(table), table, on_match, "full")
         lake.replace(table, merged.select("merged.*"))
     else:
+        lake.finish_rewrites(table)
         touched = same_partitions(changes, table) if within is None else within
         stored = lake.read(table).where(touched)
         matched = _merge(table.partition.assign(changes), stored, table, on_match, "left")

@@ -132,6 +132,8 @@ class Lakehouse:
         """Widen the table. No file is rewritten; stored rows read the new columns as null."""
         stored = self._require(table)
         widened = {**stored.columns, **dict(columns)}
+        added = _column_list(dict(columns))
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({added})")
         self._define(table, _Definition(stored.version + 1, stored.folder, widened))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -156,8 +158,8 @@ class Lakehouse:
     def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Like :meth:`replace_partitions`, for rows computed from those very partitions.
 
-        Such rows cannot be computed again once the overwrite has begun. They are saved first, and
-        whoever next opens the table completes an overwrite that was cut short.
+        Such rows cannot be computed again once the overwrite has begun. They are saved first, so
+        that :meth:`finish_rewrites` can complete an overwrite that was cut short.
         """
         saved = FreshFolder(self.root / table.name / "rewrites", "rewrite")
         rows.write.parquet(saved.path)
@@ -165,6 +167,12 @@ class Lakehouse:
         self._apply_rewrite(table, saved)
         saved.discard()
 
+    def finish_rewrites(self, table: Table) -> None:
+        """Complete what a stopped job left undone. The table's writer calls this before reading."""
+        for saved in (self.root / table.name / "rewrites").children():
+            if (saved / PENDING_MARKER).exists():
+                self._apply_rewrite(table, saved)
+
     def _apply_rewrite(self, table: Table, saved: Location) -> None:
         schema = _column_list(self._require(table).columns)
         self.replace_partitions(table, self.spark.read.schema(schema).parquet(saved.path))
@@ -202,16 +210,10 @@ class Lakehouse:
                 notes = (self.root / table.name / "definitions").children()
                 if versions := [note for note in notes if note.name.endswith(".json")]:
                     self._register(table, _Definition(**json.loads(versions[-1].read_text())))
-                    self._recover(table)
+                    if table.partition:
+                        self.spark.catalog.recoverPartitions(self.full_name(table))
             return self._definitions.get(table.name)
 
-    def _recover(self, table: Table) -> None:
-        if table.partition:
-            self.spark.catalog.recoverPartitions(self.full_name(table))
-        for saved in (self.root / table.name / "rewrites").children():
-            if (saved / PENDING_MARKER).exists():
-                self._apply_rewrite(table, saved)
-
     def _define(self, table: Table, definition: _Definition) -> None:
         with self._lock:
             self._definitions.pop(table.name, None)
