@@ -66,9 +66,21 @@ def lake(spark, tmp_path) -> Lakehouse:
 
 
 @pytest.fixture
-def many_partitions(spark):
+def settings(spark):
+    """Set options that the session leaves unset, for the length of one test."""
+    changed = []
+
+    def change(options: dict[str, str]) -> None:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_partitions(settings):
     """Keep shuffles from merging small partitions, so that groups really span several tasks."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -8,11 +8,13 @@ from itertools import product
 from math import sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from welltally.operators.expectations import Rule, RuleWatch, count_rules, enforce
 from welltally.operators.metrics import area_under_roc
 from welltally.operators.running import with_running_sums
+from welltally.operators.salting import with_group_extreme
 from welltally.operators.splits import random_split, stratified_split
 from welltally.plans.features import holdout_split, stratified_holdout_split
 
@@ -36,6 +38,18 @@ def test_running_sums_carry_over_from_range_to_range(spark):
     assert_same_rows(sums.select("g", "s", "v_running", "v_total"), expected)
 
 
+def test_every_row_learns_its_groups_extreme(spark):
+    chance = random.Random(4)
+    rows = [(key, chance.choice("aaaaaabc"), chance.randint(0, 10**6)) for key in range(300)]
+    rows += [(None, "a", None), (1, "blank", None)]
+    expected = [
+        (*row, min((v for _, g, v in rows if g == row[1] and v is not None), default=None))
+        for row in rows
+    ]
+    table = frame(spark, "key int, g string, v int", rows)
+    assert_same_rows(with_group_extreme(table, "least", F.min, "v", by="g", spread="key"), expected)
+
+
 def test_auc_equals_the_share_of_won_pairs(spark):
     chance = random.Random(3)
     rows = [("mixed", chance.choice([0.5, chance.random()]), n % 3 // 2) for n in range(300)]

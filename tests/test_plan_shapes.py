@@ -42,9 +42,10 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, archive, plan_of)
         economics.well_rate_of_return,
     ],
 )
-def test_both_feeds_reach_any_per_well_result_in_two_shuffles(spark, archive, plan_of, query):
+def test_both_feeds_share_one_shuffle_each_by_day_month_and_well(spark, archive, plan_of, query):
     plan = plan_of(query(spark, archive))
-    assert shuffles_by_well(plan) == ["pozo_id, fecha", "pozo_id"]
+    by_day, by_month, by_well = shuffles_by_well(plan)
+    assert (by_day, by_well) == ("pozo_id, fecha", "pozo_id") and by_month.startswith("pozo_id, ")
     assert "SortMergeJoin" not in plan
 
 

@@ -12,6 +12,7 @@ from tests.support import (
     assert_same_rows,
     at,
     drop_file,
+    files_of,
     quality_mark,
     reopen,
     rows_of,
@@ -100,6 +101,13 @@ def test_silver_counts_each_kept_row_once_across_a_stop(lake, land):
     assert quality_mark(lake, SILVER[PRICES]) == "silver"
 
 
+def test_a_month_that_holds_a_whole_batch_is_written_by_several_tasks(lake, land, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    lines = [reading(f"W{well}", "2025-01-05", "9", "2025-03") for well in range(5000)]
+    silver.update_silver(lake, PRODUCTION, land(PRODUCTION, lines))
+    assert len(files_of(lake, SILVER[PRODUCTION])) > 1
+
+
 def test_the_board_steps_back_when_an_earlier_delivery_takes_a_days_oil(lake, land):
     loads = [
         [reading("W1", "2025-01-05", "9", "2025-03"), reading("W1", "2025-02-07", "8", "2025-03")],

@@ -15,7 +15,7 @@ from welltally.jobs.gold import rebuild_gold
 from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
 from welltally.sources.feeds import FEEDS, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.landing import Source, write_feed_csv
+from welltally.sources.landing import Source, land_lines
 from welltally.sources.scratch import scratch_folder
 from welltally.streaming.bronze import update_bronze
 from welltally.streaming.silver import update_silver
@@ -66,7 +66,7 @@ def archived_loads(
 
 def deliver(spark: SparkSession, load: Mapping[Feed, DataFrame], source: Source) -> None:
     """Add one load of raw lines, unchanged, to the landing folders of ``source``."""
-    run_together(spark, (partial(write_feed_csv, load[feed], source, feed) for feed in load))
+    run_together(spark, (partial(land_lines, load[feed], source, feed) for feed in load))
 
 
 def backfill(spark: SparkSession, data_dir: str, source: Source) -> None:

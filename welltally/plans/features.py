@@ -129,7 +129,10 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's wells that have every feature."""
-    return latest_complete_rows(checkpoint(read_features(spark, data_dir)))
+    next_mes = F.lead("mes").over(Window.partitionBy("pozo_id").orderBy("mes"))
+    months = read_features(spark, data_dir).withColumn("next_mes", next_mes)
+    last_months = months.where("next_mes IS NULL").select(*WELL_MONTH, *FEATURE_NAMES)
+    return latest_complete_rows(checkpoint(last_months))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from welltally.functions.calendar import months_after
 from welltally.functions.numeric import is_finite
 from welltally.operators.metrics import area_under_roc, confusion, is_flagged, rmse, roc_curve
-from welltally.operators.running import with_running_sums
+from welltally.operators.running import with_positions
+from welltally.operators.salting import with_group_extreme
 from welltally.plans.features import RISK_LABEL
 from welltally.plans.gold import read_economics, read_monthly_oil
 from welltally.sources.archive import read_archive
-from welltally.sources.scratch import checkpoint
 
 FORECAST = "y_hat_oil_bbl_next"
 SCORE_BANDS = 10
@@ -27,13 +27,18 @@ def oil_forecasts(issued: DataFrame) -> DataFrame:
 
 def last_batches(forecasts: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
     """Of each month's ``forecasts`` only the last batch, unless ``rivals`` hold a later one."""
-    batch = ["mes", "issued_at", "run_id"]
-    stamps = forecasts.select(batch)
     if rivals is not None:
-        stamps = stamps.union(rivals.select(batch))
-    last = stamps.groupBy("mes").agg(F.max(F.struct("issued_at", "run_id")).alias("last"))
-    winners = forecasts.join(last.select("mes", "last.*"), batch, "semi")
-    return winners.select(forecasts.columns).distinct()
+        stamps = rivals.select("pozo_id", "mes", "run_id", "issued_at")
+        forecasts = forecasts.unionByName(stamps, allowMissingColumns=True)
+    # A well is in its month's last batch exactly if that is also its own last batch.
+    wells = forecasts.groupBy("pozo_id", "mes").agg(
+        F.expr(f"max(struct(struct(issued_at, run_id) AS batch, {FORECAST})) AS own")
+    )
+    return (
+        with_group_extreme(wells, "last", F.max, "own", by="mes", spread="pozo_id")
+        .where(f"own.batch = last.batch AND own.{FORECAST} IS NOT NULL")
+        .select("pozo_id", "mes", f"own.{FORECAST}", "own.batch.run_id", "own.batch.issued_at")
+    )
 
 
 def beside_same_month(predictions: DataFrame, kpis: DataFrame) -> DataFrame:
@@ -141,14 +146,11 @@ def latest_risk_scores(issued: DataFrame) -> DataFrame:
 
 def flagged_wells(scores: DataFrame, kpis: DataFrame) -> DataFrame:
     """The wells whose ``risk_score`` raises the alarm, ranked by it, with that month's KPIs."""
-    flagged = checkpoint(scores.where(is_flagged("risk_score")))
-    ties = flagged.groupBy("risk_score").agg(F.count("*").alias("wells"))
-    ranks = with_running_sums(ties, ["wells"], [F.desc("risk_score")]).selectExpr(
-        "risk_score", "wells_running - wells + 1 AS risk_rank"
-    )
+    order = [F.desc("risk_score"), "pozo_id"]
+    wells = with_positions(scores.where(is_flagged("risk_score")), order)
     shown = ("oil_bbl", "lifting_cost_usd_bbl", "margen_usd")
     return (
-        flagged.join(ranks, "risk_score")
+        with_group_extreme(wells, "risk_rank", F.min, "position", by="risk_score", spread="pozo_id")
         .join(kpis, ["pozo_id", "mes"], "left")
         .select("pozo_id", "mes", "risk_score", "risk_rank", *shown)
     )

@@ -12,7 +12,7 @@ from welltally.functions.calendar import month_start
 from welltally.functions.numeric import round_half_away
 from welltally.operators.dedupe import delivery_order, group_deliveries, measures_of
 from welltally.operators.expectations import Rule
-from welltally.plans.silver import gather_by_well, read_clean, read_deliveries
+from welltally.plans.silver import read_clean, read_deliveries
 from welltally.sources.feeds import COSTS, OIL, OPEX, PRICES, PRODUCTION, Feed
 
 # The monthly sum that each daily measure goes into.
@@ -170,7 +170,7 @@ def read_kpis(
     Every measure takes part in choosing among deliveries, so Spark cannot prune them by itself.
     """
     days = pair_days({feed: read_deliveries(spark, data_dir, feed) for feed in (production, costs)})
-    return derive_kpis(monthly_totals(gather_by_well(days)), read_clean(spark, data_dir, PRICES))
+    return derive_kpis(monthly_totals(days), read_clean(spark, data_dir, PRICES))
 
 
 def read_economics(spark: SparkSession, data_dir: str, with_capex: bool = False) -> DataFrame:
@@ -180,4 +180,4 @@ def read_economics(spark: SparkSession, data_dir: str, with_capex: bool = False)
 
 def read_monthly_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`monthly_oil` of the archived production feed."""
-    return monthly_oil(gather_by_well(read_clean(spark, data_dir, OIL)))
+    return monthly_oil(read_clean(spark, data_dir, OIL))

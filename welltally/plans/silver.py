@@ -41,15 +41,6 @@ def clean(lines: DataFrame, feed: Feed) -> DataFrame:
     return first_delivery(deliveries(lines, feed), feed.keys, feed.measures)
 
 
-def gather_by_well(days: DataFrame) -> DataFrame:
-    """Freshly cleaned rows, shuffled once for every later sum and window within a well.
-
-    Deduplication scatters a well's days over all tasks, so summing months before this shuffle
-    would combine next to nothing. Nor can a well be hot any more: it has each day once.
-    """
-    return days.repartition("pozo_id")
-
-
 def reported_days(rows: DataFrame) -> DataFrame:
     """Per well and month, ``day_bits`` with bit d-1 set if day d has a row.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.functions.csv_text import split_fields, split_lines
 from welltally.functions.parsing import parse_date, parse_integer, parse_number
+from welltally.operators.salting import with_group_extreme
 from welltally.sources.archive import read_uploads
 from welltally.sources.feeds import FEEDS
 from welltally.sources.scratch import checkpoint
@@ -16,7 +17,6 @@ from welltally.sources.scratch import checkpoint
 FEED_FIELDS = tuple(dict.fromkeys(name for feed in FEEDS for name in feed.fields))
 # Narrowest first. A column that fits none of them is a string.
 TYPE_PARSERS = {"bigint": parse_integer, "double": parse_number, "date": parse_date}
-COPY_SALTS = 64
 
 
 def open_files(uploads: DataFrame) -> DataFrame:
@@ -84,11 +84,16 @@ def audit_files(uploads: DataFrame) -> DataFrame:
             F.expr("size(data_lines) - good_lines AS malformed_lines"),
             _listing(F.array_except(expected, names)).alias("missing_columns"),
             _listing(F.array_except(names, expected)).alias("extra_columns"),
-            "landed_at",
+            F.struct("landed_at", "file_path").alias("arrival"),
             F.sha2("csv_text", 256).alias("digest"),
         )
     )
-    return _with_originals(files).drop("landed_at", "digest")
+    # One content, such as the empty file, may be everywhere.
+    return (
+        with_group_extreme(files, "original", F.min, "arrival", by="digest", spread="file_path")
+        .withColumn("copy_of", F.nullif("original.file_path", "file_path"))
+        .drop("arrival", "digest", "original")
+    )
 
 
 def infer_columns(
@@ -102,7 +107,9 @@ def infer_columns(
     )
     values = (
         _explode_lines(files)
-        .selectExpr(*by, "coalesce(line_no, 0) = 0 AS opens_file", "fields", "inline(wanted)")
+        # From an inner generator Spark would infer a filter that splits every file again.
+        .selectExpr(*by, "coalesce(line_no, 0) = 0 AS opens_file", "fields", "inline_outer(wanted)")
+        .where("name IS NOT NULL")
         .withColumn("value", F.expr("nullif(get(fields, position), '')"))
     )
     fitting_types = (
@@ -142,18 +149,6 @@ def _listing(names: Column) -> Column:
     return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), ","))
 
 
-def _with_originals(files: DataFrame) -> DataFrame:
-    """Add ``copy_of``. One content, such as the empty file, may be everywhere, so it is salted."""
-    salted = files.withColumn("salt", F.pmod(F.xxhash64("file_path"), F.lit(COPY_SALTS)))
-    originals = (
-        salted.groupBy("digest", "salt")
-        .agg(F.min(F.struct("landed_at", "file_path")).alias("original"))
-        .withColumn("original", F.min("original").over(Window.partitionBy("digest")))
-    )
-    copy_of = F.expr("nullif(original.file_path, file_path) AS copy_of")
-    return salted.join(originals, ["digest", "salt"]).select(*files.columns, copy_of)
-
-
 def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation report of every uploaded file."""
     return audit_files(read_uploads(spark, data_dir))

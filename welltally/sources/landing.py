@@ -25,6 +25,8 @@ CSV_OPTIONS = {
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Quoted fields may hold line breaks, so one task reads a whole file. Written files stay small.
 MAX_ROWS_PER_FILE = 1_000_000
+MIN_ROWS_PER_FILE = 10_000
+FILES_PER_CORE = 3
 
 # One folder with a subfolder named after each feed, or the path of each feed's folder.
 Source = str | Mapping[Feed, str]
@@ -37,10 +39,19 @@ def feed_folder(spark: SparkSession, source: Source, feed: Feed) -> Location:
     return Location(spark, source[feed])
 
 
-def write_feed_csv(rows: DataFrame, source: Source, feed: Feed, mode: str = "append") -> None:
+def land_lines(lines: DataFrame, source: Source, feed: Feed) -> None:
+    """Add stored ``lines`` to the feed's folder, in enough files for every core to ingest some."""
+    files = FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = min(max(lines.count() // files, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    write_feed_csv(lines, source, feed, "append", rows_per_file)
+
+
+def write_feed_csv(
+    rows: DataFrame, source: Source, feed: Feed, mode: str, rows_per_file: int = MAX_ROWS_PER_FILE
+) -> None:
     """Put ``rows`` into the feed's folder as CSV files, each with a header."""
     writer = rows.write.options(
-        **CSV_OPTIONS, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=MAX_ROWS_PER_FILE
+        **CSV_OPTIONS, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=rows_per_file
     )
     writer.csv(feed_folder(rows.sparkSession, source, feed).path, mode=mode)
 

@@ -10,7 +10,7 @@ from welltally.quality_log import log_counts
 from welltally.sources.archive import read_archive
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.landing import Source, stream_feed_csv, write_feed_csv
+from welltally.sources.landing import Source, land_lines, stream_feed_csv
 from welltally.sources.scratch import scratch_folder
 from welltally.streaming.runner import drain, of_batch
 from welltally.tables import BRONZE
@@ -40,7 +40,7 @@ def update_bronze(
 
 def _ingest_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake, source = Lakehouse.scratch(spark), scratch_folder(spark).path
-    write_feed_csv(read_archive(spark, data_dir, feed.archive), source, feed)
+    land_lines(read_archive(spark, data_dir, feed.archive), source, feed)
     update_bronze(lake, feed, source)
     return lake.read(BRONZE[feed]).drop("batch_id")
 
