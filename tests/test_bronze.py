@@ -6,10 +6,19 @@ import os
 
 import pytest
 
-from tests.support import assert_same_rows, put_text, quality_mark, reopen, rows_of, stopped_after
+from tests.support import (
+    assert_same_rows,
+    files_of,
+    put_text,
+    quality_mark,
+    reopen,
+    rows_of,
+    stopped_after,
+)
 from welltally.errors import FeedLayoutError, MissingInputError
 from welltally.quality_log import ingested_counts
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION
+from welltally.sources.landing import Landing
 from welltally.streaming import bronze
 from welltally.streaming.bronze import bronze_costs, bronze_prices, bronze_production, update_bronze
 from welltally.tables import BRONZE
@@ -69,6 +78,15 @@ def test_columns_are_matched_by_header_and_a_differing_file_stops_the_stream(lak
     assert lake.read(BRONZE[PRICES]).count() == 1
 
 
+def test_several_tasks_share_a_large_file_of_one_line_rows(lake, tmp_path):
+    wells = [(f"W{number}",) for number in range(30_000)]
+    lines = "".join(f"{well},2025-01-01,5,1,1\n" for (well,) in wells)
+    put_text(tmp_path / "production" / "all.csv", HEADER + lines)
+    update_bronze(lake, PRODUCTION, Landing(str(tmp_path), one_line_rows=True))
+    assert_same_rows(lake.read(BRONZE[PRODUCTION]).select("pozo_id"), wells)
+    assert len(files_of(lake, BRONZE[PRODUCTION])) > 1
+
+
 def test_a_missing_folder_or_column_is_named(lake, tmp_path):
     with pytest.raises(MissingInputError, match="costs feed has no folder"):
         update_bronze(lake, COSTS, str(tmp_path))

@@ -60,8 +60,9 @@ def landing(welltally, small_archive, tmp_path_factory):
     """The landing folder, once its files have gone through every stage into the schema wells."""
     source = tmp_path_factory.mktemp("landing")
     for words in [
-        ("backfill", source, *FOLDERS, "--archive", small_archive),
+        ("replay", source, *FOLDERS, "--archive", small_archive),
         ("refresh", source, *FOLDERS),
+        ("compact",),
         ("publish",),
         ("live",),
         *(("train", model, "--trees", 5, "--depth", 3) for model in ("oil", "risk")),

@@ -24,7 +24,7 @@ from welltally.jobs.corrections import apply_corrections
 from welltally.jobs.export import export_feeds
 from welltally.jobs.gold import compact_snapshot, create_dashboard_view, take_snapshot
 from welltally.jobs.incremental import apply_load, current_kpis
-from welltally.jobs.medallion import archived_loads, backfill, control_totals, refresh
+from welltally.jobs.medallion import archived_loads, control_totals, refresh, replay
 from welltally.jobs.publishing import prediction_history, publish_forecasts
 from welltally.jobs.quality import quarantine_production
 from welltally.plans.dashboards import CARDS_VIEW
@@ -48,7 +48,7 @@ from welltally.tables import (
 
 def test_a_stopped_refresh_is_simply_run_again(spark, lake, awkward_archive, tmp_path):
     source = str(tmp_path / "landing")
-    backfill(spark, awkward_archive, source)
+    replay(spark, awkward_archive, source)
     with stopped_after(silver, "upsert"):
         refresh(lake, source)
     lake = reopen(lake)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_of, frame, quality_mark, reopen
 from welltally.errors import MissingInputError
+from welltally.jobs.compaction import compact_partitions
+from welltally.operators import footprint
 from welltally.operators.upsert import upsert
 from welltally.sources.lakehouse import Lakehouse, Partition, Table
 from welltally.sources.scratch import staged
@@ -51,6 +53,28 @@ def test_upserts_treat_null_as_a_key_and_may_be_repeated(spark, lake, table):
     assert_same_rows(lake.read(table), STORED[1:] + changes)
 
 
+@pytest.mark.parametrize(("bound", "read"), [(2, [0, 2]), (1, [0, 1, 2])], ids=["small", "large"])
+def test_a_batch_meets_its_own_keys_or_whole_partitions(spark, lake, monkeypatch, bound, read):
+    monkeypatch.setattr(footprint, "MAX_BROADCAST_KEYS", bound)
+    changes = [(None, "new", 0), (2, "new", 1)]
+    batch = frame(spark, NOTES, changes)
+    upsert(lake, PARTED, frame(spark, NOTES, STORED))
+    narrowed = footprint.Footprint(batch, PARTED).narrow(lake.read(PARTED))
+    assert_same_rows(narrowed, [STORED[row] for row in read])
+    upsert(lake, PARTED, batch)
+    assert_same_rows(lake.read(PARTED), changes + STORED[1::2])
+
+
+def test_compaction_merges_the_files_of_crowded_partitions_only(spark, lake):
+    loads = [STORED, [(7, "new", 0)], [(8, "new", 0), (9, "new", 1)]]
+    for rows in loads:
+        lake.append(PARTED, frame(spark, NOTES, rows).coalesce(1))
+    compact_partitions(lake, PARTED, max_small_files=2)
+    assert_same_rows(lake.read(PARTED), sum(loads, []))
+    folders = sorted(file.parent.name for file in files_of(lake, PARTED))
+    assert folders == ["part=0", "part=1", "part=1", "part=2"]
+
+
 def test_only_partitions_with_a_changed_row_are_rewritten(spark, lake):
     upsert(lake, PARTED, frame(spark, NOTES, STORED))
     before = files_of(lake, PARTED)
@@ -69,7 +93,7 @@ def test_the_next_upsert_completes_a_rewrite_that_died_with_its_partition_emptie
                 file.unlink()
         raise OSError("stopped on purpose")
 
-    with patch.object(Lakehouse, "replace_partitions", die_between_delete_and_rename):
+    with patch.object(Lakehouse, "_write_partitions", die_between_delete_and_rename):
         with pytest.raises(OSError):
             upsert(lake, PARTED, frame(spark, NOTES, [(None, "new", 0)]))
     lake = reopen(lake)

@@ -102,7 +102,8 @@ def test_silver_counts_each_kept_row_once_across_a_stop(lake, land):
 
 
 def test_a_month_that_holds_a_whole_batch_is_written_by_several_tasks(lake, land, settings):
-    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    sizes = {"advisoryPartitionSizeInBytes": "4k", "coalescePartitions.minPartitionSize": "64"}
+    settings({f"spark.sql.adaptive.{name}": size for name, size in sizes.items()})
     lines = [reading(f"W{well}", "2025-01-05", "9", "2025-03") for well in range(5000)]
     silver.update_silver(lake, PRODUCTION, land(PRODUCTION, lines))
     assert len(files_of(lake, SILVER[PRODUCTION])) > 1

@@ -10,11 +10,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from welltally.errors import WelltallyError
+from welltally.jobs.compaction import compact_partitions
 from welltally.jobs.end_to_end import publish_gold, run_all, score_and_publish
 from welltally.jobs.export import export_feeds
 from welltally.jobs.incremental import apply_load
 from welltally.jobs.live import update_live_tables, watch_landing
-from welltally.jobs.medallion import archived_loads, backfill, refresh
+from welltally.jobs.medallion import archived_loads, refresh, replay
 from welltally.jobs.quality import check_stored_tables
 from welltally.models.backtest import backtest
 from welltally.models.run_log import RunLog
@@ -31,7 +32,7 @@ from welltally.reports import REPORTS
 from welltally.session import build_session
 from welltally.sources.feeds import FEEDS
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.landing import Source, stream_upload_folder
+from welltally.sources.landing import Landing, stream_upload_folder
 from welltally.streaming.timely import HORIZON_DAYS
 from welltally.streaming.uploads import update_uploads, update_wide_uploads
 from welltally.tables import SILVER
@@ -72,6 +73,9 @@ def _parser() -> ArgumentParser:
     landing.add_argument(
         "--folders", nargs=3, default=names, metavar=names, help="the names of these folders"
     )
+    landing.add_argument(
+        "--one-line-rows", action="store_true", help="no field holds a line break: split big files"
+    )
 
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="rows of the result to print")
@@ -109,16 +113,16 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, "merge one Parquet load into silver and the incremental KPIs")
     load.add_argument("number", type=int, help="the load's place in the series, from 0")
     load.add_argument("archive", help="folder with the load's three feed tables")
-    replay = command("backfill", _backfill, "deliver archived feeds as CSV files", landing)
-    replay.add_argument("--archive", required=True, help="folder with the three feed tables")
+    command("compact", _compact, "merge the small files of the silver tables")
+    deliver = command("replay", _replay, "deliver archived feeds to new CSV folders", landing)
+    deliver.add_argument("--archive", required=True, help="folder with the three feed tables")
     export = command("export", _export, "write the silver tables as CSV folders")
     export.add_argument("target", help="folder to hold one CSV folder for each feed")
     return parser
 
 
-def _source(args: Namespace) -> Source:
-    base = args.source.rstrip("/")
-    return {feed: f"{base}/{folder}" for feed, folder in zip(FEEDS, args.folders)}
+def _source(args: Namespace) -> Landing:
+    return Landing(args.source, dict(zip(FEEDS, args.folders)), args.one_line_rows)
 
 
 def _run_all(lake: Lakehouse, args: Namespace) -> DataFrame:
@@ -178,8 +182,13 @@ def _load(lake: Lakehouse, args: Namespace) -> None:
     apply_load(lake, args.number, next(archived_loads(lake.spark, args.archive)))
 
 
-def _backfill(lake: Lakehouse, args: Namespace) -> None:
-    backfill(lake.spark, args.archive, _source(args))
+def _compact(lake: Lakehouse, _args: Namespace) -> None:
+    for table in SILVER.values():
+        compact_partitions(lake, table)
+
+
+def _replay(lake: Lakehouse, args: Namespace) -> None:
+    replay(lake.spark, args.archive, _source(args))
 
 
 def _export(lake: Lakehouse, args: Namespace) -> None:

@@ -13,7 +13,7 @@ from welltally.jobs.gold import (
     rebuild_features,
     take_snapshot,
 )
-from welltally.jobs.medallion import backfill, refresh
+from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.publishing import publish_latest_predictions
 from welltally.models.run_log import RunLog
 from welltally.models.scoring import score_oil
@@ -68,5 +68,5 @@ def run_all(
 def feeds_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast dashboard after a full run over the archived feeds, delivered as CSV."""
     source = scratch_folder(spark).path
-    backfill(spark, data_dir, source)
+    replay(spark, data_dir, source)
     return run_all(Lakehouse.scratch(spark), source)

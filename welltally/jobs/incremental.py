@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from welltally.concurrency import run_together
 from welltally.functions.calendar import period_of_day
 from welltally.jobs.medallion import archived_loads
+from welltally.operators.footprint import Footprint
 from welltally.operators.upsert import upsert
 from welltally.plans.gold import MONTHLY_SUMS, derive_kpis, monthly_totals, stack_days
 from welltally.sources.feeds import COSTS, FEEDS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.scratch import staged
 from welltally.streaming.silver import merge_into_silver
-from welltally.tables import BY_MONTH, INCREMENTAL_KPIS, SILVER
+from welltally.tables import BY_MONTH, INCREMENTAL_KPIS, SILVER, WELL_PERIOD
 
 MONTHLY_LOAD_CUTS = tuple(datetime(2025, month, 1, tzinfo=timezone.utc) for month in (10, 11, 12))
-WELL_PERIOD = ["pozo_id", "period"]
 
 
 def apply_load(lake: Lakehouse, number: int, load: Mapping[Feed, DataFrame]) -> None:
@@ -36,26 +37,23 @@ def apply_load(lake: Lakehouse, number: int, load: Mapping[Feed, DataFrame]) ->
         totals = _totals(lake.read(SILVER[PRODUCTION]), lake.read(SILVER[COSTS]))
         upsert(lake, INCREMENTAL_KPIS, _kpi_rows(lake, totals))
         return
-    touched = readings.select(WELL_PERIOD).union(costs.select(WELL_PERIOD))
-    resummed = touched.agg(F.collect_set("period")).first()[0]
+    news = readings.select(*WELL_PERIOD).union(costs.select(*WELL_PERIOD))
+    touched = Footprint(news, INCREMENTAL_KPIS, WELL_PERIOD)
     repriced = quotes.agg(F.collect_set(period_of_day("fecha"))).first()[0]
-    if resummed or repriced:
-        rows = _affected_rows(lake, touched.distinct(), resummed, repriced)
-        upsert(lake, INCREMENTAL_KPIS, rows, within=F.col("period") >= min(resummed + repriced))
+    if touched.partitions or repriced:
+        with staged(lake.spark, _affected_rows(lake, touched, repriced)) as rows:
+            upsert(lake, INCREMENTAL_KPIS, rows)
 
 
-def _affected_rows(
-    lake: Lakehouse, touched: DataFrame, resummed: list[int], repriced: list[int]
-) -> DataFrame:
+def _affected_rows(lake: Lakehouse, touched: Footprint, repriced: list[int]) -> DataFrame:
     """Touched well-months are summed from silver; all others reuse their stored, unrounded sums."""
-    months = F.col("period").isin(resummed)
-    production, costs = (lake.read(SILVER[feed]).where(months) for feed in (PRODUCTION, COSTS))
-    fresh = BY_MONTH.assign(_totals(production, costs)).join(touched, WELL_PERIOD, "semi")
+    production, costs = (touched.narrow(lake.read(SILVER[feed])) for feed in (PRODUCTION, COSTS))
+    fresh = BY_MONTH.assign(_totals(production, costs))
     is_changed = F.col("fresh.totals").isNotNull() | F.col("period").isin(repriced)
 
     histories = (
         fresh.alias("fresh")
-        .join(lake.read(INCREMENTAL_KPIS).alias("stored"), WELL_PERIOD, "full")
+        .join(lake.read(INCREMENTAL_KPIS).alias("stored"), list(WELL_PERIOD), "full")
         .withColumn("is_changed", is_changed)
         .selectExpr(
             *WELL_PERIOD,

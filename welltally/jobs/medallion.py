@@ -69,8 +69,8 @@ def deliver(spark: SparkSession, load: Mapping[Feed, DataFrame], source: Source)
     run_together(spark, (partial(land_lines, load[feed], source, feed) for feed in load))
 
 
-def backfill(spark: SparkSession, data_dir: str, source: Source) -> None:
-    """Deliver the whole archive, so that a new schema takes in history the way it takes in news."""
+def replay(spark: SparkSession, data_dir: str, source: Source) -> None:
+    """Deliver the whole archive to new landing folders, from which a schema can be rebuilt."""
     deliver(spark, next(archived_loads(spark, data_dir)), source)
 
 

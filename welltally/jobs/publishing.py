@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltally.operators.upsert import same_partitions, upsert
+from welltally.operators.footprint import Footprint
+from welltally.operators.upsert import upsert
 from welltally.plans.forecasts import FORECAST, last_batches, oil_forecasts
 from welltally.plans.runs import read_run_summary
 from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
@@ -24,7 +25,7 @@ def publish_forecasts(lake: Lakehouse, forecasts: DataFrame) -> None:
     """
     table, stored = PREDICTION_HISTORY, None
     if lake.exists(table):
-        stored = lake.read(table).where(same_partitions(forecasts, table))
+        stored = lake.read(table).where(Footprint(forecasts, table).in_partitions)
     lake.replace_partitions(table, last_batches(forecasts, rivals=stored))
 
 

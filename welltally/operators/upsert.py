@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from welltally.operators.footprint import Footprint
 from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.sources.scratch import staged
 
@@ -14,15 +15,15 @@ def upsert(
     table: Table,
     changes: DataFrame,
     on_match: str = "new",
-    within: Column | None = None,
+    within: Footprint | None = None,
 ) -> None:
     """Insert the keys that ``table`` lacks and update those it has. Null counts as a key value.
 
     ``changes`` holds each key once. ``on_match`` is SQL over the structs ``new`` and ``old`` that
     gives the row to keep; if it is idempotent, so is the upsert, also after a stop halfway.
 
-    Only the partitions that the changes fall into are read; a caller who knows them saves a pass
-    with the filter ``within``. Partitions that merely gain keys are appended to, and only those in
+    Only the footprint of the changes is read; a caller who has one that they lie ``within`` saves
+    computing them for it. Partitions that merely gain keys are appended to, and only those in
     which a stored row really changes are rewritten.
     """
     if not lake.exists(table):
@@ -33,19 +34,11 @@ def upsert(
         lake.replace(table, merged.select("merged.*"))
     else:
         lake.finish_rewrites(table)
-        touched = same_partitions(changes, table) if within is None else within
-        stored = lake.read(table).where(touched)
+        stored = (within or Footprint(changes, table)).narrow(lake.read(table))
         matched = _merge(table.partition.assign(changes), stored, table, on_match, "left")
         _apply(lake, table, matched)
 
 
-def same_partitions(rows: DataFrame, table: Table) -> Column:
-    """A filter that prunes ``table`` to the partitions that ``rows`` fall into."""
-    column = table.partition.column
-    placed = rows if column in rows.columns else table.partition.assign(rows)
-    return F.col(column).isin(placed.agg(F.collect_set(column)).first()[0])
-
-
 def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
     partition, differing = F.col(table.partition.column), Observation()
     differences = (

@@ -175,7 +175,8 @@ class Lakehouse:
 
     def _apply_rewrite(self, table: Table, saved: Location) -> None:
         schema = _column_list(self._require(table).columns)
-        self.replace_partitions(table, self.spark.read.schema(schema).parquet(saved.path))
+        rows = self.spark.read.schema(schema).parquet(saved.path)
+        self._write_partitions(table, rows.hint("rebalance", table.partition.column), "overwrite")
         (saved / PENDING_MARKER).rename(saved / APPLIED_MARKER)
 
     def _write_partitions(self, table: Table, rows: DataFrame, mode: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,27 @@ MAX_ROWS_PER_FILE = 1_000_000
 MIN_ROWS_PER_FILE = 10_000
 FILES_PER_CORE = 3
 
-# One folder with a subfolder named after each feed, or the path of each feed's folder.
-Source = str | Mapping[Feed, str]
+
+@dataclass(frozen=True)
+class Landing:
+    """Where and how senders deliver; a plain path stands for the defaults.
+
+    ``folders`` names the subfolders that aren't called like their feed. ``one_line_rows`` promises
+    that no field holds a line break, which lets many tasks share one large file.
+    """
+
+    path: str
+    folders: Mapping[Feed, str] = field(default_factory=dict)
+    one_line_rows: bool = False
+
+
+Source = str | Landing
 
 
 def feed_folder(spark: SparkSession, source: Source, feed: Feed) -> Location:
     """The feed's own folder in ``source``."""
-    if isinstance(source, str):
-        return Location(spark, source) / feed.name
-    return Location(spark, source[feed])
+    landing = _as_landing(source)
+    return Location(spark, landing.path) / landing.folders.get(feed, feed.name)
 
 
 def land_lines(lines: DataFrame, source: Source, feed: Feed) -> None:
@@ -76,7 +89,7 @@ def stream_feed_csv(
     lines = (
         file_stream(spark, _text_schema(header), files_per_batch)
         .options(**CSV_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
-        .csv(folder.path)
+        .csv(folder.path, multiLine=not _as_landing(source).one_line_rows)
     )
     source_file = "source_file" if "source_file" in header else "_metadata.file_path"
     landed_at = "try_cast(landed_at AS TIMESTAMP)" if "landed_at" in header else "NULL"
@@ -105,6 +118,10 @@ def stream_upload_folder(
     )
 
 
+def _as_landing(source: Source) -> Landing:
+    return Landing(source) if isinstance(source, str) else source
+
+
 def _read_header(folder: Location, feed: Feed) -> tuple[str, ...]:
     if not folder.exists():
         raise MissingInputError(f"The {feed.name} feed has no folder at {folder.path}.")

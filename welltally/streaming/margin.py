@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from welltally.functions.calendar import month_start
-from welltally.operators.upsert import same_partitions, upsert
+from welltally.operators.footprint import Footprint
+from welltally.operators.upsert import upsert
 from welltally.plans.gold import with_price
 from welltally.plans.silver import read_clean
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION
@@ -42,10 +43,9 @@ def update_daily_margin(
     """
 
     def match(changed: DataFrame, _batch_id: int) -> None:
-        months = same_partitions(changed, DAILY_MARGIN)
-        production, costs = (lake.read(side).where(months) for side in SIDES)
-        arrived = production.join(changed, list(WELL_DAY), "semi")
-        upsert(lake, DAILY_MARGIN, daily_margins(arrived, costs, prices), within=months)
+        arrived = Footprint(changed, DAILY_MARGIN)
+        production, costs = (arrived.narrow(lake.read(side)) for side in SIDES)
+        upsert(lake, DAILY_MARGIN, daily_margins(production, costs, prices), within=arrived)
 
     produced, spent = (
         lake.stream(side, files_per_batch).select(*WELL_DAY, "period") for side in SIDES

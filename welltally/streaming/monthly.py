@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltally.operators.upsert import same_partitions, upsert
+from welltally.operators.footprint import Footprint
+from welltally.operators.upsert import upsert
 from welltally.plans.gold import monthly_sums
 from welltally.sources.feeds import PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.streaming.runner import drain
 from welltally.streaming.silver import stream_archive_to_silver
-from welltally.tables import MONTHLY_PRODUCTION, SILVER
+from welltally.tables import MONTHLY_PRODUCTION, SILVER, WELL_PERIOD
 
 
 def update_monthly_production(lake: Lakehouse, files_per_batch: int | None = None) -> None:
@@ -23,12 +24,10 @@ def update_monthly_production(lake: Lakehouse, files_per_batch: int | None = Non
     silver = SILVER[PRODUCTION]
 
     def refresh(changed: DataFrame, _batch_id: int) -> None:
-        months = same_partitions(changed, silver)
-        volumes = _volumes(lake.read(silver).where(months))
-        moved = volumes.join(changed.distinct(), changed.columns, "semi")
-        upsert(lake, MONTHLY_PRODUCTION, moved, within=months)
+        moved = Footprint(changed, silver, WELL_PERIOD)
+        upsert(lake, MONTHLY_PRODUCTION, _volumes(moved.narrow(lake.read(silver))), within=moved)
 
-    changes = lake.stream(silver, files_per_batch).select("pozo_id", "period")
+    changes = lake.stream(silver, files_per_batch).select(*WELL_PERIOD)
     drain(changes, lake, MONTHLY_PRODUCTION, refresh)
     lake.declare(MONTHLY_PRODUCTION, _volumes(lake.read(silver)).dtypes)
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from welltally.concurrency import run_together
 from welltally.operators.dedupe import delivery_order
 from welltally.operators.expectations import count_rules
-from welltally.operators.upsert import same_partitions, upsert
-from welltally.plans.silver import clean
+from welltally.operators.footprint import Footprint
+from welltally.operators.upsert import upsert
+from welltally.plans.silver import clean, deliveries
 from welltally.quality_log import log_counts
 from welltally.sources.archive import stream_archive
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION, Feed
@@ -33,9 +34,11 @@ def merge_into_silver(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: i
     table = SILVER[feed]
     new, old = (delivery_order(feed.measures, row) for row in ("new", "old"))
     arrivals = of_batch(clean(lines, feed), batch_id)
-    touched = same_partitions(arrivals, table) if lake.exists(table) else F.lit(True)
+    touched = Footprint(deliveries(lines, feed), table) if lake.exists(table) else None
     upsert(lake, table, arrivals, on_match=f"if({new} < {old}, new, old)", within=touched)
-    written = lake.read(table).where(touched & (F.col("batch_id") == batch_id))
+    written = lake.read(table).where(F.col("batch_id") == batch_id)
+    if touched:
+        written = written.where(touched.in_partitions)
     log_counts(lake, table, count_rules(written, feed.silver_rules), batch_id)
     return written
 

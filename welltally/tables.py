@@ -10,6 +10,7 @@ from welltally.sources.lakehouse import Partition, Table
 
 WELL_DAY = ("pozo_id", "fecha")
 WELL_MONTH = ("pozo_id", "mes")
+WELL_PERIOD = ("pozo_id", "period")
 
 # A replayed micro-batch overwrites its own partition, so its rows are stored exactly once.
 BY_BATCH = Partition("batch_id")
