@@ -97,6 +97,20 @@ def stopped_after(owner, step: str):
         yield
 
 
+@contextmanager
+def stopped_mid_rewrite(lake: Lakehouse, table: Table, partition: str):
+    """Expect the job to die when a rewrite has emptied ``partition`` but not yet refilled it."""
+
+    def empty_then_die(*_):
+        for file in files_of(lake, table):
+            if file.parent.name == partition:
+                file.unlink()
+        raise OSError("stopped on purpose")
+
+    with patch.object(Lakehouse, "_apply_rewrite", empty_then_die), pytest.raises(OSError):
+        yield
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the result's own order, with timestamps in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -17,6 +17,7 @@ from tests.support import (
     reopen,
     rows_of,
     stopped_after,
+    stopped_mid_rewrite,
     write_archive,
 )
 from welltally.errors import ForeignFolderError
@@ -25,7 +26,7 @@ from welltally.jobs.export import export_feeds
 from welltally.jobs.gold import compact_snapshot, create_dashboard_view, take_snapshot
 from welltally.jobs.incremental import apply_load, current_kpis
 from welltally.jobs.medallion import archived_loads, control_totals, refresh, replay
-from welltally.jobs.publishing import prediction_history, publish_forecasts
+from welltally.jobs.publishing import import_runs, prediction_history, publish_forecasts
 from welltally.jobs.quality import quarantine_production
 from welltally.plans.dashboards import CARDS_VIEW
 from welltally.plans.forecasts import FORECAST
@@ -42,6 +43,7 @@ from welltally.tables import (
     PREDICTION_HISTORY,
     QUALITY_LOG,
     QUARANTINED_PRODUCTION,
+    RUN_SUMMARY,
     SILVER,
 )
 
@@ -85,6 +87,8 @@ def test_a_late_load_corrects_later_totals_and_leaves_earlier_months_alone(spark
     january = {file for file in files_of(lake, INCREMENTAL_KPIS) if "period=202501" in file.parts}
     with stopped_after(silver, "upsert"):
         apply_load(lake, 1, news)
+    with stopped_mid_rewrite(lake, INCREMENTAL_KPIS, "period=202503"):
+        apply_load(lake, 1, news)
     lake = reopen(lake)
     for _ in range(2):
         apply_load(lake, 1, news)
@@ -143,6 +147,13 @@ def test_a_forecast_batch_replaces_its_month_only_and_never_a_later_batch(spark,
     assert january < files_of(lake, PREDICTION_HISTORY)
 
 
+def test_importing_runs_again_updates_them_in_place(spark, lake, awkward_archive):
+    runs, metrics = (read_archive(spark, awkward_archive, t) for t in ("model_runs", "run_metrics"))
+    import_runs(lake, runs.where("experiment_id = 1"), metrics.where("metric_name = 'auc'"))
+    import_runs(lake, runs, metrics)
+    assert_matches_sql(lake.read(RUN_SUMMARY), awkward_archive, "run_summary")
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, lake, awkward_archive, awkward_rows):
     quarantine_production(lake, read_archive(spark, awkward_archive, PRODUCTION.archive))
     quarantined = lake.read(QUARANTINED_PRODUCTION).drop("failed_rules")

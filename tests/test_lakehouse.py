@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from unittest.mock import patch
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, files_of, frame, quality_mark, reopen
+from tests.support import (
+    assert_same_rows,
+    files_of,
+    frame,
+    quality_mark,
+    reopen,
+    stopped_mid_rewrite,
+)
 from welltally.errors import MissingInputError
 from welltally.jobs.compaction import compact_partitions
 from welltally.operators import footprint
 from welltally.operators.upsert import upsert
-from welltally.sources.lakehouse import Lakehouse, Partition, Table
+from welltally.sources.lakehouse import Partition, Table
 from welltally.sources.scratch import staged
 
 PLAIN = Table("plain", "gold", "The operator's notes", ("key",))
@@ -86,16 +91,8 @@ def test_only_partitions_with_a_changed_row_are_rewritten(spark, lake):
 
 def test_the_next_upsert_completes_a_rewrite_that_died_with_its_partition_emptied(spark, lake):
     upsert(lake, PARTED, frame(spark, NOTES, STORED))
-
-    def die_between_delete_and_rename(*_):
-        for file in files_of(lake, PARTED):
-            if file.parent.name == "part=0":
-                file.unlink()
-        raise OSError("stopped on purpose")
-
-    with patch.object(Lakehouse, "_write_partitions", die_between_delete_and_rename):
-        with pytest.raises(OSError):
-            upsert(lake, PARTED, frame(spark, NOTES, [(None, "new", 0)]))
+    with stopped_mid_rewrite(lake, PARTED, "part=0"):
+        upsert(lake, PARTED, frame(spark, NOTES, [(None, "new", 0)]))
     lake = reopen(lake)
     upsert(lake, PARTED, frame(spark, NOTES, [(8, "new", 0)]))
     assert_same_rows(lake.read(PARTED), [(None, "new", 0), (8, "new", 0), *STORED[1:]])

@@ -12,6 +12,7 @@ from welltally.plans.dashboards import CARDS_VIEW, LAST_MONTHS_VIEW, VIEW_QUERIE
 from welltally.plans.features import with_features
 from welltally.plans.gold import KPI_RULES, monthly_kpis, read_kpis
 from welltally.quality_log import log_counts
+from welltally.session import TIMESTAMP_STATISTICS, filled_in
 from welltally.sources.feeds import FEEDS
 from welltally.sources.lakehouse import Lakehouse
 from welltally.tables import FEATURES, KPI_SNAPSHOT, KPIS, SILVER
@@ -39,7 +40,8 @@ def take_snapshot(lake: Lakehouse) -> None:
 def compact_snapshot(lake: Lakehouse, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the snapshot into files of about ``file_bytes``, clustered by both well and month."""
     files = max(1, ceil(lake.data_folder(KPI_SNAPSHOT).size() / file_bytes))
-    lake.replace(KPI_SNAPSHOT, tile(lake.read(KPI_SNAPSHOT), "pozo_id", "mes", files))
+    with filled_in(lake.spark, TIMESTAMP_STATISTICS):
+        lake.replace(KPI_SNAPSHOT, tile(lake.read(KPI_SNAPSHOT), "pozo_id", "mes", files))
 
 
 def create_dashboard_view(lake: Lakehouse, view: str) -> DataFrame:

@@ -13,7 +13,7 @@ from welltally.concurrency import run_together
 from welltally.functions.calendar import period_of_day
 from welltally.jobs.medallion import archived_loads
 from welltally.operators.footprint import Footprint
-from welltally.operators.upsert import upsert
+from welltally.operators.upsert import overwrite_rows
 from welltally.plans.gold import MONTHLY_SUMS, derive_kpis, monthly_totals, stack_days
 from welltally.sources.feeds import COSTS, FEEDS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
@@ -35,14 +35,16 @@ def apply_load(lake: Lakehouse, number: int, load: Mapping[Feed, DataFrame]) ->
     readings, costs, quotes = run_together(lake.spark, merges)
     if not lake.exists(INCREMENTAL_KPIS):
         totals = _totals(lake.read(SILVER[PRODUCTION]), lake.read(SILVER[COSTS]))
-        upsert(lake, INCREMENTAL_KPIS, _kpi_rows(lake, totals))
+        lake.append(INCREMENTAL_KPIS, _kpi_rows(lake, totals))
         return
+    lake.finish_rewrites(INCREMENTAL_KPIS)
     news = readings.select(*WELL_PERIOD).union(costs.select(*WELL_PERIOD))
     touched = Footprint(news, INCREMENTAL_KPIS, WELL_PERIOD)
     repriced = quotes.agg(F.collect_set(period_of_day("fecha"))).first()[0]
     if touched.partitions or repriced:
         with staged(lake.spark, _affected_rows(lake, touched, repriced)) as rows:
-            upsert(lake, INCREMENTAL_KPIS, rows)
+            months = Footprint(rows, INCREMENTAL_KPIS).in_partitions
+            overwrite_rows(lake, INCREMENTAL_KPIS, rows, months)
 
 
 def _affected_rows(lake: Lakehouse, touched: Footprint, repriced: list[int]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from welltally.operators.footprint import Footprint
 from welltally.operators.upsert import upsert
 from welltally.plans.forecasts import FORECAST, last_batches, oil_forecasts
-from welltally.plans.runs import read_run_summary
+from welltally.plans.runs import summarise_runs
 from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
 from welltally.sources.lakehouse import Lakehouse
 from welltally.tables import PREDICTION_HISTORY, PREDICTIONS, RUN_SUMMARY, WELL_MONTH
@@ -40,6 +40,11 @@ def prediction_history(lake: Lakehouse) -> DataFrame:
     return lake.read(PREDICTION_HISTORY).drop(PREDICTION_HISTORY.partition.column)
 
 
+def import_runs(lake: Lakehouse, runs: DataFrame, metrics: DataFrame) -> None:
+    """Upsert ``runs`` that were tracked elsewhere, with their latest ``metrics``, by run id."""
+    upsert(lake, RUN_SUMMARY, summarise_runs(runs, metrics))
+
+
 def publish_predictions_by_month(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DEFAULT_LOAD_CUTS
 ) -> DataFrame:
@@ -54,5 +59,6 @@ def publish_predictions_by_month(
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run table after the archived runs and their metrics have been upserted into it."""
     lake = Lakehouse.scratch(spark)
-    upsert(lake, RUN_SUMMARY, read_run_summary(spark, data_dir))
+    runs, metrics = (read_archive(spark, data_dir, name) for name in ("model_runs", "run_metrics"))
+    import_runs(lake, runs, metrics)
     return lake.read(RUN_SUMMARY)

@@ -39,6 +39,16 @@ def upsert(
         _apply(lake, table, matched)
 
 
+def overwrite_rows(lake: Lakehouse, table: Table, rows: DataFrame, partitions: Column) -> None:
+    """Rewrite the ``partitions`` with ``rows`` in place of any stored ones that have their keys.
+
+    Spark knows the size of staged rows. If they are few, the stored ones are not shuffled.
+    """
+    new = table.partition.assign(rows).where(partitions).alias("new")
+    old = lake.read(table).where(partitions).alias("old")
+    lake.rewrite_partitions(table, old.join(new, _same_key(table), "anti").unionByName(new))
+
+
 def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
     partition, differing = F.col(table.partition.column), Observation()
     differences = (
@@ -53,11 +63,7 @@ def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
     )
     with staged(lake.spark, differences) as delta:
         if updated := list(differing.get["updated"]):
-            new = delta.where(partition.isin(updated)).alias("new")
-            old = lake.read(table).where(partition.isin(updated)).alias("old")
-            # Spark knows the size of the staged rows. If they are few, stored ones aren't shuffled.
-            unchanged = old.join(new, _same_key(table), "anti")
-            lake.rewrite_partitions(table, unchanged.unionByName(new))
+            overwrite_rows(lake, table, delta, partition.isin(updated))
         if grown := [value for value in differing.get["all"] if value not in updated]:
             lake.append(table, delta.where(partition.isin(grown)))
 

@@ -62,12 +62,7 @@ def _lowest_error(runs: DataFrame, condition: str, name: str) -> DataFrame:
     return runs.groupBy("experiment_id").agg(best.alias(name))
 
 
-def read_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary of the archived runs."""
-    runs, metrics = (read_archive(spark, data_dir, name) for name in ("model_runs", "run_metrics"))
-    return summarise_runs(runs, metrics)
-
-
 def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived run that each experiment would score with."""
-    return choose_best_runs(read_run_summary(spark, data_dir))
+    runs, metrics = (read_archive(spark, data_dir, name) for name in ("model_runs", "run_metrics"))
+    return choose_best_runs(summarise_runs(runs, metrics))

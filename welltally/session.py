@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RUNTIME_DEFAULTS = {
-    # Spark's default INT96 timestamps have no min/max statistics, so months could skip no file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Feeds compress to a few bytes per row; at the default of 4 MiB millions of rows share a task.
-    "spark.sql.files.openCostInBytes": str(128 * 1024),
-    # Stream state lives on disk instead of the executors' heap.
+# Feeds compress to a few bytes per row; at the default of 4 MiB millions of rows share a task.
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
+
+# Spark's default INT96 timestamps have no min/max statistics, so months could skip no file.
+TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Stream state stays off the executors' heap, and a batch uploads only what it changed.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A batch uploads only what it changed in that state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 STARTUP_DEFAULTS = {
@@ -31,16 +34,28 @@ STARTUP_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the runtime settings that the session's owner left unset."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the library's defaults."""
     chosen = {**STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName("welltally").config(map=chosen).getOrCreate()
-    return apply_defaults(spark)
+    fill_in(spark, {**SMALL_SPLITS, **TIMESTAMP_STATISTICS, **STATE_ON_DISK})
+    return spark
+
+
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make those ``settings`` that the session's owner left unset, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """:func:`fill_in` for the ``with`` block only, so the owner's own output is not affected."""
+    keys = fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in keys:
+            spark.conf.unset(key)

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltally.session import apply_defaults
+from welltally.session import SMALL_SPLITS, fill_in
 from welltally.sources.feeds import FEEDS
 from welltally.sources.files import Location
 from welltally.sources.streams import file_stream
@@ -37,7 +37,8 @@ ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One archived table."""
-    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    fill_in(spark, SMALL_SPLITS)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_archive(

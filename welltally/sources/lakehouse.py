@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.errors import MissingInputError
-from welltally.session import apply_defaults
+from welltally.session import SMALL_SPLITS, fill_in
 from welltally.sources.files import FreshFolder, Location
 from welltally.sources.scratch import scratch_folder
 from welltally.sources.streams import file_stream
@@ -68,7 +68,8 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, schema: str, root: str | None = None) -> None:
         """Open or create ``schema``. Files go under ``root``, by default the schema's location."""
-        self.spark = apply_defaults(spark)
+        fill_in(spark, SMALL_SPLITS)
+        self.spark = spark
         self.schema = schema
         if root is None:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")

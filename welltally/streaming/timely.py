@@ -11,6 +11,7 @@ from welltally.operators.dedupe import first_delivery
 from welltally.operators.expectations import enforce
 from welltally.operators.upsert import upsert
 from welltally.plans.silver import deliveries, parse_beside_raw
+from welltally.session import STATE_ON_DISK, filled_in
 from welltally.sources.archive import stream_archive
 from welltally.sources.feeds import PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
@@ -58,7 +59,8 @@ def update_timely_production(
         lambda: drain(timely, lake, TIMELY_PRODUCTION, keep, output_mode="update"),
         lambda: drain(untimely, lake, UNTIMELY_PRODUCTION, set_aside),
     )
-    run_together(lake.spark, streams)
+    with filled_in(lake.spark, STATE_ON_DISK):
+        run_together(lake.spark, streams)
     lake.declare(TIMELY_PRODUCTION, TIMELY_PRODUCTION.partition.assign(timely).dtypes)
     lake.declare(UNTIMELY_PRODUCTION, of_batch(untimely).dtypes)
 
