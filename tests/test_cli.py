@@ -6,11 +6,16 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, put_text
+from tests.support import assert_matches_sql, assert_same_rows, put_text, run_sql
 from welltally.cli import main
 from welltally.concurrency import run_together
+from welltally.jobs.end_to_end import run_all
+from welltally.jobs.medallion import control_totals
+from welltally.models.training import Forest
 from welltally.reports import REPORTS
+from welltally.sources.feeds import FEEDS
 from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.landing import Landing
 
 FOLDERS = ("--folders", "daily_wells", "opex_capex", "brent")
 # The SQL statement that gives a report's rows from the raw feeds.
@@ -35,6 +40,7 @@ STATEMENTS = {
     "well-status": "stream_well_status",
     "coverage": "scoring_coverage",
     "drift": "feature_drift",
+    "calendar-features": "calendar_aligned_features",
     "gaps": "reporting_gaps",
     "grid": "well_month_grid",
     "restatements": "kpi_restatements",
@@ -66,7 +72,7 @@ def landing(welltally, small_archive, tmp_path_factory):
         ("publish",),
         ("live",),
         *(("train", model, "--trees", 5, "--depth", 3) for model in ("oil", "risk")),
-        *(("score", model) for model in ("oil", "risk", "oil")),
+        *(("score", model) for model in ("oil", "risk")),
     ]:
         assert welltally(*words) == 0
     return source
@@ -89,6 +95,14 @@ def test_reports_on_stored_tables_agree_with_the_raw_feeds(spark, landing, small
     run_together(spark, (partial(check, name) for name in {*REPORTS, *STATEMENTS}))
 
 
+def test_running_everything_again_doubles_nothing(spark, landing, small_archive):
+    lake, small = Lakehouse(spark, "wells"), Forest(n_estimators=5, max_depth=3)
+    dashboard = run_all(lake, Landing(str(landing), dict(zip(FEEDS, FOLDERS[1:]))), small, small)
+    scorable = [row[:2] for row in run_sql(small_archive, "scorable_rows")[1]]
+    assert_same_rows(dashboard.select("pozo_id", "mes"), scorable)
+    assert_matches_sql(control_totals(lake), small_archive, "medallion_control_totals")
+
+
 def test_a_report_is_printed_or_written(spark, welltally, landing, tmp_path, capsys):
     assert welltally("report", "forecast") == 0
     assert "pred_oil_bbl_next" in capsys.readouterr().out

@@ -165,3 +165,11 @@ def test_timely_dedupe_forgets_old_days_but_no_row(lake, land, awkward_rows, awk
     state = lake.spark.read.format("statestore").load(lake.checkpoint_path(TIMELY_PRODUCTION))
     remembered = [day for (day,) in rows_of(state, "key.fecha")]
     assert (max(remembered) - min(remembered)).days == timely.HORIZON_DAYS
+
+
+def test_timely_dedupe_reports_days_that_come_after_it_has_forgotten_them(lake, land, caplog):
+    for day in ("2025-06-20", "2025-06-01"):
+        lines = land(PRODUCTION, [reading("W1", day, "9", landed=day)])
+        timely.update_timely_production(lake, lines, horizon_days=5)
+    assert rows_of(lake.read(TIMELY_PRODUCTION), "fecha") == [(date(2025, 6, 20),)]
+    assert "1 well-days were already forgotten" in caplog.text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.support import frame, rows_of, run_sql
 from welltally.functions.huber import huber_line
+from welltally.operators import kmeans
 from welltally.plans.decline import HUBER_DELTA, robust_decline_fit
 from welltally.plans.segments import TRAITS, segment_wells, well_segments
 
@@ -74,6 +76,17 @@ def test_few_distinct_wells_each_form_their_own_segment(spark):
     assert sorted(segments) == [(1.0, 1), *[(10.0, 2)] * 20, (200.0, 3)]
 
 
+def test_clustering_carries_on_from_a_poor_search_with_an_unused_centre(spark):
+    points = [([x],) for x in (0.0, 1.0, 2.0, 50.0, 51.0, 200.0)]
+    with patch.object(kmeans.KMeans, "fit") as search:
+        search.return_value.clusterCenters.return_value = np.array([[0.0], [1.5], [-999.0]])
+        clustered = kmeans.with_clusters(frame(spark, "point array<double>", points), "point", k=3)
+    members = defaultdict(list)
+    for (x,), cluster in sorted(rows_of(clustered)):
+        members[cluster].append(x)
+    assert list(members.values()) == [[0, 1, 2], [50, 51], [200]]
+
+
 @pytest.mark.parametrize("query", [robust_decline_fit, well_segments])
 def test_no_wells_give_no_rows(spark, empty_archive, query):
     assert rows_of(query(spark, empty_archive)) == []

@@ -98,6 +98,7 @@ REPORTS: dict[str, Report] = {
     "wells-at-risk": _over(_wells_at_risk, RISK, KPI_SNAPSHOT),
     "coverage": _over(features.explain_coverage, FEATURES),
     "drift": _over(features.measure_drift, FEATURES),
+    "calendar-features": _over(features.calendar_features, KPI_SNAPSHOT),
     # Data quality
     "quality": _over(lambda log: log.drop("entry").orderBy("logged_at"), QUALITY_LOG),
     "gaps": _over(audits.find_gaps, READINGS),

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from welltally.sources.lakehouse import Lakehouse, Table
 
@@ -20,11 +21,11 @@ def drain(
     table: Table,
     on_batch: Callable[[DataFrame, int], object],
     output_mode: str = "append",
-) -> None:
+) -> StreamingQuery:
     """Hand all that has arrived since the last run for ``table`` to ``on_batch``, then stop.
 
     After a failure the unfinished batch comes again with the same rows and the same id, so
-    ``on_batch`` has to be idempotent.
+    ``on_batch`` has to be idempotent. The stopped query is returned for its progress reports.
     """
     with _FIRST_USE:
         writer = stream.writeStream.foreachBatch(on_batch)
@@ -35,6 +36,7 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    return query
 
 
 def of_batch(rows: DataFrame, batch_id: int = 0) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from welltally.concurrency import run_together
 from welltally.functions.calendar import day_start, utc_day
@@ -21,6 +24,8 @@ from welltally.tables import TIMELY_PRODUCTION, UNTIMELY_PRODUCTION
 
 HORIZON_DAYS = 35
 
+logger = logging.getLogger(__name__)
+
 
 def first_timely_readings(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """A stream of updates: the first timely reading of each well-day. ``lines`` come as they land.
@@ -60,11 +65,23 @@ def update_timely_production(
         lambda: drain(untimely, lake, UNTIMELY_PRODUCTION, set_aside),
     )
     with filled_in(lake.spark, STATE_ON_DISK):
-        run_together(lake.spark, streams)
+        deduplication, _ = run_together(lake.spark, streams)
+    _warn_of_disorder(deduplication)
     lake.declare(TIMELY_PRODUCTION, TIMELY_PRODUCTION.partition.assign(timely).dtypes)
     lake.declare(UNTIMELY_PRODUCTION, of_batch(untimely).dtypes)
 
 
+def _warn_of_disorder(query: StreamingQuery) -> None:
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if skipped := sum(state.numRowsDroppedByWatermark for state in states):
+        logger.warning(
+            "Files came out of landing order: %d well-days were already forgotten and are not "
+            "in %s. Use the silver table for these days.",
+            skipped,
+            TIMELY_PRODUCTION.name,
+        )
+
+
 def _is_timely(horizon_days: int) -> Column:
     return F.datediff(utc_day("landed_at"), "fecha").between(0, horizon_days).eqNullSafe(True)
 
