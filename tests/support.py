@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -113,17 +114,13 @@ def stopped_mid_rewrite(lake: Lakehouse, table: Table, partition: str):
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the result's own order, with timestamps in UTC."""
-    table = (result.select(*columns) if columns else result).toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return _tuples((result.select(*columns) if columns else result).toArrow())
 
 
 def run_sql(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that the SQL statement ``name`` gives over an archive."""
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        result = database.sql(load_sql(name))
-        return list(result.columns), [tuple(map(_as_utc, row)) for row in result.fetchall()]
+    result = _sql_table(data_dir, name)
+    return result.column_names, _tuples(result)
 
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
@@ -137,13 +134,38 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str, ordered: bool = False) -> None:
-    columns, expected = run_sql(data_dir, name)
-    assert result.columns == columns
-    assert_same_rows(result, expected, ordered)
+    """Like :func:`assert_same_rows`. Only rows that aren't exactly equal are compared in Python."""
+    actual, expected = result.toArrow(), _sql_table(data_dir, name)
+    assert (actual.column_names, actual.num_rows) == (expected.column_names, expected.num_rows)
+    if not ordered:
+        actual, expected = _sorted(actual), _sorted(expected)
+    differs = pa.repeat(False, actual.num_rows)
+    for got, wanted in zip(actual.columns, expected.columns):
+        one_is_null = pc.xor(got.is_null(), wanted.is_null())
+        differs = pc.or_(differs, pc.coalesce(pc.not_equal(got, wanted), one_is_null))
+    assert_same_rows(*(_tuples(side.filter(differs)) for side in (actual, expected)), ordered=True)
+
+
+def _sql_table(data_dir: str, name: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        result = database.sql(load_sql(name)).to_arrow_table()
+    in_utc = [
+        column.cast(ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(column.type) else column
+        for column in result.columns
+    ]
+    return pa.table(in_utc, names=result.column_names)
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _as_utc(value):
-    return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
+def _sorted(table: pa.Table) -> pa.Table:
+    keys = [pc.round(key, 5) if pa.types.is_floating(key.type) else key for key in table.columns]
+    order = [(name, "ascending") for name in table.column_names]
+    return table.take(pc.sort_indices(pa.table(keys, names=table.column_names), order))
 
 
 def _same_value(got, wanted) -> bool:

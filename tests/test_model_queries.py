@@ -1,4 +1,4 @@
-"""The full-size models on the archive, judged on rows that they have not learned from."""
+"""The full-size models on the archive, measured on rows that they have not learned from."""
 
 from __future__ import annotations
 

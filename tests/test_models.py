@@ -117,7 +117,7 @@ def test_the_best_run_goes_by_name_first_and_ignores_nan(lake):
 @pytest.mark.parametrize(
     ("train", "kept"), [(train_oil_model, "false"), (train_risk_model, "label_riesgo = 0")]
 )
-def test_training_refuses_a_split_that_cannot_be_judged(log, train, kept):
+def test_training_refuses_a_split_that_lacks_a_side_or_a_class(log, train, kept):
     log.lake.replace(FEATURES, log.lake.read(FEATURES).where(kept))
     with pytest.raises(MissingInputError):
         train(log, SMALL)

@@ -29,7 +29,7 @@ def update_live_tables(lake: Lakehouse) -> None:
 
 
 def watch_landing(lake: Lakehouse, source: Source, horizon_days: int = HORIZON_DAYS) -> None:
-    """Judge new production files as they were sent: by the ingestion rules, and by punctuality."""
+    """Check new production files as they were sent, for broken rules and for late readings."""
     lines = stream_feed_csv(lake.spark, source, PRODUCTION)
     updates = (
         partial(update_landing_quality, lake, lines),

@@ -28,12 +28,12 @@ def quarantine_production(lake: Lakehouse, lines: DataFrame) -> None:
 
     Each table filters the input for itself: no shuffle, and cheaper than storing it in between.
     """
-    judged = parse_beside_raw(lines, PRODUCTION).select(
+    checked = parse_beside_raw(lines, PRODUCTION).select(
         "raw.*", failed_rule_names(PRODUCTION.silver_rules).alias("failed_rules")
     )
-    accepted = judged.where("failed_rules = ''").drop("failed_rules")
+    accepted = checked.where("failed_rules = ''").drop("failed_rules")
     writes = (
-        partial(lake.replace, QUARANTINED_PRODUCTION, judged.where("failed_rules != ''")),
+        partial(lake.replace, QUARANTINED_PRODUCTION, checked.where("failed_rules != ''")),
         partial(lake.replace, ACCEPTED_PRODUCTION, accepted),
     )
     run_together(lake.spark, writes)
