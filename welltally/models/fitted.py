@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from welltally.operators.metrics import is_flagged
 from welltally.plans.features import FEATURE_NAMES
-from welltally.sources.scratch import shared_folder
+from welltally.sources.scratch import checkpoint
 from welltally.tables import WELL_MONTH
 
 # More tasks share out the rows, but each sends histograms for every node of every tree, and merging
@@ -39,14 +39,12 @@ class Model:
 
         MLlib draws its samples by position, so rows are placed by key. The same rows then give the
         same model, whatever their order, the cluster's size or the executors lost on the way.
+        MLlib reads them several times, which the checkpoint spares a shuffle each.
         """
-        spark = rows.sparkSession
-        # Boosting cuts its lineage every few trees, provided a checkpoint folder is set.
-        shared_folder(spark)
         tasks = ceil(max(sqrt(n_rows / MERGE_COST_IN_ROWS), n_rows / MAX_ROWS_PER_TASK))
         placed = rows.repartition(tasks, *WELL_MONTH).sortWithinPartitions(*WELL_MONTH)
         assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features")
-        fitted = Pipeline(stages=[assembler, estimator])._to_java().fit(placed._jdf)
+        fitted = Pipeline(stages=[assembler, estimator])._to_java().fit(checkpoint(placed)._jdf)
         # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
         return cls(fitted.copy(fitted.extractParamMap()))
 
