@@ -71,12 +71,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str = "") -> None:
+    def publish(self, name: str, content: str | bytes = "") -> None:
         """Add a small file to this folder. Readers see all of it or nothing."""
         draft = self / f".draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._hadoop_path)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.rename(self / name)
