@@ -35,6 +35,11 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text))
 
 
+def columns_with_text(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of ``docs`` with a new ``text``; they stay distinct from any that a join adds."""
+    return [text.alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns]
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

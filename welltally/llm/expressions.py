@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,11 @@ def plain_words(text: Column) -> Column:
     """The runs of letters and digits in lower case; none for a null text."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(r"[a-z0-9\p{L}\p{M}\p{N}]+"), 0)
+
+
+def with_stretches(spans: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
+    """Add ``stretch``, a number shared by the spans of a group that touch or overlap."""
+    in_order = Window.partitionBy(*by).orderBy(start, end)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.withColumn("stretch", F.coalesce(F.col(start) > reached, F.lit(True)))
+    return opening.withColumn("stretch", F.count_if("stretch").over(in_order))

@@ -19,12 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.llm.arrays import Ragged, eight_bytes, run_starts, slices, sliding_argmin
-from welltally.llm.corpus import document_texts, one_row_per_id, read_table
-from welltally.llm.expressions import let
+from welltally.llm.corpus import columns_with_text, document_texts, one_row_per_id, read_table
+from welltally.llm.expressions import let, with_stretches
 from welltally.llm.shingles import GOLDEN, hash_ranges
 from welltally.llm.suffix_sort import compare_strings
 from welltally.llm.workspace import Workspace, keep, ship_code
@@ -103,7 +103,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return (
         rows.join(found.hint("shuffle_hash"), rows["doc_id"] == found["doc_id"], "left")
         .where(spans.isNull() | ~emptied)
-        .select(*(rest.alias(c) if c == "text" else rows[f"`{c}`"] for c in rows.columns))
+        .select(columns_with_text(rows, rest))
     )
 
 
@@ -239,13 +239,9 @@ def _compare_in_buckets(suffixes: DataFrame, length: int, bucket_suffixes: int)
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Join each document's spans that touch or overlap."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("start") > reached, F.lit(True))
     return (
-        spans.withColumn("opens", opens)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "run")
+        with_stretches(spans, ["doc_id"], "start", "end")
+        .groupBy("doc_id", "stretch")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

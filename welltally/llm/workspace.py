@@ -44,23 +44,25 @@ class Workspace:
     """The intermediate tables of one operator run, removed at the end of the ``with`` block."""
 
     def __init__(self) -> None:
-        self._tables: list[tuple[DataFrame, FreshFolder]] = []
+        self._tables: dict[FreshFolder, DataFrame | None] = {}
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *_failure: object) -> None:
-        self.release(*(table for table, _ in self._tables))
+        for folder in self._tables:
+            folder.discard()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a table."""
         folder = scratch_folder(rows.sparkSession)
-        self._tables.append((write_table(rows, folder.path), folder))
-        return self._tables[-1][0]
+        self._tables[folder] = None
+        table = self._tables[folder] = write_table(rows, folder.path)
+        return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove stored tables that no later step reads."""
-        for table, folder in self._tables:
+        for folder, table in self._tables.items():
             if any(table is unwanted for unwanted in tables):
                 folder.discard()
 
