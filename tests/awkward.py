@@ -36,7 +36,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     runs = _runs(chance)
     readings = _daily_lines(chance, [(20, 90), (9_000, 90_000), (0, 30)])
     folders = ("production", "costs", "prices", "other")
-    return {
+    tables = {
         "production_feed": readings + _flood(chance),
         "cost_feed": _daily_lines(chance, [(500, 7_500), (0, 60)]) + _drilling_costs(),
         "price_feed": _quotes(chance),
@@ -49,6 +49,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "run_metrics": _metrics(chance, [run[0] for run in runs]),
         "issued_forecasts": _forecasts(chance),
     }
+    saved = chance.choices([*tables["cost_plan"], *_plan(chance)], k=2 * len(tables["cost_plan"]))
+    tables["cost_plan_revisions"] = [
+        (number, *line, at(f"2025-0{number % 3 + 1}")) for number, line in enumerate(saved)
+    ]
+    return tables
 
 
 def _landing(chance: random.Random, day: date) -> tuple:

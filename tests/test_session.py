@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from welltally.session import filled_in
+from welltally.session import SMALL_SPLITS, filled_in
+from welltally.sources.archive import read_archive
+from welltally.sources.lakehouse import Lakehouse
 
 CHOSEN, UNSET = "spark.sql.parquet.compression.codec", "spark.sql.orc.compression.codec"
 
@@ -12,3 +14,10 @@ def test_the_owners_settings_win_and_others_are_taken_back(spark, settings):
     with filled_in(spark, {CHOSEN: "lz4", UNSET: "lz4"}):
         assert (spark.conf.get(CHOSEN), spark.conf.get(UNSET)) == ("gzip", "lz4")
     assert (spark.conf.get(CHOSEN), spark.conf.get(UNSET, None)) == ("gzip", None)
+
+
+def test_reading_tables_changes_no_setting(spark, archive, tmp_path):
+    session = spark.newSession()
+    read_archive(session, archive, "price_feed")
+    Lakehouse(session, "untouched", str(tmp_path))
+    assert not any(session.conf.get(key, None) for key in SMALL_SPLITS)

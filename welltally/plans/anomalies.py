@@ -13,7 +13,6 @@ from welltally.sources.scratch import checkpoint
 
 # Halfway to a slipped decimal point, and well beyond what a good day brings.
 SPIKE_FACTOR = 5
-MIN_PRODUCING_DAYS = 5
 # The Unicode block with a full-width twin of every printable ASCII character.
 FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
@@ -23,10 +22,8 @@ def find_spikes(production: DataFrame, factor: float = SPIKE_FACTOR) -> DataFram
     month = Window.partitionBy("pozo_id", F.trunc("fecha", "month"))
     return (
         production.where("fecha IS NOT NULL AND aceite_bbl > 0")
-        .withColumns(
-            {"usual_bbl": F.median("aceite_bbl").over(month), "days": F.count("*").over(month)}
-        )
-        .where(f"days >= {MIN_PRODUCING_DAYS} AND aceite_bbl >= {factor} * usual_bbl")
+        .withColumn("usual_bbl", F.median("aceite_bbl").over(month))
+        .where(f"aceite_bbl >= {factor} * usual_bbl")
         .selectExpr(
             "pozo_id", "fecha", "aceite_bbl", "usual_bbl", "aceite_bbl - usual_bbl AS excess_bbl"
         )

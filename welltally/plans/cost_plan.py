@@ -32,21 +32,36 @@ def expand_to_days(plan: DataFrame, end_day: date) -> DataFrame:
     return days.selectExpr("pozo_id", "string(day) AS fecha", "opex_usd", "capex_usd")
 
 
+def lines_in_force(plan: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Of a well's plan lines that start on the same day, the one saved last, whole.
+
+    The planning tool's log of ``revisions`` tells when. A line that it lacks counts as the oldest,
+    and ties go to the greater opex, then the greater capex.
+    """
+    line = ["well_no", "fecha", *COSTS.measures]
+    latest = F.max(F.struct("revised_at", *COSTS.measures)).alias("latest")
+    return (
+        plan.withColumn("is_planned", F.lit(True))
+        .unionByName(revisions, allowMissingColumns=True)
+        .where("well_no IS NOT NULL")
+        .groupBy(line)
+        .agg(F.max("revised_at").alias("revised_at"), F.bool_or("is_planned").alias("is_planned"))
+        .where("is_planned")
+        .groupBy("well_no", "fecha")
+        .agg(latest)
+        .select("well_no", "fecha", *(f"latest.{cost}" for cost in COSTS.measures))
+    )
+
+
 def planned_months(plan: DataFrame, end_day: date) -> DataFrame:
     """Each well's planned spending by month, without spreading the lines over their days.
 
-    A line holds until the well's next one starts. Nothing tells which of the lines that start on
-    the same day is the revision, so of these the greatest amounts count.
+    Each of the :func:`lines_in_force` holds until the well's next one starts.
     """
     next_start = "lead(fecha) OVER (PARTITION BY pozo_id ORDER BY fecha)"
     days = f"datediff(least({next_start}, date_add(last_day, 1)), fecha)"
-    lines = (
-        plan_spans(plan.where("well_no IS NOT NULL"), end_day)
-        .groupBy("pozo_id", "fecha", "last_day")
-        .agg(*(F.max(cost).alias(cost) for cost in COSTS.measures))
-        .selectExpr("pozo_id", "fecha", *(f"{cost} * {days} AS {cost}" for cost in COSTS.measures))
-    )
-    return monthly_sums(lines)
+    amounts = (f"{cost} * {days} AS {cost}" for cost in COSTS.measures)
+    return monthly_sums(plan_spans(plan, end_day).selectExpr("pozo_id", "fecha", *amounts))
 
 
 def compare_with_plan(costs: DataFrame, plan: DataFrame, end_day: date) -> DataFrame:
@@ -74,5 +89,6 @@ def cost_plan_variance(
     spark: SparkSession, data_dir: str, end_day: date = DEFAULT_END_DAY
 ) -> DataFrame:
     """By how much each well's monthly costs exceeded the plan."""
-    plan = read_archive(spark, data_dir, "cost_plan")
+    tables = ("cost_plan", "cost_plan_revisions")
+    plan = lines_in_force(*(read_archive(spark, data_dir, name) for name in tables))
     return compare_with_plan(read_clean(spark, data_dir, COSTS), plan, end_day)

@@ -67,21 +67,27 @@ def fit_robust_decline(production: DataFrame, delta: float = HUBER_DELTA) -> Dat
 def fit_water_cut(production: DataFrame) -> DataFrame:
     """Water's share of each well's liquids: overall, and along the straight line through its days.
 
-    A steep rise warns of water breaking through before the loss of oil shows in the margin.
+    A steep rise warns of water breaking through before the loss of oil shows in the margin. Every
+    day with liquids and no negative volume counts, also one that yields only water. Days without a
+    trustworthy date stay out of the line alone, which is null unless two days are left for it.
     """
-    liquids = "(agua_bbl + aceite_bbl)"
-    wells = _per_well(
-        production.where("agua_bbl >= 0"),
-        F.expr(f"sum(agua_bbl) / sum({liquids}) AS water_cut"),
-        F.expr(f"avg(agua_bbl / {liquids}) AS mean_cut"),
-        F.expr(f"regr_slope(agua_bbl / {liquids}, day) AS slope"),
-        F.expr("max(day) - avg(day) AS days_to_end"),
+    days = production.where("aceite_bbl >= 0 AND agua_bbl >= 0 AND aceite_bbl + agua_bbl > 0")
+    wells = (
+        days.withColumn("day", F.when(_is_dated_right(), F.unix_date("fecha")))
+        .withColumn("cut", F.expr("agua_bbl / (agua_bbl + aceite_bbl)"))
+        .groupBy("pozo_id")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr("sum(agua_bbl) / sum(agua_bbl + aceite_bbl) AS water_cut"),
+            F.expr("regr_slope(cut, day) AS slope"),
+            F.expr("regr_avgy(cut, day) + regr_slope(cut, day) * (max(day) - avg(day)) AS end_cut"),
+        )
     )
     return wells.selectExpr(
         "pozo_id",
         "n_days",
         "water_cut",
-        "mean_cut + slope * days_to_end AS end_water_cut",
+        "CASE WHEN end_cut < 0 THEN 0 WHEN end_cut > 1 THEN 1 ELSE end_cut END AS end_water_cut",
         f"{DAYS_PER_YEAR} * slope AS yearly_rise",
     )
 
@@ -109,11 +115,14 @@ def project_to_limit(curves: DataFrame, costs: DataFrame, prices: DataFrame) ->
     )
 
 
+def _is_dated_right() -> Column:
+    return F.datediff(utc_day("landed_at"), "fecha").between(0, MAX_DELAY_DAYS)
+
+
 def _per_well(production: DataFrame, *aggregates: Column) -> DataFrame:
     """``aggregates`` over the trustworthy producing days of each well that has enough of them."""
-    delay = F.datediff(utc_day("landed_at"), "fecha")
     return (
-        production.where((F.col("aceite_bbl") > 0) & delay.between(0, MAX_DELAY_DAYS))
+        production.where((F.col("aceite_bbl") > 0) & _is_dated_right())
         .selectExpr("*", "unix_date(fecha) AS day", "ln(aceite_bbl) AS log_oil")
         .groupBy("pozo_id")
         .agg(F.count("*").alias("n_days"), *aggregates)

@@ -5,7 +5,6 @@ WITH producing AS (
     SELECT pozo_id, mes, median(aceite_bbl) AS usual_bbl
     FROM producing
     GROUP BY ALL
-    HAVING count(*) >= 5
 )
 SELECT pozo_id, fecha, aceite_bbl, usual_bbl, aceite_bbl - usual_bbl AS excess_bbl
 FROM producing

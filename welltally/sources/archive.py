@@ -9,15 +9,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltally.session import SMALL_SPLITS, fill_in
-from welltally.sources.feeds import FEEDS
+from welltally.sources.feeds import FEEDS, UPLOAD_SCHEMA
 from welltally.sources.files import Location
 from welltally.sources.streams import file_stream
 
 SCHEMAS = {
     **{feed.archive: feed.raw_schema for feed in FEEDS},
     "cost_plan": "well_no bigint, fecha date, opex_usd double, capex_usd double",
-    "csv_uploads": "file_path string, feed string, landed_at timestamp, csv_text string",
+    "cost_plan_revisions": (
+        "revision_id bigint, well_no bigint, fecha date, opex_usd double, capex_usd double, "
+        "revised_at timestamp"
+    ),
+    "csv_uploads": UPLOAD_SCHEMA,
     "model_runs": (
         "run_id string, experiment_id bigint, run_name string, run_status string, "
         "start_time timestamp, end_time timestamp, n_estimators int, artifact_path string"
@@ -31,13 +34,10 @@ SCHEMAS = {
 
 # Where a replay of the archive in two loads stops and starts again, unless told otherwise.
 DEFAULT_LOAD_CUTS = (datetime(2025, 7, 1, tzinfo=timezone.utc),)
-# With less than this for each core, a table may have too few row groups to keep all of them busy.
-ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One archived table."""
-    fill_in(spark, SMALL_SPLITS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -54,12 +54,12 @@ def stream_archive(
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived uploads, one row per file."""
-    return _spread_uploads(read_archive(spark, data_dir, "csv_uploads"), data_dir)
+    return read_archive(spark, data_dir, "csv_uploads")
 
 
 def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived uploads as a stream."""
-    return _spread_uploads(stream_archive(spark, data_dir, "csv_uploads"), data_dir)
+    return stream_archive(spark, data_dir, "csv_uploads")
 
 
 def split_into_loads(
@@ -71,11 +71,3 @@ def split_into_loads(
         load = rows if start is None else rows.where(F.col(arrival) >= start)
         loads.append(load if end is None else load.where(F.col(arrival) < end))
     return loads
-
-
-def _spread_uploads(uploads: DataFrame, data_dir: str) -> DataFrame:
-    """Each row is a whole file to parse, so a small archive is worth a shuffle to use all cores."""
-    spark = uploads.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Location(spark, f"{data_dir}/csv_uploads.parquet").size() < cores * ROW_GROUP_BYTES
-    return uploads.repartition(cores, "file_path") if is_small else uploads

@@ -6,12 +6,17 @@ agua = water, precio = price.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from welltally.operators.expectations import Rule
 
 LINEAGE_TYPES = {"source_file": "string", "landed_at": "timestamp"}
 LINEAGE = tuple(LINEAGE_TYPES)
+# What bronze and silver note about a row, besides its lineage.
+BOOKKEEPING = ("_source", "batch_id", "period")
+# Whole files that contractors have uploaded, one to a row.
+UPLOAD_SCHEMA = "file_path string, feed string, landed_at timestamp, csv_text string"
 
 HAS_WELL = Rule("not_null_pozo", "pozo_id IS NOT NULL")
 HAS_DATE = Rule("not_null_fecha", "fecha IS NOT NULL")
@@ -43,6 +48,10 @@ class Feed:
         """The schema of delivered lines, every field still text."""
         return ", ".join(f"{name} {LINEAGE_TYPES.get(name, 'string')}" for name in self.columns)
 
+    def added_columns(self, stored: Iterable[str]) -> list[str]:
+        """Those ``stored`` columns of bronze or silver that senders have brought in, by name."""
+        return sorted(set(stored) - {*self.columns, *BOOKKEEPING})
+
     def leading_measure_only(self) -> Feed:
         """The feed without its later measures, which then are neither read nor shuffled.
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +11,10 @@ from welltally.errors import MissingInputError
 from welltally.sources.files import FreshFolder, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named in ``spark.checkpoint.dir``; one is chosen only where none is named."""
+    """The folder named in ``spark.checkpoint.dir``; where none is named, one in the warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
@@ -48,15 +45,7 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _default_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] in SINGLE_MACHINE_MASTERS:
-        return _folder_of_this_process().name
     warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir")).qualified()
-    if warehouse.path.startswith("file:"):
+    if warehouse.path.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return (warehouse / "_checkpoints").path
-
-
-@cache
-def _folder_of_this_process() -> TemporaryDirectory:
-    """Made on first use and removed when the process ends."""
-    return TemporaryDirectory(prefix="welltally-", ignore_cleanup_errors=True)
+    return (warehouse / "checkpoints").path
