@@ -81,6 +81,18 @@ def files_of(lake: Lakehouse, table: Table) -> set[Path]:
     return set(Path(urlparse(lake.data_folder(table).path).path).rglob("*.parquet"))
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession):
+    """A list that, after the ``with`` block, holds the rows that each of its stages shuffled."""
+    context, written = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def quality_mark(lake: Lakehouse, table: Table) -> str:
     return lake.spark.sql(f"SHOW TBLPROPERTIES {lake.full_name(table)} ('quality')").first().value
 

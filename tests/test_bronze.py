@@ -15,13 +15,13 @@ from tests.support import (
     rows_of,
     stopped_after,
 )
-from welltally.errors import FeedLayoutError, MissingInputError
+from welltally.errors import MissingInputError
 from welltally.quality_log import ingested_counts
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION
 from welltally.sources.landing import Landing
 from welltally.streaming import bronze
 from welltally.streaming.bronze import bronze_costs, bronze_prices, bronze_production, update_bronze
-from welltally.tables import BRONZE
+from welltally.tables import BRONZE, MALFORMED
 
 HEADER = "pozo_id,fecha,aceite_bbl,gas_m3,agua_bbl\n"
 QUERIES = {PRODUCTION: bronze_production, COSTS: bronze_costs, PRICES: bronze_prices}
@@ -66,16 +66,38 @@ def test_each_file_is_stored_and_counted_once_across_stops(lake, tmp_path):
     assert quality_mark(lake, BRONZE[PRODUCTION]) == "bronze"
 
 
-def test_columns_are_matched_by_header_and_a_differing_file_stops_the_stream(lake, tmp_path):
-    put_text(tmp_path / "prices" / "a.csv", "PRECIO_USD_BBL,fecha\n70.5,2025-01-01\n")
+def test_each_file_is_read_by_its_own_header_and_new_columns_widen_the_table(lake, tmp_path):
+    put_text(tmp_path / "prices" / "a.csv", "\N{BOM}PRECIO_USD_BBL,fecha\r\n70.5,2025-01-01\r\n")
     update_bronze(lake, PRICES, str(tmp_path))
-    assert rows_of(lake.read(BRONZE[PRICES]), *PRICES.fields) == [("2025-01-01", "70.5")]
-
-    put_text(tmp_path / "prices" / "b.csv", "fecha,precio_usd_bbl\n2025-02-01,71\n")
+    put_text(tmp_path / "prices" / "b.csv", "fecha,Presión (bar),period\n2025-02-01,8,Q1")
     put_text(tmp_path / "prices" / "c.csv", "precio_usd_bbl,fecha\n72,2025-03-01\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with stopped_after(bronze, "_store_rows"):
         update_bronze(lake, PRICES, str(tmp_path))
-    assert lake.read(BRONZE[PRICES]).count() == 1
+    update_bronze(lake := reopen(lake), PRICES, str(tmp_path))
+    assert_same_rows(
+        lake.read(BRONZE[PRICES]).select(*PRICES.fields, "presión %28bar%29", "%70eriod"),
+        [
+            ("2025-01-01", "70.5", None, None),
+            ("2025-02-01", None, "8", "Q1"),
+            ("2025-03-01", "72", None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("one_line_rows", [False, True])
+def test_broken_lines_are_quarantined_counted_and_swallow_no_other(lake, tmp_path, one_line_rows):
+    # Made-up faults: a decimal comma, an unclosed quote, a stray one that closes it, a cut-off end.
+    broken = ["W1,2024-01-01,12,5,900,3", 'W2,2024-01-01,"7,1,1', 'W4,2024-01-01,7,1,1"', "W6,20"]
+    lines = [*broken[:2], "W3,2024-01-01,8,1,1", broken[2], '"W5",,"9,5",,', broken[3]]
+    put_text(tmp_path / "production" / "a.csv", HEADER + "\n".join(lines))
+    update_bronze(lake, PRODUCTION, Landing(str(tmp_path), one_line_rows=one_line_rows))
+
+    stored = lake.read(BRONZE[PRODUCTION]).select("pozo_id", "aceite_bbl")
+    assert_same_rows(stored, [("W3", "8"), ("W5", "9,5")])
+    quarantined = lake.read(MALFORMED[PRODUCTION]).selectExpr("right(file_path, 5)", "line")
+    assert_same_rows(quarantined, [("a.csv", line) for line in broken])
+    counts = ingested_counts(lake).where("rule_name = 'well_formed'")
+    assert rows_of(counts, "passed", "failed") == [(2, 4)]
 
 
 def test_several_tasks_share_a_large_file_of_one_line_rows(lake, tmp_path):
@@ -87,9 +109,10 @@ def test_several_tasks_share_a_large_file_of_one_line_rows(lake, tmp_path):
     assert len(files_of(lake, BRONZE[PRODUCTION])) > 1
 
 
-def test_a_missing_folder_or_column_is_named(lake, tmp_path):
+def test_a_missing_folder_or_a_broken_promise_of_one_header_is_named(lake, tmp_path):
     with pytest.raises(MissingInputError, match="costs feed has no folder"):
         update_bronze(lake, COSTS, str(tmp_path))
     put_text(tmp_path / "costs" / "a.csv", "pozo_id,fecha,opex_usd\n")
-    with pytest.raises(FeedLayoutError, match="capex_usd"):
-        update_bronze(lake, COSTS, str(tmp_path))
+    put_text(tmp_path / "costs" / "b.csv", "fecha,pozo_id,opex_usd\n")
+    with pytest.raises(Exception, match="csv has another header"):
+        update_bronze(lake, COSTS, Landing(str(tmp_path), one_line_rows=True))

@@ -11,6 +11,7 @@ from tests.support import (
     frame,
     quality_mark,
     reopen,
+    rows_shuffled,
     stopped_mid_rewrite,
 )
 from welltally.errors import MissingInputError
@@ -58,18 +59,31 @@ def test_upserts_treat_null_as_a_key_and_may_be_repeated(spark, lake, table):
     assert_same_rows(lake.read(table), STORED[1:] + changes)
 
 
-@pytest.mark.parametrize(("bound", "read"), [(2, [0, 2]), (1, [0, 1, 2])], ids=["small", "large"])
-def test_a_batch_meets_its_own_keys_or_whole_partitions(spark, lake, monkeypatch, bound, read):
-    monkeypatch.setattr(footprint, "MAX_BROADCAST_KEYS", bound)
-    changes = [(None, "new", 0), (2, "new", 1)]
+@pytest.mark.parametrize("words", [footprint.FILTER_WORDS, 1], ids=["roomy", "saturated"])
+def test_how_full_the_key_filter_is_changes_no_result(spark, lake, monkeypatch, words):
+    monkeypatch.setattr(footprint, "FILTER_WORDS", words)
+    changes = [(None, "new", 0), (2, "new", 1), *((key, "new", 1) for key in range(10, 300))]
     batch = frame(spark, NOTES, changes)
     upsert(lake, PARTED, frame(spark, NOTES, STORED))
-    narrowed = footprint.Footprint(batch, PARTED).narrow(lake.read(PARTED))
-    assert_same_rows(narrowed, [STORED[row] for row in read])
+    touched, stored = footprint.Footprint(batch, PARTED), lake.read(PARTED)
+    assert_same_rows(touched.narrow(stored), STORED[:3] if words == 1 else STORED[::2])
+    assert_same_rows(touched.matching(stored), STORED[::2])
+    assert_same_rows(touched.others(stored), STORED[1::2])
     upsert(lake, PARTED, batch)
     assert_same_rows(lake.read(PARTED), changes + STORED[1::2])
 
 
+def test_a_large_batch_does_not_shuffle_the_partitions_that_it_touches(spark, lake, settings):
+    def notes(first: int, end: int):
+        return spark.range(first, end).selectExpr("int(id) AS key", "'note' AS note", "0 AS part")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    upsert(lake, PARTED, notes(0, 2_000_000))
+    with rows_shuffled(spark) as stages:
+        upsert(lake, PARTED, notes(1_999_000, 2_599_000))
+    assert max(stages) == 600_000 and lake.read(PARTED).count() == 2_599_000
+
+
 def test_compaction_merges_the_files_of_crowded_partitions_only(spark, lake):
     loads = [STORED, [(7, "new", 0)], [(8, "new", 0), (9, "new", 1)]]
     for rows in loads:

@@ -13,6 +13,7 @@ from tests.support import (
     at,
     drop_file,
     files_of,
+    frame,
     quality_mark,
     reopen,
     rows_of,
@@ -22,7 +23,7 @@ from tests.support import (
 from welltally.concurrency import run_together
 from welltally.plans.silver import read_clean
 from welltally.quality_log import ingested_counts
-from welltally.sources.feeds import COSTS, PRICES, PRODUCTION
+from welltally.sources.feeds import COSTS, FEEDS, PRICES, PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.streams import file_stream
 from welltally.streaming import margin, monthly, silver, status, timely
@@ -69,7 +70,7 @@ def test_silver_and_its_followers_ignore_arrival_order(lake, land, awkward_rows,
         followers[module](reopen(lake))
 
     for half in (0, 1):
-        run_together(lake.spark, [partial(ingest, feed, half) for feed in (PRODUCTION, COSTS)])
+        run_together(lake.spark, [partial(ingest, feed, half) for feed in FEEDS])
         run_together(lake.spark, [partial(follow_with_a_stop, module) for module in followers])
 
     lake = reopen(lake)
@@ -78,6 +79,7 @@ def test_silver_and_its_followers_ignore_arrival_order(lake, land, awkward_rows,
         "silver_costs": lake.read(SILVER[COSTS]).select(*COSTS.columns),
         "stream_monthly_production": lake.read(MONTHLY_PRODUCTION).drop("period"),
         "stream_daily_margin": lake.read(DAILY_MARGIN).drop("period"),
+        "silver_expectations": ingested_counts(lake),
         "stream_well_status": status.well_status(lake.read(WELL_BOARD)),
     }
     for statement, result in results.items():
@@ -167,9 +169,36 @@ def test_timely_dedupe_forgets_old_days_but_no_row(lake, land, awkward_rows, awk
     assert (max(remembered) - min(remembered)).days == timely.HORIZON_DAYS
 
 
-def test_timely_dedupe_reports_days_that_come_after_it_has_forgotten_them(lake, land, caplog):
-    for day in ("2025-06-20", "2025-06-01"):
-        lines = land(PRODUCTION, [reading("W1", day, "9", landed=day)])
-        timely.update_timely_production(lake, lines, horizon_days=5)
-    assert rows_of(lake.read(TIMELY_PRODUCTION), "fecha") == [(date(2025, 6, 20),)]
-    assert "1 well-days were already forgotten" in caplog.text
+def test_timely_dedupe_sets_aside_days_that_come_after_it_has_forgotten_them(lake, land):
+    loads = [
+        [reading("W1", day, "9", landed=f"{day} 12:00") for day in ("2025-06-02", "2025-06-20")],
+        [
+            reading("W1", "2025-06-01", "never seen", "2025-06-01"),
+            reading("W1", "2025-06-02", "earlier", "2025-06-02 08:00"),
+            reading("W1", "2025-06-02", "resent", "2025-06-03"),
+            reading("W1", "2025-06-03", "late", "2025-06-21"),
+        ],
+    ]
+    for lines in loads:
+        timely.update_timely_production(lake, land(PRODUCTION, lines), horizon_days=5)
+    assert_same_rows(lake.read(TIMELY_PRODUCTION).select("aceite_bbl"), [(9.0,), (9.0,)])
+    assert_same_rows(
+        lake.read(UNTIMELY_PRODUCTION).select("aceite_bbl", "reason"),
+        [("never seen", "behind_watermark"), ("earlier", "behind_watermark"), ("late", "untimely")],
+    )
+
+
+@pytest.mark.parametrize("other_wells", [0, 300], ids=["no new day", "many new days"])
+def test_a_late_quote_reprices_stored_margins_whatever_else_arrives(lake, land, other_wells):
+    def run(wells: list[str], day: str, quotes: list[tuple]) -> list[tuple]:
+        readings = [reading(well, day, "10", "2025-02") for well in wells]
+        costs = [(well, day, "100", "0", "a.csv", at("2025-02")) for well in wells]
+        for feed, lines in {PRODUCTION: readings, COSTS: costs}.items():
+            silver.update_silver(lake, feed, land(feed, lines))
+        prices = frame(lake.spark, "fecha date, precio_usd_bbl double", quotes)
+        margin.update_daily_margin(lake, prices)
+        return rows_of(lake.read(DAILY_MARGIN), "margen_usd")
+
+    assert run(["W"], "2025-01-05", []) == [(None,)]
+    margins = run([f"W{n}" for n in range(other_wells)], "2025-01-06", [(date(2025, 1, 1), 70.0)])
+    assert margins == [(600.0,)] * (1 + other_wells)

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, put_text, reopen, rows_of, run_sql,
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.landing import stream_upload_folder
 from welltally.streaming.uploads import bronze_schema_evolution, update_uploads, update_wide_uploads
-from welltally.tables import MALFORMED_UPLOADS, UPLOADS, WIDE_UPLOADS
+from welltally.tables import MALFORMED_UPLOADS, MALFORMED_WIDE_UPLOADS, UPLOADS, WIDE_UPLOADS
 
 
 @pytest.fixture
@@ -50,19 +50,25 @@ def test_the_table_widens_for_new_headers_and_rescues_what_does_not_fit(lake, up
 
     wide = lake.read(WIDE_UPLOADS)
     assert_same_rows(
-        wide.selectExpr("pozo_id", "horas", "visita", "bar", "to_json(_rescued)"),
+        wide.selectExpr("pozo_id", "horas", "visita", "bar", "`a b`", "`%66eed`", "_rescued"),
         [
-            ("C1", 8, None, None, None),
-            ("C2", None, date(2025, 1, 2), None, '{"horas":"n/a"}'),
-            ("C3", None, None, 1.5, '{"a b":"x","feed":"y"}'),
-            ("C4", None, None, 2.0, None),
+            ("C1", 8, None, None, None, None, None),
+            ("C2", None, date(2025, 1, 2), None, None, None, [("horas", "n/a")]),
+            ("C3", None, None, 1.5, "x", "y", None),
+            ("C4", None, None, 2.0, None, None, None),
         ],
     )
 
 
-def test_a_full_table_rescues_further_columns(lake, upload):
-    update_wide_uploads(lake, upload("costs/a.csv", "pozo_id,horas\nC1,8\n"), max_columns=0)
-    assert rows_of(lake.read(WIDE_UPLOADS), "pozo_id", "_rescued") == [("C1", [("horas", "8")])]
+def test_any_name_and_any_number_of_columns_are_typed_and_no_line_is_lost(lake, upload):
+    names = ["Presión", "horas op", "a`b.c", "", *(f"c{number}" for number in range(501))]
+    values = ["1.5", "8", "2025-01-02", "x", *map(str, range(501))]
+    update_wide_uploads(lake, upload("costs/a.csv", f"{','.join(names)}\n{','.join(values)}\n1,2"))
+    wide = lake.read(WIDE_UPLOADS)
+    assert rows_of(wide, "presión", "horas op", "a%60b%2ec", "%", "c500", "_rescued") == [
+        (1.5, 8, date(2025, 1, 2), "x", 500, None)
+    ]
+    assert rows_of(lake.read(MALFORMED_WIDE_UPLOADS), "data_line_no", "line") == [(2, "1,2")]
 
 
 @pytest.mark.parametrize("tables", ["archive", "awkward_archive", "empty_archive"])

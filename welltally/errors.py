@@ -9,9 +9,5 @@ class MissingInputError(WelltallyError):
     """A stage lacks a folder, table, run or rows that an earlier stage should have provided."""
 
 
-class FeedLayoutError(WelltallyError):
-    """A landing folder's CSV header lacks columns of its feed."""
-
-
 class ForeignFolderError(WelltallyError):
     """A job was told to replace files that it did not write."""

@@ -1,16 +1,21 @@
 """Splitting CSV text strictly, with built-in expressions.
 
-Spark's CSV reader wants one header for a whole folder and quietly repairs broken quoting. Uploads
+Spark's CSV reader wants one header for a whole folder and quietly repairs broken quoting. Files
 bring a header each, and their broken lines have to be told from the sound ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers never backtrack, which keeps very long fields off the JVM's stack.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+FIELD_IN_FILE = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
+LINE_END = r"(?:\r?\n|\z)"
 
 
 def split_lines(text: Column) -> Column:
@@ -18,6 +23,42 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(text, r"^\uFEFF|\r?\n"), "")
 
 
+def split_records(text: Column) -> Column:
+    """Like :func:`split_lines`, but a properly quoted field may hold line breaks.
+
+    Where quoting is broken the record ends with its line, so it cannot swallow the next ones.
+    """
+    record = rf"(?:^\uFEFF)?+({FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+|[^\n]*?){LINE_END}"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(record)), "")
+
+
+def header_names(line: Column) -> Column:
+    """The names in a header line, in lower case and without outer spaces; null if it is broken."""
+    return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
+
+
+def column_name(name: str, taken: Collection[str]) -> str:
+    """A column name for any header name: its own where possible, and never that of another.
+
+    Characters that a catalog could refuse or confuse are written as ``%`` and their bytes in hex.
+    So is the first one of a name that is ``taken`` or begins with an underscore.
+    """
+
+    def spelled(place: int, letter: str) -> str:
+        has_twin = len(letter.upper()) == 1 and letter.upper().lower() != letter
+        clashes = place == 0 and (letter == "_" or name in taken)
+        if (letter.isalnum() or letter in "_ ") and not (has_twin or clashes):
+            return letter
+        return "".join(f"%{byte:02x}" for byte in letter.encode())
+
+    return "".join(spelled(*entry) for entry in enumerate(name)) or "%"
+
+
+def header_name(column: str) -> str:
+    """The inverse of :func:`column_name`."""
+    return "" if column == "%" else unquote(column)
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))

@@ -27,4 +27,5 @@ def compact_partitions(
         .where(F.col("files") > max_small_files)
     )
     if partitions := crowded.agg(F.collect_set(column)).first()[0]:
-        lake.rewrite_partitions(table, rows.where(F.col(column).isin(partitions)))
+        merged = rows.where(F.col(column).isin(partitions)).hint("rebalance", column)
+        lake.rewrite_partitions(table, merged)

@@ -8,22 +8,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from welltally.operators.dedupe import correction_order, last_delivery
-from welltally.operators.upsert import upsert
+from welltally.operators.upsert import read_revised, upsert
 from welltally.plans.silver import deliveries
 from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
 from welltally.sources.feeds import PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.scratch import staged
 from welltally.streaming.runner import drain
 from welltally.tables import BRONZE, CORRECTED_PRODUCTION
 
 
 def apply_corrections(lake: Lakehouse, lines: DataFrame) -> None:
-    """Upsert one load of raw production lines. Loads may repeat and come in any order."""
+    """Upsert one load of raw production lines. Loads may repeat and come in any order.
+
+    Resent days are spread over all months, so rewriting their files would copy the table at every
+    load. They go to its revisions instead, which reading applies and compaction folds in.
+    """
     new, old = (correction_order(PRODUCTION.measures, row) for row in ("new", "old"))
     later = "".join(f"if({new} > {old}, new, old).{name}, " for name in PRODUCTION.columns)
     earliest = "least(new.first_landed_at, old.first_landed_at) AS first_landed_at"
     readings = last_delivery(deliveries(lines, PRODUCTION), PRODUCTION.keys, PRODUCTION.measures)
-    upsert(lake, CORRECTED_PRODUCTION, readings, on_match=f"struct({later}{earliest}, new.period)")
+    with staged(lake.spark, readings) as load:
+        upsert(lake, CORRECTED_PRODUCTION, load, on_match=f"struct({later}{earliest}, new.period)")
+
+
+def corrected_production(lake: Lakehouse) -> DataFrame:
+    """The latest reading of each well and day."""
+    return read_revised(lake, CORRECTED_PRODUCTION).drop("period")
 
 
 def update_corrections(lake: Lakehouse) -> None:
@@ -39,4 +50,4 @@ def production_corrections_upsert(
     lake = Lakehouse.scratch(spark)
     for lines in split_into_loads(read_archive(spark, data_dir, PRODUCTION.archive), cuts):
         apply_corrections(lake, lines)
-    return lake.read(CORRECTED_PRODUCTION).drop("period")
+    return corrected_production(lake)

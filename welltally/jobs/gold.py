@@ -46,8 +46,7 @@ def compact_snapshot(lake: Lakehouse, file_bytes: int = TARGET_FILE_BYTES) -> No
 
 def create_dashboard_view(lake: Lakehouse, view: str) -> DataFrame:
     """Create or replace one of the dashboard's views over the snapshot."""
-    lake.read(KPI_SNAPSHOT)
-    return lake.create_view(view, VIEW_QUERIES[view].format(kpis=lake.full_name(KPI_SNAPSHOT)))
+    return lake.create_view(view, VIEW_QUERIES[view], kpis=KPI_SNAPSHOT)
 
 
 def rebuild_features(lake: Lakehouse) -> None:
@@ -55,7 +54,8 @@ def rebuild_features(lake: Lakehouse) -> None:
     lake.replace(FEATURES, with_features(lake.read(KPI_SNAPSHOT)))
 
 
-def _snapshot_of_archive(spark: SparkSession, data_dir: str) -> Lakehouse:
+def snapshot_of_archive(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse with the KPI snapshot of the archived feeds."""
     lake = Lakehouse.scratch(spark)
     lake.replace(KPI_SNAPSHOT, read_kpis(spark, data_dir))
     return lake
@@ -70,23 +70,23 @@ def gold_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_snapshot_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI snapshot, read back after compaction."""
-    lake = _snapshot_of_archive(spark, data_dir)
+    lake = snapshot_of_archive(spark, data_dir)
     compact_snapshot(lake)
     return lake.read(KPI_SNAPSHOT)
 
 
 def last3_months_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of each well's three latest months."""
-    return create_dashboard_view(_snapshot_of_archive(spark, data_dir), LAST_MONTHS_VIEW)
+    return create_dashboard_view(snapshot_of_archive(spark, data_dir), LAST_MONTHS_VIEW)
 
 
 def kpi_cards_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of total oil, opex and margin, by month."""
-    return create_dashboard_view(_snapshot_of_archive(spark, data_dir), CARDS_VIEW).orderBy("mes")
+    return create_dashboard_view(snapshot_of_archive(spark, data_dir), CARDS_VIEW).orderBy("mes")
 
 
 def gold_features_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table: lags, moving averages and volatility, with next month's labels."""
-    lake = _snapshot_of_archive(spark, data_dir)
+    lake = snapshot_of_archive(spark, data_dir)
     rebuild_features(lake)
     return lake.read(FEATURES)

@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from welltally.concurrency import run_together
 from welltally.functions.calendar import period_of_day
 from welltally.jobs.medallion import archived_loads
-from welltally.operators.footprint import Footprint
+from welltally.operators.footprint import Footprint, KeyFilter
 from welltally.operators.upsert import overwrite_rows
-from welltally.plans.gold import MONTHLY_SUMS, derive_kpis, monthly_totals, stack_days
+from welltally.plans.gold import (
+    MONTHLY_SUMS,
+    RUNNING_TOTALS,
+    derive_kpis,
+    monthly_totals,
+    stack_days,
+)
 from welltally.sources.feeds import COSTS, FEEDS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.scratch import staged
 from welltally.streaming.silver import merge_into_silver
-from welltally.tables import BY_MONTH, INCREMENTAL_KPIS, SILVER, WELL_PERIOD
+from welltally.tables import BY_MONTH, INCREMENTAL_KPIS, SILVER, WELL_MONTH, WELL_PERIOD
 
 MONTHLY_LOAD_CUTS = tuple(datetime(2025, month, 1, tzinfo=timezone.utc) for month in (10, 11, 12))
 
@@ -27,9 +33,9 @@ MONTHLY_LOAD_CUTS = tuple(datetime(2025, month, 1, tzinfo=timezone.utc) for mont
 def apply_load(lake: Lakehouse, number: int, load: Mapping[Feed, DataFrame]) -> None:
     """Merge one load of raw lines into silver, then upsert the KPI rows that it affects.
 
-    Those are the well-months with new readings or costs, all wells in a month with a new quote, and
-    the later months of these wells, whose running totals move. Applying a load again, after a stop
-    or not, leaves the same tables.
+    New readings or costs affect their well-month and the running totals of the well's later ones;
+    only those wells' rows are shuffled. A new quote moves no running total, so its month is
+    repriced by itself. Applying a load again, after a stop or not, leaves the same tables.
     """
     merges = (partial(merge_into_silver, lake, feed, load[feed], number) for feed in FEEDS)
     readings, costs, quotes = run_together(lake.spark, merges)
@@ -38,48 +44,52 @@ def apply_load(lake: Lakehouse, number: int, load: Mapping[Feed, DataFrame]) ->
         lake.append(INCREMENTAL_KPIS, _kpi_rows(lake, totals))
         return
     lake.finish_rewrites(INCREMENTAL_KPIS)
-    news = readings.select(*WELL_PERIOD).union(costs.select(*WELL_PERIOD))
-    touched = Footprint(news, INCREMENTAL_KPIS, WELL_PERIOD)
-    repriced = quotes.agg(F.collect_set(period_of_day("fecha"))).first()[0]
-    if touched.partitions or repriced:
-        with staged(lake.spark, _affected_rows(lake, touched, repriced)) as rows:
-            months = Footprint(rows, INCREMENTAL_KPIS).in_partitions
-            overwrite_rows(lake, INCREMENTAL_KPIS, rows, months)
+    _update_wells(lake, readings.select(*WELL_PERIOD).union(costs.select(*WELL_PERIOD)))
+    _reprice(lake, quotes.agg(F.collect_set(period_of_day("fecha"))).first()[0])
 
 
-def _affected_rows(lake: Lakehouse, touched: Footprint, repriced: list[int]) -> DataFrame:
+def _update_wells(lake: Lakehouse, news: DataFrame) -> None:
     """Touched well-months are summed from silver; all others reuse their stored, unrounded sums."""
-    production, costs = (touched.narrow(lake.read(SILVER[feed])) for feed in (PRODUCTION, COSTS))
-    fresh = BY_MONTH.assign(_totals(production, costs))
-    is_changed = F.col("fresh.totals").isNotNull() | F.col("period").isin(repriced)
-
+    touched = Footprint(news, INCREMENTAL_KPIS, WELL_PERIOD)
+    if not touched.partitions:
+        return
+    fresh = _totals(*(touched.narrow(lake.read(SILVER[feed])) for feed in (PRODUCTION, COSTS)))
+    stored = KeyFilter(news, ["pozo_id"]).narrow(lake.read(INCREMENTAL_KPIS))
     histories = (
-        fresh.alias("fresh")
-        .join(lake.read(INCREMENTAL_KPIS).alias("stored"), list(WELL_PERIOD), "full")
-        .withColumn("is_changed", is_changed)
-        .selectExpr(
-            *WELL_PERIOD,
-            "coalesce(fresh.mes, stored.mes) AS mes",
-            "coalesce(fresh.totals, stored.totals) AS totals",
-            "least(fresh.first_load, stored.first_load) AS first_load",
-            "min(if(is_changed, period, NULL)) OVER (PARTITION BY pozo_id) AS changed_since",
+        BY_MONTH.assign(fresh.withColumn("is_fresh", F.lit(True)))
+        .unionByName(stored.select(*fresh.columns, "period", F.lit(False).alias("is_fresh")))
+        .repartition("pozo_id")
+        .groupBy(*WELL_MONTH, "period")
+        .agg(
+            F.max_by("totals", "is_fresh").alias("totals"),
+            F.min("first_load").alias("first_load"),
+            F.expr("min(period) FILTER (WHERE is_fresh) AS since"),
         )
-        .where("changed_since IS NOT NULL")
+        .withColumn("since", F.expr("min(since) OVER (PARTITION BY pozo_id)"))
     )
-    rows = _kpi_rows(lake, histories, "period", "changed_since")
-    return rows.where("period >= changed_since").drop("changed_since")
+    affected = _kpi_rows(lake, histories, "period", "since").where("period >= since").drop("since")
+    with staged(lake.spark, affected) as rows:
+        overwrite_rows(lake, INCREMENTAL_KPIS, rows)
+
+
+def _reprice(lake: Lakehouse, periods: list[int]) -> None:
+    if periods:
+        stored = lake.read(INCREMENTAL_KPIS).where(F.col("period").isin(periods))
+        repriced = _kpi_rows(lake, stored, *RUNNING_TOTALS, "period")
+        lake.rewrite_partitions(INCREMENTAL_KPIS, repriced)
 
 
 def _totals(production: DataFrame, costs: DataFrame) -> DataFrame:
     first_load = F.expr("int(min(batch_id) FILTER (WHERE is_reading)) AS first_load")
-    sums = monthly_totals(stack_days(production, costs), first_load)
+    sums = monthly_totals(stack_days(production, costs, "batch_id"), first_load)
     totals = F.struct(*MONTHLY_SUMS.values()).alias("totals")
-    return sums.select("pozo_id", "mes", "first_load", totals)
+    return sums.select(*WELL_MONTH, "first_load", totals)
 
 
 def _kpi_rows(lake: Lakehouse, totals: DataFrame, *carry: str) -> DataFrame:
-    prices = lake.read(SILVER[PRICES])
-    return derive_kpis(totals.select("*", "totals.*"), prices, ["first_load", "totals", *carry])
+    carried = [*carry, "first_load", "totals"]
+    sums = totals.select(*WELL_MONTH, *carried, "totals.*")
+    return derive_kpis(sums, lake.read(SILVER[PRICES]), carried)
 
 
 def current_kpis(lake: Lakehouse) -> DataFrame:

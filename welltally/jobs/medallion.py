@@ -10,16 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.concurrency import run_together
+from welltally.functions.calendar import month_start
 from welltally.functions.parsing import parse_number
 from welltally.jobs.gold import rebuild_gold
-from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
-from welltally.sources.feeds import FEEDS, Feed
+from welltally.plans.gold import MONTHLY_SUMS
+from welltally.sources.archive import (
+    DEFAULT_LOAD_CUTS,
+    read_archive,
+    read_uploads,
+    split_into_loads,
+)
+from welltally.sources.feeds import FEEDS, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.landing import Source, land_lines
+from welltally.sources.landing import Source, land_lines, land_uploads
 from welltally.sources.scratch import scratch_folder
 from welltally.streaming.bronze import update_bronze
 from welltally.streaming.silver import update_silver
-from welltally.tables import BRONZE, KPIS, SILVER
+from welltally.tables import BRONZE, KPIS, SILVER, WELL_MONTH
 
 
 def refresh(lake: Lakehouse, source: Source, files_per_batch: int | None = None) -> None:
@@ -47,7 +54,7 @@ def control_totals(lake: Lakehouse) -> DataFrame:
     totals = (
         lake.read(table).agg(
             F.lit(table.name).alias("table_name"),
-            F.lit(table.quality).alias("quality"),
+            F.lit(lake.quality_mark(table)).cast("string").alias("quality"),
             F.count("*").alias("row_count"),
             F.sum(measure).alias("measure_total"),
         )
@@ -56,6 +63,23 @@ def control_totals(lake: Lakehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
+def kpis_with_added_columns(lake: Lakehouse, summed: str = "horas") -> DataFrame:
+    """Gold's volumes and money, with what each month's readings hold in columns of the senders'.
+
+    ``new_values`` counts those fields, and the column ``summed`` is added up as numbers.
+    """
+    readings = lake.read(SILVER[PRODUCTION])
+    added = PRODUCTION.added_columns(readings.columns)
+    amount = parse_number(f"`{summed}`") if summed in added else F.lit(None).cast("double")
+    months = readings.groupBy("pozo_id", month_start("fecha")).agg(
+        sum(map(F.count, added), F.lit(0).cast("bigint")), F.sum(amount)
+    )
+    same_month = F.expr("pozo_id = well AND mes <=> month")
+    shown = (*MONTHLY_SUMS.values(), "precio_usd_bbl", "margen_usd", "new_values", summed)
+    joined = lake.read(KPIS).join(months.toDF("well", "month", "new_values", summed), same_month)
+    return joined.select(*WELL_MONTH, *shown)
+
+
 def archived_loads(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ()
 ) -> Iterator[dict[Feed, DataFrame]]:
@@ -83,3 +107,13 @@ def medallion_refresh(
         deliver(spark, load, source)
         refresh(lake, source)
     return control_totals(lake)
+
+
+def evolving_feeds_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPIs after a refresh of the archived feeds and another for the contractors' uploads."""
+    lake, source = Lakehouse.scratch(spark), scratch_folder(spark).path
+    replay(spark, data_dir, source)
+    refresh(lake, source)
+    land_uploads(read_uploads(spark, data_dir), source)
+    refresh(lake, source)
+    return kpis_with_added_columns(lake)

@@ -23,15 +23,17 @@ def group_deliveries(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.groupBy(F.expr(prefix), *keys)
 
 
-def delivery_order(measures: Sequence[str], row: str = "") -> str:
+def delivery_order(measures: Sequence[str], row: str = "", added: Sequence[str] = ()) -> str:
     """SQL for a struct that sorts deliveries by landing time, file and measures, nulls last.
 
-    Measures are finite, so NaN, which Spark sorts above every number, can stand in for null.
-    ``row`` names a struct column to take the values from.
+    Measures are finite, so NaN, which Spark sorts above every number, can stand in for null. The
+    ``added`` text columns settle what ties are left. ``row`` names a struct column to read from.
     """
     prefix = f"{row}." if row else ""
-    values = "".join(f", coalesce({prefix}{name}, double('nan')) AS {name}" for name in measures)
-    return f"struct({prefix}landed_at, {prefix}source_file{values})"
+    values = [f"coalesce({prefix}{name}, double('nan')) AS {name}" for name in measures]
+    for number, name in enumerate(added):
+        values += [f"{prefix}`{name}` IS NULL AS _lacks_{number}", f"{prefix}`{name}`"]
+    return f"struct({', '.join([f'{prefix}landed_at', f'{prefix}source_file', *values])})"
 
 
 def measures_of(delivery: str, measures: Sequence[str]) -> list[str]:
@@ -39,11 +41,14 @@ def measures_of(delivery: str, measures: Sequence[str]) -> list[str]:
     return [f"nanvl({delivery}.{name}, NULL) AS {name}" for name in measures]
 
 
-def first_delivery(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def first_delivery(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], added: Sequence[str] = ()
+) -> DataFrame:
     """The earliest delivery of each key, whole."""
-    first = group_deliveries(rows, keys).agg(F.expr(f"min({delivery_order(measures)}) AS kept"))
-    lineage = ("kept.source_file", "kept.landed_at")
-    return first.selectExpr(*keys, *measures_of("kept", measures), *lineage)
+    order = delivery_order(measures, added=added)
+    first = group_deliveries(rows, keys).agg(F.expr(f"min({order}) AS kept"))
+    rest = (f"kept.`{name}`" for name in ("source_file", "landed_at", *added))
+    return first.selectExpr(*keys, *measures_of("kept", measures), *rest)
 
 
 def correction_order(measures: Sequence[str], row: str = "") -> str:

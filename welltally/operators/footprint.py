@@ -3,38 +3,68 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from welltally.sources.lakehouse import Table
 
-# Eight bytes each.
-MAX_BROADCAST_KEYS = 500_000
+# At most this many 64-bit words are broadcast. With 30 million keys, 3 other rows in 100 pass.
+FILTER_WORDS = 1 << 22
+BITS_PER_KEY = 4
 
 
-class Footprint:
-    """The partitions of ``table`` that ``rows`` fall into, and their ``keys`` if they are few.
+class KeyFilter:
+    """A Bloom filter of bounded size on the ``keys`` of ``rows``; null counts as a key value.
 
-    Keys default to the table's own. Finding all this out takes one pass over the rows.
+    A key sets a few bits of one word, and only the words in use are held.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = rows.select(*(F.col(key).alias(f"_{key}") for key in keys))
+        self._same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
+        digest = f"xxhash64({', '.join(keys)})"
+        bits = (f"shiftleft(1L, int(({digest} >> {58 - 6 * n}) & 63))" for n in range(BITS_PER_KEY))
+        word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+        mask = reduce(Column.bitwiseOR, map(F.expr, bits))
+        self._words = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_set")))
+        self._passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_set")) == mask)
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that have one of the keys, and all rows of a few other keys."""
+        return stored.join(self._words, self._passes, "semi")
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """Exactly the ``stored`` rows that have one of the keys."""
+        return self.narrow(stored).join(self._keys.distinct(), self._same_key, "semi")
+
+    def split_others(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The other rows: those that the filter tells apart, and the few for which a join must."""
+        doubtful = stored.join(self._words, self._passes, "semi")
+        return (
+            stored.join(self._words, self._passes, "anti"),
+            doubtful.join(self._keys.distinct(), self._same_key, "anti"),
+        )
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        """Exactly the ``stored`` rows that have none of the keys."""
+        return DataFrame.union(*self.split_others(stored))
+
+
+class Footprint(KeyFilter):
+    """A :class:`KeyFilter` that also knows the partitions of ``table`` that ``rows`` fall into.
+
+    Keys default to the table's own. The rows are read more than once, so they should be stored.
     """
 
     def __init__(self, rows: DataFrame, table: Table, keys: Sequence[str] = ()) -> None:
         column = table.partition.column
         placed = rows if column in rows.columns else table.partition.assign(rows)
-        self.partitions, n_rows = placed.agg(F.collect_set(column), F.count("*")).first()
+        super().__init__(placed, keys or table.keys)
+        self.partitions = placed.agg(F.collect_set(column)).first()[0]
         self.in_partitions = F.col(column).isin(self.partitions)
-        self._key_hash = F.xxhash64(*(keys or table.keys))
-        is_small = n_rows <= MAX_BROADCAST_KEYS
-        self._hashes = placed.select(self._key_hash.alias("_key_hash")) if is_small else None
 
     def narrow(self, stored: DataFrame) -> DataFrame:
-        """At least those ``stored`` rows that share a key with the batch, and of each key all rows.
-
-        A small batch thus shuffles little, however large the partitions that it touches. A large
-        one gets these partitions whole.
-        """
-        touched = stored.where(self.in_partitions)
-        if self._hashes is None:
-            return touched
-        return touched.join(F.broadcast(self._hashes), self._key_hash == F.col("_key_hash"), "semi")
+        """Like :meth:`KeyFilter.narrow`, without reading the other partitions."""
+        return super().narrow(stored.where(self.in_partitions))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from welltally.operators.footprint import Footprint
+from welltally.operators.footprint import Footprint, KeyFilter
 from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.sources.scratch import staged
 
@@ -23,8 +23,8 @@ def upsert(
     gives the row to keep; if it is idempotent, so is the upsert, also after a stop halfway.
 
     Only the footprint of the changes is read; a caller who has one that they lie ``within`` saves
-    computing them for it. Partitions that merely gain keys are appended to, and only those in
-    which a stored row really changes are rewritten.
+    computing them for it. New keys are appended. Changed rows go to the table's ``revisions`` if
+    it has those, and otherwise their partitions are rewritten.
     """
     if not lake.exists(table):
         write = lake.append if table.partition else lake.replace
@@ -34,45 +34,64 @@ def upsert(
         lake.replace(table, merged.select("merged.*"))
     else:
         lake.finish_rewrites(table)
-        stored = (within or Footprint(changes, table)).narrow(lake.read(table))
+        stored = (within or Footprint(changes, table)).narrow(read_revised(lake, table))
         matched = _merge(table.partition.assign(changes), stored, table, on_match, "left")
         _apply(lake, table, matched)
 
 
-def overwrite_rows(lake: Lakehouse, table: Table, rows: DataFrame, partitions: Column) -> None:
-    """Rewrite the ``partitions`` with ``rows`` in place of any stored ones that have their keys.
+def overwrite_rows(
+    lake: Lakehouse, table: Table, rows: DataFrame, instead_of: Footprint | None = None
+) -> None:
+    """Store ``rows`` in place of those with their keys, or with any key in ``instead_of``.
 
-    Spark knows the size of staged rows. If they are few, the stored ones are not shuffled.
+    The other rows of these partitions are copied without a shuffle.
     """
-    new = table.partition.assign(rows).where(partitions).alias("new")
-    old = lake.read(table).where(partitions).alias("old")
-    lake.rewrite_partitions(table, old.join(new, _same_key(table), "anti").unionByName(new))
+    replaced = instead_of or Footprint(rows, table)
+    if replaced.partitions:
+        clear, checked = replaced.split_others(lake.read(table).where(replaced.in_partitions))
+        gathered = table.partition.gather(checked.unionByName(table.partition.assign(rows)))
+        lake.rewrite_partitions(table, clear.unionByName(gathered), replaced.partitions)
+
+
+def read_revised(lake: Lakehouse, table: Table) -> DataFrame:
+    """The table's rows, each in its latest revision."""
+    if table.revisions is None or not lake.exists(table.revisions):
+        return lake.read(table)
+    revised = lake.read(table.revisions)
+    return KeyFilter(revised, table.keys).others(lake.read(table)).unionByName(revised)
+
+
+def fold_revisions(lake: Lakehouse, table: Table) -> None:
+    """Write the revisions that have gathered into the table itself, each partition once."""
+    if lake.exists(table.revisions):
+        lake.finish_rewrites(table)
+        revised = lake.read(table.revisions)
+        overwrite_rows(lake, table, revised)
+        lake.replace(table.revisions, revised.limit(0))
 
 
 def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
-    partition, differing = F.col(table.partition.column), Observation()
+    counts = Observation()
     differences = (
         matched.where("merged IS DISTINCT FROM old")
-        .selectExpr("merged.*", "old IS NOT NULL AS is_update")
-        .observe(
-            differing,
-            F.collect_set(partition).alias("all"),
-            F.collect_set(F.when(F.col("is_update"), partition)).alias("updated"),
-        )
-        .drop("is_update")
+        .selectExpr("merged", "old IS NULL AS is_new")
+        .observe(counts, F.expr("count_if(is_new) AS new"), F.expr("count_if(NOT is_new) AS changed"))
     )
     with staged(lake.spark, differences) as delta:
-        if updated := list(differing.get["updated"]):
-            overwrite_rows(lake, table, delta, partition.isin(updated))
-        if grown := [value for value in differing.get["all"] if value not in updated]:
-            lake.append(table, delta.where(partition.isin(grown)))
+        changed = delta.where("NOT is_new").select("merged.*")
+        if counts.get["changed"] and table.revisions:
+            upsert(lake, table.revisions, changed)
+        elif counts.get["changed"]:
+            overwrite_rows(lake, table, changed)
+        if counts.get["new"]:
+            lake.append(table, delta.where("is_new").select("merged.*"))
 
 
 def _merge(
     changes: DataFrame, stored: DataFrame, table: Table, on_match: str, how: str
 ) -> DataFrame:
-    row = f"struct({', '.join(stored.columns)})"
-    new, old = changes.selectExpr(f"{row} AS new"), stored.selectExpr(f"{row} AS old")
+    row = F.struct(*stored.columns)
+    new, old = changes.select(row.alias("new")), stored.select(row.alias("old"))
     return new.join(old, _same_key(table), how).selectExpr(
         "old",
         f"CASE WHEN old IS NULL THEN new WHEN new IS NULL THEN old ELSE {on_match} END AS merged",

@@ -11,7 +11,7 @@ from welltally.operators.metrics import area_under_roc, confusion, is_flagged, r
 from welltally.operators.running import with_positions
 from welltally.operators.salting import with_group_extreme
 from welltally.plans.features import RISK_LABEL
-from welltally.plans.gold import read_economics, read_monthly_oil
+from welltally.plans.gold import read_economics, read_month_economics, read_monthly_oil
 from welltally.sources.archive import read_archive
 
 FORECAST = "y_hat_oil_bbl_next"
@@ -144,13 +144,18 @@ def latest_risk_scores(issued: DataFrame) -> DataFrame:
     )
 
 
+def with_risk_rank(wells: DataFrame, score: str) -> DataFrame:
+    """Add ``risk_rank``: 1 plus the number of ``wells`` with a higher ``score``."""
+    placed = with_positions(wells, [F.desc(score), "pozo_id"])
+    ranked = with_group_extreme(placed, "risk_rank", F.min, "position", by=score, spread="pozo_id")
+    return ranked.select(*wells.columns, "risk_rank")
+
+
 def flagged_wells(scores: DataFrame, kpis: DataFrame) -> DataFrame:
     """The wells whose ``risk_score`` raises the alarm, ranked by it, with that month's KPIs."""
-    order = [F.desc("risk_score"), "pozo_id"]
-    wells = with_positions(scores.where(is_flagged("risk_score")), order)
     shown = ("oil_bbl", "lifting_cost_usd_bbl", "margen_usd")
     return (
-        with_group_extreme(wells, "risk_rank", F.min, "position", by="risk_score", spread="pozo_id")
+        with_risk_rank(scores.where(is_flagged("risk_score")), "risk_score")
         .join(kpis, ["pozo_id", "mes"], "left")
         .select("pozo_id", "mes", "risk_score", "risk_rank", *shown)
     )
@@ -191,7 +196,8 @@ def real_vs_prediction_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 def wells_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk dashboard: wells most recently flagged for a negative margin."""
     scores = latest_risk_scores(_read_issued(spark, data_dir))
-    return flagged_wells(scores, read_economics(spark, data_dir))
+    month = F.lit(scores.agg(F.unix_micros(F.max("mes"))).first()[0]).cast("bigint")
+    return flagged_wells(scores, read_month_economics(spark, data_dir, F.timestamp_micros(month)))
 
 
 def forecast_rmse_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

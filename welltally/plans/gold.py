@@ -12,7 +12,7 @@ from welltally.functions.calendar import month_start
 from welltally.functions.numeric import round_half_away
 from welltally.operators.dedupe import delivery_order, group_deliveries, measures_of
 from welltally.operators.expectations import Rule
-from welltally.plans.silver import read_clean, read_deliveries
+from welltally.plans.silver import own_fields, read_clean, read_deliveries
 from welltally.sources.feeds import COSTS, OIL, OPEX, PRICES, PRODUCTION, Feed
 
 # The monthly sum that each daily measure goes into.
@@ -73,6 +73,7 @@ KPI_COLUMNS = (
     Kpi("oil_bbl_cum", f"sum(oil_bbl) {TO_DATE}"),
     Kpi("capex_cum", f"sum(capex_usd) {TO_DATE}", needs="capex_usd"),
 )
+RUNNING_TOTALS = ("oil_bbl_cum", "capex_cum")
 
 KPI_RULES = (
     Rule("oil_non_negative", "oil_bbl >= 0"),
@@ -106,10 +107,10 @@ def with_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(monthly_prices(prices)), "mes", "left")
 
 
-def stack_days(production: DataFrame, costs: DataFrame) -> DataFrame:
+def stack_days(production: DataFrame, costs: DataFrame, *carry: str) -> DataFrame:
     """Both silver tables as one, so that a single aggregation sums them and no join is needed."""
-    readings = production.withColumn("is_reading", F.lit(True))
-    return readings.unionByName(costs, allowMissingColumns=True)
+    readings = own_fields(production, PRODUCTION, *carry).withColumn("is_reading", F.lit(True))
+    return readings.unionByName(own_fields(costs, COSTS, *carry), allowMissingColumns=True)
 
 
 def pair_days(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -144,9 +145,10 @@ def monthly_totals(days: DataFrame, *extra: Column) -> DataFrame:
 def derive_kpis(totals: DataFrame, prices: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The KPI rows for :func:`monthly_totals` of whole wells, followed by the columns to ``carry``.
 
-    Margin is revenue less opex; capex only accumulates. Everything is rounded last.
+    Margin is revenue less opex; capex only accumulates. Everything is rounded last. A caller who
+    carries the ``RUNNING_TOTALS`` along may pass single months, and causes no shuffle.
     """
-    kpis = [kpi for kpi in KPI_COLUMNS if kpi.needs in totals.columns]
+    kpis = [kpi for kpi in KPI_COLUMNS if kpi.needs in totals.columns and kpi.name not in carry]
     exact = with_price(totals, prices).selectExpr("*", *(kpi.exact() for kpi in kpis))
     return exact.select("pozo_id", "mes", *(kpi.stored() for kpi in kpis), *carry)
 
@@ -173,6 +175,14 @@ def read_kpis(
     return derive_kpis(monthly_totals(days), read_clean(spark, data_dir, PRICES))
 
 
+def read_month_economics(spark: SparkSession, data_dir: str, month: Column) -> DataFrame:
+    """The oil, costs and margins of one ``month``; no other month's days are shuffled."""
+    in_month = month_start("fecha") == month
+    days = {feed: read_deliveries(spark, data_dir, feed).where(in_month) for feed in (OIL, OPEX)}
+    kpis = derive_kpis(monthly_totals(pair_days(days)), read_clean(spark, data_dir, PRICES))
+    return kpis.drop(*RUNNING_TOTALS)
+
+
 def read_economics(spark: SparkSession, data_dir: str, with_capex: bool = False) -> DataFrame:
     """The oil and money columns of :func:`read_kpis`, without reading gas or water."""
     return read_kpis(spark, data_dir, OIL, COSTS if with_capex else OPEX)

@@ -31,14 +31,19 @@ def parse_beside_raw(lines: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(lines, feed, keep=[F.struct(*lines.columns).alias("raw"), *LINEAGE])
 
 
-def deliveries(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The typed lines that ingestion lets through, repeats included."""
-    return enforce(parse_lines(lines, feed), feed.bronze_rules)
+def deliveries(lines: DataFrame, feed: Feed, added: Sequence[str] = ()) -> DataFrame:
+    """The typed lines that ingestion lets through, repeats included, and their ``added`` text."""
+    return enforce(parse_lines(lines, feed, keep=[*LINEAGE, *added]), feed.bronze_rules)
 
 
-def clean(lines: DataFrame, feed: Feed) -> DataFrame:
+def clean(lines: DataFrame, feed: Feed, added: Sequence[str] = ()) -> DataFrame:
     """The silver rows: the first delivery of each key."""
-    return first_delivery(deliveries(lines, feed), feed.keys, feed.measures)
+    return first_delivery(deliveries(lines, feed, added), feed.keys, feed.measures, added)
+
+
+def own_fields(rows: DataFrame, feed: Feed, *carry: str) -> DataFrame:
+    """Without the columns that senders have added, which may be named like another feed's."""
+    return rows.select(*(name for name in feed.fields if name in rows.columns), *carry)
 
 
 def reported_days(rows: DataFrame) -> DataFrame:

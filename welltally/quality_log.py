@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from welltally.operators.expectations import Rule, count_rules
 from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.tables import QUALITY_LOG
 
@@ -16,15 +20,35 @@ def log_counts(
 
     Logging the same batch again, or the whole table again, replaces the earlier entry.
     """
-    entry = counts.withColumns(
-        {
-            "table_name": F.lit(table.name),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-            "logged_at": F.current_timestamp(),
-            "entry": F.lit(f"{table.name}-{'whole' if batch_id is None else batch_id}"),
-        }
-    )
-    lake.replace_partitions(QUALITY_LOG, entry)
+    counts = counts.withColumn("period", F.lit(None).cast("int"))
+    name = "whole" if batch_id is None else batch_id
+    lake.replace_partitions(QUALITY_LOG, _entry(counts, table, batch_id, f"{table.name}-{name}"))
+
+
+def log_changes(
+    lake: Lakehouse,
+    table: Table,
+    rules: Sequence[Rule],
+    batch_id: int,
+    periods: Sequence[int] | None = None,
+) -> None:
+    """Record by how much a batch has moved the rule counts of these ``periods``, or of all.
+
+    That is their recount less what is logged for them. So rows that the batch displaced are taken
+    off, a repeat adds nothing, and the log always sums to the stored table.
+    """
+    key, name = ("period", "rule_name", "on_failure"), f"{table.name}-changes-"
+    touched = F.lit(True) if periods is None else F.col("period").isin(periods)
+    counts = count_rules(lake.read(table).where(touched), rules, by=["period"])
+    if lake.exists(QUALITY_LOG):
+        logged = lake.read(QUALITY_LOG).where(F.col("entry").startswith(name) & touched)
+        counts = (
+            counts.union(logged.selectExpr(*key, "-passed", "-failed"))
+            .groupBy(*key)
+            .agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+            .where("passed != 0 OR failed != 0")
+        )
+    lake.replace_partitions(QUALITY_LOG, _entry(counts, table, batch_id, name + uuid.uuid4().hex))
 
 
 def whole_table_counts(lake: Lakehouse) -> DataFrame:
@@ -39,3 +63,13 @@ def ingested_counts(lake: Lakehouse) -> DataFrame:
     return entries.groupBy("table_name", "rule_name").agg(
         F.sum("passed").alias("passed"), F.sum("failed").alias("failed")
     )
+
+
+def _entry(counts: DataFrame, table: Table, batch_id: int | None, name: str) -> DataFrame:
+    return counts.select(
+        F.lit(table.name).alias("table_name"),
+        *("rule_name", "on_failure", "passed", "failed", "period"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.current_timestamp().alias("logged_at"),
+        F.lit(name).alias("entry"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -81,6 +82,21 @@ class Location:
             stream.close()
         draft.rename(self / name)
 
+    def notes(self) -> list[Location]:
+        """The JSON files that :meth:`add_note` has put into this folder, the oldest first."""
+        return [child for child in self.children() if child.name.endswith(".json")]
+
+    def latest_note(self) -> dict | None:
+        """The content of the newest note, if there is any."""
+        notes = self.notes()
+        return json.loads(notes[-1].read_text()) if notes else None
+
+    def add_note(self, note: dict) -> int:
+        """Publish ``note`` as this folder's newest, and return how many there are now."""
+        count = len(self.notes())
+        self.publish(f"{count:010d}.json", json.dumps(note))
+        return count + 1
+
     def rename(self, target: Location) -> None:
         """Give this file a name that is not taken yet."""
         if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):

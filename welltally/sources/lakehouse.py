@@ -1,8 +1,8 @@
 """Parquet tables in one catalog schema, written so that a stopped job loses no stored row.
 
 Every table is an ordinary external table under the schema's root. Its columns and data folder are
-also noted beside the data, so a session without a lasting metastore finds it again. A table has
-one writing job at a time.
+also noted beside the data, as are the views, so a session without a lasting metastore finds them
+again. A table has one writing job at a time.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.errors import MissingInputError
-from welltally.session import SMALL_SPLITS, fill_in
 from welltally.sources.files import FreshFolder, Location
 from welltally.sources.scratch import scratch_folder
 from welltally.sources.streams import file_stream
 
 PENDING_MARKER = "_PENDING"
 APPLIED_MARKER = "_APPLIED"
+VIEW_FOLDER = "views"
 # A write commits every finished task under its attempt number, which by default is always 0. With
 # a number of its own, it cannot pick up the files that a killed job left uncommitted.
 WRITE_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
@@ -47,13 +47,17 @@ class Partition:
 
 @dataclass(frozen=True)
 class Table:
-    """What a table is called, what it holds and how it is laid out."""
+    """What a table is called, what it holds and how it is laid out.
+
+    A table whose rows often change collects their new versions in a small table of ``revisions``.
+    """
 
     name: str
     quality: str
     comment: str
     keys: tuple[str, ...] = ()
     partition: Partition | None = None
+    revisions: Table | None = None
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,6 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, schema: str, root: str | None = None) -> None:
         """Open or create ``schema``. Files go under ``root``, by default the schema's location."""
-        fill_in(spark, SMALL_SPLITS)
         self.spark = spark
         self.schema = schema
         if root is None:
@@ -79,6 +82,9 @@ class Lakehouse:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(self.root.path)}")
         self._definitions: dict[str, _Definition] = {}
         self._lock = threading.RLock()
+        for notes in (self.root / VIEW_FOLDER).children():
+            if note := notes.latest_note():
+                self._register_view(notes.name, **note)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -117,9 +123,30 @@ class Lakehouse:
         reader = file_stream(self.spark, self.read(table).schema, files_per_batch)
         return reader.option("ignoreMissingFiles", True).parquet(self.data_folder(table).path)
 
-    def create_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a named view and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS {query}")
+    def quality_mark(self, table: Table) -> str | None:
+        """The table's ``quality`` property as the catalog has it."""
+        self._require(table)
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}")
+        return dict(properties.collect()).get("quality")
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values of the table's partition column, from its folders."""
+        names = (folder.name.partition("=") for folder in self.data_folder(table).children())
+        return [value for column, _, value in names if column == table.partition.column]
+
+    def create_view(self, name: str, query: str, **tables: Table) -> DataFrame:
+        """Create or replace a lasting view; ``query`` names unpartitioned ``tables`` in braces."""
+        sources = {key: [table.name, table.quality, table.comment] for key, table in tables.items()}
+        self._register_view(name, query, sources)
+        notes, note = self.root / VIEW_FOLDER / name, {"query": query, "sources": sources}
+        if notes.latest_note() != note:
+            notes.add_note(note)
+        return self.read_view(name)
+
+    def read_view(self, name: str) -> DataFrame:
+        """The view's current rows."""
+        if not self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+            raise MissingInputError(f"View {self.schema}.{name} does not exist. Publish it first.")
         return self.spark.table(f"{self.schema}.{name}")
 
     def declare(self, table: Table, columns: Sequence[tuple[str, str]]) -> None:
@@ -130,12 +157,11 @@ class Lakehouse:
                 self.data_folder(table).publish("_CREATED")
 
     def add_columns(self, table: Table, columns: Sequence[tuple[str, str]]) -> None:
-        """Widen the table. No file is rewritten; stored rows read the new columns as null."""
+        """Add those ``columns`` that the table lacks. Stored rows read them as null."""
         stored = self._require(table)
-        widened = {**stored.columns, **dict(columns)}
-        added = _column_list(dict(columns))
-        self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({added})")
-        self._define(table, _Definition(stored.version + 1, stored.folder, widened))
+        if new := {name: kind for name, kind in columns if name not in stored.columns}:
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({_column_list(new)})")
+            self._define(table, _Definition(stored.version + 1, stored.folder, stored.columns | new))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace an unpartitioned table, schema included; ``rows`` may be read from it.
@@ -156,15 +182,16 @@ class Lakehouse:
         """Replace the partitions that ``rows`` fall into. After a stop, do it again."""
         self._write_partitions(table, table.partition.gather(rows), "overwrite")
 
-    def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
+    def rewrite_partitions(self, table: Table, rows: DataFrame, values: Sequence[int] = ()) -> None:
         """Like :meth:`replace_partitions`, for rows computed from those very partitions.
 
         Such rows cannot be computed again once the overwrite has begun. They are saved first, so
-        that :meth:`finish_rewrites` can complete an overwrite that was cut short.
+        that :meth:`finish_rewrites` can complete an overwrite that was cut short. Partitions with
+        these ``values`` are replaced even if no row is left for them.
         """
         saved = FreshFolder(self.root / table.name / "rewrites", "rewrite")
         rows.write.parquet(saved.path)
-        saved.publish(PENDING_MARKER)
+        saved.publish(PENDING_MARKER, json.dumps(list(values)))
         self._apply_rewrite(table, saved)
         saved.discard()
 
@@ -177,10 +204,13 @@ class Lakehouse:
     def _apply_rewrite(self, table: Table, saved: Location) -> None:
         schema = _column_list(self._require(table).columns)
         rows = self.spark.read.schema(schema).parquet(saved.path)
-        self._write_partitions(table, rows.hint("rebalance", table.partition.column), "overwrite")
+        written, column = self._write_partitions(table, rows, "overwrite"), table.partition.column
+        for value in set(json.loads((saved / PENDING_MARKER).read_text())) - set(written):
+            emptied = self.data_folder(table) / f"{column}={value}"
+            rows.drop(column).limit(0).write.parquet(emptied.path, mode="overwrite")
         (saved / PENDING_MARKER).rename(saved / APPLIED_MARKER)
 
-    def _write_partitions(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _write_partitions(self, table: Table, rows: DataFrame, mode: str) -> list:
         self.declare(table, rows.dtypes)
         column, written = table.partition.column, Observation()
         writer = (
@@ -197,6 +227,7 @@ class Lakehouse:
             # Files and catalog may disagree now; opening the table afresh repairs that.
             self._definitions.pop(table.name, None)
             raise
+        return values
 
     def _require(self, table: Table) -> _Definition:
         definition = self._open(table)
@@ -209,9 +240,8 @@ class Lakehouse:
     def _open(self, table: Table) -> _Definition | None:
         with self._lock:
             if table.name not in self._definitions:
-                notes = (self.root / table.name / "definitions").children()
-                if versions := [note for note in notes if note.name.endswith(".json")]:
-                    self._register(table, _Definition(**json.loads(versions[-1].read_text())))
+                if note := (self.root / table.name / "definitions").latest_note():
+                    self._register(table, _Definition(**note))
                     if table.partition:
                         self.spark.catalog.recoverPartitions(self.full_name(table))
             return self._definitions.get(table.name)
@@ -219,10 +249,16 @@ class Lakehouse:
     def _define(self, table: Table, definition: _Definition) -> None:
         with self._lock:
             self._definitions.pop(table.name, None)
-            notes = self.root / table.name / "definitions"
-            notes.publish(f"{definition.version:010d}.json", json.dumps(asdict(definition)))
+            (self.root / table.name / "definitions").add_note(asdict(definition))
             self._register(table, definition)
 
+    def _register_view(self, name: str, query: str, sources: dict[str, list[str]]) -> None:
+        tables = {key: Table(*source) for key, source in sources.items()}
+        for table in tables.values():
+            self._require(table)
+        names = {key: self.full_name(table) for key, table in tables.items()}
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS {query.format(**names)}")
+
     def _register(self, table: Table, definition: _Definition) -> None:
         name = self.full_name(table)
         location = _literal((self.root / table.name / definition.folder).path)

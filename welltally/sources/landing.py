@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from welltally.errors import FeedLayoutError, MissingInputError
-from welltally.functions.parsing import empty_to_null
-from welltally.sources.feeds import Feed
+from welltally.errors import MissingInputError
+from welltally.functions.csv_text import (
+    column_name,
+    header_names,
+    split_fields,
+    split_lines,
+    split_records,
+)
+from welltally.sources.feeds import BOOKKEEPING, LINEAGE, UPLOAD_SCHEMA, Feed
 from welltally.sources.files import Location
 from welltally.sources.streams import file_stream
 
@@ -25,9 +31,11 @@ CSV_OPTIONS = {
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Quoted fields may hold line breaks, so one task reads a whole file. Written files stay small.
-MAX_ROWS_PER_FILE = 1_000_000
+MAX_ROWS_PER_FILE = 200_000
 MIN_ROWS_PER_FILE = 10_000
 FILES_PER_CORE = 3
+# Beside the feeds' folders: Parquet files that carry uploaded CSV files of any feed.
+UPLOAD_FOLDER = "uploaded"
 
 
 @dataclass(frozen=True)
@@ -35,7 +43,8 @@ class Landing:
     """Where and how senders deliver; a plain path stands for the defaults.
 
     ``folders`` names the subfolders that aren't called like their feed. ``one_line_rows`` promises
-    that no field holds a line break, which lets many tasks share one large file.
+    that no field holds a line break and that a folder's files share one header, which lets many
+    tasks share one large file.
     """
 
     path: str
@@ -75,32 +84,78 @@ def read_feed_csv(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return reader.csv(feed_folder(spark, source, feed).path, enforceSchema=False)
 
 
-def stream_feed_csv(
+def land_uploads(uploads: DataFrame, source: Source) -> None:
+    """Add uploaded files, shaped like ``csv_uploads``, to what the feeds ingest from ``source``."""
+    uploads.write.parquet(f"{_as_landing(source).path}/{UPLOAD_FOLDER}", mode="append")
+
+
+def stream_feed_lines(
     spark: SparkSession, source: Source, feed: Feed, files_per_batch: int | None = None
 ) -> DataFrame:
-    """New files of the feed's folder as raw lines, with the path they came from in ``_source``.
+    """Every ``line`` of the feed's new files and uploads, split but not yet matched to columns.
 
-    The folder's files share one header, in any column order; a file that differs stops the stream
-    instead of filling the wrong columns. Where the files have no ``source_file`` column, or a line
-    has no ``landed_at``, the file's own path and modification time are used.
+    ``names`` is the file's header and ``new_names`` those of them that the feed lacks. ``fields`` is
+    null if the line's quoting is broken or it has more or fewer than the header. A file without
+    data lines has one row, with a null line.
     """
-    folder = feed_folder(spark, source, feed)
-    header = _read_header(folder, feed)
-    lines = (
-        file_stream(spark, _text_schema(header), files_per_batch)
-        .options(**CSV_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
-        .csv(folder.path, multiLine=not _as_landing(source).one_line_rows)
+    landing, folder = _as_landing(source), feed_folder(spark, source, feed)
+    if not folder.exists():
+        raise MissingInputError(f"The {feed.name} feed has no folder at {folder.path}.")
+    texts = (
+        file_stream(spark, "value string", files_per_batch)
+        .text(folder.path, wholetext=not landing.one_line_rows, recursiveFileLookup=True)
+        .select("value", "_metadata.file_path", "_metadata.file_modification_time", F.lit(True))
+        .toDF("csv_text", "file_path", "landed_at", "states_lineage")
+    )
+    # As a pattern, the folder of uploads need not exist.
+    uploads = (
+        file_stream(spark, UPLOAD_SCHEMA, files_per_batch)
+        .parquet(f"{landing.path}/{{{UPLOAD_FOLDER}}}")
+        .where(F.col("feed") == feed.name)
+        .selectExpr("csv_text", "file_path", "landed_at", "false AS states_lineage")
     )
-    source_file = "source_file" if "source_file" in header else "_metadata.file_path"
-    landed_at = "try_cast(landed_at AS TIMESTAMP)" if "landed_at" in header else "NULL"
-    return lines.select(
-        *(empty_to_null(name).alias(name) for name in feed.fields),
-        F.expr(f"{source_file} AS source_file"),
-        F.expr(f"coalesce({landed_at}, _metadata.file_modification_time) AS landed_at"),
-        F.expr("_metadata.file_path AS _source"),
+    if landing.one_line_rows:
+        lines = _under_shared_header(texts, folder, feed)
+    else:
+        lines = _cut_unsound_records(_under_own_header(texts, split_records(F.col("csv_text"))))
+    known = F.when(F.col("states_lineage"), F.lit(list(LINEAGE))).otherwise(F.array())
+    return (
+        lines.unionByName(_under_own_header(uploads, split_lines(F.col("csv_text"))))
+        # Filters stop at a generator; below a plain projection each would split the line again.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+        .withColumn("fields", F.when(_fits_header(F.col("fields")), F.col("fields")))
+        .withColumn("new_names", F.array_except("names", F.concat(F.lit(list(feed.fields)), known)))
     )
 
 
+def feed_rows(lines: DataFrame, feed: Feed, new_names: Iterable[str] = ()) -> DataFrame:
+    """The sound ones of :func:`stream_feed_lines` as raw rows, with their file in ``_source``.
+
+    A field that is empty or absent is null. Where a file has no ``source_file`` column, or a line
+    has no ``landed_at``, the file's own path and time are used; an upload always has its own.
+    """
+
+    def field_of(name: str) -> Column:
+        return F.get("fields", F.array_position("names", name).cast("int") - 1)
+
+    def stated(name: str) -> Column:
+        return F.when(F.col("states_lineage"), field_of(name))
+
+    added = {name: column_name(name, (*feed.columns, *BOOKKEEPING)) for name in new_names}
+    return lines.where("fields IS NOT NULL").select(
+        *(F.nullif(field_of(name), F.lit("")).alias(name) for name in feed.fields),
+        F.coalesce(stated("source_file"), "file_path").alias("source_file"),
+        F.coalesce(stated("landed_at").try_cast("timestamp"), "landed_at").alias("landed_at"),
+        F.col("file_path").alias("_source"),
+        *(F.nullif(field_of(name), F.lit("")).alias(column) for name, column in added.items()),
+    )
+
+
+def stream_feed_csv(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
+    """The sound lines of the feed's new files, in the feed's own columns."""
+    return feed_rows(stream_feed_lines(spark, source, feed), feed)
+
+
 def stream_upload_folder(
     spark: SparkSession, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -122,17 +177,43 @@ def _as_landing(source: Source) -> Landing:
     return Landing(source) if isinstance(source, str) else source
 
 
-def _read_header(folder: Location, feed: Feed) -> tuple[str, ...]:
-    if not folder.exists():
-        raise MissingInputError(f"The {feed.name} feed has no folder at {folder.path}.")
-    file = folder.any_data_file()
-    if file is None:
-        return feed.fields
-    names = folder.spark.read.options(**CSV_OPTIONS).csv(file.path).columns
-    header = tuple(name.lower() for name in names)
-    if missing := [name for name in feed.fields if name not in header]:
-        raise FeedLayoutError(f"{file.path} lacks the columns {', '.join(missing)}.")
-    return header
+def _fits_header(fields: Column) -> Column:
+    return F.coalesce(F.array_size(fields) == F.array_size("names"), F.lit(False))
+
+
+def _under_own_header(files: DataFrame, lines: Column) -> DataFrame:
+    return (
+        files.withColumn("lines", lines)
+        .withColumn("names", header_names(F.get("lines", 0)))
+        .withColumn("line", F.explode_outer(F.expr("slice(lines, 2, size(lines))")))
+        .drop("csv_text", "lines")
+    )
+
+
+def _cut_unsound_records(records: DataFrame) -> DataFrame:
+    """Two stray quotes can pass for one long field; the lines between get their own chance."""
+    line = F.col("line")
+    unsound = line.contains("\n") & ~_fits_header(split_fields(line))
+    lines = F.when(unsound, split_lines(line)).otherwise(F.array(line))
+    return records.withColumn("line", F.explode_outer(lines))
+
+
+def _under_shared_header(lines: DataFrame, folder: Location, feed: Feed) -> DataFrame:
+    """A task in mid-file cannot see that file's header, so one that differs stops the stream."""
+    line = F.get(split_lines(F.col("csv_text")), 0)
+    header = list(feed.fields)
+    if file := folder.any_data_file():
+        first = folder.spark.read.text(file.path).toDF("csv_text").where(line.isNotNull()).limit(1)
+        header = (first.select(header_names(line)).first() or [header])[0]
+    names = F.lit(header).cast("array<string>")
+    differs = F.raise_error(F.format_string("%s has another header than its folder.", "file_path"))
+    is_header = F.when(F.lower("line").contains("fecha"), header_names(F.col("line")))
+    is_data = F.when(is_header == names, False).when(F.array_contains(is_header, "fecha"), differs)
+    return (
+        lines.withColumns({"names": names, "line": line})
+        .where(is_data.otherwise(True))
+        .drop("csv_text")
+    )
 
 
 def _text_schema(names: tuple[str, ...]) -> StructType:

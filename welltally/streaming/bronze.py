@@ -2,42 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from welltally.operators.expectations import RuleWatch, enforce
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from welltally.operators.expectations import Rule, RuleWatch, enforce
 from welltally.plans.silver import parse_beside_raw
 from welltally.quality_log import log_counts
 from welltally.sources.archive import read_archive
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.landing import Source, land_lines, stream_feed_csv
+from welltally.sources.landing import Source, feed_rows, land_lines, stream_feed_lines
 from welltally.sources.scratch import scratch_folder
 from welltally.streaming.runner import drain, of_batch
-from welltally.tables import BRONZE
+from welltally.tables import BRONZE, MALFORMED, WITHDRAWN_FILES
+
+WELL_FORMED = Rule("well_formed", "fields IS NOT NULL", on_failure="drop")
 
 
 def update_bronze(
     lake: Lakehouse, feed: Feed, source: Source, files_per_batch: int | None = None
 ) -> None:
-    """Append the new files in the feed's folder of ``source`` to its bronze table.
+    """Append the feed's new files in ``source`` to its bronze table, accounting for every line.
 
-    The feed's ingestion rules are counted over all lines and logged; dropping rules also remove
-    the lines that fail them. Values stay as they were sent.
+    Each file is read by its own header, and the table widens for names that it lacks. Lines that
+    do not fit their header are quarantined and counted. The feed's ingestion rules are counted over
+    the others and logged; dropping rules also remove the lines that fail them. Withdrawn files are
+    left out. Values stay as they were sent.
     """
     table = BRONZE[feed]
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        watch = RuleWatch(parse_beside_raw(lines, feed.leading_measure_only()), feed.bronze_rules)
-        admitted = enforce(watch.rows, feed.bronze_rules).select("raw.*")
-        lake.replace_partitions(table, of_batch(admitted, batch_id))
-        if feed.bronze_rules:
-            log_counts(lake, table, watch.counts(), batch_id)
-
-    stream = stream_feed_csv(lake.spark, source, feed, files_per_batch)
-    lake.declare(table, of_batch(stream).dtypes)
+        # A batch is read again only if this first pass meets new names or malformed lines.
+        met = Observation()
+        watched = lines.observe(
+            met,
+            F.collect_set(F.when(F.size("new_names") > 0, F.col("new_names"))).alias("headers"),
+            F.expr("count(line) - count(fields) AS malformed"),
+        )
+        _store_rows(lake, feed, watched, batch_id)
+        if new_names := sorted({name for header in met.get["headers"] for name in header}):
+            _store_rows(lake, feed, lines, batch_id, new_names)
+        if met.get["malformed"]:
+            _quarantine(lake, feed, lines, batch_id)
+
+    stream = stream_feed_lines(lake.spark, source, feed, files_per_batch)
+    lake.declare(table, of_batch(feed_rows(stream, feed)).dtypes)
+    lake.finish_rewrites(table)
     drain(stream, lake, table, store)
 
 
+def _store_rows(
+    lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int, new_names: Sequence[str] = ()
+) -> None:
+    table, rows = BRONZE[feed], feed_rows(lines, feed, new_names)
+    lake.add_columns(table, rows.dtypes)
+    if lake.exists(WITHDRAWN_FILES):
+        withdrawn = lake.read(WITHDRAWN_FILES).where(F.col("feed") == feed.name)
+        rows = rows.join(withdrawn, "source_file", "anti")
+    watch = RuleWatch(parse_beside_raw(rows, feed.leading_measure_only()), feed.bronze_rules)
+    admitted = enforce(watch.rows, feed.bronze_rules).select("raw.*")
+    lake.replace_partitions(table, of_batch(admitted, batch_id))
+    if feed.bronze_rules:
+        log_counts(lake, table, watch.counts(), batch_id)
+
+
+def _quarantine(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) -> None:
+    watch = RuleWatch(lines.where("line IS NOT NULL"), [WELL_FORMED])
+    malformed = watch.rows.where("fields IS NULL").select("file_path", "landed_at", "line")
+    lake.replace_partitions(MALFORMED[feed], of_batch(malformed, batch_id))
+    log_counts(lake, MALFORMED[feed], watch.counts(), batch_id)
+
+
 def _ingest_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake, source = Lakehouse.scratch(spark), scratch_folder(spark).path
     land_lines(read_archive(spark, data_dir, feed.archive), source, feed)

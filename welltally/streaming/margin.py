@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from welltally.functions.calendar import month_start
+from welltally.functions.calendar import month_start, period_of_instant
 from welltally.operators.footprint import Footprint
 from welltally.operators.upsert import upsert
-from welltally.plans.gold import with_price
+from welltally.plans.gold import monthly_prices, with_price
 from welltally.plans.silver import read_clean
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.streaming.runner import drain
 from welltally.streaming.silver import stream_archive_to_silver
-from welltally.tables import DAILY_MARGIN, SILVER, WELL_DAY
+from welltally.tables import DAILY_MARGIN, MARGIN_PRICES, SILVER, WELL_DAY
 
 SIDES = (SILVER[PRODUCTION], SILVER[COSTS])
 
@@ -23,14 +24,8 @@ def daily_margins(production: DataFrame, costs: DataFrame, prices: DataFrame) ->
     days = production.selectExpr(*WELL_DAY, "aceite_bbl", "landed_at AS oil_landed_at").join(
         costs.selectExpr(*WELL_DAY, "opex_usd", "landed_at AS cost_landed_at"), list(WELL_DAY)
     )
-    return with_price(days.withColumn("mes", month_start("fecha")), prices).selectExpr(
-        *WELL_DAY,
-        "aceite_bbl",
-        "opex_usd",
-        "precio_usd_bbl",
-        "precio_usd_bbl * aceite_bbl - opex_usd AS margen_usd",
-        "greatest(oil_landed_at, cost_landed_at) AS complete_at",
-    )
+    complete_at = F.greatest("oil_landed_at", "cost_landed_at")
+    return _priced(days.withColumn("complete_at", complete_at), prices)
 
 
 def update_daily_margin(
@@ -38,6 +33,7 @@ def update_daily_margin(
 ) -> None:
     """Match the well-days that either silver table has gained since the last run.
 
+    Months whose price has changed are repriced first, so a late quote reaches the stored days too.
     Costs may trail production by any delay, so a stream-to-stream join could never drop a row from
     its state. Here unmatched rows wait in their silver tables, where they are stored anyway.
     """
@@ -50,12 +46,38 @@ def update_daily_margin(
     produced, spent = (
         lake.stream(side, files_per_batch).select(*WELL_DAY, "period") for side in SIDES
     )
+    _follow_prices(lake, prices)
     drain(produced.union(spent), lake, DAILY_MARGIN, match)
     if not lake.exists(DAILY_MARGIN):
         margins = daily_margins(*map(lake.read, SIDES), prices)
         lake.declare(DAILY_MARGIN, DAILY_MARGIN.partition.assign(margins).dtypes)
 
 
+def _priced(days: DataFrame, prices: DataFrame) -> DataFrame:
+    return with_price(days.withColumn("mes", month_start("fecha")), prices).selectExpr(
+        *WELL_DAY,
+        "aceite_bbl",
+        "opex_usd",
+        "precio_usd_bbl",
+        "precio_usd_bbl * aceite_bbl - opex_usd AS margen_usd",
+        "complete_at",
+    )
+
+
+def _follow_prices(lake: Lakehouse, prices: DataFrame) -> None:
+    current = monthly_prices(prices)
+    if lake.exists(DAILY_MARGIN):
+        lake.finish_rewrites(DAILY_MARGIN)
+        lake.declare(MARGIN_PRICES, current.dtypes)
+        applied = lake.read(MARGIN_PRICES).toDF("mes", "applied")
+        moved = current.join(applied, "mes", "full").where("applied IS DISTINCT FROM precio_usd_bbl")
+        if not (periods := moved.agg(F.collect_set(period_of_instant("mes"))).first()[0]):
+            return
+        days = lake.read(DAILY_MARGIN).where(F.col("period").isin(periods)).drop("precio_usd_bbl")
+        lake.rewrite_partitions(DAILY_MARGIN, DAILY_MARGIN.partition.assign(_priced(days, prices)))
+    lake.replace(MARGIN_PRICES, current)
+
+
 def stream_daily_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily margins once the archived production and cost feeds have streamed through."""
     lake = stream_archive_to_silver(spark, data_dir, PRODUCTION, COSTS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from welltally.operators.footprint import Footprint
 from welltally.operators.upsert import upsert
 from welltally.plans.gold import monthly_sums
+from welltally.plans.silver import own_fields
 from welltally.sources.feeds import PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.streaming.runner import drain
@@ -33,7 +34,8 @@ def update_monthly_production(lake: Lakehouse, files_per_batch: int | None = Non
 
 
 def _volumes(readings: DataFrame) -> DataFrame:
-    return MONTHLY_PRODUCTION.partition.assign(monthly_sums(readings, F.count("*").alias("n_days")))
+    sums = monthly_sums(own_fields(readings, PRODUCTION), F.count("*").alias("n_days"))
+    return MONTHLY_PRODUCTION.partition.assign(sums)
 
 
 def stream_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,39 +14,51 @@ from pyspark.sql import functions as F
 
 from welltally.concurrency import run_together
 from welltally.operators.dedupe import delivery_order
-from welltally.operators.expectations import count_rules
 from welltally.operators.footprint import Footprint
 from welltally.operators.upsert import upsert
-from welltally.plans.silver import clean, deliveries
-from welltally.quality_log import log_counts
+from welltally.plans.silver import clean
+from welltally.quality_log import log_changes
 from welltally.sources.archive import stream_archive
-from welltally.sources.feeds import COSTS, PRICES, PRODUCTION, Feed
+from welltally.sources.feeds import BOOKKEEPING, COSTS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.scratch import staged
 from welltally.streaming.runner import drain, of_batch
 from welltally.tables import SILVER
 
 
 def merge_into_silver(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) -> DataFrame:
-    """Merge raw ``lines`` into the feed's silver table and log the rule counts of what they added.
+    """Merge raw ``lines`` into the feed's silver table and log how its rule counts have moved.
 
-    Returns the stored rows that this batch wrote: the same ones if it is merged a second time.
+    The table widens for columns that senders have added, which stay text. Returns the stored rows
+    that this batch wrote: the same ones if it is merged a second time.
     """
-    table = SILVER[feed]
-    new, old = (delivery_order(feed.measures, row) for row in ("new", "old"))
-    arrivals = of_batch(clean(lines, feed), batch_id)
-    touched = Footprint(deliveries(lines, feed), table) if lake.exists(table) else None
-    upsert(lake, table, arrivals, on_match=f"if({new} < {old}, new, old)", within=touched)
+    table, periods = SILVER[feed], None
+    added = feed.added_columns(lines.columns)
+    arrivals = of_batch(clean(lines, feed, added), batch_id)
+    if lake.exists(table):
+        lake.add_columns(table, [(name, "string") for name in added])
+        with staged(lake.spark, arrivals) as stored_arrivals:
+            periods = _merge_arrivals(lake, feed, stored_arrivals)
+    else:
+        upsert(lake, table, arrivals)
+    log_changes(lake, table, feed.silver_rules, batch_id, periods)
     written = lake.read(table).where(F.col("batch_id") == batch_id)
-    if touched:
-        written = written.where(touched.in_partitions)
-    log_counts(lake, table, count_rules(written, feed.silver_rules), batch_id)
-    return written
+    return written if periods is None else written.where(F.col("period").isin(periods))
+
+
+def _merge_arrivals(lake: Lakehouse, feed: Feed, arrivals: DataFrame) -> list[int]:
+    table, touched = SILVER[feed], Footprint(arrivals, SILVER[feed])
+    added = feed.added_columns(lake.read(table).columns)
+    unsent = {name: F.lit(None).cast("string") for name in added if name not in arrivals.columns}
+    new, old = (delivery_order(feed.measures, row, added) for row in ("new", "old"))
+    upsert(lake, table, arrivals.withColumns(unsent), f"if({new} < {old}, new, old)", touched)
+    return touched.partitions
 
 
 def update_silver(lake: Lakehouse, feed: Feed, lines: DataFrame) -> None:
     """Bring the feed's silver table up to date with the stream of raw ``lines``."""
     table = SILVER[feed]
-    drain(lines.select(*feed.columns), lake, table, partial(merge_into_silver, lake, feed))
+    drain(lines.drop(*BOOKKEEPING), lake, table, partial(merge_into_silver, lake, feed))
     if not lake.exists(table):
         lake.declare(table, table.partition.assign(of_batch(clean(lines, feed))).dtypes)
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from welltally.concurrency import run_together
 from welltally.functions.calendar import day_start, utc_day
-from welltally.operators.dedupe import first_delivery
+from welltally.operators.dedupe import delivery_order, first_delivery
 from welltally.operators.expectations import enforce
+from welltally.operators.footprint import Footprint
 from welltally.operators.upsert import upsert
 from welltally.plans.silver import deliveries, parse_beside_raw
 from welltally.session import STATE_ON_DISK, filled_in
@@ -24,8 +21,6 @@ from welltally.tables import TIMELY_PRODUCTION, UNTIMELY_PRODUCTION
 
 HORIZON_DAYS = 35
 
-logger = logging.getLogger(__name__)
-
 
 def first_timely_readings(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """A stream of updates: the first timely reading of each well-day. ``lines`` come as they land.
@@ -46,10 +41,12 @@ def first_timely_readings(lines: DataFrame, horizon_days: int = HORIZON_DAYS) ->
 def update_timely_production(
     lake: Lakehouse, lines: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> None:
-    """Keep the first timely readings in one table, and untimely lines, as sent, in a side table."""
+    """Keep the first timely readings in one table, and lines set aside, as sent, in a side table.
+
+    Their ``reason`` is ``untimely``, or ``behind_watermark`` for a timely line whose file was read
+    so far out of landing order that its day had been forgotten. Only repeats are in neither table.
+    """
     timely = first_timely_readings(lines, horizon_days)
-    admitted = enforce(parse_beside_raw(lines, PRODUCTION), PRODUCTION.bronze_rules)
-    untimely = admitted.where(~_is_timely(horizon_days)).select("raw.*")
 
     def keep(updates: DataFrame, _batch_id: int) -> None:
         # State moves on each time the batch is computed, so it is computed exactly once.
@@ -57,29 +54,30 @@ def update_timely_production(
             if not readings.isEmpty():
                 upsert(lake, TIMELY_PRODUCTION, readings)
 
-    def set_aside(rows: DataFrame, batch_id: int) -> None:
-        lake.replace_partitions(UNTIMELY_PRODUCTION, of_batch(rows, batch_id))
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        rows = enforce(parse_beside_raw(batch, PRODUCTION), PRODUCTION.bronze_rules)
+        untimely = rows.where(~_is_timely(horizon_days)).selectExpr("raw.*", "'untimely' AS reason")
+        missed = _missed(lake, rows.where(_is_timely(horizon_days)), horizon_days)
+        aside = untimely.union(missed.selectExpr("raw.*", "'behind_watermark'"))
+        lake.replace_partitions(UNTIMELY_PRODUCTION, of_batch(aside, batch_id))
 
-    streams = (
-        lambda: drain(timely, lake, TIMELY_PRODUCTION, keep, output_mode="update"),
-        lambda: drain(untimely, lake, UNTIMELY_PRODUCTION, set_aside),
-    )
     with filled_in(lake.spark, STATE_ON_DISK):
-        deduplication, _ = run_together(lake.spark, streams)
-    _warn_of_disorder(deduplication)
+        drain(timely, lake, TIMELY_PRODUCTION, keep, output_mode="update")
     lake.declare(TIMELY_PRODUCTION, TIMELY_PRODUCTION.partition.assign(timely).dtypes)
-    lake.declare(UNTIMELY_PRODUCTION, of_batch(untimely).dtypes)
-
-
-def _warn_of_disorder(query: StreamingQuery) -> None:
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if skipped := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning(
-            "Files came out of landing order: %d well-days were already forgotten and are not "
-            "in %s. Use the silver table for these days.",
-            skipped,
-            TIMELY_PRODUCTION.name,
-        )
+    lake.declare(UNTIMELY_PRODUCTION, of_batch(lines.withColumn("reason", F.lit(""))).dtypes)
+    drain(lines, lake, UNTIMELY_PRODUCTION, set_aside)
+
+
+def _missed(lake: Lakehouse, readings: DataFrame, horizon_days: int) -> DataFrame:
+    """The timely ``readings`` of forgotten days that no stored reading precedes or equals."""
+    stored = lake.read(TIMELY_PRODUCTION)
+    last_period = max(map(int, lake.partitions(TIMELY_PRODUCTION)), default=0)
+    newest = stored.where(F.col("period") == last_period).agg(F.max("fecha")).first()[0]
+    old = readings.where(F.datediff(F.lit(newest), "fecha") > horizon_days)
+    order = delivery_order(PRODUCTION.measures)
+    kept = Footprint(old, TIMELY_PRODUCTION).narrow(stored)
+    firsts = kept.selectExpr("pozo_id AS well", "fecha AS day", f"{order} AS first")
+    return old.join(firsts, F.expr(f"pozo_id = well AND fecha = day AND first <= {order}"), "anti")
 
 
 def _is_timely(horizon_days: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welltally.functions.csv_text import column_name, header_name
 from welltally.plans.uploads import (
     FEED_FIELDS,
     TYPE_PARSERS,
@@ -17,12 +18,8 @@ from welltally.plans.uploads import (
 from welltally.sources.archive import stream_uploads
 from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.streaming.runner import drain, of_batch
-from welltally.tables import MALFORMED_UPLOADS, UPLOADS, WIDE_UPLOADS
+from welltally.tables import MALFORMED_UPLOADS, MALFORMED_WIDE_UPLOADS, UPLOADS, WIDE_UPLOADS
 
-# Header names come from outside. Only plain ones become columns, and only up to a table's
-# sensible width; the values of all others are kept in the ``_rescued`` map.
-COLUMN_NAME_PATTERN = r"^[a-z][a-z0-9_]{0,127}\z"
-MAX_COLUMNS = 500
 FIXED_COLUMNS = {
     **dict.fromkeys(("file_path", "feed", *FEED_FIELDS), "string"),
     "_rescued": "map<string,string>",
@@ -43,20 +40,21 @@ def update_uploads(lake: Lakehouse, files: DataFrame) -> None:
             lake.declare(table, of_batch(rows).dtypes)
 
 
-def update_wide_uploads(lake: Lakehouse, files: DataFrame, max_columns: int = MAX_COLUMNS) -> None:
+def update_wide_uploads(lake: Lakehouse, files: DataFrame) -> None:
     """Append the well-formed lines of the stream of ``files``, widening the table as headers grow.
 
-    A new column takes the narrowest type that fits all its values in the batch that brings the
+    Malformed lines are quarantined. Every new name becomes a column, whatever it is and however many
+    there are. It takes the narrowest type that fits all its values in the batch that brings the
     first ones, and keeps that type. Later values that don't fit go to ``_rescued`` as text. The
     feeds' own fields stay text, as everywhere in bronze. The table is widened before a batch is
     written, so a batch that comes again after a stop finds its columns in place.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _widen(lake, batch, max_columns)
-        columns = dict(lake.read(WIDE_UPLOADS).dtypes)
-        added = {name: kind for name, kind in columns.items() if name not in FIXED_COLUMNS}
-        lake.replace_partitions(WIDE_UPLOADS, of_batch(_typed_lines(batch, added), batch_id))
+        _widen(lake, batch)
+        typed, malformed = _typed_lines(batch, _added(lake)), _sort_lines(batch)[MALFORMED_UPLOADS]
+        lake.replace_partitions(WIDE_UPLOADS, of_batch(typed, batch_id))
+        lake.replace_partitions(MALFORMED_WIDE_UPLOADS, of_batch(malformed, batch_id))
 
     lake.declare(WIDE_UPLOADS, list(FIXED_COLUMNS.items()))
     drain(files, lake, WIDE_UPLOADS, store)
@@ -70,35 +68,38 @@ def _sort_lines(files: DataFrame) -> dict[Table, DataFrame]:
     return {UPLOADS: match_columns(lines), MALFORMED_UPLOADS: malformed}
 
 
-def _widen(lake: Lakehouse, files: DataFrame, max_columns: int) -> None:
-    stored = lake.read(WIDE_UPLOADS).columns
-    name = F.col("column_name")
-    newcomers = (
-        infer_columns(files, by=(), skip=stored)
-        .where(name.rlike(COLUMN_NAME_PATTERN) & (F.col("n_values") > 0))
-        .orderBy(F.desc("n_values"), name)
-        .select(name, "inferred_type")
-        .take(max(0, max_columns - len(stored)))
-    )
-    if newcomers:
-        lake.add_columns(WIDE_UPLOADS, sorted(newcomers))
+def _added(lake: Lakehouse) -> dict[str, str]:
+    """The type of each header name that has become a column."""
+    columns = lake.read(WIDE_UPLOADS).dtypes
+    return {header_name(name): kind for name, kind in columns if name not in FIXED_COLUMNS}
+
+
+def _widen(lake: Lakehouse, files: DataFrame) -> None:
+    found = infer_columns(files, by=(), skip=[*FEED_FIELDS, *_added(lake)]).where("n_values > 0")
+    newcomers = sorted(found.select("column_name", "inferred_type").collect())
+    lake.add_columns(WIDE_UPLOADS, [(column_name(n, FIXED_COLUMNS), kind) for n, kind in newcomers])
 
 
 def _typed_lines(files: DataFrame, added: dict[str, str]) -> DataFrame:
+    columns = {name: column_name(name, FIXED_COLUMNS) for name in added}
     lines = (
         read_lines(files)
         .where("fields IS NOT NULL")
         .select(
             "file_path",
             "feed",
-            *(field(name).alias(name) for name in (*FEED_FIELDS, *added)),
+            *(field(name).alias(columns.get(name, name)) for name in (*FEED_FIELDS, *added)),
             extra_fields().alias("_rescued"),
         )
-        .withColumns({name: _typed(name, kind) for name, kind in added.items()})
+        .withColumns({columns[name]: _typed(columns[name], kind) for name, kind in added.items()})
+    )
+    filled = (F.when(F.col(column).isNotNull(), name) for name, column in columns.items())
+    unplaced = F.filter("_rescued", lambda named: ~F.array_contains("_placed", named["name"]))
+    return (
+        lines.withColumn("_placed", F.array_compact(F.array(*filled)))
+        .withColumn("_rescued", F.when(F.size(unplaced) > 0, F.map_from_entries(unplaced)))
+        .drop("_placed")
     )
-    placed = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in added)))
-    unplaced = F.filter("_rescued", lambda named: ~F.array_contains(placed, named["name"]))
-    return lines.withColumn("_rescued", F.when(F.size(unplaced) > 0, F.map_from_entries(unplaced)))
 
 
 def _typed(name: str, kind: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from welltally.functions.calendar import period_of_day, period_of_instant
@@ -28,6 +30,19 @@ BRONZE = {
     )
     for feed in FEEDS
 }
+MALFORMED = {
+    feed: Table(
+        f"bronze_{feed.name}_malformed",
+        "bronze",
+        f"Lines of the {feed.name} feed that do not fit their header, as they were sent",
+        partition=BY_BATCH,
+    )
+    for feed in FEEDS
+}
+WITHDRAWN = {
+    feed: Table(f"bronze_{feed.name}_withdrawn", "bronze", f"Lines of withdrawn {feed.name} files")
+    for feed in FEEDS
+}
 SILVER = {
     feed: Table(
         f"silver_{feed.name}",
@@ -44,7 +59,7 @@ QUARANTINED_PRODUCTION = Table(
     "production_quarantine", "bronze", "Raw readings that break a rule, with the rules' names"
 )
 UNTIMELY_PRODUCTION = Table(
-    "production_untimely", "bronze", "Readings that landed outside the horizon", partition=BY_BATCH
+    "production_untimely", "bronze", "Readings set aside, with the reason", partition=BY_BATCH
 )
 UPLOADS = Table(
     "bronze_uploads", "bronze", "Well-formed lines of uploaded files", partition=BY_BATCH
@@ -58,12 +73,18 @@ WIDE_UPLOADS = Table(
     "Lines of uploaded files, with a typed column for each new header name",
     partition=BY_BATCH,
 )
+MALFORMED_WIDE_UPLOADS = replace(MALFORMED_UPLOADS, name="bronze_uploads_wide_malformed")
 
 TIMELY_PRODUCTION = Table(
     "production_timely", "silver", "The first timely reading of each day", WELL_DAY, BY_MONTH_OF_DAY
 )
 CORRECTED_PRODUCTION = Table(
-    "production_corrected", "silver", "The latest reading of each day", WELL_DAY, BY_MONTH_OF_DAY
+    "production_corrected",
+    "silver",
+    "The latest reading of each day, unless its revisions hold a later one",
+    WELL_DAY,
+    BY_MONTH_OF_DAY,
+    Table("production_corrected_revisions", "silver", "Corrections not yet compacted", WELL_DAY),
 )
 
 KPIS = Table("gold_monthly_kpis", "gold", "Volumes, costs and KPIs by well and month", WELL_MONTH)
@@ -79,8 +100,12 @@ MONTHLY_PRODUCTION = Table(
 DAILY_MARGIN = Table(
     "gold_daily_margin", "gold", "Operating margin by well and day", WELL_DAY, BY_MONTH_OF_DAY
 )
+MARGIN_PRICES = Table("gold_daily_margin_prices", "gold", "The prices that the margins are at")
 WELL_BOARD = Table("gold_well_board", "gold", "The latest reading of each well", ("pozo_id",))
 FEATURES = Table("gold_features_ml", "gold", "KPIs with model features and labels", WELL_MONTH)
+FEATURE_HISTORY = Table(
+    "gold_features_at_close", "gold", "Model features as known at each month's close", WELL_MONTH
+)
 PREDICTIONS = Table("gold_predictions", "gold", "Next month's oil for each well", WELL_MONTH)
 RISK = Table("gold_risk", "gold", "Each well's chance of a loss next month", WELL_MONTH)
 PREDICTION_HISTORY = Table(
@@ -97,5 +122,8 @@ QUALITY_LOG = Table(
 LANDING_QUALITY_LOG = Table(
     "landing_quality_log", "log", "Ingestion rule counts by landing day", partition=BY_BATCH
 )
+WITHDRAWN_FILES = Table(
+    "withdrawn_files", "log", "Files that must stay out of the tables", ("feed", "source_file")
+)
 RUN_LOG = Table("run_log", "log", "Training runs made here", ("run_id",), Partition("run_id"))
 RUN_SUMMARY = Table("run_summary", "log", "Imported runs with their metrics", ("run_id",))
