@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, put_text, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, put_text, reopen, rows_of, run_sql
 from welltally.cli import main
 from welltally.concurrency import run_together
 from welltally.jobs.end_to_end import run_all
@@ -18,6 +18,7 @@ from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.landing import Landing
 
 FOLDERS = ("--folders", "daily_wells", "opex_capex", "brent")
+TRIAL = ("--experiment", "trial")
 # The SQL statement that gives a report's rows from the raw feeds.
 STATEMENTS = {
     "production": "production_by_well_month",
@@ -38,6 +39,7 @@ STATEMENTS = {
     "decline": "decline_curve_fit",
     "water-cut": "water_cut_trend",
     "well-status": "stream_well_status",
+    "corrected-production": "production_corrections_upsert",
     "coverage": "scoring_coverage",
     "drift": "feature_drift",
     "calendar-features": "calendar_aligned_features",
@@ -71,8 +73,8 @@ def landing(welltally, small_archive, tmp_path_factory):
         ("compact",),
         ("publish",),
         ("live",),
-        *(("train", model, "--trees", 5, "--depth", 3) for model in ("oil", "risk")),
-        *(("score", model) for model in ("oil", "risk")),
+        *(("train", model, "--trees", 5, "--depth", 3, *TRIAL) for model in ("oil", "risk")),
+        *(("score", model, *TRIAL) for model in ("oil", "risk")),
     ]:
         assert welltally(*words) == 0
     return source
@@ -92,7 +94,8 @@ def test_reports_on_stored_tables_agree_with_the_raw_feeds(spark, landing, small
         else:
             assert REPORTS[name](lake).toArrow().num_rows > 0, name
 
-    run_together(spark, (partial(check, name) for name in {*REPORTS, *STATEMENTS}))
+    names = {*REPORTS, *STATEMENTS} - {"outlook"}
+    run_together(spark, (partial(check, name) for name in names))
 
 
 def test_running_everything_again_doubles_nothing(spark, landing, small_archive):
@@ -102,6 +105,12 @@ def test_running_everything_again_doubles_nothing(spark, landing, small_archive)
     assert_same_rows(dashboard.select("pozo_id", "mes"), scorable)
     assert_matches_sql(control_totals(lake), small_archive, "medallion_control_totals")
 
+    outlook = REPORTS["outlook"](reopen(lake))
+    assert_same_rows(outlook.select("pozo_id", "mes"), scorable)
+    wells = rows_of(outlook, "experiment", "probability", "risk_rank")
+    for experiment, chance, rank in wells:
+        assert (experiment, rank) == ("well_forecasts", 1 + sum(w[1] > chance for w in wells))
+
 
 def test_a_report_is_printed_or_written(spark, welltally, landing, tmp_path, capsys):
     assert welltally("report", "forecast") == 0
@@ -116,6 +125,8 @@ def test_side_jobs_fill_their_tables(spark, welltally, landing, small_archive, t
     commands = {
         "wells.production_timely": ("watch", landing, *FOLDERS),
         "wells.production_quarantine": ("check",),
+        "wells.gold_features_at_close": ("backfill",),
+        "wells.withdrawn_files": ("withdraw", "costs", "never-sent.csv"),
         "wells.bronze_uploads_wide": ("uploads", tmp_path / "uploads", "--widen"),
         "loaded.gold_incremental_kpis": ("load", 0, small_archive, "--schema", "loaded"),
     }

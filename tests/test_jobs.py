@@ -16,20 +16,25 @@ from tests.support import (
     quality_mark,
     reopen,
     rows_of,
+    rows_shuffled,
     stopped_after,
     stopped_mid_rewrite,
     write_archive,
 )
 from welltally.errors import ForeignFolderError
-from welltally.jobs.corrections import apply_corrections
+from welltally.jobs import withdrawal
+from welltally.jobs.corrections import apply_corrections, corrected_production
 from welltally.jobs.export import export_feeds
 from welltally.jobs.gold import compact_snapshot, create_dashboard_view, take_snapshot
 from welltally.jobs.incremental import apply_load, current_kpis
 from welltally.jobs.medallion import archived_loads, control_totals, refresh, replay
 from welltally.jobs.publishing import import_runs, prediction_history, publish_forecasts
 from welltally.jobs.quality import quarantine_production
+from welltally.jobs.withdrawal import withdraw_files
+from welltally.operators.upsert import fold_revisions
 from welltally.plans.dashboards import CARDS_VIEW
 from welltally.plans.forecasts import FORECAST
+from welltally.quality_log import ingested_counts
 from welltally.sources.archive import DEFAULT_LOAD_CUTS, read_archive, split_into_loads
 from welltally.sources.feeds import PRICES, PRODUCTION
 from welltally.streaming import silver
@@ -45,6 +50,7 @@ from welltally.tables import (
     QUARANTINED_PRODUCTION,
     RUN_SUMMARY,
     SILVER,
+    WITHDRAWN,
 )
 
 
@@ -60,7 +66,7 @@ def test_a_stopped_refresh_is_simply_run_again(spark, lake, awkward_archive, tmp
     assert_matches_sql(control_totals(lake), awkward_archive, "medallion_control_totals")
     assert_matches_sql(lake.read(KPIS), awkward_archive, "gold_monthly_kpis")
     counts = lake.read(QUALITY_LOG).select("table_name", "rule_name", "passed", "failed")
-    of_silver = counts.where("table_name LIKE 'silver%'")
+    of_silver = ingested_counts(lake).where("table_name LIKE 'silver%'")
     of_gold = counts.where("table_name LIKE 'gold%'").drop("table_name")
     assert_matches_sql(of_silver, awkward_archive, "silver_expectations")
     assert_matches_sql(of_gold, awkward_archive, "gold_expectations")
@@ -101,8 +107,91 @@ def test_corrections_may_come_in_any_order_and_twice(spark, lake, awkward_archiv
     first, second = split_into_loads(lines, DEFAULT_LOAD_CUTS)
     for load in (second, first, second):
         apply_corrections(lake, load)
-    corrected = lake.read(CORRECTED_PRODUCTION).drop("period")
-    assert_matches_sql(corrected, awkward_archive, "production_corrections_upsert")
+    assert_matches_sql(corrected_production(lake), awkward_archive, "production_corrections_upsert")
+    fold_revisions(lake, CORRECTED_PRODUCTION)
+    folded = lake.read(CORRECTED_PRODUCTION).drop("period")
+    assert_matches_sql(folded, awkward_archive, "production_corrections_upsert")
+
+
+def test_a_correction_leaves_its_months_files_alone_until_they_are_compacted(spark, lake):
+    def load(wells: str, oil: str, landed: str) -> None:
+        lines = [(well, "2025-01-05", oil, "1", "1", "a.csv", at(landed)) for well in wells]
+        apply_corrections(lake, frame(spark, PRODUCTION.raw_schema, lines))
+
+    load("ABC", "1", "2025-02")
+    january = files_of(lake, CORRECTED_PRODUCTION)
+    load("A", "2", "2025-03")
+    assert files_of(lake, CORRECTED_PRODUCTION) == january
+    with stopped_mid_rewrite(lake, CORRECTED_PRODUCTION, "period=202501"):
+        fold_revisions(lake, CORRECTED_PRODUCTION)
+    load("B", "3", "2025-04")
+    oil = corrected_production(lake).select("pozo_id", "aceite_bbl")
+    assert_same_rows(oil, [("A", 2.0), ("B", 3.0), ("C", 1.0)])
+
+
+def test_a_load_shuffles_only_its_own_wells_and_a_quote_touches_only_its_month(
+    spark, lake, tmp_path, settings
+):
+    days, early = [f"2025-0{month}-10" for month in range(1, 7)], ("a.csv", at("2025-07"))
+    data_dir = write_archive(
+        tmp_path / "archive",
+        production_feed=[
+            *((f"W{well}", day, "10", "9", "1", *early) for well in range(500) for day in days),
+            ("W7", "2025-03-11", "5", "9", "1", "b.csv", at("2025-10-15")),
+        ],
+        price_feed=[("2025-02-01", "80", "c.csv", at("2025-11-15"))],
+    )
+    history, reading, quote = archived_loads(spark, data_dir, [at("2025-10"), at("2025-11")])
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    apply_load(lake, 0, history)
+    with rows_shuffled(spark) as stages:
+        apply_load(lake, 1, reading)
+        before = files_of(lake, INCREMENTAL_KPIS)
+        apply_load(lake, 2, quote)
+    assert 0 < max(stages) <= len(days) + 1
+    rewritten = before - files_of(lake, INCREMENTAL_KPIS)
+    assert {file.parent.name for file in rewritten} == {"period=202502"}
+    assert_matches_sql(current_kpis(lake), data_dir, "gold_incremental_merge")
+
+
+def test_withdrawn_files_give_way_across_stops_and_stay_out(spark, lake, tmp_path):
+    faulty, sound = ("bad.csv", at("2025-04")), ("good.csv", at("2025-05"))
+    data_dir = write_archive(
+        tmp_path / "archive",
+        production_feed=[
+            *[("A", "2025-01-10", "900", None, None, *faulty)] * 2,
+            ("A", "2025-02-10", "900", None, None, *faulty),
+            ("A", "2025-02-10", "10", None, None, *sound),
+            *((well, "2025-03-10", "20", None, None, *sound) for well in "AB"),
+        ],
+        price_feed=[("2025-03-01", "7000", *faulty), ("2025-03-15", "70", *sound)],
+    )
+    source = str(tmp_path / "landing")
+    replay(spark, data_dir, source)
+    refresh(lake, source)
+
+    def withdraw(feed: str) -> None:
+        withdraw_files(lake, frame(spark, "feed string, source_file string", [(feed, "bad.csv")]))
+
+    with stopped_mid_rewrite(lake, BRONZE[PRODUCTION], "batch_id=0"):
+        withdraw("production")
+    with stopped_after(withdrawal, "_repair_silver"):
+        withdraw("production")
+    lake = reopen(lake)
+    withdraw("prices")
+    shown = ("pozo_id", "mes", "oil_bbl", "ingreso_usd", "oil_bbl_cum")
+    expected = [
+        ("A", at("2025-02"), 10.0, None, 10.0),
+        ("A", at("2025-03"), 20.0, 1400.0, 30.0),
+        ("B", at("2025-03"), 20.0, 1400.0, 20.0),
+    ]
+    assert_same_rows(lake.read(KPIS).select(*shown), expected)
+    assert rows_of(lake.read(WITHDRAWN[PRODUCTION]), "aceite_bbl") == [("900",)] * 3
+
+    replay(spark, data_dir, source)
+    refresh(lake, source)
+    assert_same_rows(lake.read(KPIS).select(*shown), expected)
+    assert rows_of(ingested_counts(lake).where("rule_name = 'oil_non_negative'"), "passed") == [(3,)]
 
 
 def test_compaction_lets_a_filter_on_either_well_or_month_skip_most_files(spark, lake):
@@ -128,7 +217,8 @@ def test_views_follow_the_snapshot_and_the_snapshot_does_not_follow_gold(spark,
     assert rows_of(spark.table(f"{lake.schema}.{CARDS_VIEW}"), "total_oil_bbl") == [(1.0,)]
     take_snapshot(lake)
     compact_snapshot(lake)
-    assert rows_of(spark.table(f"{lake.schema}.{CARDS_VIEW}"), "total_oil_bbl") == [(5.0,)]
+    for schema in (lake.schema, reopen(lake).schema):
+        assert rows_of(spark.table(f"{schema}.{CARDS_VIEW}"), "total_oil_bbl") == [(5.0,)]
 
 
 def test_a_forecast_batch_replaces_its_month_only_and_never_a_later_batch(spark, lake):

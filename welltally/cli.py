@@ -8,17 +8,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from welltally.errors import WelltallyError
+from welltally.jobs.backfill import rebuild_feature_history
 from welltally.jobs.compaction import compact_partitions
-from welltally.jobs.end_to_end import publish_gold, run_all, score_and_publish
+from welltally.jobs.end_to_end import publish_gold, publish_outlook, run_all, score_and_publish
 from welltally.jobs.export import export_feeds
 from welltally.jobs.incremental import apply_load
 from welltally.jobs.live import update_live_tables, watch_landing
 from welltally.jobs.medallion import archived_loads, refresh, replay
 from welltally.jobs.quality import check_stored_tables
+from welltally.jobs.withdrawal import withdraw_files
 from welltally.models.backtest import backtest
-from welltally.models.run_log import RunLog
+from welltally.models.registry import ModelRegistry
+from welltally.models.release import MODEL_NAME, forecast_from_rates, rate_inputs, release_if_better
+from welltally.models.run_log import DEFAULT_EXPERIMENT, RunLog
 from welltally.models.scoring import score_risk
 from welltally.models.training import (
     OIL_BOOSTING,
@@ -28,14 +33,15 @@ from welltally.models.training import (
     train_risk_model,
 )
 from welltally.models.tuning import tune
+from welltally.operators.upsert import fold_revisions
 from welltally.reports import REPORTS
 from welltally.session import build_session
-from welltally.sources.feeds import FEEDS
+from welltally.sources.feeds import COSTS, FEEDS, PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.landing import Landing, stream_upload_folder
 from welltally.streaming.timely import HORIZON_DAYS
 from welltally.streaming.uploads import update_uploads, update_wide_uploads
-from welltally.tables import SILVER
+from welltally.tables import CORRECTED_PRODUCTION, SILVER
 
 MODELS = {
     "oil": (train_oil_model, OIL_FOREST),
@@ -81,6 +87,9 @@ def _parser() -> ArgumentParser:
     shown.add_argument("--rows", type=int, default=20, help="rows of the result to print")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
+    tracked = ArgumentParser(add_help=False)
+    tracked.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="whose runs to use")
+
     parser = ArgumentParser(prog="welltally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -89,18 +98,23 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("run-all", _run_all, "refresh, publish, train and score, in order", landing, shown)
+    command("run-all", _run_all, "refresh, publish, train and score", landing, shown, tracked)
     ingest = command("refresh", _refresh, "take new CSV files to bronze, silver and gold", landing)
     ingest.add_argument("--files-per-batch", type=int, help="cut a large backlog into batches")
     command("publish", _publish, "rebuild the KPI snapshot, dashboard views and features")
-    train = command("train", _train, "train, test and log a model", shown)
+    train = command("train", _train, "train, test and log a model", shown, tracked)
     train.add_argument("model", choices=MODELS)
     train.add_argument("--trees", type=int, help="number of trees")
     train.add_argument("--depth", type=int, help="greatest depth of a tree")
-    command("tune", _tune, "train and log several sizes of the oil forest", shown)
+    command("tune", _tune, "train and log several sizes of the oil forest", shown, tracked)
     command("backtest", _backtest, "replay monthly retraining over the last months", shown)
-    score = command("score", _score, "score the latest month with the best logged model")
+    score = command("score", _score, "score the latest month with the best logged model", tracked)
     score.add_argument("model", choices=SCORERS)
+    command("outlook", _outlook, "train and score both models and show all wells", shown, tracked)
+    command("release", _release, "register a rate model if it beats the no-change forecast", shown)
+    forecast = command("forecast", _forecast, "forecast oil with the registered model", shown)
+    forecast.add_argument("--version", type=int, help="an earlier version instead of the current")
+    command("backfill", _backfill, "store the features as they stood at each month's close")
     report = command("report", _report, "run an analysis on the stored tables", shown)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command("live", _live, "update monthly volumes, daily margins, well board and corrections")
@@ -113,7 +127,10 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, "merge one Parquet load into silver and the incremental KPIs")
     load.add_argument("number", type=int, help="the load's place in the series, from 0")
     load.add_argument("archive", help="folder with the load's three feed tables")
-    command("compact", _compact, "merge the small files of the silver tables")
+    withdraw = command("withdraw", _withdraw, "take faulty files back out of all three layers")
+    withdraw.add_argument("feed", choices=names)
+    withdraw.add_argument("files", nargs="+", help="their paths, as in the column source_file")
+    command("compact", _compact, "merge silver's small files and fold in gathered corrections")
     deliver = command("replay", _replay, "deliver archived feeds to new CSV folders", landing)
     deliver.add_argument("--archive", required=True, help="folder with the three feed tables")
     export = command("export", _export, "write the silver tables as CSV folders")
@@ -126,7 +143,7 @@ def _source(args: Namespace) -> Landing:
 
 
 def _run_all(lake: Lakehouse, args: Namespace) -> DataFrame:
-    return run_all(lake, _source(args))
+    return run_all(lake, _source(args), experiment=args.experiment)
 
 
 def _refresh(lake: Lakehouse, args: Namespace) -> None:
@@ -140,13 +157,13 @@ def _publish(lake: Lakehouse, _args: Namespace) -> None:
 def _train(lake: Lakehouse, args: Namespace) -> DataFrame:
     train, usual = MODELS[args.model]
     trees, depth = args.trees or usual.n_estimators, args.depth or usual.max_depth
-    log = RunLog(lake)
+    log = RunLog(lake, args.experiment)
     trained = train(log, replace(usual, n_estimators=trees, max_depth=depth))
     return log.runs().where(f"run_id = '{trained.run_id}'").select("run_id", *trained.metrics)
 
 
-def _tune(lake: Lakehouse, _args: Namespace) -> DataFrame:
-    return tune(RunLog(lake))
+def _tune(lake: Lakehouse, args: Namespace) -> DataFrame:
+    return tune(RunLog(lake, args.experiment))
 
 
 def _backtest(lake: Lakehouse, _args: Namespace) -> DataFrame:
@@ -154,7 +171,26 @@ def _backtest(lake: Lakehouse, _args: Namespace) -> DataFrame:
 
 
 def _score(lake: Lakehouse, args: Namespace) -> None:
-    SCORERS[args.model](RunLog(lake))
+    SCORERS[args.model](RunLog(lake, args.experiment))
+
+
+def _outlook(lake: Lakehouse, args: Namespace) -> DataFrame:
+    return publish_outlook(lake, args.experiment)
+
+
+def _release(lake: Lakehouse, _args: Namespace) -> DataFrame:
+    rows = release_if_better(lake, lake.read(SILVER[PRODUCTION]))
+    return rows.select("rmse", "naive_rmse", "released").limit(1)
+
+
+def _forecast(lake: Lakehouse, args: Namespace) -> DataFrame:
+    latest = max(map(int, lake.partitions(SILVER[PRODUCTION])), default=0)
+    inputs = rate_inputs(lake.read(SILVER[PRODUCTION]).where(F.col("period") == latest))
+    return forecast_from_rates(ModelRegistry(lake, MODEL_NAME).load(args.version), inputs)
+
+
+def _backfill(lake: Lakehouse, _args: Namespace) -> None:
+    rebuild_feature_history(lake, lake.read(SILVER[PRODUCTION]), lake.read(SILVER[COSTS]))
 
 
 def _report(lake: Lakehouse, args: Namespace) -> DataFrame:
@@ -182,9 +218,15 @@ def _load(lake: Lakehouse, args: Namespace) -> None:
     apply_load(lake, args.number, next(archived_loads(lake.spark, args.archive)))
 
 
+def _withdraw(lake: Lakehouse, args: Namespace) -> None:
+    rows = [(args.feed, path) for path in args.files]
+    withdraw_files(lake, lake.spark.createDataFrame(rows, "feed string, source_file string"))
+
+
 def _compact(lake: Lakehouse, _args: Namespace) -> None:
     for table in SILVER.values():
         compact_partitions(lake, table)
+    fold_revisions(lake, CORRECTED_PRODUCTION)
 
 
 def _replay(lake: Lakehouse, args: Namespace) -> None:

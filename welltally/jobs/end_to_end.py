@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from welltally.concurrency import run_together
@@ -11,12 +9,13 @@ from welltally.jobs.gold import (
     compact_snapshot,
     create_dashboard_view,
     rebuild_features,
+    snapshot_of_archive,
     take_snapshot,
 )
 from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.publishing import publish_latest_predictions
-from welltally.models.run_log import RunLog
-from welltally.models.scoring import score_oil
+from welltally.models.run_log import DEFAULT_EXPERIMENT, RunLog
+from welltally.models.scoring import score_oil, score_risk
 from welltally.models.training import (
     OIL_FOREST,
     RISK_FOREST,
@@ -24,7 +23,7 @@ from welltally.models.training import (
     train_oil_model,
     train_risk_model,
 )
-from welltally.plans.dashboards import VIEW_QUERIES
+from welltally.plans.dashboards import OUTLOOK_QUERY, OUTLOOK_VIEW, VIEW_QUERIES
 from welltally.plans.forecasts import beside_same_month
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.landing import Source
@@ -36,6 +35,10 @@ def publish_gold(lake: Lakehouse) -> None:
     """Snapshot and compact gold, and rebuild the views and features that read the snapshot."""
     take_snapshot(lake)
     compact_snapshot(lake)
+    _build_on_snapshot(lake)
+
+
+def _build_on_snapshot(lake: Lakehouse) -> None:
     for view in VIEW_QUERIES:
         create_dashboard_view(lake, view)
     rebuild_features(lake)
@@ -46,22 +49,45 @@ def score_and_publish(log: RunLog) -> None:
     publish_latest_predictions(log.lake, score_oil(log))
 
 
-def run_all(
-    lake: Lakehouse, source: Source, oil: Forest = OIL_FOREST, risk: Forest = RISK_FOREST
+def publish_outlook(
+    lake: Lakehouse,
+    experiment: str = DEFAULT_EXPERIMENT,
+    oil: Forest = OIL_FOREST,
+    risk: Forest = RISK_FOREST,
 ) -> DataFrame:
-    """Run every stage on what the one before it stored, and return the forecast dashboard.
+    """Train both models in ``experiment``, score with its best runs, and return the outlook view.
 
-    Each stage resumes or replaces its tables, so after a stop the whole run is simply repeated.
+    The view sets each scored well's KPIs beside its oil forecast and its risk of a loss.
     """
-    refresh(lake, source)
-    publish_gold(lake)
-    log = RunLog(lake)
+    log = RunLog(lake, experiment)
 
     def forecast_oil() -> None:
         train_oil_model(log, oil)
         score_and_publish(log)
 
-    run_together(lake.spark, (forecast_oil, partial(train_risk_model, log, risk)))
+    def rate_risk() -> None:
+        train_risk_model(log, risk)
+        score_risk(log)
+
+    run_together(lake.spark, (forecast_oil, rate_risk))
+    tables = {"kpis": KPI_SNAPSHOT, "predictions": PREDICTIONS, "risk": RISK}
+    return lake.create_view(OUTLOOK_VIEW, OUTLOOK_QUERY, **tables)
+
+
+def run_all(
+    lake: Lakehouse,
+    source: Source,
+    oil: Forest = OIL_FOREST,
+    risk: Forest = RISK_FOREST,
+    experiment: str = DEFAULT_EXPERIMENT,
+) -> DataFrame:
+    """Run every stage on what the one before it stored, and return the forecast dashboard.
+
+    Each stage resumes or replaces its tables, so after a stop the whole run is simply repeated.
+    """
+    refresh(lake, source)
+    publish_gold(lake)
+    publish_outlook(lake, experiment, oil, risk)
     return beside_same_month(lake.read(PREDICTIONS), lake.read(KPI_SNAPSHOT))
 
 
@@ -70,3 +96,12 @@ def feeds_to_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     source = scratch_folder(spark).path
     replay(spark, data_dir, source)
     return run_all(Lakehouse.scratch(spark), source)
+
+
+def well_outlook_dashboard(
+    spark: SparkSession, data_dir: str, experiment: str = "outlook"
+) -> DataFrame:
+    """Each well's latest KPIs, oil forecast and risk of a loss, from models of one experiment."""
+    lake = snapshot_of_archive(spark, data_dir)
+    _build_on_snapshot(lake)
+    return publish_outlook(lake, experiment)

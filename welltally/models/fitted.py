@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil, sqrt
 
 from py4j.java_gateway import JavaObject
@@ -34,8 +35,14 @@ class Model:
         self._pipeline = pipeline
 
     @classmethod
-    def fit(cls, estimator: Estimator, rows: DataFrame, n_rows: int) -> Model:
-        """Fit on the eight features of ``rows``, of which there are ``n_rows``.
+    def fit(
+        cls,
+        estimator: Estimator,
+        rows: DataFrame,
+        n_rows: int,
+        inputs: Sequence[str] = FEATURE_NAMES,
+    ) -> Model:
+        """Fit on the ``inputs`` of ``rows``, of which there are ``n_rows``.
 
         MLlib draws its samples by position, so rows are placed by key. The same rows then give the
         same model, whatever their order, the cluster's size or the executors lost on the way.
@@ -43,7 +50,7 @@ class Model:
         """
         tasks = ceil(max(sqrt(n_rows / MERGE_COST_IN_ROWS), n_rows / MAX_ROWS_PER_TASK))
         placed = rows.repartition(tasks, *WELL_MONTH).sortWithinPartitions(*WELL_MONTH)
-        assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features")
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         fitted = Pipeline(stages=[assembler, estimator])._to_java().fit(checkpoint(placed)._jdf)
         # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
         return cls(fitted.copy(fitted.extractParamMap()))

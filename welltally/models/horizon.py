@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from welltally.functions.calendar import months_after
 from welltally.models.fitted import Model, predict_oil
 from welltally.models.training import experiment_on_archive, train_oil_model
-from welltally.plans.features import LAGS, latest_complete_rows
+from welltally.plans.features import HISTORY_ROWS, LAGS, latest_complete_rows
 from welltally.tables import FEATURES
 
 HORIZON_MONTHS = 6
-# The longest moving average looks this many rows back, the current one included.
-HISTORY_ROWS = 6
 
 
 def forecast_ahead(model: Model, features: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:

@@ -29,7 +29,7 @@ RUN_COLUMNS = {
     "start_time": "timestamp",
     "end_time": "timestamp",
     "params": "map<string,string>",
-    **dict.fromkeys(METRICS, "double"),
+    **dict.fromkeys((*METRICS, "naive_rmse"), "double"),
     "artifact_path": "string",
     "run_id": "string",
 }
@@ -57,6 +57,7 @@ class RunLog:
         self.lake = lake
         self.experiment = experiment
         lake.declare(RUN_LOG, list(RUN_COLUMNS.items()))
+        lake.add_columns(RUN_LOG, list(RUN_COLUMNS.items()))
 
     @contextmanager
     def start(self, name: str, params: Mapping[str, object]) -> Iterator[Run]:

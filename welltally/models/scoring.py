@@ -10,9 +10,10 @@ from welltally.models.fitted import predict_oil, predict_risk
 from welltally.models.run_log import RunLog
 from welltally.models.training import experiment_on_archive, train_oil_model, train_risk_model
 from welltally.plans.features import latest_complete_rows
-from welltally.plans.forecasts import FORECAST
+from welltally.plans.forecasts import FORECAST, with_risk_rank
 from welltally.plans.runs import OIL_ARTIFACT, RISK_ARTIFACT, RISK_RUN_NAME, choose_best_runs
 from welltally.sources.lakehouse import Lakehouse
+from welltally.sources.scratch import staged
 from welltally.tables import FEATURES, PREDICTIONS, RISK, WELL_MONTH
 
 
@@ -39,7 +40,8 @@ def score_oil(log: RunLog) -> str:
     """Replace the predictions table with next month's oil, and return the run that forecast it."""
     run_id = best_oil_run(log)
     model = log.load_model(run_id, OIL_ARTIFACT)
-    log.lake.replace(PREDICTIONS, predict_oil(model, _rows_to_score(log.lake), FORECAST))
+    scored = predict_oil(model, _rows_to_score(log.lake), FORECAST)
+    log.lake.replace(PREDICTIONS, scored.withColumn("experiment", F.lit(log.experiment)))
     return run_id
 
 
@@ -48,7 +50,9 @@ def score_risk(log: RunLog) -> str:
     run_id = best_risk_run(log)
     model = log.load_model(run_id, RISK_ARTIFACT)
     scored = predict_risk(model, _rows_to_score(log.lake), flag="at_risk")
-    log.lake.replace(RISK, scored.select(*WELL_MONTH, "probability", "at_risk"))
+    with staged(log.lake.spark, scored.select(*WELL_MONTH, "probability", "at_risk")) as wells:
+        ranked = with_risk_rank(wells, "probability")
+        log.lake.replace(RISK, ranked.withColumn("experiment", F.lit(log.experiment)))
     return run_id
 
 
@@ -69,7 +73,7 @@ def batch_score_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     log = experiment_on_archive(spark, data_dir)
     train_oil_model(log)
     score_oil(log)
-    return log.lake.read(PREDICTIONS)
+    return log.lake.read(PREDICTIONS).drop("experiment")
 
 
 def batch_score_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +81,4 @@ def batch_score_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     log = experiment_on_archive(spark, data_dir)
     train_risk_model(log)
     score_risk(log)
-    return log.lake.read(RISK)
+    return log.lake.read(RISK).drop("risk_rank", "experiment")

@@ -18,7 +18,7 @@ from welltally.models.run_log import RunLog
 from welltally.operators.metrics import area_under_roc, confusion, rmse
 from welltally.operators.splits import SEED, class_weights, random_split, stratified_split
 from welltally.plans.features import OIL_LABEL, RISK_LABEL, complete_rows, read_features
-from welltally.plans.runs import OIL_ARTIFACT, OIL_RUN_NAME, RISK_ARTIFACT, RISK_RUN_NAME
+from welltally.plans.runs import METRICS, OIL_ARTIFACT, OIL_RUN_NAME, RISK_ARTIFACT, RISK_RUN_NAME
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.scratch import checkpoint
 from welltally.tables import FEATURES, WELL_MONTH
@@ -87,7 +87,17 @@ class Trained:
 
 def oil_split(lake: Lakehouse) -> DataFrame:
     """The complete rows of the feature table in the split that all oil models share."""
-    return random_split(complete_rows(lake.read(FEATURES)), WELL_MONTH)
+    return random_split(complete_rows(lake.read(FEATURES), "oil_bbl"), WELL_MONTH)
+
+
+def count_train_rows(rows: DataFrame) -> int:
+    """The size of the train side of split ``rows``; it is an error if either side is empty."""
+    n_train, n_test = rows.selectExpr(f"count_if({IS_TRAIN})", f"count_if({IS_TEST})").first()
+    if not (n_train and n_test):
+        raise MissingInputError(
+            f"Too few complete well-months: {n_train} to train on and {n_test} to test on."
+        )
+    return n_train
 
 
 def train_oil_model(
@@ -98,11 +108,7 @@ def train_oil_model(
 ) -> Trained:
     """Fit, test and log an oil forecast on split ``rows``, by default the :func:`oil_split`."""
     rows = oil_split(log.lake) if rows is None else rows
-    n_train, n_test = rows.selectExpr(f"count_if({IS_TRAIN})", f"count_if({IS_TEST})").first()
-    if not (n_train and n_test):
-        raise MissingInputError(
-            f"Too few complete well-months: {n_train} to train on and {n_test} to test on."
-        )
+    n_train = count_train_rows(rows)
     with log.start(size.run_name, {**asdict(size), "seed": SEED, **(params or {})}) as run:
         model = Model.fit(size.regressor(), rows.where(IS_TRAIN), n_train)
         test_and_save = (
@@ -133,7 +139,9 @@ def train_risk_model(log: RunLog, size: Forest = RISK_FOREST) -> Trained:
 
 
 def _oil_metrics(model: Model, test_rows: DataFrame) -> dict[str, float]:
-    return {"rmse": predict_oil(model, test_rows).agg(rmse("prediction", OIL_LABEL)).first()[0]}
+    """The model's error, and beside it that of simply repeating the month's oil."""
+    errors = (rmse(forecast, OIL_LABEL) for forecast in ("prediction", "oil_bbl"))
+    return dict(zip(("rmse", "naive_rmse"), predict_oil(model, test_rows).agg(*errors).first()))
 
 
 def _risk_metrics(model: Model, test_rows: DataFrame) -> dict[str, float]:
@@ -152,7 +160,7 @@ def experiment_on_archive(spark: SparkSession, data_dir: str) -> RunLog:
 
 
 def _report(trained: Trained, scored: DataFrame, *columns: str) -> DataFrame:
-    metrics = (F.lit(value).alias(name) for name, value in trained.metrics.items())
+    metrics = (F.lit(trained.metrics[m]).alias(m) for m in METRICS if m in trained.metrics)
     return scored.select(*WELL_MONTH, "split", *columns, *metrics)
 
 

@@ -30,6 +30,16 @@ VIEW_QUERIES = {
     """,
 }
 
+# The rank is stored with the scores: ranking in the view would sort all wells in one task.
+OUTLOOK_VIEW = "v_well_outlook"
+OUTLOOK_QUERY = """
+    SELECT pozo_id, mes, experiment, oil_bbl, lifting_cost_usd_bbl, margen_usd,
+           y_hat_oil_bbl_next, probability, at_risk, risk_rank
+    FROM {predictions}
+    JOIN {risk} USING (pozo_id, mes, experiment)
+    LEFT JOIN {kpis} USING (pozo_id, mes)
+"""
+
 
 def production_series(kpis: DataFrame) -> DataFrame:
     """Monthly oil, well by well."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,13 +26,15 @@ FEATURE_NAMES = (
 OIL_LABEL = "oil_bbl_next"
 RISK_LABEL = "label_riesgo"
 LAGS = (1, 2, 3)
+# The longest moving average looks this many rows back, the current one included.
+HISTORY_ROWS = 6
 HAS_ALL_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEATURE_NAMES)
 
 
-def with_features(kpis: DataFrame) -> DataFrame:
+def with_features(kpis: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """KPI rows with features and labels. Distances count rows: a missing month leaves no gap."""
-    history = Window.partitionBy("pozo_id").orderBy("mes")
-    return kpis.withColumns(_feature_columns(history.rowsBetween))
+    columns = _feature_columns(Window.partitionBy("pozo_id").orderBy("mes").rowsBetween)
+    return kpis.withColumns({name: columns[name] for name in only or columns})
 
 
 def calendar_features(kpis: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def _feature_columns(span: Callable[[int, int], WindowSpec]) -> dict[str, Column
     return {
         **{f"oil_bbl_lag{lag}": F.first("oil_bbl").over(span(-lag, -lag)) for lag in LAGS},
         "oil_bbl_ma3": F.avg("oil_bbl").over(last_three),
-        "oil_bbl_ma6": F.avg("oil_bbl").over(span(-5, 0)),
+        "oil_bbl_ma6": F.avg("oil_bbl").over(span(1 - HISTORY_ROWS, 0)),
         "oil_bbl_std3": F.stddev_samp("oil_bbl").over(last_three),
         "lifting_ma3": F.avg("lifting_cost_usd_bbl").over(last_three),
         "gor_ma3": F.avg("gor").over(last_three),

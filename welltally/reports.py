@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from welltally.jobs.corrections import corrected_production
 from welltally.plans import (
     anomalies,
     audits,
@@ -46,7 +47,13 @@ READINGS, SPENDING, QUOTES = SILVER[PRODUCTION], SILVER[COSTS], SILVER[PRICES]
 
 
 def _over(analysis: Analysis, *tables: Table) -> Report:
-    return lambda lake: analysis(*map(lake.read, tables))
+    return lambda lake: analysis(*(_own_columns(lake, table) for table in tables))
+
+
+def _own_columns(lake: Lakehouse, table: Table) -> DataFrame:
+    """Columns that senders have added to silver could clash with those of an analysis."""
+    columns = {SILVER[feed]: feed.columns for feed in SILVER}
+    return lake.read(table).select(*columns.get(table, "*"))
 
 
 def _over_deliveries(analysis: Analysis) -> Report:
@@ -91,11 +98,13 @@ REPORTS: dict[str, Report] = {
     "water-cut": _over(decline.fit_water_cut, READINGS),
     "segments": _over(segments.segment_wells, KPI_SNAPSHOT),
     "well-status": _over(well_status, WELL_BOARD),
+    "corrected-production": corrected_production,
     # Models
     "runs": _over(lambda runs: runs.orderBy("start_time"), RUN_LOG),
     "forecast": _over(forecasts.beside_same_month, PREDICTIONS, KPI_SNAPSHOT),
     "forecast-accuracy": _over(forecasts.beside_target_month, PREDICTION_HISTORY, KPI_SNAPSHOT),
     "wells-at-risk": _over(_wells_at_risk, RISK, KPI_SNAPSHOT),
+    "outlook": lambda lake: lake.read_view(dashboards.OUTLOOK_VIEW),
     "coverage": _over(features.explain_coverage, FEATURES),
     "drift": _over(features.measure_drift, FEATURES),
     "calendar-features": _over(features.calendar_features, KPI_SNAPSHOT),

@@ -1,11 +1,13 @@
 """The DuckDB statements that say in plain SQL what the queries compute.
 
-Each lies in the ``sql`` folder beside its query, and the tests compare the two. A first line
-``-- uses: a, b`` names the other statements that it reads like tables.
+Each lies in the ``sql`` folder beside its query, and the tests compare the two. Leading lines
+``-- uses: a, b`` name the other statements that it reads like tables; ``a as t`` lets
+statement ``a`` stand in for the table ``t`` in all that follow.
 """
 
 from __future__ import annotations
 
+from itertools import takewhile
 from pathlib import Path
 
 USES_PREFIX = "-- uses:"
@@ -20,10 +22,10 @@ def load_sql(name: str) -> str:
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
-def _collect(name: str, statements: dict[str, str]) -> None:
+def _collect(entry: str, statements: dict[str, str]) -> None:
+    name, _, alias = entry.partition(" as ")
     text = STATEMENT_FILES[name].read_text(encoding="utf-8")
-    first_line = text.splitlines()[0]
-    if first_line.startswith(USES_PREFIX):
-        for used in first_line.removeprefix(USES_PREFIX).split(","):
+    for line in takewhile(lambda line: line.startswith(USES_PREFIX), text.splitlines()):
+        for used in line.removeprefix(USES_PREFIX).split(","):
             _collect(used.strip(), statements)
-    statements.setdefault(name, text)
+    statements.setdefault(alias or name, text)
