@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents, edited, prose, stored_texts
 from welltally.llm.corpus import read_table
 from welltally.llm.decontamination import benchmark_leaks, drop_contaminated, find_leaks
-from welltally.llm.simhash import hamming_index, simhash, within_radius
+from welltally.llm.simhash import hamming_index, simhashes, within_radius
 
 
 def plain_words(text: str | None) -> tuple[str, ...]:
@@ -55,7 +55,8 @@ def benchmark(spark, items: list[tuple]):
 
 
 def test_the_stored_documents(spark, archive):
-    expected = every_window(stored_texts(archive), read_table(spark, archive, "benchmark").collect())
+    items = read_table(spark, archive, "benchmark").collect()
+    expected = every_window(stored_texts(archive), items)
     assert expected and leaks_of(benchmark_leaks(spark, archive)) == expected
 
 
@@ -64,7 +65,7 @@ def test_edits_templates_short_items_and_odd_rows(spark):
     items = [
         *enumerate([item, item.upper(), "four short words", None, "?!", "la " * 12]),
         (0, item),
-        (None, prose(3, 20)),
+        (None, prose(3, 600)),
         *((10 + n, f"{template} {prose(10 + n, 4)}") for n in range(12)),
     ]
     words = item.split()
@@ -74,11 +75,12 @@ def test_edits_templates_short_items_and_odd_rows(spark):
         " ".join([*words[:40], "inserted", *words[40:]]),
         ",\n".join(words[:70]),
         " ".join(words[:40]),
-        f"{prose(4, 50_000)} {prose(3, 20)}",
+        f"{prose(4, 2_000)} {prose(3, 600)}",
         f"{template} {prose(5, 20)}",
         f"{template} {prose(13, 4)}",
         "la " * 40,
         "la " * 7,
+        f"{prose(6, 50_000)} four short words",
     ]
     found = leaks_of(find_leaks(awkward_documents(spark, texts), benchmark(spark, items)))
     assert found == every_window(dict(enumerate(texts)), items)
@@ -98,9 +100,8 @@ def test_an_empty_benchmark(spark):
 
 
 def test_each_bit_of_a_fingerprint_is_a_weighted_vote(spark):
-    features = "ARRAY((-1L, 2), (6L, 2), (-9223372036854775805L, 1))"
-    typed = F.expr(features).cast("array<struct<hash: long, weight: int>>")
-    assert spark.range(1).select(simhash(typed)).first()[0] == 7 - 2**63
+    features = spark.createDataFrame([(-1, 2), (6, 2), (3 - 2**63, 1)], "hash long, weight long")
+    assert simhashes(features).first() == (5, 7 - 2**63)
 
 
 @pytest.mark.parametrize("radius", [3, 19])

@@ -25,13 +25,14 @@ from welltally.llm.corpus import (
     read_table,
 )
 from welltally.llm.expressions import places, plain_words
-from welltally.llm.simhash import hamming_index, simhash, within_radius
+from welltally.llm.simhash import hamming_index, simhashes, within_radius
 from welltally.llm.workspace import Workspace, broadcast_if_small, keep
 
-# At a similarity of 0.75 fingerprints differ in 11 bits on average, and in over 19 once in 200 times.
+# At a similarity of 0.75 fingerprints differ in 11 bits on average, and in over 19 once in 200.
 RADIUS = 19
 # The weight of a shingle that at most one item has. Integers keep the sums exact.
 FULL_WEIGHT = 100
+WINDOW = ["doc_id", "n_words", "start_word"]
 
 
 def find_leaks(
@@ -44,31 +45,30 @@ def find_leaks(
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
     Columns: ``doc_id``, ``item_id``, and of the most similar window, the first of equals, its
-    ``start_word``, the item's ``n_words``, ``hamming`` and ``similarity``. Words are runs of letters
-    and digits in any case. An item with fewer than ``width`` words is one shingle, and a document
-    shorter than an item is one window. Texts that are null or have no word match nothing. Documents
-    without an id are left out, an id that repeats counts once, with its greatest text, and other
-    columns are ignored.
+    ``start_word``, the item's ``n_words``, ``hamming`` and ``similarity``.
+
+    Words are runs of letters and digits in any case. An item with fewer than ``width`` words is one
+    shingle, and a document shorter than an item is one window. Texts that are null or have no word
+    match nothing. Documents without an id are left out, an id that repeats counts once, with its
+    greatest text, and other columns are ignored.
     """
     texts = document_texts(docs)
     with Workspace() as work:
         items = work.store(_items(benchmark))
-        shingles = work.store(_weighted_shingles(items, width))
-        profiles = work.store(_profiles(shingles, "item", "n_words"))
-        index = work.store(hamming_index(profiles.drop("features"), radius))
+        shingles = work.store(_item_shingles(items, width))
+        profiles = work.store(simhashes(shingles, "item", "n_words"))
+        index = work.store(hamming_index(profiles.withColumnRenamed("total", "item_total"), radius))
 
         widths = {row[0] for row in items.select(_shingle_words(width)).distinct().collect()}
         hits = work.store(_hits(texts, shingles, widths or {width}, work))
-        starts = work.store(_promising_starts(hits, profiles, threshold))
-        windows = work.store(_windows(texts, starts, shingles, width, work))
+        starts = work.store(_promising_starts(hits, profiles, threshold, width))
+        windows = work.store(_window_shingles(texts, starts, shingles, width, work))
+        probes = simhashes(windows, *WINDOW)
+        near = within_radius(probes, broadcast_if_small(index), radius, on=["n_words"])
 
-        wanted = profiles.select("item", F.col("features").alias("wanted"))
-        similarity = _weighted_jaccard(F.col("features"), F.col("wanted"))
         window = F.struct("start_word", "n_words", "hamming", "similarity")
         return keep(
-            within_radius(windows, broadcast_if_small(index), radius, on=["n_words"])
-            .join(wanted, "item")
-            .withColumn("similarity", similarity)
+            _with_similarity(work.store(near), windows, shingles)
             .where(F.col("similarity") >= threshold)
             .join(items.select("item", "item_id"), "item")
             .groupBy("doc_id", "item_id")
@@ -126,39 +126,23 @@ def _items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
+def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+    """Each item's distinct shingles, with their ``rarity`` and, counting repeats, ``weight``."""
     distinct = items.drop("item_id").distinct()
     total = distinct.count()
-    shingles = distinct.withColumn("position", F.explode(places(_shingle_count(width)))).select(
-        "item", "n_words", _shingle_at(F.col("position"), width).alias("hash")
-    )
-    rarity = F.log1p(total / F.count_distinct("item")) / F.log1p(F.lit(total))
-    weights = shingles.groupBy("hash").agg(F.ceil(FULL_WEIGHT * rarity).cast("int").alias("weight"))
-    return shingles.join(weights, "hash")
-
-
-def _profiles(shingles: DataFrame, *key: str) -> DataFrame:
-    """The ``features`` and ``fingerprint`` of each bag of shingles, which is at most an item long.
-
-    Each repeat of a shingle is hashed with its number, so the bag can be treated as a set.
-    """
-    hashes = F.col("bag.hash")
-
-    def numbered(shingle: Column, place: Column) -> Column:
-        repeat = place - F.array_position(hashes, shingle["hash"])
-        return shingle.withField("hash", F.xxhash64(shingle["hash"], repeat))
-
-    return (
-        shingles.groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("bag"))
-        .select(*key, F.transform("bag", numbered).alias("features"))
-        .withColumn("fingerprint", simhash(F.col("features")))
+    shingles = (
+        distinct.withColumn("position", F.explode(places(_shingle_count(width))))
+        .groupBy("item", "n_words", _shingle_at(F.col("position"), width).alias("hash"))
+        .count()
     )
+    rarity = F.log1p(total / F.count("*")) / F.log1p(F.lit(total))
+    rarities = shingles.groupBy("hash").agg(F.ceil(FULL_WEIGHT * rarity).alias("rarity"))
+    return shingles.join(rarities, "hash").withColumn("weight", F.col("count") * F.col("rarity"))
 
 
 def _hits(texts: DataFrame, shingles: DataFrame, widths: set[int], work: Workspace) -> DataFrame:
     """Where documents have a shingle of some item with ``n_words``."""
-    known = work.store(shingles.select("hash", "n_words", "weight").distinct())
+    known = work.store(shingles.select("hash", "n_words", "rarity").distinct())
 
     def of_width(width: int) -> DataFrame:
         position = F.explode(places(F.size("words") - width + 1)).alias("position")
@@ -169,46 +153,49 @@ def _hits(texts: DataFrame, shingles: DataFrame, widths: set[int], work: Workspa
     return reduce(DataFrame.union, map(of_width, widths)).join(broadcast_if_small(known), "hash")
 
 
-def _promising_starts(hits: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+def _promising_starts(
+    hits: DataFrame, profiles: DataFrame, threshold: float, width: int
+) -> DataFrame:
     """Each document's windows whose hits weigh enough to match the lightest item of their size."""
-    sizes = profiles.groupBy("n_words").agg(
-        F.min(_weight_of(F.col("features"))).alias("lightest"),
-        F.max(F.size("features")).alias("n_shingles"),
-    )
-    first = F.expr("greatest(position - n_shingles + 1, 0)")
+    sizes = profiles.groupBy("n_words").agg(F.min("total").alias("lightest"))
+    first = F.greatest(F.col("position") - _shingle_count(width) + 1, F.lit(0))
     last = F.expr("least(position, greatest(doc_words - n_words, 0))")
     return (
         hits.join(broadcast_if_small(sizes), "n_words")
         .withColumn("start_word", F.explode(F.sequence(first, last)))
-        .groupBy("doc_id", "n_words", "start_word")
-        .agg((F.sum("weight") / F.min("lightest")).alias("bound"))
+        .groupBy(WINDOW)
+        .agg((F.sum("rarity") / F.min("lightest")).alias("bound"))
         .where(F.col("bound") >= threshold)
         .drop("bound")
     )
 
 
-def _windows(
+def _window_shingles(
     texts: DataFrame, starts: DataFrame, shingles: DataFrame, width: int, work: Workspace
 ) -> DataFrame:
-    weights = broadcast_if_small(work.store(shingles.select("hash", "weight").distinct()))
+    """Each window's distinct shingles and their ``weight``."""
+    rarities = broadcast_if_small(work.store(shingles.select("hash", "rarity").distinct()))
     starts = broadcast_if_small(starts)
     count = F.size("words") - _shingle_words(width) + 1
-    spread = (
+    return (
         _with_words(texts.join(starts, "doc_id", "semi"))
         .join(starts, "doc_id")
         .withColumn("words", F.slice("words", F.col("start_word") + 1, F.col("n_words")))
         .withColumn("position", F.explode(places(count)))
         .withColumn("hash", _shingle_at(F.col("position"), width))
-        .join(weights, "hash", "left")
-        .fillna({"weight": FULL_WEIGHT})
+        .join(rarities, "hash", "left")
+        .groupBy(*WINDOW, "hash")
+        .agg(F.sum(F.coalesce("rarity", F.lit(FULL_WEIGHT))).alias("weight"))
     )
-    return _profiles(spread, "doc_id", "n_words", "start_word")
 
 
-def _weight_of(features: Column) -> Column:
-    return F.aggregate(features, F.lit(0), lambda total, feature: total + feature["weight"])
-
-
-def _weighted_jaccard(one: Column, other: Column) -> Column:
-    shared = _weight_of(F.array_intersect(one, other))
-    return shared / (_weight_of(one) + _weight_of(other) - shared)
+def _with_similarity(candidates: DataFrame, windows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The sum of the shingles' smaller weights over the sum of their greater ones."""
+    wanted = broadcast_if_small(shingles.select("item", "hash", F.col("weight").alias("wanted")))
+    shared = F.sum(F.least("weight", "wanted"))
+    return (
+        candidates.join(windows, WINDOW)
+        .join(wanted, ["item", "hash"])
+        .groupBy(*WINDOW, "item", "hamming", "total", "item_total")
+        .agg((shared / (F.col("total") + F.col("item_total") - shared)).alias("similarity"))
+    )

@@ -18,17 +18,17 @@ BITS = 64
 BLOCKS = tuple((low, high - low) for low, high in pairwise((0, 13, 26, 39, 52, BITS)))
 
 
-def simhash(features: Column) -> Column:
-    """The fingerprint of an array of (``hash``, ``weight``): each bit is their weighted vote."""
+def simhashes(features: DataFrame, *key: str) -> DataFrame:
+    """For each group of rows (``hash``, ``weight``), its ``total`` weight and its ``fingerprint``.
 
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        def count(total: Column, feature: Column) -> Column:
-            return total + feature["weight"] * (2 * F.getbit(feature["hash"], bit) - 1)
-
-        is_set = F.aggregate(features, F.lit(0), count) > 0
-        return F.shiftleft(fingerprint, 1).bitwiseOR(is_set.cast("long"))
-
-    return F.aggregate(F.reverse(places(F.lit(BITS))), F.lit(0).cast("long"), with_bit)
+    A bit of the fingerprint is set if more than half of the weight has it set.
+    """
+    bits = (
+        f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})"
+        for bit in range(BITS)
+    )
+    fingerprint = F.expr(" | ".join(bits)).alias("fingerprint")
+    return features.groupBy(*key).agg(F.sum("weight").alias("total"), fingerprint)
 
 
 def hamming_index(rows: DataFrame, radius: int) -> DataFrame:
