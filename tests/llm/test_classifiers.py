@@ -81,7 +81,7 @@ def test_odd_rows_get_a_language_from_their_whole_text(spark):
 
 def test_boilerplate_stays_out_of_references_and_ties_go_to_the_first_language(spark):
     notice = prose(1, 20)
-    model = learn_languages(labelled(spark, [("a", notice), ("b", notice), ("c", notice), ("c", "x")]))
+    model = learn_languages(labelled(spark, [*((lang, notice) for lang in "abc"), ("c", "x")]))
     assert [reference.text for reference in model] == [notice, notice, "x"]
     row = with_language(documents(spark, [notice]), model).first()
     assert (row.lang_pred, row.score) == ("a", pytest.approx(0.5))

@@ -57,7 +57,8 @@ def words_in(passages: list) -> set[tuple[int, int]]:
 
 def test_the_stored_documents(spark, data_root):
     archive = str(data_root / "sf0.001")
-    texts, found = stored_texts(archive), words_in(near_duplicate_passages(spark, archive).collect())
+    texts = stored_texts(archive)
+    found = words_in(near_duplicate_passages(spark, archive).collect())
     exact, near = words_in_repeats(texts, 1), words_in_repeats(texts, 0.75)
     assert exact < found <= near and len(found) >= 0.9 * len(near)
 

@@ -42,7 +42,8 @@ def corpus(spark, tmp_path) -> str:
 def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
     awkward_documents(spark, TEXTS).write.parquet(f"{corpus}/documents.parquet")
     left = {n: EXAMPLES[n] for n in range(0, 60, 2)}
-    left |= {61: ESSAY, 63: f"{prose(4, 80)}1", 64: f"2{prose(5, 80)}", 66: "", 67: "", 68: TEXTS[68]}
+    left |= {61: ESSAY, 63: f"{prose(4, 80)}1", 64: f"2{prose(5, 80)}"}
+    left |= {66: "", 67: "", 68: TEXTS[68]}
 
     packed = {}
     for row in sorted(corpus_pipeline.run(spark, corpus).collect()):

@@ -13,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents, edited, prose, stored_texts
+from welltally.llm import suffix_dedup
 from welltally.llm.suffix_dedup import remove_repeats, repeated_bytes_removed, repeated_spans
 from welltally.llm.suffix_sort import multikey_quicksort
 
@@ -62,7 +63,8 @@ def test_digests_keep_the_bytes_of_a_split_character(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("length", "bucket"), [(16, 150), (21, 100_000), (25, 60)])
-def test_two_letter_texts_with_many_bucket_boundaries(spark, length, bucket):
+def test_two_letter_texts_with_many_bucket_boundaries(spark, monkeypatch, length, bucket):
+    monkeypatch.setattr(suffix_dedup, "WAVE_BUCKETS", 5)
     rng = random.Random(length)
     texts = ["".join(rng.choices("a\0", [3, 1], k=rng.randint(0, 300))) for _ in range(60)]
     texts += ["ab" * 90, "abc" * 50 + "x" + "abc" * 9, "b" * length, "c" * (length + 1)]

@@ -27,6 +27,8 @@ from welltally.llm.workspace import ship_code
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 SAMPLE_EXCERPTS = 1200
+# Up to this rank, each task passes on only its own best rows for a window.
+MAX_EXCERPTS_PER_LANGUAGE = 1000
 EXCERPT_CHARS = 256
 # Blocks of all texts are parsed side by side, and a phrase ends with its block.
 BLOCK_LETTERS = 256
@@ -58,7 +60,7 @@ def learn_languages(docs: DataFrame, excerpts: int = SAMPLE_EXCERPTS) -> tuple[R
         labelled.where(F.col("text").rlike(LETTER))
         .select("lang", draw.alias("draw"), excerpt.alias("text"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-        .where(F.col("rank") <= excerpts // max(languages, 1))
+        .where(F.col("rank") <= min(excerpts // max(languages, 1), MAX_EXCERPTS_PER_LANGUAGE))
         .select("lang", "text")
     )
     return _references(sorted(set(map(Reference._make, sample.collect()))))
@@ -94,7 +96,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _references(sample: list[Reference]) -> tuple[Reference, ...]:
-    """Join each language's excerpts. One piece of foreign boilerplate would claim all its copies."""
+    """Join each language's excerpts, but no boilerplate: one stray copy would claim all others."""
     names, language = np.unique([excerpt.lang for excerpt in sample], return_inverse=True)
     texts = pa.array([excerpt.text for excerpt in sample], pa.string())
     runs = shingle_hashes(texts, BOILERPLATE_WORDS)

@@ -245,7 +245,8 @@ def _tiles(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFrame
             tiles = Ragged.of_lists(batch["tiles"])
             # No run that gets verified reads the places that lie outside its document.
             starts = tokens.offsets[tiles.owners] + search.tile * tiles.values
-            held = tokens.values.astype("<u4").take(starts[:, None] + np.arange(length), mode="clip")
+            wanted = starts[:, None] + np.arange(length)
+            held = tokens.values.astype("<u4").take(wanted, mode="clip")
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].to_numpy()[tiles.owners],

@@ -54,7 +54,7 @@ class Parser(NamedTuple):
 
 
 def suffix_automaton(letters: list[int]) -> list[dict[int, int]]:
-    """Each state's transitions; the paths from state 0 spell the substrings (Blumer et al., 1985)."""
+    """Each state's transitions; paths from state 0 spell the substrings (Blumer et al., 1985)."""
     edges: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
     for letter in letters:

@@ -7,7 +7,8 @@ lowest. Equal strings have their anchors at the same offset, so no repeat is los
 
 1. Suffixes at anchors whose leading bytes occur nowhere else are set aside.
 2. Splitters sampled from the rest range-partition them by their leading bytes. Equal suffixes are
-   split by position, so a passage in a third of all documents fills many ordinary buckets.
+   split by position, so a passage in a third of all documents fills many ordinary buckets. A very
+   large array is built in waves; suffixes with the same leading bytes are in the same wave.
 3. Each bucket is sorted by multikey quicksort, and equal strings are read off, byte for byte.
 4. Strings in a bucket's first or last run of suffixes are compared across the boundaries.
 """
@@ -15,6 +16,7 @@ lowest. Equal strings have their anchors at the same offset, so no repeat is los
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from welltally.llm.workspace import Workspace, keep, ship_code
 
 MIN_BYTES = 200
 BUCKET_SUFFIXES = 60_000
+# Splitters are chosen on one machine, from a sample that grows with the number of buckets.
+WAVE_BUCKETS = 2_000
 SCAN_BYTES = 128 * 1024
 
 
@@ -63,8 +67,12 @@ def repeated_spans(
         )
         work.release(anchors, common)
 
-        suffixes = work.store(_suffixes(texts, wanted, min_bytes))
-        compared = work.store(_compare_in_buckets(suffixes, min_bytes, bucket_suffixes))
+        total = wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0
+        waves = total // (bucket_suffixes * WAVE_BUCKETS) + 1
+        suffixes = work.store(_suffixes(texts, wanted, min_bytes, waves), partition_by="wave")
+        by_wave = (suffixes.where(F.col("wave") == wave) for wave in range(waves))
+        results = (work.store(_compare_in_buckets(s, min_bytes, bucket_suffixes)) for s in by_wave)
+        compared = reduce(DataFrame.union, results)
         within = compared.where("string IS NULL").drop("string")
         at_edges = compared.where("string IS NOT NULL")
         # One occurrence may come from two anchors, so equal strings must differ in their place.
@@ -108,7 +116,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 200 bytes go, and a digest of the rest."""
+    """What each document loses when repeated strings of 200 bytes go, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents")
     spans = F.coalesce("spans", F.array())
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
@@ -125,6 +133,11 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _lead_bytes(length: int) -> int:
+    """How much of a string is sure to lie at or after its anchor."""
+    return length - length // 2 + 1
+
+
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
     """Each anchor, how far back its strings ``reach``, and a hash of the bytes they all contain.
 
@@ -137,7 +150,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
             data, offsets = Ragged.of_bytes(batch["text"])
             position, reach = _choose_anchors(data, offsets, length)
             owner = np.searchsorted(offsets, position, "right") - 1
-            lead = hash_ranges(data, position, np.full(len(position), length - length // 2 + 1))
+            lead = hash_ranges(data, position, np.full(len(position), _lead_bytes(length)))
 
             echo = ~(run_starts(lead) | run_starts(reach) | run_starts(owner))
             echo &= position + length <= offsets[owner + 1]
@@ -191,7 +204,7 @@ def _same_as_previous(
     return same
 
 
-def _suffixes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def _suffixes(texts: DataFrame, wanted: DataFrame, length: int, waves: int) -> DataFrame:
     position, reach = F.col("position"), F.col("reach")
     return (
         texts.select("doc_id", F.col("text").cast("binary").alias("data"))
@@ -203,6 +216,7 @@ def _suffixes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             "doc_id",
             "position",
         )
+        .withColumn("wave", F.pmod(F.hash(F.substring("suffix", 1, _lead_bytes(length))), waves))
     )
 
 

@@ -37,7 +37,8 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
         rows = order[slots]
         values = keys[rows, np.repeat(depths, sizes)]
         pivots = np.repeat(keys[order[starts + random.integers(sizes)], depths], sizes)
-        thirds = np.repeat(3 * np.arange(len(sizes)), sizes) + (values >= pivots) + (values > pivots)
+        thirds = np.repeat(3 * np.arange(len(sizes)), sizes)
+        thirds += (values >= pivots).astype(np.int8) + (values > pivots)
         order[slots] = rows[np.argsort(thirds, kind="stable")]
         counts = np.bincount(thirds, minlength=3 * len(sizes)).reshape(-1, 3)
         starts = (starts[:, None] + counts.cumsum(axis=1) - counts).ravel()

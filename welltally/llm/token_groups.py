@@ -13,7 +13,7 @@ MAX_CELLS = 4_000_000
 
 
 class Member(NamedTuple):
-    """A distinct set: its first document, how many documents have it, its size and shared tokens."""
+    """A distinct set: its first document, how many have it, its size and its shared tokens."""
 
     doc_id: int
     copies: int

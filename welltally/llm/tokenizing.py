@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from welltally.errors import MissingInputError
-from welltally.llm.arrays import Ragged, ranges
+from welltally.llm.arrays import Ragged
 
 ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 2_500_000
@@ -66,7 +66,9 @@ class Encoder:
         self._spelling = _spelling_of_letters(self._tokenizer)
         self._limit = remembered_words
         self._words, self._ids = pa.array([], pa.string()), _as_ragged([])
-        by_word, whole = self._encode_by_word(pa.array(PROBES)), self._encode_whole(PROBES)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = [*PROBES, *(f"a {token.content} b{token.content}." for token in added)]
+        by_word, whole = self._encode_by_word(pa.array(probes)), self._encode_whole(probes)
         self.by_word = all(map(np.array_equal, by_word, whole))
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:

@@ -84,7 +84,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def stored_labels_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model for ``docs`` from a corpus's labels, of which one fifth is kept back for testing."""
+    """The model for ``docs`` from a corpus's labels, a fifth of which is kept back for testing."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
     return learn_toxicity(docs, labels.where(~_held_out()))
 

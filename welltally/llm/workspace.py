@@ -53,11 +53,11 @@ class Workspace:
         for folder in self._tables:
             folder.discard()
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` now and return them as a table."""
         folder = scratch_folder(rows.sparkSession)
         self._tables[folder] = None
-        table = self._tables[folder] = write_table(rows, folder.path)
+        table = self._tables[folder] = write_table(rows, folder.path, partition_by)
         return table
 
     def release(self, *tables: DataFrame) -> None:
@@ -72,10 +72,12 @@ def keep(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession).path)
 
 
-def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options: str
+) -> DataFrame:
     """Write ``rows`` to the new folder ``path`` and return them as read from there."""
     with filled_in(rows.sparkSession, STEP_SETTINGS):
-        rows.write.options(**TABLE_OPTIONS | options).parquet(path)
+        rows.write.options(**TABLE_OPTIONS | options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
