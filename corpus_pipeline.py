@@ -4,21 +4,27 @@ A stage takes the session, the documents that its predecessor kept, and the corp
 also holds ``labels`` and ``benchmark``. All but the last return the columns they were given. Null
 and empty texts pass every filter; from the second stage on, rows without a ``doc_id`` are left out
 and an id that repeats counts once, with its greatest text.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER TARGET_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.llm.corpus import read_table
 from welltally.llm.decontamination import drop_contaminated
 from welltally.llm.jaccard import drop_near_duplicates
-from welltally.llm.packing import TOKENIZER, cut_pieces, pack
+from welltally.llm.packing import TOKENIZER, assemble_sequences, cut_pieces, pack
 from welltally.llm.suffix_dedup import remove_repeats
 from welltally.llm.tokenizing import tokenizer_file
 from welltally.llm.toxicity import drop_toxic, stored_labels_model
 from welltally.llm.workspace import Workspace, keep
+from welltally.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             given, docs = docs, work.store(stage(spark, docs, sf_dir))
             work.release(given)
         return keep(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row for each training sequence."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("target", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
