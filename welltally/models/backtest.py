@@ -39,9 +39,8 @@ def backtest(lake: Lakehouse, cut_offs: int = CUT_OFFS, size: Forest = OIL_FORES
     """
     label_period = F.lead("period").over(Window.partitionBy("pozo_id").orderBy("period"))
     features = lake.read(FEATURES).withColumn("period", period_of_instant("mes"))
-    rows = checkpoint(
-        complete_rows(features.withColumn("label_period", label_period), "period", "label_period")
-    )
+    labelled = features.withColumn("label_period", label_period)
+    rows = checkpoint(complete_rows(labelled, "oil_bbl", "period", "label_period"))
     latest = rows.select("period").distinct().orderBy(F.desc("period")).take(cut_offs)
 
     log = RunLog(lake, BACKTEST_EXPERIMENT)

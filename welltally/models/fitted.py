@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from welltally.tables import WELL_MONTH
 MERGE_COST_IN_ROWS = 150
 # A row carries a sample count for every tree, which this keeps within a task's memory.
 MAX_ROWS_PER_TASK = 250_000
+# Like MLlib's own, graded bins get their edges from a sample of this size.
+BIN_SAMPLE_ROWS = 50_000
 
 
 class Model:
@@ -41,17 +43,23 @@ class Model:
         rows: DataFrame,
         n_rows: int,
         inputs: Sequence[str] = FEATURE_NAMES,
+        graded_bins: int = 0,
     ) -> Model:
         """Fit on the ``inputs`` of ``rows``, of which there are ``n_rows``.
 
         MLlib draws its samples by position, so rows are placed by key. The same rows then give the
         same model, whatever their order, the cluster's size or the executors lost on the way.
         MLlib reads them several times, which the checkpoint spares a shuffle each.
+
+        Trees cannot tell values in one bin apart, and with equally full bins the top one spans the
+        wells that make most of the squared error. ``graded_bins`` get emptier towards the top.
         """
         tasks = ceil(max(sqrt(n_rows / MERGE_COST_IN_ROWS), n_rows / MAX_ROWS_PER_TASK))
-        placed = rows.repartition(tasks, *WELL_MONTH).sortWithinPartitions(*WELL_MONTH)
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        fitted = Pipeline(stages=[assembler, estimator])._to_java().fit(checkpoint(placed)._jdf)
+        placed = checkpoint(rows.repartition(tasks, *WELL_MONTH).sortWithinPartitions(*WELL_MONTH))
+        stages = [_graded_bins(placed, inputs, graded_bins)] if graded_bins else []
+        columns = stages[0].getOutputCols() if stages else list(inputs)
+        stages += [VectorAssembler(inputCols=columns, outputCol="features"), estimator]
+        fitted = Pipeline(stages=stages)._to_java().fit(placed._jdf)
         # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
         return cls(fitted.copy(fitted.extractParamMap()))
 
@@ -69,6 +77,17 @@ class Model:
         return DataFrame(self._pipeline.transform(rows._jdf), rows.sparkSession)
 
 
+def _graded_bins(rows: DataFrame, inputs: Sequence[str], bins: int) -> Bucketizer:
+    shares = [1 - (step / bins) ** 2 for step in range(1, bins)]
+    sample = rows.orderBy(F.xxhash64(*WELL_MONTH)).limit(BIN_SAMPLE_ROWS)
+    edges = sample.agg(*(F.percentile(name, shares) for name in inputs)).first()
+    return Bucketizer(
+        splitsArray=[[-inf, *sorted(set(quantiles)), inf] for quantiles in edges],
+        inputCols=list(inputs),
+        outputCols=[f"{name}_bin" for name in inputs],
+    )
+
+
 def predict_oil(model: Model, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """``rows`` with the model's forecast in column ``name``."""
     return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))

@@ -25,7 +25,7 @@ from welltally.tables import FEATURES, WELL_MONTH
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
-TREE_SETTINGS = {"maxBins": 64, "seed": SEED}
+FOREST_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class Forest:
     max_depth: int
 
     run_name = OIL_RUN_NAME
+    graded_bins = FOREST_BINS
 
     def regressor(self) -> Estimator:
         """A forest that learns next month's oil."""
@@ -46,7 +47,8 @@ class Forest:
         return RandomForestClassifier(labelCol=RISK_LABEL, weightCol="weight", **self._settings())
 
     def _settings(self) -> dict[str, int]:
-        return {"numTrees": self.n_estimators, "maxDepth": self.max_depth, **TREE_SETTINGS}
+        size = {"numTrees": self.n_estimators, "maxDepth": self.max_depth}
+        return {**size, "maxBins": FOREST_BINS, "seed": SEED}
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,8 @@ class Boosting:
     step_size: float
 
     run_name = "gbt_regression_oil_next"
+    # Boosting would fit the few rows of the top bins all too well.
+    graded_bins = 0
 
     def regressor(self) -> Estimator:
         """Boosted trees that learn next month's oil."""
@@ -66,13 +70,15 @@ class Boosting:
             maxIter=self.n_estimators,
             maxDepth=self.max_depth,
             stepSize=self.step_size,
-            **TREE_SETTINGS,
+            maxBins=256,
+            minInstancesPerNode=10,
+            seed=SEED,
         )
 
 
 OIL_FOREST = Forest(n_estimators=400, max_depth=5)
 RISK_FOREST = Forest(n_estimators=500, max_depth=5)
-OIL_BOOSTING = Boosting(n_estimators=12, max_depth=3, step_size=0.3)
+OIL_BOOSTING = Boosting(n_estimators=20, max_depth=4, step_size=0.2)
 
 
 @dataclass(frozen=True)
@@ -110,7 +116,8 @@ def train_oil_model(
     rows = oil_split(log.lake) if rows is None else rows
     n_train = count_train_rows(rows)
     with log.start(size.run_name, {**asdict(size), "seed": SEED, **(params or {})}) as run:
-        model = Model.fit(size.regressor(), rows.where(IS_TRAIN), n_train)
+        train_rows = rows.where(IS_TRAIN)
+        model = Model.fit(size.regressor(), train_rows, n_train, graded_bins=size.graded_bins)
         test_and_save = (
             lambda: run.metrics.update(_oil_metrics(model, rows.where(IS_TEST))),
             lambda: log.save_model(run.run_id, OIL_ARTIFACT, model),
