@@ -191,7 +191,8 @@ def test_withdrawn_files_give_way_across_stops_and_stay_out(spark, lake, tmp_pat
     replay(spark, data_dir, source)
     refresh(lake, source)
     assert_same_rows(lake.read(KPIS).select(*shown), expected)
-    assert rows_of(ingested_counts(lake).where("rule_name = 'oil_non_negative'"), "passed") == [(3,)]
+    counted = ingested_counts(lake).where("rule_name = 'oil_non_negative'")
+    assert rows_of(counted, "passed") == [(3,)]
 
 
 def test_compaction_lets_a_filter_on_either_well_or_month_skip_most_files(spark, lake):

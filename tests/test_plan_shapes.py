@@ -63,7 +63,7 @@ def test_columns_that_a_query_does_not_need_are_not_read(spark, archive, plan_of
     assert schemas and not re.search(unread, "".join(schemas))
 
 
-def test_the_risk_dashboard_keeps_one_month_of_each_feed_before_any_shuffle(spark, archive, plan_of):
+def test_the_risk_dashboard_shuffles_one_month_of_each_feed(spark, archive, plan_of):
     plan = plan_of(forecasts.wells_at_risk(spark, archive))
     for feed in ("production_feed", "cost_feed"):
         below_the_shuffle = plan[plan.index(feed) :].partition("Exchange")[0]

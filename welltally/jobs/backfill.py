@@ -77,5 +77,6 @@ def rebuild_feature_history(lake: Lakehouse, production: DataFrame, costs: DataF
 def point_in_time_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What scoring could have known of each well at the close of each month."""
     lake = Lakehouse.scratch(spark)
-    rebuild_feature_history(lake, *(read_clean(spark, data_dir, feed) for feed in (PRODUCTION, OPEX)))
+    production, costs = (read_clean(spark, data_dir, feed) for feed in (PRODUCTION, OPEX))
+    rebuild_feature_history(lake, production, costs)
     return lake.read(FEATURE_HISTORY)

@@ -28,7 +28,8 @@ class KeyFilter:
         bits = (f"shiftleft(1L, int(({digest} >> {58 - 6 * n}) & 63))" for n in range(BITS_PER_KEY))
         word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
         mask = reduce(Column.bitwiseOR, map(F.expr, bits))
-        self._words = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_set")))
+        words = rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_set"))
+        self._words = F.broadcast(words)
         self._passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_set")) == mask)
 
     def narrow(self, stored: DataFrame) -> DataFrame:

@@ -71,11 +71,11 @@ def fold_revisions(lake: Lakehouse, table: Table) -> None:
 
 
 def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
-    counts = Observation()
+    counts, is_new = Observation(), F.col("is_new")
     differences = (
         matched.where("merged IS DISTINCT FROM old")
         .selectExpr("merged", "old IS NULL AS is_new")
-        .observe(counts, F.expr("count_if(is_new) AS new"), F.expr("count_if(NOT is_new) AS changed"))
+        .observe(counts, F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("changed"))
     )
     with staged(lake.spark, differences) as delta:
         changed = delta.where("NOT is_new").select("merged.*")

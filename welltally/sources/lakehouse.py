@@ -161,7 +161,8 @@ class Lakehouse:
         stored = self._require(table)
         if new := {name: kind for name, kind in columns if name not in stored.columns}:
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({_column_list(new)})")
-            self._define(table, _Definition(stored.version + 1, stored.folder, stored.columns | new))
+            widened = stored.columns | new
+            self._define(table, _Definition(stored.version + 1, stored.folder, widened))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace an unpartitioned table, schema included; ``rows`` may be read from it.

@@ -94,8 +94,8 @@ def stream_feed_lines(
 ) -> DataFrame:
     """Every ``line`` of the feed's new files and uploads, split but not yet matched to columns.
 
-    ``names`` is the file's header and ``new_names`` those of them that the feed lacks. ``fields`` is
-    null if the line's quoting is broken or it has more or fewer than the header. A file without
+    ``names`` is the file's header and ``new_names`` those of them that the feed lacks. ``fields``
+    is null if the line's quoting is broken or it has more or fewer than the header. A file without
     data lines has one row, with a null line.
     """
     landing, folder = _as_landing(source), feed_folder(spark, source, feed)

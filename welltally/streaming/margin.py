@@ -70,7 +70,7 @@ def _follow_prices(lake: Lakehouse, prices: DataFrame) -> None:
         lake.finish_rewrites(DAILY_MARGIN)
         lake.declare(MARGIN_PRICES, current.dtypes)
         applied = lake.read(MARGIN_PRICES).toDF("mes", "applied")
-        moved = current.join(applied, "mes", "full").where("applied IS DISTINCT FROM precio_usd_bbl")
+        moved = current.join(applied, "mes", "full").where("NOT applied <=> precio_usd_bbl")
         if not (periods := moved.agg(F.collect_set(period_of_instant("mes"))).first()[0]):
             return
         days = lake.read(DAILY_MARGIN).where(F.col("period").isin(periods)).drop("precio_usd_bbl")

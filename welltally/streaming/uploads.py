@@ -43,9 +43,9 @@ def update_uploads(lake: Lakehouse, files: DataFrame) -> None:
 def update_wide_uploads(lake: Lakehouse, files: DataFrame) -> None:
     """Append the well-formed lines of the stream of ``files``, widening the table as headers grow.
 
-    Malformed lines are quarantined. Every new name becomes a column, whatever it is and however many
-    there are. It takes the narrowest type that fits all its values in the batch that brings the
-    first ones, and keeps that type. Later values that don't fit go to ``_rescued`` as text. The
+    Malformed lines are quarantined. Every new name becomes a column, whatever it is and however
+    many there are. It takes the narrowest type that fits all its values in the batch that brings
+    the first ones, and keeps that type. Later values that don't fit go to ``_rescued`` as text. The
     feeds' own fields stay text, as everywhere in bronze. The table is widened before a batch is
     written, so a batch that comes again after a stop finds its columns in place.
     """
