@@ -76,6 +76,7 @@ def test_each_rule_catches_its_own_fault(spark):
         "many_symbols": " # ".join(lines),
         "shouting": "!!! ".join(lines),
         "few_stop_words": prose(9, 60, "bcfgkmpq"),
+        "stuttering": " ".join(f"{word} " * 4 for word in lines[0].split()),
         "repeated_lines": "\n".join(f"{line}\nread more" for line in lines),
         "mostly_bullets": "\n".join(f"- {line}" for line in lines),
         "unfinished_lines": "...\n".join(lines),

@@ -31,6 +31,7 @@ RATIOS = {
     "exclamation_ratio": ("n_exclamations", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
+    "doubled_word_ratio": ("n_doubled_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -55,7 +56,8 @@ RULES = (
     Rule("many_symbols", "symbol_ratio", at_most=0.1),
     Rule("shouting", "exclamation_ratio", at_most=0.3),
     Rule("few_stop_words", "stop_word_ratio", at_least=0.04),
-    Rule("repeated_lines", "dup_line_ratio", at_most=0.3),
+    Rule("stuttering", "doubled_word_ratio", at_most=0.3),
+    Rule("repeated_lines", "dup_line_ratio", at_most=0.4),
     Rule("mostly_bullets", "bullet_line_ratio", at_most=0.9),
     Rule("unfinished_lines", "ellipsis_line_ratio", at_most=0.3),
 )
@@ -101,6 +103,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: list[str]) -
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL_PATTERN)),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
+        "n_doubled_words": F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
