@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.support import run_sql
-from welltally.jobs.end_to_end import feeds_to_forecast_run
+from welltally.jobs.end_to_end import feeds_to_forecast_run, well_outlook_dashboard
 from welltally.models.backtest import monthly_retrain_backtest
 from welltally.models.horizon import recursive_oil_forecast
 from welltally.models.importance import oil_feature_importance
@@ -87,6 +87,15 @@ def test_the_full_run_forecasts_every_scorable_well(result, scorable):
     assert rank_correlation(both.pred_oil_bbl_next, both.oil_bbl_ma3) >= 0.9
 
 
+@of(well_outlook_dashboard)
+def test_the_outlook_has_both_scores_for_every_scorable_well(result, scorable):
+    both = beside(result, scorable)
+    assert set(result.experiment) == {"outlook"}
+    assert rank_correlation(both.y_hat_oil_bbl_next, both.oil_bbl_ma3) >= 0.9
+    assert result.at_risk.eq(result.probability >= 0.5).all()
+    assert result.risk_rank.eq(result.probability.rank(method="min", ascending=False)).all()
+
+
 @of(train_oil_regressor, train_boosted_regressor)
 def test_oil_models_clearly_beat_the_mean(result, training):
     beside(result, training)

@@ -28,7 +28,7 @@ from welltally.plans.forecasts import beside_same_month
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.landing import Source
 from welltally.sources.scratch import scratch_folder
-from welltally.tables import KPI_SNAPSHOT, PREDICTIONS
+from welltally.tables import KPI_SNAPSHOT, PREDICTIONS, RISK
 
 
 def publish_gold(lake: Lakehouse) -> None:

@@ -69,7 +69,8 @@ def _economic_limit(readings: DataFrame, costs: DataFrame, prices: DataFrame) ->
 
 
 def _wells_at_risk(risk: DataFrame, kpis: DataFrame) -> DataFrame:
-    return forecasts.flagged_wells(risk.withColumnRenamed("probability", "risk_score"), kpis)
+    scores = risk.selectExpr("pozo_id", "mes", "probability AS risk_score")
+    return forecasts.flagged_wells(scores, kpis)
 
 
 REPORTS: dict[str, Report] = {
