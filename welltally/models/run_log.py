@@ -1,4 +1,4 @@
-"""Experiment tracking as a table: one row per training run, and a folder for its model."""
+"""Experiment tracking as a table: a row for each run's start and end, and a folder for its model."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from welltally.errors import MissingInputError
@@ -32,6 +32,7 @@ RUN_COLUMNS = {
     **dict.fromkeys((*METRICS, "naive_rmse"), "double"),
     "artifact_path": "string",
     "run_id": "string",
+    "entry": "string",
 }
 
 
@@ -39,6 +40,12 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def latest_entries(log: DataFrame) -> DataFrame:
+    """One row for each run of the stored ``log``: its end, or else its start."""
+    newest = Window.partitionBy("run_id").orderBy(F.desc_nulls_last("end_time"))
+    return log.withColumn("entry", F.row_number().over(newest)).where("entry = 1").drop("entry")
+
+
 @dataclass
 class Run:
     """A training run under way. What is put into ``metrics`` is logged when it ends."""
@@ -51,7 +58,7 @@ class Run:
 
 
 class RunLog:
-    """The runs of one experiment. Each has a partition of its own, so runs may overlap."""
+    """The runs of one experiment. No entry is ever rewritten, so runs and readers may overlap."""
 
     def __init__(self, lake: Lakehouse, experiment: str = DEFAULT_EXPERIMENT) -> None:
         self.lake = lake
@@ -73,7 +80,7 @@ class RunLog:
 
     def runs(self) -> DataFrame:
         """The experiment's runs in any status. A metric that isn't finite reads as null."""
-        runs = self.lake.read(RUN_LOG).where(F.col("experiment") == self.experiment)
+        runs = latest_entries(self.lake.read(RUN_LOG).where(F.col("experiment") == self.experiment))
         return runs.withColumns({name: F.when(is_finite(name), F.col(name)) for name in METRICS})
 
     def finished_runs(self, name: str) -> DataFrame:
@@ -106,6 +113,7 @@ class RunLog:
             "params": F.create_map(*params),
             "artifact_path": self._folder(run.run_id).path,
             "run_id": run.run_id,
+            "entry": f"{run.run_id}-{status}",
             **run.metrics,
         }
         row = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in RUN_COLUMNS.items())

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from welltally.jobs.corrections import corrected_production
+from welltally.models.run_log import latest_entries
 from welltally.plans import (
     anomalies,
     audits,
@@ -101,7 +102,7 @@ REPORTS: dict[str, Report] = {
     "well-status": _over(well_status, WELL_BOARD),
     "corrected-production": corrected_production,
     # Models
-    "runs": _over(lambda runs: runs.orderBy("start_time"), RUN_LOG),
+    "runs": _over(lambda log: latest_entries(log).orderBy("start_time"), RUN_LOG),
     "forecast": _over(forecasts.beside_same_month, PREDICTIONS, KPI_SNAPSHOT),
     "forecast-accuracy": _over(forecasts.beside_target_month, PREDICTION_HISTORY, KPI_SNAPSHOT),
     "wells-at-risk": _over(_wells_at_risk, RISK, KPI_SNAPSHOT),

@@ -125,5 +125,5 @@ LANDING_QUALITY_LOG = Table(
 WITHDRAWN_FILES = Table(
     "withdrawn_files", "log", "Files that must stay out of the tables", ("feed", "source_file")
 )
-RUN_LOG = Table("run_log", "log", "Training runs made here", ("run_id",), Partition("run_id"))
+RUN_LOG = Table("run_log", "log", "Starts and ends of training runs", partition=Partition("entry"))
 RUN_SUMMARY = Table("run_summary", "log", "Imported runs with their metrics", ("run_id",))
