@@ -28,7 +28,8 @@ def split_records(text: Column) -> Column:
 
     Where quoting is broken the record ends with its line, so it cannot swallow the next ones.
     """
-    record = rf"(?:^\uFEFF)?+({FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+|[^\n]*?){LINE_END}"
+    plain, quoted, broken = r'[^"\r\n]*+', f"{FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+", r"[^\n]*?"
+    record = rf"(?:^\uFEFF)?+({plain}|{quoted}|{broken}){LINE_END}"
     return F.array_remove(F.regexp_extract_all(text, F.lit(record)), "")
 
 

@@ -117,14 +117,12 @@ def stream_feed_lines(
     if landing.one_line_rows:
         lines = _under_shared_header(texts, folder, feed)
     else:
-        lines = _cut_unsound_records(_under_own_header(texts, split_records(F.col("csv_text"))))
-    known = F.when(F.col("states_lineage"), F.lit(list(LINEAGE))).otherwise(F.array())
+        lines = _under_own_header(texts, feed, quoted_breaks=True)
     return (
-        lines.unionByName(_under_own_header(uploads, split_lines(F.col("csv_text"))))
+        lines.unionByName(_under_own_header(uploads, feed, quoted_breaks=False))
         # Filters stop at a generator; below a plain projection each would split the line again.
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
         .withColumn("fields", F.when(_fits_header(F.col("fields")), F.col("fields")))
-        .withColumn("new_names", F.array_except("names", F.concat(F.lit(list(feed.fields)), known)))
     )
 
 
@@ -181,21 +179,28 @@ def _fits_header(fields: Column) -> Column:
     return F.coalesce(F.array_size(fields) == F.array_size("names"), F.lit(False))
 
 
-def _under_own_header(files: DataFrame, lines: Column) -> DataFrame:
+def _new_names(feed: Feed) -> Column:
+    lineage = F.when(F.col("states_lineage"), F.lit(list(LINEAGE))).otherwise(F.array())
+    return F.array_except("names", F.concat(F.lit(list(feed.fields)), lineage))
+
+
+def _under_own_header(files: DataFrame, feed: Feed, quoted_breaks: bool) -> DataFrame:
+    split, data = split_lines, F.expr("slice(lines, 2, size(lines))")
+    if quoted_breaks:
+        split, data = split_records, F.flatten(F.transform(data, _cut_if_unsound))
     return (
-        files.withColumn("lines", lines)
+        files.withColumn("lines", split(F.col("csv_text")))
         .withColumn("names", header_names(F.get("lines", 0)))
-        .withColumn("line", F.explode_outer(F.expr("slice(lines, 2, size(lines))")))
+        .withColumns({"new_names": _new_names(feed), "lines": data})
+        .withColumn("line", F.explode_outer("lines"))
         .drop("csv_text", "lines")
     )
 
 
-def _cut_unsound_records(records: DataFrame) -> DataFrame:
+def _cut_if_unsound(record: Column) -> Column:
     """Two stray quotes can pass for one long field; the lines between get their own chance."""
-    line = F.col("line")
-    unsound = line.contains("\n") & ~_fits_header(split_fields(line))
-    lines = F.when(unsound, split_lines(line)).otherwise(F.array(line))
-    return records.withColumn("line", F.explode_outer(lines))
+    unsound = record.contains("\n") & ~_fits_header(split_fields(record))
+    return F.when(unsound, split_lines(record)).otherwise(F.array(record))
 
 
 def _under_shared_header(lines: DataFrame, folder: Location, feed: Feed) -> DataFrame:
@@ -212,6 +217,7 @@ def _under_shared_header(lines: DataFrame, folder: Location, feed: Feed) -> Data
     return (
         lines.withColumns({"names": names, "line": line})
         .where(is_data.otherwise(True))
+        .withColumn("new_names", _new_names(feed))
         .drop("csv_text")
     )
 
