@@ -32,18 +32,18 @@ def labelled(spark, rows: list[tuple[str | None, str | None]]):
 
 
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd你", max_size=40))
-def test_the_automaton_cuts_the_phrases_that_a_substring_search_finds(reference, text):
+def test_the_automaton_cuts_the_phrases_that_a_substring_search_finds(exemplar, text):
     phrases, rest = 0, text
     while rest:
-        longest = max(n for n in range(len(rest) + 1) if rest[:n] in reference)
+        longest = max(n for n in range(len(rest) + 1) if rest[:n] in exemplar)
         phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    assert Parser.of(codes(reference)).count_phrases(codes(f"{text}\0\0")[:, None]) == [phrases]
+    assert Parser.of(codes(exemplar)).count_phrases(codes(f"{text}\0\0")[:, None]) == [phrases]
 
 
 def test_a_huge_alphabet_keeps_the_table_narrow():
-    reference = np.arange(0x4E00, 0x5E00, dtype=np.uint32)
-    parser = Parser.of(reference)
-    assert parser.moves.shape[1] == 66 and parser.count_phrases(reference[900:990, None]) == [1]
+    exemplar = np.arange(0x4E00, 0x5E00, dtype=np.uint32)
+    parser = Parser.of(exemplar)
+    assert parser.moves.shape[1] == 66 and parser.count_phrases(exemplar[900:990, None]) == [1]
 
 
 def test_letters_are_folded_and_everything_else_is_one_blank():
@@ -68,7 +68,7 @@ def test_held_out_languages_are_right_and_never_learned_from(spark, archive, tmp
 def test_odd_rows_get_a_language_from_their_whole_text(spark):
     samples = [(lang, prose(n, 60, ALPHABETS[lang])) for lang in ALPHABETS for n in range(5)]
     model = learn_languages(labelled(spark, [*samples, (None, "x"), ("dd", None), ("ee", "12")]))
-    assert [reference.lang for reference in model] == list(ALPHABETS)
+    assert [exemplar.lang for exemplar in model] == list(ALPHABETS)
 
     long = f"{prose(8, 5000, ALPHABETS['aa'])} {prose(9, 200_000, ALPHABETS['bb'])}"
     docs = awkward_documents(spark, [*ODD_TEXTS, long, "АБВ ГДЕ"])
@@ -79,10 +79,10 @@ def test_odd_rows_get_a_language_from_their_whole_text(spark):
     assert (found[long][0], found["АБВ ГДЕ"][0]) == ("bb", "cc")
 
 
-def test_boilerplate_stays_out_of_references_and_ties_go_to_the_first_language(spark):
+def test_boilerplate_stays_out_of_exemplars_and_ties_go_to_the_first_language(spark):
     notice = prose(1, 20)
     model = learn_languages(labelled(spark, [*((lang, notice) for lang in "abc"), ("c", "x")]))
-    assert [reference.text for reference in model] == [notice, notice, "x"]
+    assert [exemplar.text for exemplar in model] == [notice, notice, "x"]
     row = with_language(documents(spark, [notice]), model).first()
     assert (row.lang_pred, row.score) == ("a", pytest.approx(0.5))
 

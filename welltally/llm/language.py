@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. The
-number of phrases per letter, times the logarithm of the reference's length, estimates the text's
-entropy under that language, and the lowest estimate wins. The references are the whole model; each
+A text is cut greedily into the longest phrases that occur in a language's exemplar text. The
+number of phrases per letter, times the logarithm of the exemplar's length, estimates the text's
+entropy under that language, and the lowest estimate wins. The exemplars are the whole model; each
 executor process builds their suffix automata once.
 """
 
@@ -36,15 +36,15 @@ BLOCK_LETTERS = 256
 BOILERPLATE_WORDS = 6
 
 
-class Reference(NamedTuple):
+class Exemplar(NamedTuple):
     """Labelled text of one language."""
 
     lang: str
     text: str
 
 
-def learn_languages(docs: DataFrame, excerpts: int = SAMPLE_EXCERPTS) -> tuple[Reference, ...]:
-    """A reference for each value of ``lang``, from a sample of at most ``excerpts`` documents.
+def learn_languages(docs: DataFrame, excerpts: int = SAMPLE_EXCERPTS) -> tuple[Exemplar, ...]:
+    """An exemplar for each value of ``lang``, from a sample of at most ``excerpts`` documents.
 
     The languages share the sample evenly. Hashes choose the documents and a passage in each, so
     the model does not depend on partitioning. Rows without a language or a letter teach nothing.
@@ -63,17 +63,17 @@ def learn_languages(docs: DataFrame, excerpts: int = SAMPLE_EXCERPTS) -> tuple[R
         .where(F.col("rank") <= min(excerpts // max(languages, 1), MAX_EXCERPTS_PER_LANGUAGE))
         .select("lang", "text")
     )
-    return _references(sorted(set(map(Reference._make, sample.collect()))))
+    return _exemplars(sorted(set(map(Exemplar._make, sample.collect()))))
 
 
-def with_language(docs: DataFrame, references: tuple[Reference, ...]) -> DataFrame:
+def with_language(docs: DataFrame, exemplars: tuple[Exemplar, ...]) -> DataFrame:
     """Every row with ``lang_pred`` and a confidence ``score``, which replace columns so named.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if there are no
-    references. Of languages that tie, the first in the model wins.
+    exemplars. Of languages that tie, the first in the model wins.
     """
     ship_code(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(references)
+    model = docs.sparkSession.sparkContext.broadcast(exemplars)
 
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
@@ -81,7 +81,7 @@ def with_language(docs: DataFrame, references: tuple[Reference, ...]) -> DataFra
         return pa.concat_arrays([_identify(batch["text"], model.value) for batch in batches])
 
     lang, score = F.lit(UNDETERMINED), F.lit(0.0)
-    if references:
+    if exemplars:
         found, readable = identify("text"), F.col("text").rlike(LETTER)
         lang = F.when(readable, found["lang"]).otherwise(lang)
         score = F.when(readable, found["score"]).otherwise(score)
@@ -95,7 +95,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _references(sample: list[Reference]) -> tuple[Reference, ...]:
+def _exemplars(sample: list[Exemplar]) -> tuple[Exemplar, ...]:
     """Join each language's excerpts, but no boilerplate: one stray copy would claim all others."""
     names, language = np.unique([excerpt.lang for excerpt in sample], return_inverse=True)
     texts = pa.array([excerpt.text for excerpt in sample], pa.string())
@@ -108,30 +108,30 @@ def _references(sample: list[Reference]) -> tuple[Reference, ...]:
     def joined(own: np.ndarray) -> str:
         return " ".join(texts.filter(own & clean if (own & clean).any() else own).to_pylist())
 
-    return tuple(Reference(name, joined(language == n)) for n, name in enumerate(names.tolist()))
+    return tuple(Exemplar(name, joined(language == n)) for n, name in enumerate(names.tolist()))
 
 
 @lru_cache(maxsize=1)
-def _parsers(references: tuple[Reference, ...]) -> list[tuple[Parser, float]]:
-    """Each language's parser, and the bits that it takes to name a phrase of its reference."""
-    texts = letters_of(pa.array([reference.text for reference in references])).rows()
+def _parsers(exemplars: tuple[Exemplar, ...]) -> list[tuple[Parser, float]]:
+    """Each language's parser, and the bits that it takes to name a phrase of its exemplar."""
+    texts = letters_of(pa.array([exemplar.text for exemplar in exemplars])).rows()
     return [(Parser.of(text), np.log2(max(len(text), BLOCK_LETTERS))) for text in texts]
 
 
-def _entropies(letters: Ragged, references: tuple[Reference, ...]) -> Iterator[np.ndarray]:
+def _entropies(letters: Ragged, exemplars: tuple[Exemplar, ...]) -> Iterator[np.ndarray]:
     counts = -(-letters.lengths // BLOCK_LETTERS)
     rest = np.repeat(letters.lengths, counts) - BLOCK_LETTERS * ranges(0, counts)
     blocks = Ragged.of_lengths(letters.values, np.minimum(rest, BLOCK_LETTERS))
     side_by_side = np.ascontiguousarray(blocks.to_matrix(BLOCK_LETTERS).T)
-    for parser, bits in _parsers(references):
+    for parser, bits in _parsers(exemplars):
         phrases = np.add.reduceat(parser.count_phrases(side_by_side), np.cumsum(counts) - counts)
         yield phrases * bits / letters.lengths
 
 
-def _identify(texts: pa.Array, references: tuple[Reference, ...]) -> pa.StructArray:
+def _identify(texts: pa.Array, exemplars: tuple[Exemplar, ...]) -> pa.StructArray:
     letters = letters_of(texts)
-    entropy = np.stack(list(_entropies(letters, references)))
+    entropy = np.stack(list(_entropies(letters, exemplars)))
     # An estimate's error falls with the root of the text's length, and confidence rises with it.
     odds = np.exp2((entropy.min(axis=0) - entropy) * np.sqrt(letters.lengths) / 2)
-    names = pa.array([reference.lang for reference in references]).take(entropy.argmin(axis=0))
+    names = pa.array([exemplar.lang for exemplar in exemplars]).take(entropy.argmin(axis=0))
     return pa.StructArray.from_arrays([names, 1 / odds.sum(axis=0)], ["lang", "score"])

@@ -1,4 +1,4 @@
-"""The suffix automaton of a reference text, and greedy parsing of other texts against it."""
+"""The suffix automaton of an exemplar text, and greedy parsing of other texts against it."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ SHARED_COLUMNS = 16
 
 
 class Parser(NamedTuple):
-    """An automaton that cuts a text into the longest phrases that occur in the reference.
+    """An automaton that cuts a text into the longest phrases that occur in the exemplar.
 
     ``moves`` has a row for each state and a column for each letter, followed by one for unknown
     letters and one for padding; ``columns`` maps code points to them. Where a phrase cannot go on,
@@ -24,16 +24,16 @@ class Parser(NamedTuple):
     moves: np.ndarray
 
     @classmethod
-    def of(cls, reference: np.ndarray) -> Parser:
+    def of(cls, exemplar: np.ndarray) -> Parser:
         """The parser for a non-empty text given as code points."""
-        alphabet, counts = np.unique(reference, return_counts=True)
+        alphabet, counts = np.unique(exemplar, return_counts=True)
         rank = np.argsort(np.argsort(-counts, kind="stable"))
         known = np.where(rank < OWN_COLUMNS, rank, OWN_COLUMNS + rank % SHARED_COLUMNS)
         unknown, root = known.max() + 1, known.max() + 2
         columns = np.full(int(alphabet[-1]) + 2, unknown)
         columns[alphabet], columns[0] = known, root
 
-        edges = suffix_automaton(columns[reference].tolist())
+        edges = suffix_automaton(columns[exemplar].tolist())
         states = [*(edges[edges[0][letter]] for letter in range(unknown)), {}, {}, *edges[1:]]
         restarts = np.arange(root + 1, dtype=np.min_scalar_type(len(states)))
         moves = np.tile(restarts, (len(states), 1))
