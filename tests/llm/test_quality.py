@@ -16,7 +16,7 @@ from tests.llm.support import (
     words_of,
 )
 from welltally.llm.corpus import read_table
-from welltally.llm.quality import Rule, quality_verdicts, with_quality
+from welltally.llm.quality import Rule, quality_decisions, with_quality
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -42,12 +42,12 @@ def sentence(seed: int) -> str:
 
 
 def test_the_stored_documents(spark, archive):
-    result = {row[0]: row[1:7] for row in quality_verdicts(spark, archive).collect()}
+    result = {row[0]: row[1:7] for row in quality_decisions(spark, archive).collect()}
     assert result == {doc: counted(text) for doc, text in stored_texts(archive).items()}
 
 
-def test_verdicts_agree_with_the_labels(spark, archive):
-    judged = quality_verdicts(spark, archive).join(read_table(spark, archive, "labels"), "doc_id")
+def test_decisions_agree_with_the_labels(spark, archive):
+    judged = quality_decisions(spark, archive).join(read_table(spark, archive, "labels"), "doc_id")
     outcomes = Counter((row.quality, row.kept) for row in judged.where("NOT base_failed").collect())
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
@@ -99,6 +99,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_plan_is_one_pruned_scan_without_python(spark, archive):
-    plan = plan_of(quality_verdicts(spark, archive))
+    plan = plan_of(quality_decisions(spark, archive))
     assert not re.search("Exchange|Python|Arrow", plan)
     assert "struct<doc_id:bigint,text:string>" in plan

@@ -80,7 +80,7 @@ def quality_report(
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
     )
     counts = let(parts, lambda part: _counts(text, part["words"], part["lines"], spellings))
-    return let(counts, lambda count: _with_verdict(count, rules))
+    return let(counts, lambda count: _with_decision(count, rules))
 
 
 def with_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -89,7 +89,7 @@ def with_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return docs.drop(*docs.select(fields).columns).select("*", fields)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the default rules keep it."""
     judged = with_quality(read_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -144,7 +144,7 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(hashes) <= F.size(words) - REPEAT_WORDS, exact).otherwise(0)
 
 
-def _with_verdict(counts: Column, rules: Sequence[Rule]) -> Column:
+def _with_decision(counts: Column, rules: Sequence[Rule]) -> Column:
     def failures(table: Sequence[Rule]) -> Column:
         names = (F.when(_breaks(counts, rule), rule.name) for rule in table)
         return F.array_compact(F.array(*names))

@@ -90,7 +90,7 @@ def stored_labels_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's score and verdict, and whether its label was ``held_out`` of training."""
+    """Each document's score and decision, and whether its label was ``held_out`` of training."""
     docs = read_table(spark, data_dir, "documents")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scored = with_toxicity(docs, stored_labels_model(docs, data_dir))
