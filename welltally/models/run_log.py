@@ -1,4 +1,4 @@
-"""Experiment tracking as a table: a row for each run's start and end, and a folder for its model."""
+"""Experiment tracking as a table: rows for each run's start and end, and its model's folder."""
 
 from __future__ import annotations
 
