@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "ONE",
     "just four short words",
     "Just  four\tshort\nwords ",
-    "ÉCOLE école no break \x00nul\x00 😀😀 你好世界",
+    "ÉCOLE école no\u00a0break \x00nul\x00 😀😀 你好世界",
     "12 34 ... !!! ###",
 ]
 # Names that the operators use for their own columns.

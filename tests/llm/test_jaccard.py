@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tests.llm.support import (
     shingles_of,
     stored_texts,
 )
-from welltally.llm import token_groups
+from welltally.llm import jaccard, token_groups
 from welltally.llm.components import connected_components
 from welltally.llm.jaccard import (
     drop_near_duplicates,
@@ -49,11 +50,14 @@ def rows_of(result) -> list[tuple]:
 
 
 def test_the_stored_documents(spark, archive):
-    assert rows_of(near_duplicate_components(spark, archive)) == all_pairs(stored_texts(archive))
+    expected = [row[:3] for row in all_pairs(stored_texts(archive))]
+    assert rows_of(near_duplicate_components(spark, archive)) == expected
 
 
-@pytest.mark.parametrize(("percent", "width", "group_size"), [(75, 5, 3), (30, 2, 256)])
-def test_families_chains_and_boilerplate(spark, many_partitions, percent, width, group_size):
+@pytest.mark.parametrize(
+    ("percent", "width", "size", "count"), [(75, 5, 3, True), (75, 5, 1, False), (30, 2, 9, False)]
+)
+def test_families_chains_and_boilerplate(spark, many_partitions, percent, width, size, count):
     base, drifting, notice = prose(1, 150), prose(2, 400).split(), prose(3, 30)
     texts = [
         *(edited(base, seed, seed % 8) for seed in range(80)),
@@ -62,8 +66,23 @@ def test_families_chains_and_boilerplate(spark, many_partitions, percent, width,
     ]
     ids = random.Random(0).sample(range(-(2**61), 2**61), len(texts))
     texts = dict(zip(ids, texts))
-    result = jaccard_components(documents(spark, texts), percent / 100, width, group_size)
-    assert rows_of(result) == all_pairs(texts, percent, width)
+    result = jaccard_components(documents(spark, texts), percent / 100, width, size, count)
+    assert rows_of(result) == [row[: 3 + count] for row in all_pairs(texts, percent, width)]
+
+
+def test_a_large_family_is_connected_with_a_linear_number_of_group_pairs(spark):
+    base = prose(6, 150)
+    docs = documents(spark, [edited(base, seed, seed % 8) for seed in range(1600)])
+    opened, open_groups = [], jaccard._open_groups
+
+    def counting(groups, pairs, *rest):
+        opened.append((groups.count(), pairs.distinct().count()))
+        return open_groups(groups, pairs, *rest)
+
+    with patch.object(jaccard, "_open_groups", counting):
+        rows = jaccard_components(docs, group_size=10, count_links=False).collect()
+    assert all(row.component_id == 0 for row in rows if row.doc_id % 8 <= 4)
+    assert opened[0][0] > 100 and sum(pairs for _, pairs in opened) <= 2 * opened[0][0]
 
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
@@ -94,9 +113,9 @@ def test_a_long_path_becomes_one_component(spark):
 
 def test_groups_are_halved_until_they_fit_and_survive_storage(monkeypatch):
     monkeypatch.setattr(token_groups, "MAX_CELLS", 20)
-    members = [Member(doc, 1, 4, np.arange(doc, doc + 4), 2) for doc in range(4)]
-    (first, prefixes), (second, _) = bounded_groups(members)
-    assert prefixes.tolist() == [0, 1, 2]
+    members = [Member(doc, 1, 4, np.arange(doc, doc + 4)) for doc in range(4)]
+    (first, half), (second, _) = bounded_groups(members)
+    assert [member.doc_id for member in half] == [0, 1]
     stored = TokenGroup.from_bytes(first.to_bytes())
     assert all(map(np.array_equal, stored, first))
     assert stored.links_to(second, Fraction(3, 5)).tolist() == [[False, False], [True, False]]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from welltally.llm.workspace import Workspace
-from welltally.operators.salting import with_group_extreme
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
@@ -20,7 +19,8 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """
     graph = work.store(_pointing_down(edges, "node", "other"))
     while not _is_star_forest(graph):
-        previous, graph = graph, work.store(_small_star(_large_star(graph)))
+        with Workspace() as step:
+            previous, graph = graph, work.store(_small_star(_large_star(graph, step), step))
         work.release(previous)
     return graph.withColumnRenamed("other", "root")
 
@@ -34,20 +34,21 @@ def _both_ways(graph: DataFrame) -> DataFrame:
     return graph.union(graph.select("other", "node"))
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_extreme(edges, "hub", F.min, "other", by="node", spread="other")
+def _with_least_neighbour(edges: DataFrame, work: Workspace) -> DataFrame:
+    hubs = work.store(edges.groupBy("node").agg(F.min("other").alias("hub")))
+    return edges.join(hubs, "node")
 
 
-def _large_star(graph: DataFrame) -> DataFrame:
+def _large_star(graph: DataFrame, work: Workspace) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
-    upward = _with_least_neighbour(_both_ways(graph)).where("other > node")
-    return upward.select(F.col("other").alias("node"), F.least("node", "hub").alias("other"))
+    upward = _with_least_neighbour(_both_ways(graph), work).where("other > node")
+    return work.store(upward.selectExpr("other AS node", "least(node, hub) AS other"))
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
+def _small_star(graph: DataFrame, work: Workspace) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     ends = F.explode(F.array("node", "other")).alias("end")
-    return _pointing_down(_with_least_neighbour(graph).select(ends, "hub"), "end", "hub")
+    return _pointing_down(_with_least_neighbour(graph, work).select(ends, "hub"), "end", "hub")
 
 
 def _is_star_forest(graph: DataFrame) -> bool:

@@ -11,14 +11,16 @@ hash of a shingle.
 4. For such a pair, a query's overlap with the other group's union bounds its overlap with every
    member. The group is opened only for the queries whose bound reaches the threshold.
 
-Linked pairs are never listed: a pair of groups yields link counts and a spanning forest.
+Linked pairs are never listed: a pair of groups yields link counts and a spanning forest. Components
+alone need even less. Each group first meets one hub for each token, which connects a family of any
+size in linear work, and after that only groups that are still apart are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -43,6 +45,7 @@ from welltally.llm.token_groups import (
     TokenGroup,
     bounded_groups,
     least_reachable,
+    prefix_entries,
 )
 from welltally.llm.workspace import Workspace, keep, ship_code
 
@@ -50,13 +53,10 @@ from welltally.llm.workspace import Workspace, keep, ship_code
 HELD_VALUES = 500_000
 # Joins two sets, named by their first documents, and counts documents that link with the first.
 LINK = pa.struct(dict.fromkeys(("node", "other", "linked"), pa.int64()))
+ENTRY_FIELDS = ("token", "node", "size", "room")
 GROUP_ROW = pa.schema(
-    {
-        "group_id": pa.int64(),
-        "prefixes": pa.list_(pa.int64()),
-        "members": pa.list_(LINK),
-        "group": pa.binary(),
-    }
+    {"group_id": pa.int64(), "members": pa.list_(LINK), "group": pa.binary()}
+    | dict.fromkeys(ENTRY_FIELDS, pa.list_(pa.int64()))
 )
 
 
@@ -65,14 +65,18 @@ def jaccard_components(
     threshold: float = MIN_SIMILARITY,
     width: int = SHINGLE_WORDS,
     group_size: int = MAX_MEMBERS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles reach the Jaccard ``threshold``.
 
     One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead
-    to) and ``n_links`` (the other documents it links with). A to Z count as lower case. A text with
-    fewer words is a single shingle; a null one, or one without words, links with nothing. Rows
-    without an id are left out, an id that repeats counts once, with its greatest text, and other
-    columns are ignored. ``group_size`` changes the work, never the result.
+    to) and, with ``count_links``, ``n_links`` (the other documents it links with). Counting opens
+    all pairs of a family's groups, so leave it off if one text may have millions of variants.
+
+    A to Z count as lower case. A text with fewer words is a single shingle; a null one, or one
+    without words, links with nothing. Rows without an id are left out, an id that repeats counts
+    once, with its greatest text, and other columns are ignored. ``group_size`` changes the work,
+    never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -83,41 +87,40 @@ def jaccard_components(
         documents, sets = _distinct_sets(texts, limit, width, work)
         members = _shared_tokens(texts, sets.where("may_link"), limit, width, work)
         groups = work.store(_partition(members, limit, group_size))
-        crossings = work.store(_open_groups(groups, _interacting(groups, work), limit))
-
-        links = groups.select(F.inline("members")).unionByName(crossings)
-        roots = connected_components(links.select("node", "other"), work)
-        totals = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+        matrix, inside = _matrix(groups, work), groups.select(F.inline("members"))
+        if count_links:
+            crossings = _open_groups(groups, _meeting(matrix, matrix), limit, work)
+            roots = connected_components(crossings, work)
+        else:
+            crossings, roots = inside.limit(0), _connect(groups, matrix, limit, work)
+
+        totals = inside.union(crossings).groupBy("node").agg(F.sum("linked").alias("linked"))
         outcomes = work.store(
             sets.withColumnRenamed("doc_id", "node")
-            .join(roots, "node", "left")
+            .join(inside.drop("linked"), "node", "left")
             .join(totals, "node", "left")
-            .select(
-                "digest",
-                F.coalesce("root", "node").alias("root"),
-                (F.coalesce("linked", "copies") - 1).alias("n_links"),
-            )
+            .selectExpr("digest", "coalesce(other, node) AS node", "coalesce(linked, copies) AS n")
+            .join(roots, "node", "left")
         )
-        return keep(
-            documents.join(outcomes, "digest", "left").select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("root", "doc_id").alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            )
+        result = documents.join(outcomes, "digest", "left").selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "coalesce(root, node, doc_id) AS component_id",
+            "coalesce(n - 1, 0) AS n_links",
         )
+        return keep(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """The row with the least id of each of the :func:`jaccard_components`, with all its columns."""
-    firsts = jaccard_components(docs, threshold).where("doc_id = component_id").select("doc_id")
-    rows = one_row_per_id(docs)
+    components = jaccard_components(docs, threshold, count_links=False)
+    rows, firsts = one_row_per_id(docs), components.where("doc_id = component_id").select("doc_id")
     return rows.join(firsts.hint("shuffle_hash"), rows["doc_id"] == firsts["doc_id"], "semi")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, on five-word shingles at a similarity of 0.75."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    return jaccard_components(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def _reaches(shared: Column, limit: Fraction) -> Column:
@@ -183,8 +186,8 @@ def _shared_tokens(
 ) -> DataFrame:
     """The sets that share enough tokens, with those ``tokens`` from rare to common.
 
-    Two linked sets meet within the first ``prefix_length`` tokens of each. ``likeness``, the least
-    hash among the commonest tokens of that prefix, is the same for most near copies of a text.
+    Two linked sets meet within a prefix of each. ``likeness``, the least hash among the commonest
+    tokens of that prefix, is the same for most near copies of a text.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +206,7 @@ def _shared_tokens(
     )
     ranked = F.sort_array(F.collect_list(F.struct("level", "token"))).alias("ranked")
     needed = F.expr(f"(size * {limit.numerator} - 1) div {limit.denominator} + 1")
-    last_level = F.col("ranked")[F.col("prefix_length") - 1]["level"]
+    last_level = F.col("ranked")[F.size("ranked") - needed]["level"]
     members = work.store(
         entries.join(commonness.hint("shuffle_hash"), "token")
         .groupBy("doc_id")
@@ -211,7 +214,6 @@ def _shared_tokens(
         .join(sets.select("doc_id", "copies", "size").hint("shuffle_hash"), "doc_id")
         .where(_reaches(F.size("ranked"), limit))
         .withColumn("tokens", F.col("ranked.token"))
-        .withColumn("prefix_length", F.size("ranked") - needed + 1)
         .withColumn("likeness", F.col("tokens")[F.array_position("ranked.level", last_level) - 1])
         .drop("ranked")
     )
@@ -222,16 +224,16 @@ def _shared_tokens(
 def _partition(members: DataFrame, limit: Fraction, group_size: int) -> DataFrame:
     """One row per group, with the links inside it. Ranges spread a huge family over many tasks."""
 
-    def describe(group: TokenGroup, prefixes: np.ndarray) -> dict:
+    def describe(group: TokenGroup, alike: Sequence[Member]) -> dict:
         links = group.links_to(group, limit)
         np.fill_diagonal(links, True)
         roots, _ = least_reachable(links, group.doc_ids, group.doc_ids)
         inside = zip(group.doc_ids.tolist(), roots.tolist(), (links @ group.copies).tolist())
         return {
             "group_id": int(group.doc_ids[0]),
-            "prefixes": prefixes,
             "members": list(inside),
             "group": group._replace(roots=roots).to_bytes(),
+            **prefix_entries(alike, roots, limit),
         }
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,20 +269,61 @@ def _runs_of_likeness(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[
         yield run
 
 
-def _interacting(groups: DataFrame, work: Workspace) -> DataFrame:
-    """The pairs of groups that have a prefix token in common."""
-    matrix = groups.select("group_id", F.explode("prefixes").alias("token"))
-    return work.store(
-        matrix.withColumnRenamed("group_id", "query_id")
-        .join(matrix.withColumnRenamed("group_id", "target_id"), "token")
-        .where("query_id < target_id")
-        .select("query_id", "target_id")
-        .distinct()
+def _matrix(groups: DataFrame, work: Workspace) -> DataFrame:
+    """The entries whose token is in several groups and that have room for one of its holders."""
+    entries = groups.select("group_id", F.inline(F.arrays_zip(*ENTRY_FIELDS)))
+    spread = F.expr("min(group_id) < max(group_id)").alias("spread")
+    tokens = entries.groupBy("token").agg(F.min("size").alias("smallest"), spread).where("spread")
+    shared = entries.join(work.store(tokens.drop("spread")), "token")
+    return work.store(shared.where("room >= smallest").drop("smallest"))
+
+
+def _meeting(some: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The pairs of groups in which ``some`` entries meet a fitting one of another ``node``."""
+
+    def by_group(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("token", "group_id").agg(
+            F.expr("CASE WHEN min(node) = max(node) THEN min(node) END AS only_node"),
+            F.min("size").alias("size"),
+            F.max("room").alias("room"),
+        )
+
+    return (
+        by_group(some)
+        .alias("a")
+        .join(by_group(matrix).alias("b"), "token")
+        .where("a.group_id != b.group_id AND (a.only_node = b.only_node) IS NOT TRUE")
+        .where("a.size <= b.room AND b.size <= a.room")
+        .selectExpr("least(a.group_id, b.group_id)", "greatest(a.group_id, b.group_id)")
     )
 
 
-def _open_groups(groups: DataFrame, pairs: DataFrame, limit: Fraction) -> DataFrame:
-    """Links between groups, as rows that join ``node`` to ``other`` or add to its ``linked``."""
+def _connect(groups: DataFrame, matrix: DataFrame, limit: Fraction, work: Workspace) -> DataFrame:
+    """The components of the groups' roots, without comparing those already known to be connected.
+
+    A token's hub is the entry with the most room, which in a family is the least edited text. Any
+    link that the hubs leave undiscovered has an end outside its token's hub's component.
+    """
+    best = F.max(F.struct("room", F.col("group_id").alias("hub"), "node")).alias("best")
+    hubs = work.store(matrix.groupBy("token").agg(best).select("token", "best.hub", "best.node"))
+    spokes = matrix.join(hubs.drop("node"), "token").where("group_id != hub")
+    found = _open_groups(groups, spokes.select("group_id", "hub"), limit, work)
+    roots = connected_components(found, work)
+
+    def at_roots(rows: DataFrame) -> DataFrame:
+        moved = rows.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+        return moved.drop("root")
+
+    matrix = work.store(at_roots(matrix))
+    strays = matrix.join(at_roots(hubs), ["token", "node"], "anti")
+    more = _open_groups(groups, _meeting(strays, matrix), limit, work)
+    return connected_components(more.select("node", "other").union(roots), work)
+
+
+def _open_groups(
+    groups: DataFrame, pairs: DataFrame, limit: Fraction, work: Workspace
+) -> DataFrame:
+    """The pairs' links, as rows that join ``node`` to ``other`` or add to its ``linked``."""
 
     def rows(found: Counter) -> pa.RecordBatch:
         node, other = np.array(list(found), np.int64).reshape(-1, 2).T
@@ -297,10 +340,12 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, limit: Fraction) -> DataFr
                 found.clear()
         yield rows(found)
 
+    pairs = work.store(pairs.toDF("query_id", "target_id").distinct())
     for side in ("query", "target"):
         stored = groups.select(F.col("group_id").alias(f"{side}_id"), F.col("group").alias(side))
         pairs = pairs.join(stored, f"{side}_id")
-    return pairs.select("query", "target").mapInArrow(compare, "node long, other long, linked long")
+    schema = "node long, other long, linked long"
+    return work.store(pairs.select("query", "target").mapInArrow(compare, schema))
 
 
 def _record_links(query: TokenGroup, target: TokenGroup, limit: Fraction, found: Counter) -> None:

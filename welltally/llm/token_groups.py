@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from welltally.llm.arrays import ranges, run_starts
+
 MAX_MEMBERS = 256
 MAX_CELLS = 4_000_000
 
@@ -19,7 +21,6 @@ class Member(NamedTuple):
     copies: int
     size: int
     tokens: np.ndarray
-    prefix_length: int
 
 
 class TokenGroup(NamedTuple):
@@ -66,8 +67,8 @@ class TokenGroup(NamedTuple):
         return links
 
 
-def bounded_groups(members: Sequence[Member]) -> Iterator[tuple[TokenGroup, np.ndarray]]:
-    """Groups of these members, halved until they fit, each with the union of its prefixes."""
+def bounded_groups(members: Sequence[Member]) -> Iterator[tuple[TokenGroup, Sequence[Member]]]:
+    """Groups of these members, halved until they fit, each with the members that it got."""
     union, columns = np.unique(np.concatenate([m.tokens for m in members]), return_inverse=True)
     if len(members) > 1 and len(members) * len(union) > MAX_CELLS:
         yield from bounded_groups(members[: len(members) // 2])
@@ -76,8 +77,29 @@ def bounded_groups(members: Sequence[Member]) -> Iterator[tuple[TokenGroup, np.n
     holds = np.zeros((len(members), len(union)), np.uint8)
     holds[np.repeat(np.arange(len(members)), [len(m.tokens) for m in members]), columns] = 1
     doc_ids, copies, sizes = np.array([member[:3] for member in members], np.int64).T
-    prefixes = np.unique(np.concatenate([m.tokens[: m.prefix_length] for m in members]))
-    yield TokenGroup(doc_ids, doc_ids, copies, sizes, union, holds), prefixes
+    yield TokenGroup(doc_ids, doc_ids, copies, sizes, union, holds), members
+
+
+def prefix_entries(members: Sequence[Member], roots: np.ndarray, threshold: Fraction) -> dict:
+    """For each root, the tokens at which one of its members can first meet a linked set.
+
+    Tokens run from rare to common. A set can overlap only in those from the meeting point on, which
+    leaves ``room`` for partners up to some size; ``size`` is that of the smallest such member.
+    """
+    counts, sizes = np.array([(len(member.tokens), member.size) for member in members]).T
+    left, size = np.repeat(counts, counts) - ranges(0, counts), np.repeat(sizes, counts)
+    room = left * (threshold.numerator + threshold.denominator) // threshold.numerator - size
+    token, root = np.concatenate([member.tokens for member in members]), np.repeat(roots, counts)
+
+    prefix = np.flatnonzero(left * threshold.denominator >= size * threshold.numerator)
+    order = prefix[np.lexsort((token[prefix], root[prefix]))]
+    firsts = np.flatnonzero(run_starts(token[order]) | run_starts(root[order]))
+    return {
+        "token": token[order[firsts]],
+        "node": root[order[firsts]],
+        "size": np.minimum.reduceat(size[order], firsts),
+        "room": np.maximum.reduceat(room[order], firsts),
+    }
 
 
 def least_reachable(
