@@ -25,7 +25,8 @@ from welltally.llm.rans import CorruptTokensError, FrequencyTable, decode_block,
 from welltally.llm.token_files import read_token_files, write_token_files
 from welltally.llm.tokenizing import Encoder, tokenizer_file
 
-TRICKY = [*"aZéßÿΣİ1.,' \n\t\r \u0085 ́\x1c\0你😀", "'s", "<|endoftext|>", "  "]
+TRICKY = [*"aZéßÿΣİ1.,' \n\t\r\u00a0\u0085\u2003\u0301\x1c\0你😀", "'s", "<|endoftext|>", "  "]
+TRICKY += "×÷!#)*"
 
 
 @cache

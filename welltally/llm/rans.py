@@ -23,9 +23,9 @@ from welltally.errors import WelltallyError
 
 SCALE_BITS = 20
 LEAST_STATE = 1 << 31
-MAX_LANES = 512
+MAX_LANES = 2048
 # A lane's state takes eight bytes, so a short block has fewer lanes.
-MIN_LANE_TOKENS = 128
+MIN_LANE_TOKENS = 256
 SEGMENT_STEPS = 512
 HEADER_BYTES = 16
 

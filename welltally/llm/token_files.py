@@ -29,7 +29,7 @@ from welltally.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 2_000_000
 ALL_IDS = (-(2**63), 2**63 - 1)
 BLOCK_SCHEMA = (
     "first_doc_id long, last_doc_id long, n_tokens long, "

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -24,14 +24,17 @@ from welltally.errors import MissingInputError
 from welltally.llm.arrays import Ragged
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 2_500_000
+BATCH_BYTES = 4_500_000
 REMEMBERED_WORDS = 800_000
 WORDS_PER_CALL = 512
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Marks that end a word when they follow a letter.
+CLOSING_MARKS = b'.,;:!?)"#$%&*'
 # A tokenizer is given single words only if that leaves the ids of these texts as they are.
 PROBES = (
-    "It's a test, isn't it.\n\nYes...  12,5 a.m.\tcafé   naïve. 你好 . New York\r\n end ",
-    " of the, in a.b e.g., ΟΔΟΣ é x \n",
+    "It's a test, isn't it.\n\nYes...  12,5 a.m.\tcafé \u00a0 naïve. 你好 . New York\r\n end ",
+    " of the, in a.b e.g., ΟΔΟΣ e\u0301 x \n",
+    'Line\nnext: "été"; (so)? a!b c#d e$f g%h i&j k*l',
 )
 
 
@@ -104,10 +107,11 @@ class Encoder:
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
 
-        new, plain = places < 0, np.asarray(pc.match_substring_regex(words, PLAIN_WORD))
-        for chosen, encode in (new & plain, self._encode_plain), (new & ~plain, self._encode_whole):
-            places[chosen] = sum(map(len, memory)) + np.arange(chosen.sum())
-            memory.append(words.filter(chosen))
+        new = np.flatnonzero(places < 0)
+        plain = np.asarray(pc.match_substring_regex(words.take(new), PLAIN_WORD))
+        for chosen, encode in (new[plain], self._encode_plain), (new[~plain], self._encode_whole):
+            places[chosen] = sum(map(len, memory)) + np.arange(len(chosen))
+            memory.append(words.take(chosen))
             for first in range(0, len(memory[-1]), WORDS_PER_CALL):
                 ids.append(encode(np.asarray(memory[-1].slice(first, WORDS_PER_CALL)).tolist()))
         self._words, self._ids = pa.concat_arrays(memory), Ragged.joined(ids)
@@ -134,14 +138,17 @@ def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and where a blank follows a visible character or . or , a letter."""
-    before, after = data[:-1], data[1:]
-    visible = (before > 0x20) & (before < 0x7F)
-    # Two-byte characters from U+00C0 on hold no white space.
-    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    """The texts' bounds, and the places between bytes where a word is sure to end or to begin."""
+    visible = (data > 0x20) & (data < 0x7F)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    newline = data == ord("\n")
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    cut[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    cut[2:-1] = visible[:-2] & newline[1:-1] & (letter[2:] | (data[2:] == 0xC3))
+
+    # Two-byte characters from U+00C0 on are visible, and up to U+00FF all but × and ÷ are letters.
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
+    closing = reduce(np.logical_or, (data[1:] == mark for mark in CLOSING_MARKS))
+    cut[1:-1] |= visible[:-1] & ((data[1:] == ord(" ")) | newline[1:]) | letter[:-1] & closing
     cut[offsets] = True
     return np.flatnonzero(cut)
