@@ -27,8 +27,6 @@ from welltally.llm.workspace import ship_code
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 SAMPLE_EXCERPTS = 1200
-# Up to this rank, each task passes on only its own best rows for a window.
-MAX_EXCERPTS_PER_LANGUAGE = 1000
 EXCERPT_CHARS = 256
 # Blocks of all texts are parsed side by side, and a phrase ends with its block.
 BLOCK_LETTERS = 256
@@ -49,18 +47,22 @@ def learn_languages(docs: DataFrame, excerpts: int = SAMPLE_EXCERPTS) -> tuple[E
     The languages share the sample evenly. Hashes choose the documents and a passage in each, so
     the model does not depend on partitioning. Rows without a language or a letter teach nothing.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    languages = labelled.select("lang").distinct().count()
-    if languages > excerpts:
-        raise ValueError(f"{languages} languages need a sample of more than {excerpts} excerpts.")
-    draw = F.xxhash64("doc_id")
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
-    excerpt = F.substring("text", start + 1, EXCERPT_CHARS)
+    usable = F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
+    labelled = docs.where(usable).select(F.xxhash64("doc_id").alias("draw"), "lang", "text")
+    counts = labelled.groupBy("lang").count().take(excerpts + 1)
+    if len(counts) > excerpts:
+        raise ValueError(f"There are more languages than the sample's {excerpts} excerpts.")
+    if not counts:
+        return ()
+    each = excerpts // len(counts)
+    # Only draws low enough to have a chance are shuffled: about twice a language's share.
+    shares = F.create_map(*(F.lit(x) for lang, n in counts for x in (lang, (2 * each + 30) / n)))
+    start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
     sample = (
-        labelled.where(F.col("text").rlike(LETTER))
-        .select("lang", draw.alias("draw"), excerpt.alias("text"))
+        labelled.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")])
+        .withColumn("text", F.substring("text", start + 1, EXCERPT_CHARS))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-        .where(F.col("rank") <= min(excerpts // max(languages, 1), MAX_EXCERPTS_PER_LANGUAGE))
+        .where(F.col("rank") <= each)
         .select("lang", "text")
     )
     return _exemplars(sorted(set(map(Exemplar._make, sample.collect()))))
