@@ -84,7 +84,10 @@ def _passages(files: DataFrame) -> DataFrame:
     whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
     found = F.array_union(whole, let(F.split(text, "\n"), notices))
     legal = files.where(is_license_file | _has_cue(text))
-    return legal.select("path", F.explode(found).alias("text")).repartition("path").distinct()
+    # Passages are small but grow into many terms, so their partitions must not be merged by size.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    passages = legal.select("path", F.explode(found).alias("text"))
+    return passages.repartition(tasks, "path").distinct()
 
 
 def _term_frequencies(texts: DataFrame, owner: str, key: str) -> DataFrame:
