@@ -63,8 +63,7 @@ def find_leaks(
         hits = work.store(_hits(texts, shingles, widths or {width}, work))
         starts = work.store(_promising_starts(hits, profiles, threshold, width))
         windows = work.store(_window_shingles(texts, starts, shingles, width, work))
-        probes = simhashes(windows, *WINDOW)
-        near = within_radius(probes, broadcast_if_small(index), radius, on=["n_words"])
+        near = within_radius(simhashes(windows, *WINDOW), index, radius, on=["n_words"])
 
         window = F.struct("start_word", "n_words", "hamming", "similarity")
         return keep(
