@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -16,6 +18,7 @@ from tests.support import (
     stopped_after,
 )
 from welltally.errors import MissingInputError
+from welltally.functions.csv_text import BLOCK_RECORDS, split_blocks, split_records
 from welltally.quality_log import ingested_counts
 from welltally.sources.feeds import COSTS, PRICES, PRODUCTION
 from welltally.sources.landing import Landing
@@ -116,3 +119,25 @@ def test_a_missing_folder_or_a_broken_promise_of_one_header_is_named(lake, tmp_p
     put_text(tmp_path / "costs" / "b.csv", "fecha,pozo_id,opex_usd\n")
     with pytest.raises(Exception, match="csv has another header"):
         update_bronze(lake, COSTS, Landing(str(tmp_path), one_line_rows=True))
+
+
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_cutting_a_file_into_blocks_changes_no_record(spark, size):
+    # Made-up files of the characters that matter to CSV, most of them with broken quoting.
+    parts, rng = ["a", "é", ",", '"', '"', "\n", "\r\n", "\r", "\ufeff"], random.Random(size)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)]
+    files = spark.createDataFrame([(t, t.removeprefix("\ufeff")) for t in texts], ["text", "bare"])
+    by_block = F.transform(split_blocks(F.col("text"), size), split_records)
+    for blocks, records in files.select(by_block, split_records(F.col("bare"))).collect():
+        assert all(1 <= len(block) <= size for block in blocks)
+        assert [record for block in blocks for record in block] == records
+
+
+def test_a_file_of_several_blocks_has_one_header_and_loses_no_line(lake, tmp_path):
+    wells = [f"W{n}" for n in range(2 * BLOCK_RECORDS + 5)]
+    lines = "".join(f'{well},2025-01-01,"see\nnote",1,1\n' for well in wells)
+    put_text(tmp_path / "production" / "a.csv", "\ufeff" + "\n" * BLOCK_RECORDS + HEADER + lines)
+    update_bronze(lake, PRODUCTION, str(tmp_path))
+    stored = lake.read(BRONZE[PRODUCTION]).select("pozo_id", "aceite_bbl")
+    assert_same_rows(stored, [(well, "see\nnote") for well in wells])
+    assert not lake.exists(MALFORMED[PRODUCTION])

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 FIELD_IN_FILE = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
 LINE_END = r"(?:\r?\n|\z)"
+# A line without quotes, a properly quoted record, or else a line with broken quoting.
+RECORD = rf'[^"\r\n]*+|{FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+|[^\n]*?'
+BLOCK_RECORDS = 1000
 
 
 def split_lines(text: Column) -> Column:
@@ -23,14 +26,21 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(text, r"^\uFEFF|\r?\n"), "")
 
 
-def split_records(text: Column) -> Column:
-    """Like :func:`split_lines`, but a properly quoted field may hold line breaks.
+def split_blocks(text: Column, records: int = BLOCK_RECORDS) -> Column:
+    """A file, without a leading byte-order mark, in runs of at most so many whole ``records``.
+
+    No block begins with an empty line. A file's blocks take far less memory than its records.
+    """
+    block = rf"(?:^\uFEFF)?+(?:\r?\n)*+((?>(?:{RECORD}){LINE_END}){{1,{records}}}+)"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(block)), "")
+
+
+def split_records(block: Column) -> Column:
+    """The non-empty records of a block, in which a properly quoted field may hold line breaks.
 
     Where quoting is broken the record ends with its line, so it cannot swallow the next ones.
     """
-    plain, quoted, broken = r'[^"\r\n]*+', f"{FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+", r"[^\n]*?"
-    record = rf"(?:^\uFEFF)?+({plain}|{quoted}|{broken}){LINE_END}"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(record)), "")
+    return F.array_remove(F.regexp_extract_all(block, F.lit(f"({RECORD}){LINE_END}")), "")
 
 
 def header_names(line: Column) -> Column:

@@ -13,6 +13,7 @@ from welltally.errors import MissingInputError
 from welltally.functions.csv_text import (
     column_name,
     header_names,
+    split_blocks,
     split_fields,
     split_lines,
     split_records,
@@ -117,9 +118,9 @@ def stream_feed_lines(
     if landing.one_line_rows:
         lines = _under_shared_header(texts, folder, feed)
     else:
-        lines = _under_own_header(texts, feed, quoted_breaks=True)
+        lines = _under_own_header(texts, feed)
     return (
-        lines.unionByName(_under_own_header(uploads, feed, quoted_breaks=False))
+        lines.unionByName(_upload_lines(uploads, feed))
         # Filters stop at a generator; below a plain projection each would split the line again.
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
         .withColumn("fields", F.when(_fits_header(F.col("fields")), F.col("fields")))
@@ -184,19 +185,32 @@ def _new_names(feed: Feed) -> Column:
     return F.array_except("names", F.concat(F.lit(list(feed.fields)), lineage))
 
 
-def _under_own_header(files: DataFrame, feed: Feed, quoted_breaks: bool) -> DataFrame:
-    split, data = split_lines, F.expr("slice(lines, 2, size(lines))")
-    if quoted_breaks:
-        split, data = split_records, F.flatten(F.transform(data, _cut_if_unsound))
+def _with_header(files: DataFrame, header: Column, feed: Feed) -> DataFrame:
+    return files.withColumn("names", header_names(header)).withColumn("new_names", _new_names(feed))
+
+
+def _upload_lines(uploads: DataFrame, feed: Feed) -> DataFrame:
+    split = uploads.withColumn("lines", split_lines(F.col("csv_text")))
     return (
-        files.withColumn("lines", split(F.col("csv_text")))
-        .withColumn("names", header_names(F.get("lines", 0)))
-        .withColumns({"new_names": _new_names(feed), "lines": data})
-        .withColumn("line", F.explode_outer("lines"))
+        _with_header(split, F.get("lines", 0), feed)
+        .withColumn("line", F.explode_outer(F.slice("lines", 2, F.array_size("lines"))))
         .drop("csv_text", "lines")
     )
 
 
+def _under_own_header(files: DataFrame, feed: Feed) -> DataFrame:
+    """Only one block of a file is held as separate records at a time."""
+    split = files.withColumn("blocks", split_blocks(F.col("csv_text")))
+    data = F.filter(split_records(F.col("block")), lambda _, n: n + F.col("block_no") > 0)
+    return (
+        _with_header(split, F.get(split_records(F.get("blocks", 0)), 0), feed)
+        .select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
+        # A generator with a lambda passes rows on one by one; a compiled one holds a file's worth.
+        .withColumn("line", F.explode_outer(F.flatten(F.transform(data, _cut_if_unsound))))
+        .drop("csv_text", "blocks", "block_no", "block")
+    )
+
+
 def _cut_if_unsound(record: Column) -> Column:
     """Two stray quotes can pass for one long field; the lines between get their own chance."""
     unsound = record.contains("\n") & ~_fits_header(split_fields(record))
