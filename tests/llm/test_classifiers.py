@@ -141,3 +141,12 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark):
     assert [text[-9:] for text, score in scores.items() if score >= 0.5] == ["ZORBLAXXO"]
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
+
+
+def test_repeated_labels_and_those_of_absent_documents_take_no_room_in_the_sample(spark):
+    # The made-up word "zorblaxxo" stands for an insult.
+    texts = [f"{prose(n, 30, 'abcdef')} {'zorblaxxo' * (n % 2)}" for n in range(60)]
+    labels = spark.range(100_000).selectExpr("id % 2000 AS doc_id", "int(id % 2) AS toxic")
+    docs = documents(spark, texts)
+    kept = drop_toxic(docs, learn_toxicity(docs, labels, examples_per_class=30))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 60, 2))

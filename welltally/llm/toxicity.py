@@ -47,9 +47,10 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit to the whole texts of at most ``examples_per_class`` labelled rows of each class.
 
-    ``labels`` has ``doc_id`` and ``toxic``; values other than 0 and 1 are ignored. Hashes of the
-    ids choose the sample. Equal texts count once, as toxic if any of them is, and both classes
-    weigh the same. Without examples of both there is nothing to learn, and every text scores 0.
+    ``labels`` has ``doc_id`` and ``toxic``; repeated rows, ids that ``docs`` lacks and values other
+    than 0 and 1 are ignored. Hashes of the ids choose the sample. Equal texts count once, as toxic
+    if any of them is, and both classes weigh the same. Without examples of both there is nothing to
+    learn, and every text scores 0.
     """
     ship_code(docs.sparkSession)
     untrained = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
@@ -141,6 +142,7 @@ def _ngram_sets(
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna()
+    labels = labels.distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi")
     clean, toxic = (
         labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
