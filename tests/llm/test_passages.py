@@ -18,7 +18,7 @@ from tests.llm.support import (
 )
 from welltally.llm.arrays import Ragged
 from welltally.llm.compact_windows import compact_windows, sliding_jaccard
-from welltally.llm.passages import find_passages, near_duplicate_passages, remove_passages
+from welltally.llm.passages import Search, find_passages, near_duplicate_passages, remove_passages
 
 SPAN = 46
 
@@ -98,6 +98,31 @@ def test_a_repeat_is_found_and_cut_though_each_shingle_first_appears_elsewhere(s
     assert [left[len(texts) - 2], left[len(texts) - 1]] == [passage, "Before\nafter  it"]
 
 
+def with_word(text: str, place: int, word: str) -> str:
+    words = text.split()
+    return " ".join([*words[:place], word, *words[place + 1 :]])
+
+
+def test_each_link_in_a_chain_of_edits_finds_the_one_before(spark):
+    texts = []
+    for chain in range(30):
+        texts.append(prose(200 + chain, 50))
+        for place in (10, 24, 38):
+            texts.append(with_word(texts[-1], place, "changed"))
+    rows = find_passages(documents(spark, texts), Search(votes=1)).collect()
+    expected = [(doc, 0, 50, doc - 1, 0) for doc in range(len(texts)) if doc % 4]
+    assert sorted(row[:5] for row in rows) == expected
+
+
+def test_the_only_similar_source_is_found_among_many_holders_of_frequent_lines(spark):
+    one, other = prose(300, 25), prose(301, 25)
+    lines = [f"{one} {prose(400 + n, 6)} {other}" for n in range(300)]
+    # The edit replaces every shingle that spans both lines, so only frequent ones are shared.
+    texts = [*lines, f"{one} {other}", with_word(f"{one} {other}", 25, "changed")]
+    rows = find_passages(documents(spark, texts), Search(votes=1)).collect()
+    assert [row[:5] for row in rows] == [(301, 0, 50, 300, 0)]
+
+
 def test_an_empty_table(spark):
     assert find_passages(documents(spark, [])).collect() == []
 

@@ -61,6 +61,19 @@ def sliding_jaccard(one: np.ndarray, other: np.ndarray, span: int) -> np.ndarray
     return (_sliding_distinct(one, span) + _sliding_distinct(other, span) - union) / union
 
 
+def smallest_runs(
+    tokens: np.ndarray, starts: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the runs at ``starts``, and the fewest distinct tokens of a run over each."""
+    blocks, block = np.unique(starts // span, return_inverse=True)
+    held = tokens.take(span * blocks[:, None] + np.arange(2 * span - 1), mode="clip")
+    sizes = np.full(len(tokens) + span - 1, span + 1, np.uint64)
+    sizes[starts + span - 1] = _sliding_distinct(held, span)[block, starts % span]
+    least = sizes[sliding_argmin(sizes << 32, span)]
+    places = np.flatnonzero(least <= span)
+    return places, least[places]
+
+
 def _nearest_smaller(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The last earlier place in the same row with a smaller key, or -1; by pointer jumping."""
     pointer = np.where(run_starts(rows), -1, np.arange(len(keys)) - 1)

@@ -8,26 +8,34 @@ document's Cartesian tree is a compact window: it stands for all subsequences wi
    passage in a third of all documents makes one vote for each copy instead of all pairs.
 2. An interval join of a document's votes finds the subsequences that enough hashes vote for.
    Intervals are cut into tiles and held as bit masks, which makes that join an aggregate.
-3. Each of those is laid beside the sources it voted for, and the Jaccard similarity decides.
-4. A subsequence whose min-hashes all first appear in unrelated texts has met the wrong sources.
-   Every copy of it shares that fate, so these few are compared with each other, word for word.
+3. Those with half of all votes are laid beside the sources they voted for, and the Jaccard
+   similarity decides. That settles most repeats.
+4. Every other nominated run stays open, and is searched among all holders of its min-hashes. A
+   similar run has one of its rarest shingles, so it is laid beside the places of those, in growing
+   batches, until one passes or none is left.
 
 Exact repeats are therefore always found. A near one needs the votes, which at the default settings
-it gets 96 times in 100 at the very threshold, and one of them must be for a similar source.
+it gets 96 times in 100 at the very threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from welltally.llm.arrays import Ragged, slices
-from welltally.llm.compact_windows import compact_windows, first_occurrences, sliding_jaccard
+from welltally.llm.arrays import Ragged, run_starts, slices
+from welltally.llm.compact_windows import (
+    compact_windows,
+    first_occurrences,
+    sliding_jaccard,
+    smallest_runs,
+)
 from welltally.llm.corpus import (
     MIN_SIMILARITY,
     SHINGLE_WORDS,
@@ -49,6 +57,12 @@ PASSAGE_COLUMNS = (
     "source_start_word",
     "similarity",
 )
+TILE_KEY = ["doc_id", "tile"]
+# How many places of a shingle an open run meets at first, and by what factor that grows.
+FIRST_BATCH = 4
+BATCH_GROWTH = 32
+# Tokens of open runs that a task ranks at once.
+HELD_TOKENS = 500_000
 
 
 @dataclass(frozen=True)
@@ -89,15 +103,24 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     with Workspace() as work:
         scanned = work.store(_scan(texts, search))
         echoes = work.store(_echoes(scanned.where("signature IS NULL"), search))
-        votes = _votes(scanned.where("signature IS NOT NULL"), search, work)
-        candidates = work.store(_interval_join(votes, search))
+        repeated = _repeated(scanned.where("signature IS NOT NULL"), work)
         work.release(scanned)
+        windows = _tiled(repeated, search)
+        candidates = work.store(_interval_join(windows.where("later"), search))
 
-        tiles = work.store(_tiles(texts, candidates, search))
-        verified = work.store(_verify(candidates, tiles, search))
-        unexplained = work.store(_unexplained(candidates, verified, tiles, search))
-        exact = _exact_repeats(unexplained, search, work).union(echoes)
-        return keep(_joined_up(verified.select(*PASSAGE_COLUMNS).union(exact)))
+        likely = candidates.withColumn("starts", F.expr("starts & likely")).where("starts != 0")
+        sources = likely.select("source_doc_id", "source_tile")
+        tiles = work.store(_tiles(texts, likely.select(TILE_KEY).union(sources), search))
+        verified = work.store(_verify(likely, tiles, search))
+        work.release(tiles)
+
+        open_runs = work.store(_without(candidates, verified, "starts"))
+        holders = work.store(_without(_holders(windows, open_runs, work), verified, "copies"))
+        work.release(repeated)
+        shingles = _shared_shingles(texts, holders, search, work)
+        found = [echoes, verified, *_search_on(texts, open_runs, shingles, search, work)]
+        parts = (part.select(*PASSAGE_COLUMNS) for part in found)
+        return keep(_joined_up(reduce(DataFrame.union, parts)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -167,32 +190,32 @@ def _echoes(rows: DataFrame, search: Search) -> DataFrame:
     return rows.select("doc_id", "left", end, "doc_id", "centre", F.lit(1.0)).toDF(*PASSAGE_COLUMNS)
 
 
-def _after_first(rows: DataFrame, key: str, place: str, work: Workspace) -> DataFrame:
-    """The rows that are not the first with their ``key``, and where that first one is."""
-    source = F.struct(F.col("doc_id").alias("source_doc_id"), F.col(place).alias("source"))
+def _repeated(windows: DataFrame, work: Workspace) -> DataFrame:
+    """The windows whose signature occurs more than once, and where it does so first."""
+    source = F.struct(F.col("doc_id").alias("source_doc_id"), F.col("centre").alias("source"))
     firsts = work.store(
-        rows.groupBy(key)
+        windows.groupBy("signature")
         .agg(F.min(source).alias("first"), F.count("*").alias("holders"))
         .where("holders > 1")
-        .select(key, "first.*")
+        .select("signature", "first.*")
     )
-    later = (F.col("doc_id") != F.col("source_doc_id")) | (F.col(place) != F.col("source"))
-    return rows.join(firsts.hint("shuffle_hash"), key).where(later)
+    return work.store(windows.join(firsts.hint("shuffle_hash"), "signature"))
 
 
-def _votes(windows: DataFrame, search: Search, work: Workspace) -> DataFrame:
+def _tiled(repeated: DataFrame, search: Search) -> DataFrame:
     """For each tile that a repeated window reaches, the ``starts`` of its runs as a bit mask."""
     tile = search.tile
     return (
-        _after_first(windows, "signature", "centre", work)
-        .withColumn("low", F.expr(f"greatest(left, centre - {search.span - 1})"))
+        repeated.withColumn("low", F.expr(f"greatest(left, centre - {search.span - 1})"))
         .withColumn("high", F.expr(f"least(centre, right - {search.span - 1})"))
         .withColumn("tile", F.expr(f"explode(sequence(int(low div {tile}), int(high div {tile})))"))
         .selectExpr(
             "doc_id",
             "tile",
             "hash_no",
+            "signature",
             "source_doc_id",
+            "doc_id != source_doc_id OR centre != source AS later",
             f"tile * {tile} + source - centre AS source_start",
             f"shiftleft(1L, least(high + 1 - tile * {tile}, {tile}))"
             f" - shiftleft(1L, greatest(low - tile * {tile}, 0)) AS starts",
@@ -200,6 +223,10 @@ def _votes(windows: DataFrame, search: Search, work: Workspace) -> DataFrame:
     )
 
 
+def _tile_of(place: Column, search: Search) -> Column:
+    return F.floor(place / search.tile).cast("int")
+
+
 def _at_least(count: int, masks: Sequence[Column]) -> Column:
     """The bits that are set in ``count`` or more of the masks."""
     if count == 0 or count > len(masks):
@@ -209,7 +236,7 @@ def _at_least(count: int, masks: Sequence[Column]) -> Column:
 
 
 def _interval_join(votes: DataFrame, search: Search) -> DataFrame:
-    """Each tile and source, with the ``starts`` to verify and those that got every hash's vote."""
+    """Each tile and source, with the nominated ``starts`` and those that got half of all votes."""
     names = [f"hash_{number}" for number in range(search.hashes)]
     by_hash = (
         F.bit_or(F.when(F.col("hash_no") == number, F.col("starts")).otherwise(0)).alias(name)
@@ -227,15 +254,15 @@ def _interval_join(votes: DataFrame, search: Search) -> DataFrame:
             "tile",
             "source_doc_id",
             "source_start",
-            F.floor(F.col("source_start") / search.tile).cast("int").alias("source_tile"),
+            _tile_of(F.col("source_start"), search).alias("source_tile"),
             _at_least(1, own).bitwiseAND(_at_least(search.votes, overall)).alias("starts"),
-            _at_least(search.hashes, overall).alias("unanimous"),
+            _at_least(search.hashes // 2, overall).alias("likely"),
         )
         .where("starts != 0")
     )
 
 
-def _tiles(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+def _tiles(texts: DataFrame, needed: DataFrame, search: Search) -> DataFrame:
     """The 32-bit tokens of each needed tile, with enough that follow to start anywhere in it."""
     length = 2 * search.tile + search.span
 
@@ -251,19 +278,22 @@ def _tiles(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFrame
                 {
                     "doc_id": batch["doc_id"].to_numpy()[tiles.owners],
                     "tile": tiles.values,
+                    "last_start": tokens.lengths[tiles.owners] - search.span,
                     "tokens": Ragged(held.ravel(), length * np.arange(len(held) + 1)).to_binary(),
                 }
             )
 
-    sides = candidates.select("doc_id", "tile"), candidates.select("source_doc_id", "source_tile")
-    needed = DataFrame.union(*sides).distinct()
+    needed = needed.distinct()
     listed = needed.groupBy("doc_id").agg(F.sort_array(F.collect_list("tile")).alias("tiles"))
     chosen = texts.join(listed.hint("shuffle_hash"), "doc_id")
-    return chosen.mapInArrow(cut, "doc_id long, tile int, tokens binary")
+    return chosen.mapInArrow(cut, "doc_id long, tile int, last_start long, tokens binary")
 
 
 def _verify(candidates: DataFrame, tiles: DataFrame, search: Search) -> DataFrame:
-    """The ``starts`` that pass, and their passage from its first to its last matching shingle."""
+    """The ``starts`` that pass, and their passage from its first to its last matching shingle.
+
+    ``copies`` has those starts whose runs equal their source word for word.
+    """
     length = search.tile + search.span - 1
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +307,10 @@ def _verify(candidates: DataFrame, tiles: DataFrame, search: Search) -> DataFram
             similarity, edited = np.ones((len(batch), search.tile)), ~matching.all(axis=1)
             similarity[edited] = sliding_jaccard(here[edited], there[edited], search.span)
             similarity[batch["starts"].to_numpy()[:, None] & bits == 0] = 0
+            source = batch["source_start"].to_numpy()[:, None] + np.arange(search.tile)
+            similarity[(source < 0) | (source > batch["source_last"].to_numpy()[:, None])] = 0
             passed = similarity >= search.threshold
+            copies = passed & (_sliding_count(matching, search.span) == search.span)
 
             matching &= columns >= passed.argmax(axis=1)[:, None]
             matching &= columns < length - passed[:, ::-1].argmax(axis=1)[:, None]
@@ -294,6 +327,7 @@ def _verify(candidates: DataFrame, tiles: DataFrame, search: Search) -> DataFram
                     "similarity": similarity.max(axis=1),
                     "tile": batch["tile"],
                     "starts": passed @ bits,
+                    "copies": copies @ bits,
                 }
             ).filter(passed.any(axis=1))
 
@@ -301,7 +335,7 @@ def _verify(candidates: DataFrame, tiles: DataFrame, search: Search) -> DataFram
     distance = F.col("tile") * search.tile - F.col("source_start")
     apart = (F.col("doc_id") != F.col("source_doc_id")) | (distance >= search.min_words)
     offset = 4 * F.pmod("source_start", F.lit(search.tile))
-    sources = tiles.toDF("source_doc_id", "source_tile", "source_tokens")
+    sources = tiles.toDF("source_doc_id", "source_tile", "source_last", "source_tokens")
     return (
         candidates.where(apart)
         .join(sources, ["source_doc_id", "source_tile"])
@@ -310,39 +344,213 @@ def _verify(candidates: DataFrame, tiles: DataFrame, search: Search) -> DataFram
         .mapInArrow(
             verify,
             "doc_id long, start_word int, end_word int, source_doc_id long, "
-            "source_start_word int, similarity double, tile int, starts long",
+            "source_start_word int, similarity double, tile int, starts long, copies long",
         )
     )
 
 
-def _unexplained(
-    candidates: DataFrame, verified: DataFrame, tiles: DataFrame, search: Search
+def _sliding_count(flags: np.ndarray, span: int) -> np.ndarray:
+    before = np.pad(flags.cumsum(axis=1), ((0, 0), (1, 0)))
+    return before[:, span:] - before[:, :-span]
+
+
+def _without(runs: DataFrame, verified: DataFrame, mask: str) -> DataFrame:
+    """Each tile's ``starts``, less those that ``verified`` has in its column ``mask``."""
+    return (
+        runs.select(*TILE_KEY, "starts", F.lit(0).alias("gone"))
+        .union(verified.select(*TILE_KEY, F.lit(0), mask))
+        .groupBy(TILE_KEY)
+        .agg(F.expr("bit_or(starts) & ~bit_or(gone)").alias("starts"))
+        .where("starts != 0")
+    )
+
+
+def _holders(windows: DataFrame, open_runs: DataFrame, work: Workspace) -> DataFrame:
+    """The windows that have a min-hash of an open run."""
+    wanted = work.store(
+        windows.where("later")
+        .join(open_runs.withColumnRenamed("starts", "open"), TILE_KEY)
+        .where("starts & open != 0")
+        .select("signature")
+        .distinct()
+    )
+    return windows.join(wanted.hint("shuffle_hash"), "signature", "semi")
+
+
+def _shared_shingles(
+    texts: DataFrame, runs: DataFrame, search: Search, work: Workspace
 ) -> DataFrame:
-    """A digest of each run that got every vote and passed with no source."""
-    key = ["doc_id", "tile"]
-    place = F.col("place")
+    """Each ``place`` in these runs whose ``token`` has several such places, its ``holders``.
+
+    ``size`` is the least number of distinct tokens in a run over the place, and ``smallest`` the
+    token's least size. ``since`` is the token's first place, or -1 if an earlier document has it.
+    ``turn`` spreads a token's places over the numbers below ``holders``, with the first at 0.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = 1 << np.arange(search.tile)
+        for batch in slices(batches):
+            tokens = shingle_hashes(batch["text"], search.width)
+            tiles, masks = Ragged.of_lists(batch["tile"]), Ragged.of_lists(batch["starts"])
+            tile, bit = np.nonzero(masks.values[:, None] & bits)
+            starts = (tokens.offsets[tiles.owners] + search.tile * tiles.values)[tile] + bit
+            held, size = smallest_runs(tokens.values.astype("<u4"), starts, search.span)
+            row = tokens.owners[held]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].to_numpy()[row],
+                    "place": (held - tokens.offsets[row]).astype(np.int32),
+                    "token": tokens.values[held].view(np.int64),
+                    "size": size.astype(np.int32),
+                }
+            )
+
+    tiles = runs.groupBy("doc_id").agg(F.collect_list(F.struct("tile", "starts")).alias("tiles"))
+    shingles = work.store(
+        texts.join(tiles.hint("shuffle_hash"), "doc_id")
+        .select("doc_id", "text", "tiles.tile", "tiles.starts")
+        .mapInArrow(listed, "doc_id long, place int, token long, size int")
+    )
+    tokens = work.store(
+        shingles.groupBy("token")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("size").alias("smallest"),
+            F.min(F.struct("doc_id", "place")).alias("first"),
+        )
+        .where("holders > 1")
+    )
+    since = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.place")).otherwise(-1)
+    # One draw for a whole document makes neighbouring tokens offer the same sources.
+    drawn = F.expr("shiftright(shiftrightunsigned(xxhash64(doc_id), 40) * holders, 24)")
+    shared = work.store(
+        shingles.join(tokens.hint("shuffle_hash"), "token")
+        .withColumn("since", since)
+        .withColumn("turn", F.when(F.col("since") == F.col("place"), 0).otherwise(drawn))
+        .drop("first")
+    )
+    work.release(shingles, tokens)
+    return shared
+
+
+def _probes(open_runs: DataFrame, shingles: DataFrame, search: Search) -> DataFrame:
+    """The rarest tokens of the open runs, for each ``size`` that a source with them may have.
+
+    A source of ``size`` distinct tokens that lacks the ``rank`` rarest of a run's ``count`` has a
+    similarity of at most ``(count - rank) / (size + rank)``, so no similar source is left out.
+    """
+    span, length = search.span, search.tile + search.span - 1
+    threshold = max(search.threshold - 1e-9, 1e-9)
+    fields = ("place", "token", "holders", "since", "smallest")
+
+    def rarest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        base, place = batch["tile"].to_numpy() * search.tile, Ragged.of_lists(batch["place"])
+        grids = np.zeros((len(fields) - 1, len(batch) * length), np.int64)
+        cells = place.owners * length + place.values - base[place.owners]
+        grids[:, cells] = [Ragged.of_lists(batch[name]).values for name in fields[1:]]
+        token, holders, since, smallest = grids
+
+        is_open = batch["starts"].to_numpy()[:, None] >> np.arange(search.tile) & 1 == 1
+        shared = _sliding_count(holders.reshape(-1, length) > 0, span)
+        row, start = np.nonzero(is_open & (shared >= threshold * span))
+        cells = (row * length + start)[:, None] + np.arange(span)
+        earlier = np.where(since[cells] < (base[row] + start)[:, None], holders[cells], 0)
+        order = np.lexsort((token[cells], earlier))
+        cells, earlier = (np.take_along_axis(values, order, 1) for values in (cells, earlier))
+        new = holders[cells] == 0
+        new[:, 0] = True
+        new[:, 1:] |= np.diff(token[cells]) != 0
+        rank, count = new.cumsum(axis=1) - 1, new.sum(axis=1)[:, None]
+        room = np.minimum((count - rank) / threshold - rank, span).astype(np.int64)
+        useful = (earlier > 0) & (count - rank >= threshold * count) & (room >= smallest[cells])
+
+        keys = np.sort(((cells * (span + 1) + room) * search.tile + start[:, None])[useful])
+        keys, start = np.divmod(keys, search.tile)
+        opens = np.flatnonzero(run_starts(keys))
+        cells, room = np.divmod(keys[opens], span + 1)
+        row, column = np.divmod(cells, length)
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(row),
+                "tile": batch["tile"].take(row),
+                "starts": np.bitwise_or.reduceat(1 << start, opens),
+                "column": column.astype(np.int32),
+                "token": token[cells],
+                "holders": holders[cells],
+                "smallest": smallest[cells].astype(np.int32),
+                "room": room.astype(np.int32),
+            }
+        )
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, HELD_TOKENS // (search.tile * span))
+        for batch in batches:
+            yield from (rarest(batch.slice(at, step)) for at in range(0, len(batch), step))
+
     return (
-        candidates.select(*key, "unanimous", F.lit(0).alias("starts"))
-        .union(verified.select(*key, F.lit(0), "starts"))
-        .groupBy(key)
-        .agg(F.expr("bit_or(unanimous) & ~bit_or(starts)").alias("open"))
-        .where("open != 0")
-        .join(tiles, key)
-        .withColumn("place", F.explode(places(F.lit(search.tile))))
-        .where(F.getbit("open", place) == 1)
-        .select(
-            "doc_id",
-            (F.col("tile") * search.tile + place).alias("start_word"),
-            F.unhex(F.md5(F.substring("tokens", 4 * place + 1, 4 * search.span))).alias("digest"),
+        shingles.withColumn("tile", _tiles_before(span, search))
+        .join(open_runs.hint("shuffle_hash"), TILE_KEY)
+        .groupBy(*TILE_KEY, "starts")
+        .agg(F.collect_list(F.struct(*fields)).alias("shared"))
+        .select(*TILE_KEY, "starts", *(f"shared.{name}" for name in fields))
+        .where(F.size("place") >= threshold * span)
+        .mapInArrow(
+            probe,
+            "doc_id long, tile int, starts long, column int, token long, holders long, "
+            "smallest int, room int",
         )
+        .withColumn("size", F.explode(F.sequence("smallest", "room")))
+        .drop("smallest", "room")
     )
 
 
-def _exact_repeats(runs: DataFrame, search: Search, work: Workspace) -> DataFrame:
-    end = F.col("start_word") + search.min_words
-    later = _after_first(runs, "digest", "start_word", work)
-    found = later.select("doc_id", "start_word", end, "source_doc_id", "source", F.lit(1.0))
-    return found.toDF(*PASSAGE_COLUMNS)
+def _tiles_before(reach: int, search: Search) -> Column:
+    """One row for each tile that has one of the ``reach`` places up to ``place``."""
+    place = F.col("place")
+    return F.explode(F.sequence(_tile_of(place - reach + 1, search), _tile_of(place, search)))
+
+
+def _search_on(
+    texts: DataFrame, open_runs: DataFrame, shingles: DataFrame, search: Search, work: Workspace
+) -> Iterator[DataFrame]:
+    """Verify the open runs against ever more holders, until each has passed or has met them all.
+
+    A run drops out once it passes, so a large family of variants is not compared pair by pair.
+    """
+    key = ["token", "size"]
+    probes = work.store(_probes(open_runs, shingles, search))
+    if probes.isEmpty():
+        return
+    sources = work.store(
+        shingles.join(work.store(probes.select(key).distinct()), key, "semi").select(
+            *key, "turn", "place", F.col("doc_id").alias("source_doc_id")
+        )
+    )
+    reached = sources.select("source_doc_id", _tiles_before(search.tile + search.span - 1, search))
+    tiles = work.store(_tiles(texts, probes.select(TILE_KEY).union(reached), search))
+    work.release(shingles)
+
+    low, high = 0, FIRST_BATCH
+    while not probes.isEmpty():
+        candidates = (
+            probes.join(sources.where(F.col("turn").between(low, high - 1)), key)
+            .where("source_doc_id <= doc_id")
+            .withColumn("source_start", F.col("place") - F.col("column"))
+            .groupBy(*TILE_KEY, "source_doc_id", "source_start")
+            .agg(F.bit_or("starts").alias("starts"))
+            .withColumn("source_tile", _tile_of(F.col("source_start"), search))
+        )
+        verified = work.store(_verify(candidates, tiles, search))
+        yield verified
+        passed = verified.groupBy(TILE_KEY).agg(F.bit_or("starts").alias("passed"))
+        probes = work.store(
+            probes.where(F.col("holders") > high)
+            .join(passed, TILE_KEY, "left")
+            .withColumn("starts", F.expr("starts & ~coalesce(passed, 0)"))
+            .where("starts != 0")
+            .drop("passed")
+        )
+        low, high = high, high * BATCH_GROWTH
 
 
 def _joined_up(parts: DataFrame) -> DataFrame:
