@@ -11,7 +11,7 @@ from itertools import pairwise
 import pytest
 
 from tests.llm.support import CLASHING, prose
-from welltally.llm.license_templates import HEADERS
+from welltally.llm.license_templates import HEADERS, default_templates
 from welltally.llm.licenses import scan_licenses
 
 
@@ -65,6 +65,30 @@ def test_rewrapped_headers_are_told_apart_and_other_files_have_no_licence(spark)
     assert found == {f"{name}.py": name for name in HEADERS} | {"none": None}
 
 
+def test_every_default_template_is_found_as_a_notice_in_an_ordinary_file(spark):
+    templates = default_templates(spark).collect()
+    files = [(f"{n}.txt", f"{prose(n, 40)}\n{row.text}\nend") for n, row in enumerate(templates)]
+    rows = scan_licenses(tree(spark, [*files, ("LICENSE", HEADERS["MIT"])])).collect()
+    found = {row.path: (row.license, row.cosine) for row in rows if row.license_path == row.path}
+    assert [found.get(path) for path, _ in files] == [(row.license, 1) for row in templates]
+
+
+def test_notices_are_sought_in_the_wording_of_the_given_templates(spark):
+    templates = [("closed", "Alle Rechte vorbehalten"), ("open", "Frei für jeden Zweck nutzbar")]
+    files = [
+        ("line", f"{prose(1, 30)}\n© ALLE Rechte vorbehalten!\r\n{prose(2, 30)}"),
+        ("wrapped", "# Frei\n# FÜR\n#\n# jeden\n# Zweck\n# nutzbar"),
+        ("talk", f"Alle {prose(3, 30)} Rechte"),
+    ]
+    table = spark.createDataFrame(templates, "license string, text string")
+    rows = scan_licenses(tree(spark, files), table).collect()
+    assert sorted(row[:3] for row in rows) == [
+        ("line", "closed", 1),
+        ("talk", None, None),
+        ("wrapped", "open", 1),
+    ]
+
+
 def test_cosines_are_those_of_the_tf_idf_vectors(spark):
     templates = {"open": "anyone may license and license again", "shut": "nobody may license this"}
     text = "Anyone may license, license and share this"

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+WORD_CHARACTERS = r"a-z0-9\p{L}\p{M}\p{N}"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop."""
@@ -21,7 +23,13 @@ def places(count: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits in lower case; none for a null text."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"[a-z0-9\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+
+
+def plain_lines(text: Column) -> Column:
+    """The text with only blanks and its line feeds between its :func:`plain_words`."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.regexp_replace(lowered, rf"[^ \n{WORD_CHARACTERS}]+", " ")
 
 
 def with_stretches(spans: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:

@@ -2,26 +2,26 @@
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors over words and word
 pairs. A passage is a whole licence file or, anywhere in any file, a line of legal wording or a
-block of such lines. Directories then inherit through joins on their ancestors' paths.
+block of such lines. A line is legal wording if the terms that it shares with some template weigh
+enough to reach the least cosine, so no line that could match goes unscored. Directories then
+inherit through joins on their ancestors' paths.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from welltally.llm.expressions import let, places, plain_words
+from welltally.llm.arrays import slices
+from welltally.llm.expressions import let, places, plain_lines, plain_words
 from welltally.llm.license_templates import default_templates
-from welltally.llm.workspace import Workspace, broadcast_if_small, keep
+from welltally.llm.license_wording import Wording
+from welltally.llm.workspace import Workspace, broadcast_if_small, keep, ship_code
 
 MIN_COSINE = 0.5
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*)?(\.(txt|md|rst|lesser))?$"
-# Parts of words that mark a line as legal wording.
-CUES = ("licen", "copyright", "rights", "permi", "warrant", "distribut", "software", "domain")
-# A block goes on across this many lines without a cue.
+# A block goes on across this many lines without legal wording.
 BLOCK_GAP = 2
 
 
@@ -40,9 +40,11 @@ def scan_licenses(
     """
     if templates is None:
         templates = default_templates(files.sparkSession)
+    templates = templates.select("license", "text").dropna().distinct()
     files = files.select("path", "text").where(F.col("path").isNotNull())
     with Workspace() as work:
-        matches = work.store(_best_matches(_passages(files), templates, min_cosine, work))
+        passages = _passages(files, _legal_lines(templates, min_cosine))
+        matches = work.store(_best_matches(passages, templates, min_cosine, work))
         paths = work.store(files.select("path").distinct().withColumn("directory", _directory()))
         inherited = work.store(_inherited(paths.select("directory").distinct(), matches, work))
         found = F.coalesce("own", "inherited")
@@ -58,35 +60,44 @@ def _directory() -> Column:
     return F.regexp_extract("path", "(?s)^(.*/)?", 0)
 
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: reduce(or_, map(lowered.contains, CUES)))
+def _legal_lines(templates: DataFrame, min_cosine: float) -> Column:
+    """The numbers of the lines of ``text`` that could reach ``min_cosine`` with a template."""
+    spark, plain = templates.sparkSession, plain_lines(F.col("text"))
+    ship_code(spark)
+    texts = pa.array([row[0] for row in templates.select(plain).collect()], pa.string())
+    wording = spark.sparkContext.broadcast(Wording.of(texts))
 
+    @F.arrow_udf("array<int>")
+    def legal(texts: pa.Array) -> pa.Array:
+        batches = slices([pa.record_batch({"text": texts})])
+        found = (wording.value.lines_within_reach(batch["text"], min_cosine) for batch in batches)
+        return pa.concat_arrays([lines.to_lists() for lines in found])
 
-def _passages(files: DataFrame) -> DataFrame:
-    def notices(lines: Column) -> Column:
-        def of_cues(cues: Column) -> Column:
-            def edges(side: int) -> Column:
-                def is_edge(line: Column, n: Column) -> Column:
-                    gap = F.abs(F.get(cues, n + side) - line) - 1
-                    return gap.isNull() | (gap > BLOCK_GAP)
+    return legal(plain)
 
-                return F.filter(cues, is_edge)
 
-            def block(first: Column, last: Column) -> Column:
-                return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+def _passages(files: DataFrame, legal_lines: Column) -> DataFrame:
+    text, legal = F.col("text"), F.col("legal")
 
-            singles = F.transform(cues, lambda line: lines[line])
-            return F.array_union(singles, F.zip_with(edges(-1), edges(1), block))
+    def edges(side: int) -> Column:
+        def is_edge(line: Column, n: Column) -> Column:
+            gap = F.abs(F.get(legal, n + side) - line) - 1
+            return gap.isNull() | (gap > BLOCK_GAP)
 
-        return let(F.filter(places(F.size(lines)), lambda line: _has_cue(lines[line])), of_cues)
+        return F.filter(legal, is_edge)
 
-    text, is_license_file = F.col("text"), F.col("path").rlike(LICENSE_FILE)
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+    def notices(lines: Column) -> Column:
+        def block(first: Column, last: Column) -> Column:
+            return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+
+        singles = F.transform(legal, lambda line: lines[line])
+        return F.array_union(singles, F.zip_with(edges(-1), edges(1), block))
+
+    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array(text)).otherwise(F.array())
     found = F.array_union(whole, let(F.split(text, "\n"), notices))
-    legal = files.where(is_license_file | _has_cue(text))
     # Passages are small but grow into many terms, so their partitions must not be merged by size.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    passages = legal.select("path", F.explode(found).alias("text"))
+    passages = files.withColumn("legal", legal_lines).select("path", F.explode(found).alias("text"))
     return passages.repartition(tasks, "path").distinct()
 
 
@@ -116,7 +127,6 @@ def _best_matches(
     passages: DataFrame, templates: DataFrame, min_cosine: float, work: Workspace
 ) -> DataFrame:
     """For each path with a match, the winning one as ``own``; smaller structs are better."""
-    templates = templates.select("license", "text").dropna().distinct()
     # Rarity is measured among the templates; a term that none of them has is the rarest.
     rarity = 1 + F.log((1 + templates.count()) / (1 + F.coalesce("count", F.lit(0))))
     terms = _term_frequencies(templates, "license", "template")
