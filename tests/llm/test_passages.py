@@ -123,6 +123,13 @@ def test_the_only_similar_source_is_found_among_many_holders_of_frequent_lines(s
     assert [row[:5] for row in rows] == [(301, 0, 50, 300, 0)]
 
 
+def test_short_passages_with_one_changed_word_are_not_lost_for_want_of_votes(spark):
+    originals = [prose(1000 + n, 50) for n in range(400)]
+    texts = [*originals, *(with_word(text, 25, "changed") for text in originals)]
+    rows = find_passages(documents(spark, texts)).collect()
+    assert sorted(row[:5] for row in rows) == [(400 + n, 0, 50, n, 0) for n in range(400)]
+
+
 def test_an_empty_table(spark):
     assert find_passages(documents(spark, [])).collect() == []
 

@@ -14,8 +14,8 @@ document's Cartesian tree is a compact window: it stands for all subsequences wi
    similar run has one of its rarest shingles, so it is laid beside the places of those, in growing
    batches, until one passes or none is left.
 
-Exact repeats are therefore always found. A near one needs the votes, which at the default settings
-it gets 96 times in 100 at the very threshold.
+Exact repeats are therefore always found. A near one needs a min-hash in common with its source,
+which at the default settings it lacks once in 4,096 times at the very threshold.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ class Search:
     threshold: float = MIN_SIMILARITY
     width: int = SHINGLE_WORDS
     hashes: int = 6
-    votes: int = 3
+    votes: int = 1
 
     def __post_init__(self) -> None:
         if not (1 <= self.votes <= self.hashes and 1 <= self.width < self.min_words):
