@@ -31,15 +31,29 @@ def labelled(spark, rows: list[tuple[str | None, str | None]]):
     return spark.createDataFrame(numbered, "doc_id long, lang string, text string")
 
 
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd你", max_size=40))
-def test_the_automaton_cuts_the_phrases_that_a_substring_search_finds(exemplar, text):
+def phrases_by_search(exemplar: str, text: str) -> int:
     phrases, rest = 0, text
     while rest:
         longest = max(n for n in range(len(rest) + 1) if rest[:n] in exemplar)
         phrases, rest = phrases + 1, rest[max(longest, 1) :]
+    return phrases
+
+
+@given(st.text("abc", min_size=1, max_size=40), st.text("abcd你", max_size=40))
+def test_the_automaton_cuts_the_phrases_that_a_substring_search_finds(exemplar, text):
+    phrases = phrases_by_search(exemplar, text)
     assert Parser.of(codes(exemplar)).count_phrases(codes(f"{text}\0\0")[:, None]) == [phrases]
 
 
+def test_the_rare_letters_of_a_large_alphabet_match_only_themselves():
+    rng = np.random.default_rng(0)
+    exemplar, noise = ("".join(map(chr, 0x4E00 + rng.integers(0, n, 3000))) for n in (400, 420))
+    texts = [exemplar[at : at + 20] + noise[at : at + 40] for at in range(0, 2000, 50)]
+    blocks = np.stack([codes(f"{text}\0") for text in texts], axis=1)
+    counted = Parser.of(codes(exemplar)).count_phrases(blocks)
+    assert counted.tolist() == [phrases_by_search(exemplar, text) for text in texts]
+
+
 def test_a_huge_alphabet_keeps_the_table_narrow():
     exemplar = np.arange(0x4E00, 0x5E00, dtype=np.uint32)
     parser = Parser.of(exemplar)

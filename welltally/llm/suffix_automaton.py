@@ -6,52 +6,71 @@ from typing import NamedTuple
 
 import numpy as np
 
-# In a large alphabet the rarer letters share a few columns, which bounds the table.
-OWN_COLUMNS = 48
-SHARED_COLUMNS = 16
+# Only the commonest letters get a column, which bounds the table for a large alphabet.
+OWN_COLUMNS = 64
+PADDING, UNKNOWN, FIRST_LETTER = range(3)
 
 
 class Parser(NamedTuple):
     """An automaton that cuts a text into the longest phrases that occur in the exemplar.
 
-    ``moves`` has a row for each state and a column for each letter, followed by one for unknown
-    letters and one for padding; ``columns`` maps code points to them. Where a phrase cannot go on,
-    the table leads to the state of a new one-letter phrase. Those states come before all others,
-    so they are easy to count.
+    ``letters`` gives each code point one of ``symbols`` numbers: padding, unknown, and then the
+    exemplar's letters from common to rare. ``moves`` has a row for each state and a column for the
+    lower numbers. The transitions on rarer letters are listed: ``rare_keys`` has ``state * symbols
+    + letter`` in order, and ``rare_moves`` the targets.
+
+    Where a phrase cannot go on, a new one begins in the state that has its letter's number. Those
+    states come before all others, so they are easy to count.
     """
 
-    columns: np.ndarray
+    letters: np.ndarray
+    symbols: int
     moves: np.ndarray
+    rare_keys: np.ndarray
+    rare_moves: np.ndarray
 
     @classmethod
     def of(cls, exemplar: np.ndarray) -> Parser:
         """The parser for a non-empty text given as code points."""
         alphabet, counts = np.unique(exemplar, return_counts=True)
         rank = np.argsort(np.argsort(-counts, kind="stable"))
-        known = np.where(rank < OWN_COLUMNS, rank, OWN_COLUMNS + rank % SHARED_COLUMNS)
-        unknown, root = known.max() + 1, known.max() + 2
-        columns = np.full(int(alphabet[-1]) + 2, unknown)
-        columns[alphabet], columns[0] = known, root
+        letters = np.full(int(alphabet[-1]) + 2, UNKNOWN)
+        letters[alphabet], letters[0] = FIRST_LETTER + rank, PADDING
+        symbols = FIRST_LETTER + len(alphabet)
+        width = min(symbols, FIRST_LETTER + OWN_COLUMNS)
 
-        edges = suffix_automaton(columns[exemplar].tolist())
-        states = [*(edges[edges[0][letter]] for letter in range(unknown)), {}, {}, *edges[1:]]
-        restarts = np.arange(root + 1, dtype=np.min_scalar_type(len(states)))
-        moves = np.tile(restarts, (len(states), 1))
+        edges = suffix_automaton(letters[exemplar].tolist())
+        restarts = (edges[edges[0][letter]] for letter in range(FIRST_LETTER, symbols))
+        states = [{}, {}, *restarts, *edges[1:]]
+        moves = np.tile(np.arange(width, dtype=np.min_scalar_type(len(states))), (len(states), 1))
+        # A key beyond all others gives every search a place to end.
+        rare = [(len(states) * symbols, 0)]
         for state, leaving in enumerate(states):
             for letter, target in leaving.items():
-                moves[state, letter] = root + target
-        return cls(columns, moves)
+                if letter < width:
+                    moves[state, letter] = symbols - 1 + target
+                else:
+                    rare.append((state * symbols + letter, symbols - 1 + target))
+        return cls(letters, symbols, moves, *np.array(sorted(rare), np.int64).T.copy())
 
     def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
         """The phrases in each column of a matrix of code points that zeros fill up."""
-        root = self.moves.shape[1] - 1
-        state, phrases = np.full(blocks.shape[1], root), np.zeros(blocks.shape[1], np.int32)
+        width = np.int64(self.moves.shape[1])
+        state, phrases = np.full(blocks.shape[1], PADDING), np.zeros(blocks.shape[1], np.int32)
         for codes in blocks:
-            letters = self.columns.take(codes, mode="clip")
-            state = self.moves.take(state * np.int64(root + 1) + letters)
-            phrases += state < root
+            letters = self.letters.take(codes, mode="clip")
+            before, state = state, self.moves.take(state * width + letters, mode="clip")
+            if width < self.symbols:
+                rare = np.flatnonzero(letters >= width)
+                state[rare] = self._follow_rare(before[rare], letters[rare])
+            phrases += (state < self.symbols) & (state != PADDING)
         return phrases
 
+    def _follow_rare(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        keys = states * np.int64(self.symbols) + letters
+        found = np.searchsorted(self.rare_keys, keys)
+        return np.where(self.rare_keys[found] == keys, self.rare_moves[found], letters)
+
 
 def suffix_automaton(letters: list[int]) -> list[dict[int, int]]:
     """Each state's transitions; paths from state 0 spell the substrings (Blumer et al., 1985)."""
