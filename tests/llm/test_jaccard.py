@@ -50,7 +50,7 @@ def rows_of(result) -> list[tuple]:
 
 
 def test_the_stored_documents(spark, archive):
-    expected = [row[:3] for row in all_pairs(stored_texts(archive))]
+    expected = all_pairs(stored_texts(archive))
     assert rows_of(near_duplicate_components(spark, archive)) == expected
 
 

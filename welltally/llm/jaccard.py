@@ -119,8 +119,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = MIN_SIMILARITY) ->
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, on five-word shingles at a similarity of 0.75."""
-    return jaccard_components(read_table(spark, data_dir, "documents"), count_links=False)
+    """Each document's group and number of near copies, on five-word shingles at 0.75."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
 
 
 def _reaches(shared: Column, limit: Fraction) -> Column:
