@@ -110,7 +110,9 @@ def _repair_gold(lake: Lakehouse, wells: DataFrame, repriced: list[int]) -> None
         unmoved = rest.where(is_repriced).select(*WELL_MONTH, *RUNNING_TOTALS)
         months = derive_kpis(sums.join(unmoved, list(WELL_MONTH)), prices, RUNNING_TOTALS)
         rest = rest.where(~is_repriced | F.col("mes").isNull()).unionByName(months)
-    store_kpis(lake, rest.unionByName(monthly_kpis(*map(affected.matching, days), prices)))
+    # The exact match may shuffle its rows, so it waits until the days have been summed.
+    redone = affected.matching(monthly_kpis(*map(affected.narrow, days), prices))
+    store_kpis(lake, rest.unionByName(redone))
 
 
 def withdraw_deliveries(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,6 +12,14 @@ from pyspark.sql import SparkSession
 # Feeds compress to a few bytes per row; at the default of 4 MiB millions of rows share a task.
 SMALL_SPLITS = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
 
+# Such a row takes over a hundred bytes in a sort, so a task that reads the default 128 MiB spills.
+# With several files open, a task writes its partitions without sorting its rows first.
+LIGHT_TASKS = {
+    "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+TABLE_WRITES = {**LIGHT_TASKS, "spark.sql.parquet.compression.codec": "zstd"}
+
 # Spark's default INT96 timestamps have no min/max statistics, so months could skip no file.
 TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -33,6 +43,9 @@ STARTUP_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_FILLING = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the library's defaults."""
@@ -52,10 +65,20 @@ def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """:func:`fill_in` for the ``with`` block only, so the owner's own output is not affected."""
-    keys = fill_in(spark, settings)
+    """:func:`fill_in` for the ``with`` block only, so the owner's own output is not affected.
+
+    Where the blocks of concurrent jobs overlap, a setting lasts until the last of them has ended.
+    """
+    with _FILLING:
+        made = fill_in(spark, settings)
+        keys = [key for key in settings if key in made or (spark, key) in _open_blocks]
+        _open_blocks.update((spark, key) for key in keys)
     try:
         yield
     finally:
-        for key in keys:
-            spark.conf.unset(key)
+        with _FILLING:
+            for key in keys:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

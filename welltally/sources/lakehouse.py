@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.errors import MissingInputError
+from welltally.session import TABLE_WRITES, filled_in
 from welltally.sources.files import FreshFolder, Location
-from welltally.sources.scratch import scratch_folder
+from welltally.sources.scratch import scratch_folder, write_parquet
 from welltally.sources.streams import file_stream
 
 PENDING_MARKER = "_PENDING"
@@ -172,12 +173,13 @@ class Lakehouse:
         """
         version = self._require(table).version + 1 if self.exists(table) else 0
         definition = _Definition(version, f"data_{version % 2}", dict(rows.dtypes))
-        rows.write.parquet((self.root / table.name / definition.folder).path, mode="overwrite")
+        write_parquet(rows, (self.root / table.name / definition.folder).path, "overwrite")
         self._define(table, definition)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to a partitioned table."""
-        self._write_partitions(table, table.partition.gather(rows), "append")
+    def append(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
+        """Add ``rows`` to a partitioned table; if ``gathered`` by partition, without a shuffle."""
+        place = table.partition.assign if gathered else table.partition.gather
+        self._write_partitions(table, place(rows), "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. After a stop, do it again."""
@@ -191,7 +193,7 @@ class Lakehouse:
         these ``values`` are replaced even if no row is left for them.
         """
         saved = FreshFolder(self.root / table.name / "rewrites", "rewrite")
-        rows.write.parquet(saved.path)
+        write_parquet(rows, saved.path)
         saved.publish(PENDING_MARKER, json.dumps(list(values)))
         self._apply_rewrite(table, saved)
         saved.discard()
@@ -220,7 +222,8 @@ class Lakehouse:
             .option(WRITE_ATTEMPT_OPTION, secrets.randbits(31))
         )
         try:
-            writer.parquet(self.data_folder(table).path, mode, partitionBy=column)
+            with filled_in(rows.sparkSession, TABLE_WRITES):
+                writer.parquet(self.data_folder(table).path, mode, partitionBy=column)
             if values := written.get["values"]:
                 added = " ".join(f"PARTITION ({column} = {_literal(str(v))})" for v in values)
                 self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {added}")

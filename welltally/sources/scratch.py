@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from welltally.errors import MissingInputError
+from welltally.session import TABLE_WRITES, filled_in
 from welltally.sources.files import FreshFolder, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,12 +34,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_parquet(rows: DataFrame, path: str, mode: str | None = None) -> None:
+    """Compute ``rows`` in tasks of bounded size and store them in the folder ``path``."""
+    with filled_in(rows.sparkSession, TABLE_WRITES):
+        rows.write.parquet(path, mode)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as a written table that lasts for the ``with`` block."""
     folder = scratch_folder(spark)
     try:
-        rows.write.parquet(folder.path)
+        write_parquet(rows, folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.discard()
