@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from contextlib import ExitStack
 
 import pytest
@@ -10,7 +11,8 @@ from tests.support import at, frame, rows_of, rows_shuffled, write_archive
 from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.withdrawal import withdraw_files
 from welltally.session import filled_in
-from welltally.sources.feeds import PRODUCTION
+from welltally.sources.feeds import COSTS, PRODUCTION
+from welltally.sources.landing import land_lines
 from welltally.streaming.silver import merge_into_silver
 from welltally.tables import KPIS
 
@@ -57,3 +59,10 @@ def test_a_setting_outlasts_the_first_of_two_overlapping_jobs(spark):
         first.close()
         assert spark.conf.get(key, None) == "lz4"
     assert spark.conf.get(key, None) is None
+
+
+def test_replayed_lines_land_compressed(spark, tmp_path):
+    land_lines(frame(spark, COSTS.raw_schema, month_of(COSTS)), str(tmp_path), COSTS)
+    files = [file.read_bytes() for file in tmp_path.glob("costs/part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    assert text.count(b"\n") == ROWS + len(files) and sum(map(len, files)) < len(text) / 4

@@ -18,6 +18,7 @@ from welltally.functions.csv_text import (
     split_lines,
     split_records,
 )
+from welltally.session import LIGHT_TASKS, filled_in
 from welltally.sources.feeds import BOOKKEEPING, LINEAGE, UPLOAD_SCHEMA, Feed
 from welltally.sources.files import Location
 from welltally.sources.streams import file_stream
@@ -31,6 +32,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Stored lines repeat their file's name and time, so even the fastest level saves most of the space.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Quoted fields may hold line breaks, so one task reads a whole file. Written files stay small.
 MAX_ROWS_PER_FILE = 200_000
 MIN_ROWS_PER_FILE = 10_000
@@ -63,20 +66,26 @@ def feed_folder(spark: SparkSession, source: Source, feed: Feed) -> Location:
 
 
 def land_lines(lines: DataFrame, source: Source, feed: Feed) -> None:
-    """Add stored ``lines`` to the feed's folder, in enough files for every core to ingest some."""
+    """Add stored ``lines`` to the feed's folder, in enough gzip files to keep every core busy."""
     files = FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
     rows_per_file = min(max(lines.count() // files, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-    write_feed_csv(lines, source, feed, "append", rows_per_file)
+    write_feed_csv(lines, source, feed, "append", rows_per_file, **GZIP)
 
 
 def write_feed_csv(
-    rows: DataFrame, source: Source, feed: Feed, mode: str, rows_per_file: int = MAX_ROWS_PER_FILE
+    rows: DataFrame,
+    source: Source,
+    feed: Feed,
+    mode: str,
+    rows_per_file: int = MAX_ROWS_PER_FILE,
+    **options: str,
 ) -> None:
     """Put ``rows`` into the feed's folder as CSV files, each with a header."""
     writer = rows.write.options(
-        **CSV_OPTIONS, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=rows_per_file
+        **CSV_OPTIONS, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=rows_per_file, **options
     )
-    writer.csv(feed_folder(rows.sparkSession, source, feed).path, mode=mode)
+    with filled_in(rows.sparkSession, LIGHT_TASKS):
+        writer.csv(feed_folder(rows.sparkSession, source, feed).path, mode=mode)
 
 
 def read_feed_csv(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
