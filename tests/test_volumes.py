@@ -6,15 +6,16 @@ import gzip
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows_of, rows_shuffled, write_archive
+from tests.support import at, files_of, frame, rows_of, rows_shuffled, write_archive
 from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.withdrawal import withdraw_files
 from welltally.session import filled_in
 from welltally.sources.feeds import COSTS, PRODUCTION
 from welltally.sources.landing import land_lines
 from welltally.streaming.silver import merge_into_silver
-from welltally.tables import KPIS
+from welltally.tables import KPIS, SILVER
 
 WELLS, DAYS = 40, 28
 ROWS = WELLS * DAYS
@@ -66,3 +67,20 @@ def test_replayed_lines_land_compressed(spark, tmp_path):
     files = [file.read_bytes() for file in tmp_path.glob("costs/part-*")]
     text = b"".join(map(gzip.decompress, files))
     assert text.count(b"\n") == ROWS + len(files) and sum(map(len, files)) < len(text) / 4
+
+
+def test_a_first_load_is_shuffled_once(spark, lake):
+    with rows_shuffled(spark) as stages:
+        merge(lake, PRODUCTION, month_of(PRODUCTION))
+    assert of_daily_rows(stages) == [ROWS] and lake.read(SILVER[PRODUCTION]).count() == ROWS
+
+
+def test_a_flood_is_reduced_where_it_is_and_a_wells_month_stays_in_one_file(spark, lake, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    flood = [("W0", "2025-01-01", str(n), "1", "1", "b.csv", at("2025-01")) for n in range(9000)]
+    with rows_shuffled(spark) as stages:
+        merge(lake, PRODUCTION, month_of(PRODUCTION) + flood)
+    stored = lake.read(SILVER[PRODUCTION])
+    assert of_daily_rows(stages) == [ROWS] and len(files_of(lake, SILVER[PRODUCTION])) > 1
+    assert sorted(rows_of(stored, "aceite_bbl")) == [(0.0,)] + [(10.0,)] * (ROWS - 1)
+    assert stored.select("pozo_id", F.input_file_name()).distinct().count() == WELLS

@@ -40,13 +40,14 @@ class KeyFilter:
         """Exactly the ``stored`` rows that have one of the keys."""
         return self.narrow(stored).join(self._keys.distinct(), self._same_key, "semi")
 
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle: the rows that surely have none of the keys, and the rest."""
+        return tuple(stored.join(self._words, self._passes, how) for how in ("anti", "semi"))
+
     def split_others(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The other rows: those that the filter tells apart, and the few for which a join must."""
-        doubtful = stored.join(self._words, self._passes, "semi")
-        return (
-            stored.join(self._words, self._passes, "anti"),
-            doubtful.join(self._keys.distinct(), self._same_key, "anti"),
-        )
+        clear, doubtful = self.split(stored)
+        return clear, doubtful.join(self._keys.distinct(), self._same_key, "anti")
 
     def others(self, stored: DataFrame) -> DataFrame:
         """Exactly the ``stored`` rows that have none of the keys."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ def upsert(
     changes: DataFrame,
     on_match: str = "new",
     within: Footprint | None = None,
+    gathered: bool = False,
 ) -> None:
     """Insert the keys that ``table`` lacks and update those it has. Null counts as a key value.
 
@@ -24,14 +27,17 @@ def upsert(
 
     Only the footprint of the changes is read; a caller who has one that they lie ``within`` saves
     computing them for it. New keys are appended. Changed rows go to the table's ``revisions`` if
-    it has those, and otherwise their partitions are rewritten.
+    it has those, and otherwise their partitions are rewritten. Of changes that come ``gathered``
+    by partition, only those whose key may be stored already are shuffled.
     """
     if not lake.exists(table):
-        write = lake.append if table.partition else lake.replace
+        write = partial(lake.append, gathered=gathered) if table.partition else lake.replace
         write(table, changes)
     elif table.partition is None:
         merged = _merge(changes, lake.read(table), table, on_match, "full")
         lake.replace(table, merged.select("merged.*"))
+    elif gathered:
+        _upsert_gathered(lake, table, changes, on_match, within)
     else:
         lake.finish_rewrites(table)
         stored = (within or Footprint(changes, table)).narrow(read_revised(lake, table))
@@ -70,6 +76,18 @@ def fold_revisions(lake: Lakehouse, table: Table) -> None:
         lake.replace(table.revisions, revised.limit(0))
 
 
+def _upsert_gathered(
+    lake: Lakehouse, table: Table, changes: DataFrame, on_match: str, within: Footprint | None
+) -> None:
+    lake.finish_rewrites(table)
+    with staged(lake.spark, table.partition.assign(changes)) as batch:
+        stored = (within or Footprint(batch, table)).narrow(read_revised(lake, table))
+        with staged(lake.spark, stored) as rivals:
+            unseen, doubtful = KeyFilter(rivals, table.keys).split(batch)
+            lake.append(table, unseen.select(*rivals.columns), gathered=True)
+            _apply(lake, table, _merge(doubtful, rivals, table, on_match, "left"))
+
+
 def _apply(lake: Lakehouse, table: Table, matched: DataFrame) -> None:
     counts, is_new = Observation(), F.col("is_new")
     differences = (

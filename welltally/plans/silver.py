@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from welltally.functions.calendar import month_start
 from welltally.functions.parsing import empty_to_null, parse_date, parse_number
 from welltally.operators.dedupe import first_delivery
 from welltally.operators.expectations import enforce
+from welltally.operators.placement import Placement
 from welltally.sources.archive import read_archive
 from welltally.sources.feeds import LINEAGE, Feed
 
@@ -36,9 +38,13 @@ def deliveries(lines: DataFrame, feed: Feed, added: Sequence[str] = ()) -> DataF
     return enforce(parse_lines(lines, feed, keep=[*LINEAGE, *added]), feed.bronze_rules)
 
 
-def clean(lines: DataFrame, feed: Feed, added: Sequence[str] = ()) -> DataFrame:
-    """The silver rows: the first delivery of each key."""
-    return first_delivery(deliveries(lines, feed, added), feed.keys, feed.measures, added)
+def clean(
+    lines: DataFrame, feed: Feed, added: Sequence[str] = (), placement: Placement | None = None
+) -> DataFrame:
+    """The silver rows: the first delivery of each key, in the tasks of a ``placement`` if given."""
+    rows = deliveries(lines, feed, added)
+    choose = partial(first_delivery, measures=feed.measures, added=added)
+    return placement.reduce(rows, choose) if placement else choose(rows, feed.keys)
 
 
 def own_fields(rows: DataFrame, feed: Feed, *carry: str) -> DataFrame:

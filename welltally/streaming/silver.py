@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from welltally.concurrency import run_together
 from welltally.operators.dedupe import delivery_order
-from welltally.operators.footprint import Footprint
+from welltally.operators.placement import Placement
 from welltally.operators.upsert import upsert
-from welltally.plans.silver import clean
+from welltally.plans.silver import clean, deliveries
 from welltally.quality_log import log_changes
 from welltally.sources.archive import stream_archive
 from welltally.sources.feeds import BOOKKEEPING, COSTS, PRICES, PRODUCTION, Feed
 from welltally.sources.lakehouse import Lakehouse
-from welltally.sources.scratch import staged
 from welltally.streaming.runner import drain, of_batch
 from welltally.tables import SILVER
 
@@ -34,25 +33,25 @@ def merge_into_silver(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: i
     """
     table, periods = SILVER[feed], None
     added = feed.added_columns(lines.columns)
-    arrivals = of_batch(clean(lines, feed, added), batch_id)
+    placement = Placement(deliveries(lines, feed), table)
+    arrivals = of_batch(clean(lines, feed, added, placement), batch_id)
     if lake.exists(table):
         lake.add_columns(table, [(name, "string") for name in added])
-        with staged(lake.spark, arrivals) as stored_arrivals:
-            periods = _merge_arrivals(lake, feed, stored_arrivals)
+        _merge_arrivals(lake, feed, arrivals)
+        periods = placement.periods
     else:
-        upsert(lake, table, arrivals)
+        upsert(lake, table, arrivals, gathered=True)
     log_changes(lake, table, feed.silver_rules, batch_id, periods)
     written = lake.read(table).where(F.col("batch_id") == batch_id)
     return written if periods is None else written.where(F.col("period").isin(periods))
 
 
-def _merge_arrivals(lake: Lakehouse, feed: Feed, arrivals: DataFrame) -> list[int]:
-    table, touched = SILVER[feed], Footprint(arrivals, SILVER[feed])
+def _merge_arrivals(lake: Lakehouse, feed: Feed, arrivals: DataFrame) -> None:
+    table = SILVER[feed]
     added = feed.added_columns(lake.read(table).columns)
     unsent = {name: F.lit(None).cast("string") for name in added if name not in arrivals.columns}
     new, old = (delivery_order(feed.measures, row, added) for row in ("new", "old"))
-    upsert(lake, table, arrivals.withColumns(unsent), f"if({new} < {old}, new, old)", touched)
-    return touched.partitions
+    upsert(lake, table, arrivals.withColumns(unsent), f"if({new} < {old}, new, old)", gathered=True)
 
 
 def update_silver(lake: Lakehouse, feed: Feed, lines: DataFrame) -> None:
