@@ -84,3 +84,12 @@ def test_a_flood_is_reduced_where_it_is_and_a_wells_month_stays_in_one_file(spar
     assert of_daily_rows(stages) == [ROWS] and len(files_of(lake, SILVER[PRODUCTION])) > 1
     assert sorted(rows_of(stored, "aceite_bbl")) == [(0.0,)] + [(10.0,)] * (ROWS - 1)
     assert stored.select("pozo_id", F.input_file_name()).distinct().count() == WELLS
+
+
+def test_the_new_keys_of_a_later_load_are_neither_joined_nor_gathered_again(spark, lake):
+    merge(lake, PRODUCTION, [("W0", "2025-01-01", "1", "1", "1", "b.csv", at("2025-03"))])
+    with rows_shuffled(spark) as stages:
+        merge(lake, PRODUCTION, month_of(PRODUCTION), batch_id=1)
+    # One shuffle chooses among the deliveries, and one builds the filter on their keys.
+    assert len([rows for rows in stages if rows > ROWS / 2]) == 2
+    assert rows_of(lake.read(SILVER[PRODUCTION]), "aceite_bbl") == [(10.0,)] * ROWS
