@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from contextlib import ExitStack
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from welltally.jobs.withdrawal import withdraw_files
 from welltally.session import filled_in
 from welltally.sources.feeds import COSTS, PRODUCTION
 from welltally.sources.landing import land_lines
+from welltally.streaming.margin import update_daily_margin
 from welltally.streaming.silver import merge_into_silver
-from welltally.tables import KPIS, SILVER
+from welltally.tables import DAILY_MARGIN, KPIS, SILVER
 
 WELLS, DAYS = 40, 28
 ROWS = WELLS * DAYS
@@ -93,3 +95,14 @@ def test_the_new_keys_of_a_later_load_are_neither_joined_nor_gathered_again(spar
     # One shuffle chooses among the deliveries, and one builds the filter on their keys.
     assert len([rows for rows in stages if rows > ROWS / 2]) == 2
     assert rows_of(lake.read(SILVER[PRODUCTION]), "aceite_bbl") == [(10.0,)] * ROWS
+
+
+def test_margins_are_matched_and_laid_out_in_one_shuffle(spark, lake):
+    for feed in (PRODUCTION, COSTS):
+        merge(lake, feed, month_of(feed))
+    prices = frame(spark, "fecha date, precio_usd_bbl double", [(date(2025, 1, 1), 70.0)])
+    with rows_shuffled(spark) as stages:
+        update_daily_margin(lake, prices)
+    # The other one builds the filter on the batch's keys.
+    assert len(of_daily_rows(stages)) == 2
+    assert rows_of(lake.read(DAILY_MARGIN), "margen_usd") == [(690.0,)] * ROWS

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltally.functions.calendar import month_start, period_of_instant
 from welltally.operators.footprint import Footprint
+from welltally.operators.placement import Placement
 from welltally.operators.upsert import upsert
 from welltally.plans.gold import monthly_prices, with_price
 from welltally.plans.silver import read_clean
@@ -19,13 +22,16 @@ from welltally.tables import DAILY_MARGIN, MARGIN_PRICES, SILVER, WELL_DAY
 SIDES = (SILVER[PRODUCTION], SILVER[COSTS])
 
 
-def daily_margins(production: DataFrame, costs: DataFrame, prices: DataFrame) -> DataFrame:
+def daily_margins(
+    production: DataFrame, costs: DataFrame, prices: DataFrame, placement: Placement | None = None
+) -> DataFrame:
     """The margin of each well-day that is in both silver tables, at its month's price."""
-    days = production.selectExpr(*WELL_DAY, "aceite_bbl", "landed_at AS oil_landed_at").join(
-        costs.selectExpr(*WELL_DAY, "opex_usd", "landed_at AS cost_landed_at"), list(WELL_DAY)
-    )
-    complete_at = F.greatest("oil_landed_at", "cost_landed_at")
-    return _priced(days.withColumn("complete_at", complete_at), prices)
+    readings = production.selectExpr(*WELL_DAY, "aceite_bbl", "landed_at AS complete_at")
+    spending = costs.selectExpr(*WELL_DAY, "opex_usd", "landed_at AS complete_at")
+    both = readings.unionByName(spending, allowMissingColumns=True)
+    rows = both.dropna(subset=WELL_DAY).withColumn("sides", F.lit(1))
+    days = placement.reduce(rows, _paired) if placement else _paired(rows, WELL_DAY)
+    return _priced(days.where(F.col("sides") == len(SIDES)), prices)
 
 
 def update_daily_margin(
@@ -41,7 +47,8 @@ def update_daily_margin(
     def match(changed: DataFrame, _batch_id: int) -> None:
         arrived = Footprint(changed, DAILY_MARGIN)
         production, costs = (arrived.narrow(lake.read(side)) for side in SIDES)
-        upsert(lake, DAILY_MARGIN, daily_margins(production, costs, prices), within=arrived)
+        margins = daily_margins(production, costs, prices, Placement(changed, DAILY_MARGIN))
+        upsert(lake, DAILY_MARGIN, margins, within=arrived, gathered=True)
 
     produced, spent = (
         lake.stream(side, files_per_batch).select(*WELL_DAY, "period") for side in SIDES
@@ -53,6 +60,12 @@ def update_daily_margin(
         lake.declare(DAILY_MARGIN, DAILY_MARGIN.partition.assign(margins).dtypes)
 
 
+def _paired(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A silver table has each key once, so the greatest measure is the only one."""
+    values = (F.max(name).alias(name) for name in ("aceite_bbl", "opex_usd", "complete_at"))
+    return rows.groupBy(*keys).agg(F.sum("sides").alias("sides"), *values)
+
+
 def _priced(days: DataFrame, prices: DataFrame) -> DataFrame:
     return with_price(days.withColumn("mes", month_start("fecha")), prices).selectExpr(
         *WELL_DAY,
