@@ -9,15 +9,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, files_of, frame, rows_of, rows_shuffled, write_archive
+from tests.support import at, drop_file, files_of, frame, rows_of, rows_shuffled, write_archive
 from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.withdrawal import withdraw_files
 from welltally.session import filled_in
 from welltally.sources.feeds import COSTS, PRODUCTION
 from welltally.sources.landing import land_lines
+from welltally.sources.streams import file_stream
 from welltally.streaming.margin import update_daily_margin
 from welltally.streaming.silver import merge_into_silver
-from welltally.tables import DAILY_MARGIN, KPIS, SILVER
+from welltally.streaming.timely import update_timely_production
+from welltally.tables import DAILY_MARGIN, KPIS, SILVER, TIMELY_PRODUCTION
 
 WELLS, DAYS = 40, 28
 ROWS = WELLS * DAYS
@@ -97,6 +99,16 @@ def test_the_new_keys_of_a_later_load_are_neither_joined_nor_gathered_again(spar
     assert rows_of(lake.read(SILVER[PRODUCTION]), "aceite_bbl") == [(10.0,)] * ROWS
 
 
+def test_lines_that_all_passed_the_watermark_are_not_searched_for_lost_ones(spark, lake, tmp_path):
+    lines = month_of(PRODUCTION) + month_of(PRODUCTION, "2025-06")
+    drop_file(tmp_path / "lines", PRODUCTION.raw_schema, lines)
+    stream = file_stream(spark, PRODUCTION.raw_schema).parquet(str(tmp_path / "lines"))
+    with rows_shuffled(spark) as stages:
+        update_timely_production(lake, stream)
+    assert of_daily_rows(stages) == [len(lines)] * 2
+    assert lake.read(TIMELY_PRODUCTION).count() == len(lines)
+
+
 def test_margins_are_matched_and_laid_out_in_one_shuffle(spark, lake):
     for feed in (PRODUCTION, COSTS):
         merge(lake, feed, month_of(feed))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from welltally.functions.calendar import day_start, utc_day
 from welltally.operators.dedupe import delivery_order, first_delivery
@@ -20,6 +21,7 @@ from welltally.streaming.runner import drain, of_batch
 from welltally.tables import TIMELY_PRODUCTION, UNTIMELY_PRODUCTION
 
 HORIZON_DAYS = 35
+LINES_READ = "timely_lines"
 
 
 def first_timely_readings(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -45,29 +47,62 @@ def update_timely_production(
 
     Their ``reason`` is ``untimely``, or ``behind_watermark`` for a timely line whose file was read
     so far out of landing order that its day had been forgotten. Only repeats are in neither table.
+    Finding the latter kind takes a join with the stored readings, which a batch is spared if this
+    run has seen the very same lines pass the watermark.
     """
-    timely = first_timely_readings(lines, horizon_days)
+    fingerprint = _fingerprint(lines)
+    timely = first_timely_readings(lines.observe(LINES_READ, *fingerprint), horizon_days)
 
     def keep(updates: DataFrame, _batch_id: int) -> None:
         # State moves on each time the batch is computed, so it is computed exactly once.
+        if not lake.exists(TIMELY_PRODUCTION):
+            upsert(lake, TIMELY_PRODUCTION, _in_session(lake.spark, updates))
+            return
         with staged(lake.spark, updates) as readings:
             if not readings.isEmpty():
                 upsert(lake, TIMELY_PRODUCTION, readings)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         rows = enforce(parse_beside_raw(batch, PRODUCTION), PRODUCTION.bronze_rules)
-        untimely = rows.where(~_is_timely(horizon_days)).selectExpr("raw.*", "'untimely' AS reason")
-        missed = _missed(lake, rows.where(_is_timely(horizon_days)), horizon_days)
-        aside = untimely.union(missed.selectExpr("raw.*", "'behind_watermark'"))
+        aside = rows.where(~_is_timely(horizon_days)).selectExpr("raw.*", "'untimely' AS reason")
+        if tuple(batch.agg(*fingerprint).first()) not in passed:
+            missed = _missed(lake, rows.where(_is_timely(horizon_days)), horizon_days)
+            aside = aside.union(missed.selectExpr("raw.*", "'behind_watermark'"))
         lake.replace_partitions(UNTIMELY_PRODUCTION, of_batch(aside, batch_id))
 
     with filled_in(lake.spark, STATE_ON_DISK):
-        drain(timely, lake, TIMELY_PRODUCTION, keep, output_mode="update")
+        passed = _passed_whole(drain(timely, lake, TIMELY_PRODUCTION, keep, output_mode="update"))
     lake.declare(TIMELY_PRODUCTION, TIMELY_PRODUCTION.partition.assign(timely).dtypes)
     lake.declare(UNTIMELY_PRODUCTION, of_batch(lines.withColumn("reason", F.lit(""))).dtypes)
     drain(lines, lake, UNTIMELY_PRODUCTION, set_aside)
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A stream with state turns adaptive execution off, without which months are not gathered."""
+    columns = (F.lit(None).cast(kind).alias(name) for name, kind in batch.dtypes)
+    return spark.range(0).select(*columns).union(batch)
+
+
+def _fingerprint(lines: DataFrame) -> list[Column]:
+    """Aggregates that tell one batch from another, whatever the order of their lines."""
+    fields = [f"`{name}`" for name in lines.columns]
+    return [
+        F.count("*").alias("lines"),
+        F.sum(F.hash(*fields)).alias("hash_sum"),
+        F.bit_xor(F.xxhash64(*fields)).alias("hash_bits"),
+    ]
+
+
+def _passed_whole(query: StreamingQuery) -> set[tuple]:
+    """The fingerprints of the query's recent batches of which the watermark dropped nothing."""
+    return {
+        tuple(batch.observedMetrics[LINES_READ])
+        for batch in query.recentProgress
+        if LINES_READ in batch.observedMetrics
+        and [state.numRowsDroppedByWatermark for state in batch.stateOperators] == [0]
+    }
+
+
 def _missed(lake: Lakehouse, readings: DataFrame, horizon_days: int) -> DataFrame:
     """The timely ``readings`` of forgotten days that no stored reading precedes or equals."""
     stored = lake.read(TIMELY_PRODUCTION)
