@@ -14,12 +14,13 @@ from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.withdrawal import withdraw_files
 from welltally.session import filled_in
 from welltally.sources.feeds import COSTS, PRODUCTION
-from welltally.sources.landing import land_lines
+from welltally.sources.landing import land_lines, write_feed_csv
 from welltally.sources.streams import file_stream
 from welltally.streaming.margin import update_daily_margin
+from welltally.streaming.runner import drain
 from welltally.streaming.silver import merge_into_silver
 from welltally.streaming.timely import update_timely_production
-from welltally.tables import DAILY_MARGIN, KPIS, SILVER, TIMELY_PRODUCTION
+from welltally.tables import BRONZE, DAILY_MARGIN, KPIS, SILVER, TIMELY_PRODUCTION
 
 WELLS, DAYS = 40, 28
 ROWS = WELLS * DAYS
@@ -118,3 +119,29 @@ def test_margins_are_matched_and_laid_out_in_one_shuffle(spark, lake):
     # The other one builds the filter on the batch's keys.
     assert len(of_daily_rows(stages)) == 2
     assert rows_of(lake.read(DAILY_MARGIN), "margen_usd") == [(690.0,)] * ROWS
+
+
+@pytest.mark.parametrize("sink", ["table", "partitions", "csv", "stream"])
+def test_a_task_reads_a_bounded_share_of_many_files(spark, lake, tmp_path, settings, sink):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    folder, table = str(tmp_path / "input"), BRONZE[COSTS]
+    megabytes = spark.range(0, 36, numPartitions=3).selectExpr("rpad(id, 1000000, 'x') AS text")
+    megabytes.write.parquet(folder, compression="none")
+    rows = spark.read.parquet(folder).selectExpr("length(text) AS size", "0L AS batch_id")
+    if sink == "table":
+        lake.replace(KPIS, rows)
+        tasks = files_of(lake, KPIS)
+    elif sink == "partitions":
+        lake.replace_partitions(table, rows)
+        tasks = files_of(lake, table)
+    elif sink == "csv":
+        write_feed_csv(rows, str(tmp_path), COSTS, "append")
+        tasks = list(tmp_path.glob("costs/*.csv"))
+    else:
+        tasks = []
+
+        def note_tasks(batch, _batch_id: int) -> None:
+            tasks.extend(batch.select(F.spark_partition_id()).distinct().collect())
+
+        drain(file_stream(spark, "text string").parquet(folder), lake, table, note_tasks)
+    assert len(tasks) == 3 and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None

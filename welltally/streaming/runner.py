@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from welltally.session import LIGHT_TASKS, filled_in
 from welltally.sources.lakehouse import Lakehouse, Table
 
 # PySpark sets up its callback channel on first use, and not in a thread-safe way.
@@ -29,13 +30,14 @@ def drain(
     """
     with _FIRST_USE:
         writer = stream.writeStream.foreachBatch(on_batch)
-    query = writer.trigger(availableNow=True).start(
-        outputMode=output_mode, checkpointLocation=lake.checkpoint_path(table)
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with filled_in(lake.spark, LIGHT_TASKS):
+        query = writer.trigger(availableNow=True).start(
+            outputMode=output_mode, checkpointLocation=lake.checkpoint_path(table)
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return query
 
 
