@@ -18,7 +18,14 @@ from tests.llm.support import (
 )
 from welltally.llm.arrays import Ragged
 from welltally.llm.compact_windows import compact_windows, sliding_jaccard
-from welltally.llm.passages import Search, find_passages, near_duplicate_passages, remove_passages
+from welltally.llm.passages import (
+    Search,
+    _alignments,
+    _meetings,
+    find_passages,
+    near_duplicate_passages,
+    remove_passages,
+)
 
 SPAN = 46
 
@@ -130,6 +137,27 @@ def test_short_passages_with_one_changed_word_are_not_lost_for_want_of_votes(spa
     assert sorted(row[:5] for row in rows) == [(400 + n, 0, 50, n, 0) for n in range(400)]
 
 
+def test_repetitive_tiles_meet_in_one_row_and_lose_no_alignment(spark):
+    probes = spark.range(300).selectExpr(
+        "9L AS doc_id",
+        "0 AS tile",
+        "7L AS token",
+        "int(id % 30) AS column",
+        "int(id div 30) AS room",
+        "shiftleft(1L, int(id div 30)) AS starts",
+    )
+    sources = spark.range(80).selectExpr(
+        "7L AS token",
+        "if(id < 40, 8, 10) AS size",
+        "id div 40 AS source_doc_id",
+        "int(id) AS place",
+    )
+    assert _meetings(probes, sources, Search()).count() == 1
+    found = _alignments(probes, sources, Search())
+    rows = found.select("source_doc_id", "source_start", "starts").collect()
+    assert sorted(map(tuple, rows)) == [(0, start, 0b11 << 8) for start in range(-29, 40)]
+
+
 def test_an_empty_table(spark):
     assert find_passages(documents(spark, [])).collect() == []
 

@@ -28,8 +28,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from welltally.llm.arrays import Ragged, run_starts, slices
+from welltally.llm.arrays import Ragged, ranges, run_starts, slices
 from welltally.llm.compact_windows import (
     compact_windows,
     first_occurrences,
@@ -46,6 +47,7 @@ from welltally.llm.corpus import (
     read_table,
 )
 from welltally.llm.expressions import let, places, with_stretches
+from welltally.llm.repeats import BLOCK_SCHEMA, Repeats, by_bucket, count_buckets
 from welltally.llm.shingles import mix, shingle_hashes
 from welltally.llm.workspace import Workspace, keep, ship_code
 
@@ -58,11 +60,22 @@ PASSAGE_COLUMNS = (
     "similarity",
 )
 TILE_KEY = ["doc_id", "tile"]
+# A row holds either a block of windows or an echo.
+SCANNED = pa.schema(
+    {"bucket": pa.int32(), "records": pa.binary(), "doc_id": pa.int64()}
+    | dict.fromkeys(("left", "centre", "right"), pa.int32())
+)
+PROBES = pa.schema(
+    dict.fromkeys(("doc_id", "starts", "token", "holders"), pa.int64())
+    | dict.fromkeys(("tile", "column", "room"), pa.int32())
+)
 # How many places of a shingle an open run meets at first, and by what factor that grows.
 FIRST_BATCH = 4
 BATCH_GROWTH = 32
 # Tokens of open runs that a task ranks at once.
 HELD_TOKENS = 500_000
+# Pairs of a tile and a source that a task aligns at once.
+HELD_PAIRS = 256
 
 
 @dataclass(frozen=True)
@@ -100,10 +113,13 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     ship_code(docs.sparkSession)
     texts = document_texts(docs)
+    buckets = count_buckets(texts)
     with Workspace() as work:
-        scanned = work.store(_scan(texts, search))
-        echoes = work.store(_echoes(scanned.where("signature IS NULL"), search))
-        repeated = _repeated(scanned.where("signature IS NOT NULL"), work)
+        signatures = Repeats(buckets, fields=("hash_no", "left", "right"))
+        scanned = work.store(_scan(texts, signatures, search))
+        echoes = work.store(_echoes(scanned.where("bucket IS NULL"), search))
+        blocks = scanned.where("bucket IS NOT NULL").select("bucket", "records")
+        repeated = signatures.find(blocks, work)
         work.release(scanned)
         windows = _tiled(repeated, search)
         candidates = work.store(_interval_join(windows.where("later"), search))
@@ -117,8 +133,9 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
         open_runs = work.store(_without(candidates, verified, "starts"))
         holders = work.store(_without(_holders(windows, open_runs, work), verified, "copies"))
         work.release(repeated)
-        shingles = _shared_shingles(texts, holders, search, work)
-        found = [echoes, verified, *_search_on(texts, open_runs, shingles, search, work)]
+        shingles = _shared_shingles(texts, holders, buckets, search, work)
+        probes = work.store(_probes(open_runs, shingles, buckets, search))
+        found = [echoes, verified, *_search_on(texts, probes, shingles, search, work)]
         parts = (part.select(*PASSAGE_COLUMNS) for part in found)
         return keep(_joined_up(reduce(DataFrame.union, parts)))
 
@@ -145,19 +162,18 @@ def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_passages(read_table(spark, data_dir, "documents"))
 
 
-def _scan(texts: DataFrame, search: Search) -> DataFrame:
-    """The compact windows under every hash, and rows without a signature for the echoes.
+def _scan(texts: DataFrame, signatures: Repeats, search: Search) -> DataFrame:
+    """Blocks of the compact windows under every hash, and rows without a bucket for the echoes.
 
     An echo is a stretch of starts, ``left..right``, whose runs its own document had before, from
     ``centre`` on. It needs no windows, of which periodic text would have one in every period.
     """
 
-    def rows(doc_id: np.ndarray, signature: pa.Array, hash_no: int, *bounds) -> pa.RecordBatch:
-        numbers = (np.full(len(doc_id), hash_no), *bounds)
-        columns = [signature, doc_id, *(column.astype(np.int32) for column in numbers)]
-        return pa.record_batch(columns, [field.split()[0] for field in schema.split(",")])
+    def padded(rows: pa.RecordBatch) -> pa.RecordBatch:
+        columns = {field.name: pa.nulls(len(rows), field.type) for field in SCANNED}
+        return pa.record_batch(columns | dict(zip(rows.schema.names, rows.columns)))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch], echoes: list) -> Iterator[np.ndarray]:
         seeds = mix(np.arange(1, search.hashes + 1, dtype=np.uint64))
         for batch in slices(batches):
             doc_ids = batch["doc_id"].to_numpy()
@@ -167,7 +183,8 @@ def _scan(texts: DataFrame, search: Search) -> DataFrame:
             opens, closes = np.flatnonzero(np.diff(np.r_[True, fresh, True])).reshape(-1, 2).T
             row = np.searchsorted(tokens.offsets, opens, "right") - 1
             bounds = np.stack([opens, first[opens], closes - 1]) - tokens.offsets[row]
-            yield rows(doc_ids[row], pa.nulls(len(row), pa.int64()), 0, *bounds)
+            columns = [doc_ids[row], *bounds.astype(np.int32)]
+            echoes.append(pa.record_batch(columns, ["doc_id", "left", "centre", "right"]))
 
             fresh_before = np.concatenate([[0], np.cumsum(fresh)])
             for hash_no, seed in enumerate(seeds):
@@ -177,12 +194,22 @@ def _scan(texts: DataFrame, search: Search) -> DataFrame:
                 low = base + np.maximum(left, centre - search.span + 1)
                 high = base + np.minimum(centre, right - search.span + 1)
                 needed = fresh_before[high + 1] > fresh_before[low]
-                signature = pa.array(hashes.values[(base + centre)[needed]].view(np.int64))
-                bounds = np.stack([left, centre, right])[:, needed]
-                yield rows(doc_ids[row[needed]], signature, hash_no, *bounds)
+                yield signatures.records(
+                    hashes.values[(base + centre)[needed]],
+                    doc_id=doc_ids[row[needed]],
+                    place=centre[needed],
+                    hash_no=hash_no,
+                    left=left[needed],
+                    right=right[needed],
+                )
 
-    schema = "signature long, doc_id long, hash_no int, left int, centre int, right int"
-    return texts.mapInArrow(scan, schema)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        echoes = []
+        for blocks in signatures.pack(windows(batches, echoes)):
+            yield from map(padded, [blocks, *echoes])
+            echoes.clear()
+
+    return texts.mapInArrow(scan, from_arrow_schema(SCANNED))
 
 
 def _echoes(rows: DataFrame, search: Search) -> DataFrame:
@@ -190,23 +217,14 @@ def _echoes(rows: DataFrame, search: Search) -> DataFrame:
     return rows.select("doc_id", "left", end, "doc_id", "centre", F.lit(1.0)).toDF(*PASSAGE_COLUMNS)
 
 
-def _repeated(windows: DataFrame, work: Workspace) -> DataFrame:
-    """The windows whose signature occurs more than once, and where it does so first."""
-    source = F.struct(F.col("doc_id").alias("source_doc_id"), F.col("centre").alias("source"))
-    firsts = work.store(
-        windows.groupBy("signature")
-        .agg(F.min(source).alias("first"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .select("signature", "first.*")
-    )
-    return work.store(windows.join(firsts.hint("shuffle_hash"), "signature"))
-
-
 def _tiled(repeated: DataFrame, search: Search) -> DataFrame:
     """For each tile that a repeated window reaches, the ``starts`` of its runs as a bit mask."""
     tile = search.tile
+    own = {"token": "signature", "place": "centre"}
+    first = {"first_doc_id": "source_doc_id", "first_place": "source"}
     return (
-        repeated.withColumn("low", F.expr(f"greatest(left, centre - {search.span - 1})"))
+        repeated.withColumnsRenamed(own | first)
+        .withColumn("low", F.expr(f"greatest(left, centre - {search.span - 1})"))
         .withColumn("high", F.expr(f"least(centre, right - {search.span - 1})"))
         .withColumn("tile", F.expr(f"explode(sequence(int(low div {tile}), int(high div {tile})))"))
         .selectExpr(
@@ -378,7 +396,7 @@ def _holders(windows: DataFrame, open_runs: DataFrame, work: Workspace) -> DataF
 
 
 def _shared_shingles(
-    texts: DataFrame, runs: DataFrame, search: Search, work: Workspace
+    texts: DataFrame, runs: DataFrame, buckets: int, search: Search, work: Workspace
 ) -> DataFrame:
     """Each ``place`` in these runs whose ``token`` has several such places, its ``holders``.
 
@@ -386,8 +404,9 @@ def _shared_shingles(
     token's least size. ``since`` is the token's first place, or -1 if an earlier document has it.
     ``turn`` spreads a token's places over the numbers below ``holders``, with the first at 0.
     """
+    repeats = Repeats(buckets, fields=("size",), least=("size",))
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         bits = 1 << np.arange(search.tile)
         for batch in slices(batches):
             tokens = shingle_hashes(batch["text"], search.width)
@@ -396,45 +415,33 @@ def _shared_shingles(
             starts = (tokens.offsets[tiles.owners] + search.tile * tiles.values)[tile] + bit
             held, size = smallest_runs(tokens.values.astype("<u4"), starts, search.span)
             row = tokens.owners[held]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].to_numpy()[row],
-                    "place": (held - tokens.offsets[row]).astype(np.int32),
-                    "token": tokens.values[held].view(np.int64),
-                    "size": size.astype(np.int32),
-                }
+            yield repeats.records(
+                tokens.values[held],
+                doc_id=batch["doc_id"].to_numpy()[row],
+                place=held - tokens.offsets[row],
+                size=size,
             )
 
     tiles = runs.groupBy("doc_id").agg(F.collect_list(F.struct("tile", "starts")).alias("tiles"))
-    shingles = work.store(
+    blocks = (
         texts.join(tiles.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "text", "tiles.tile", "tiles.starts")
-        .mapInArrow(listed, "doc_id long, place int, token long, size int")
+        .mapInArrow(lambda batches: repeats.pack(listed(batches)), BLOCK_SCHEMA)
     )
-    tokens = work.store(
-        shingles.groupBy("token")
-        .agg(
-            F.count("*").alias("holders"),
-            F.min("size").alias("smallest"),
-            F.min(F.struct("doc_id", "place")).alias("first"),
-        )
-        .where("holders > 1")
-    )
-    since = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.place")).otherwise(-1)
+    repeated = repeats.find(blocks, work)
+    since = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("first_place")).otherwise(-1)
     # One draw for a whole document makes neighbouring tokens offer the same sources.
     drawn = F.expr("shiftright(shiftrightunsigned(xxhash64(doc_id), 40) * holders, 24)")
-    shared = work.store(
-        shingles.join(tokens.hint("shuffle_hash"), "token")
+    shared = (
+        repeated.withColumnRenamed("least_size", "smallest")
         .withColumn("since", since)
         .withColumn("turn", F.when(F.col("since") == F.col("place"), 0).otherwise(drawn))
-        .drop("first")
     )
-    work.release(shingles, tokens)
-    return shared
+    return work.view(shared, repeated)
 
 
-def _probes(open_runs: DataFrame, shingles: DataFrame, search: Search) -> DataFrame:
-    """The rarest tokens of the open runs, for each ``size`` that a source with them may have.
+def _probes(open_runs: DataFrame, shingles: DataFrame, buckets: int, search: Search) -> DataFrame:
+    """The rarest tokens of the open runs; a source with one has a ``size`` of at most ``room``.
 
     A source of ``size`` distinct tokens that lacks the ``rank`` rarest of a run's ``count`` has a
     similarity of at most ``(count - rank) / (size + rank)``, so no similar source is left out.
@@ -477,31 +484,36 @@ def _probes(open_runs: DataFrame, shingles: DataFrame, search: Search) -> DataFr
                 "column": column.astype(np.int32),
                 "token": token[cells],
                 "holders": holders[cells],
-                "smallest": smallest[cells].astype(np.int32),
                 "room": room.astype(np.int32),
-            }
+            },
+            schema=PROBES,
         )
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, HELD_TOKENS // (search.tile * span))
-        for batch in batches:
-            yield from (rarest(batch.slice(at, step)) for at in range(0, len(batch), step))
-
-    return (
-        shingles.withColumn("tile", _tiles_before(span, search))
-        .join(open_runs.hint("shuffle_hash"), TILE_KEY)
-        .groupBy(*TILE_KEY, "starts")
-        .agg(F.collect_list(F.struct(*fields)).alias("shared"))
-        .select(*TILE_KEY, "starts", *(f"shared.{name}" for name in fields))
-        .where(F.size("place") >= threshold * span)
-        .mapInArrow(
-            probe,
-            "doc_id long, tile int, starts long, column int, token long, holders long, "
-            "smallest int, room int",
-        )
-        .withColumn("size", F.explode(F.sequence("smallest", "room")))
-        .drop("smallest", "room")
+    def probe(runs: pa.Table, shared: pa.Table) -> pa.Table:
+        if not (len(runs) and len(shared)):
+            return PROBES.empty_table()
+        own = {name: runs[name].to_numpy() for name in (*TILE_KEY, "starts")}
+        held = {name: shared[name].to_numpy() for name in ("doc_id", *fields)}
+        doc_ids = pa.array(np.concatenate([own["doc_id"], held["doc_id"]]))
+        doc = doc_ids.dictionary_encode().indices.to_numpy().astype(np.int64) << 32
+        base, at = doc[: len(runs)] + own["tile"] * search.tile, doc[len(runs) :] + held["place"]
+        order = np.argsort(at)
+        low, high = np.searchsorted(at[order], [base, base + length])
+        hopeful = np.flatnonzero(high - low >= threshold * span)
+        step, found = max(1, HELD_TOKENS // (search.tile * span)), []
+        for rows in (hopeful[first : first + step] for first in range(0, len(hopeful), step)):
+            counts = high[rows] - low[rows]
+            within = order[ranges(low[rows], counts)]
+            lists = {n: Ragged.of_lengths(held[n][within], counts).to_lists() for n in fields}
+            found.append(rarest(pa.record_batch({name: own[name][rows] for name in own} | lists)))
+        return pa.Table.from_batches(found, PROBES)
+
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")
+    runs, shared = (
+        by_bucket(rows.withColumn("bucket", bucket), buckets)
+        for rows in (open_runs, shingles.select("doc_id", *fields))
     )
+    return runs.cogroup(shared).applyInArrow(probe, from_arrow_schema(PROBES))
 
 
 def _tiles_before(reach: int, search: Search) -> Column:
@@ -510,21 +522,82 @@ def _tiles_before(reach: int, search: Search) -> Column:
     return F.explode(F.sequence(_tile_of(place - reach + 1, search), _tile_of(place, search)))
 
 
+def _meetings(probes: DataFrame, sources: DataFrame, search: Search) -> DataFrame:
+    """For each token that a tile has in common with a source's tile, its places on either side.
+
+    Sizes are matched first, so that a probe never goes through sources that are too large.
+    """
+    key = ["token", "size"]
+    asked = (
+        probes.join(sources.select(key).distinct().hint("shuffle_hash"), "token")
+        .where("size <= room")
+        .groupBy(*key, *TILE_KEY, "column")
+        .agg(F.bit_or("starts").alias("starts"))
+        .groupBy(*key, *TILE_KEY)
+        .agg(F.collect_list(F.struct("column", "starts")).alias("asked"))
+    )
+    offered = sources.groupBy(*key, "source_doc_id", _tile_of(F.col("place"), search)).agg(
+        F.collect_list("place").alias("place")
+    )
+    meeting = F.struct("asked.column", "asked.starts", "place").alias("meeting")
+    met = asked.join(offered, key).where("source_doc_id <= doc_id")
+    return met.select(*TILE_KEY, "source_doc_id", meeting)
+
+
+def _alignments(probes: DataFrame, sources: DataFrame, search: Search) -> DataFrame:
+    """Each way to lay a tile beside a source at a probed token, with the ``starts`` that ask.
+
+    Repetitive text has a token in many places on both sides, whose pairs give the same few
+    alignments again and again. So whole tiles are joined, and only distinct alignments become rows.
+    """
+    pair, length = [*TILE_KEY, "source_doc_id"], search.tile + search.span - 1
+
+    def distinct(batch: pa.RecordBatch) -> pa.RecordBatch:
+        column, starts, place = map(Ragged.of_lists, batch["meetings"].flatten().flatten())
+        row = np.repeat(np.arange(len(batch)), batch["meetings"].value_lengths().to_numpy())
+        offered = place.take(column.owners)
+        asked = offered.owners
+        keys = ((row[column.owners] << 32) + length - column.values)[asked] + offered.values
+        order = np.argsort(keys)
+        opens = np.flatnonzero(run_starts(keys[order]))
+        row, shift = np.divmod(keys[order[opens]], 1 << 32)
+        return pa.record_batch(
+            {
+                **{name: batch[name].take(row) for name in pair},
+                "source_start": (shift - length).astype(np.int32),
+                "starts": np.bitwise_or.reduceat(starts.values[asked[order]], opens),
+            }
+        )
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), HELD_PAIRS):
+                yield distinct(batch.slice(first, HELD_PAIRS))
+
+    schema = "doc_id long, tile int, source_doc_id long, source_start int, starts long"
+    return (
+        _meetings(probes, sources, search)
+        .groupBy(pair)
+        .agg(F.collect_list("meeting").alias("meetings"))
+        .mapInArrow(align, schema)
+        .withColumn("source_tile", _tile_of(F.col("source_start"), search))
+    )
+
+
 def _search_on(
-    texts: DataFrame, open_runs: DataFrame, shingles: DataFrame, search: Search, work: Workspace
+    texts: DataFrame, probes: DataFrame, shingles: DataFrame, search: Search, work: Workspace
 ) -> Iterator[DataFrame]:
     """Verify the open runs against ever more holders, until each has passed or has met them all.
 
     A run drops out once it passes, so a large family of variants is not compared pair by pair.
     """
-    key = ["token", "size"]
-    probes = work.store(_probes(open_runs, shingles, search))
     if probes.isEmpty():
         return
+    wanted = work.store(probes.groupBy("token").agg(F.max("room").alias("room")))
     sources = work.store(
-        shingles.join(work.store(probes.select(key).distinct()), key, "semi").select(
-            *key, "turn", "place", F.col("doc_id").alias("source_doc_id")
-        )
+        shingles.join(wanted.hint("shuffle_hash"), "token")
+        .where("size <= room")
+        .select("token", "size", "turn", "place", F.col("doc_id").alias("source_doc_id"))
     )
     reached = sources.select("source_doc_id", _tiles_before(search.tile + search.span - 1, search))
     tiles = work.store(_tiles(texts, probes.select(TILE_KEY).union(reached), search))
@@ -532,15 +605,8 @@ def _search_on(
 
     low, high = 0, FIRST_BATCH
     while not probes.isEmpty():
-        candidates = (
-            probes.join(sources.where(F.col("turn").between(low, high - 1)), key)
-            .where("source_doc_id <= doc_id")
-            .withColumn("source_start", F.col("place") - F.col("column"))
-            .groupBy(*TILE_KEY, "source_doc_id", "source_start")
-            .agg(F.bit_or("starts").alias("starts"))
-            .withColumn("source_tile", _tile_of(F.col("source_start"), search))
-        )
-        verified = work.store(_verify(candidates, tiles, search))
+        batch = sources.where(F.col("turn").between(low, high - 1))
+        verified = work.store(_verify(_alignments(probes, batch, search), tiles, search))
         yield verified
         passed = verified.groupBy(TILE_KEY).agg(F.bit_or("starts").alias("passed"))
         probes = work.store(
