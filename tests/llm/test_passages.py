@@ -16,6 +16,7 @@ from tests.llm.support import (
     shingles_of,
     stored_texts,
 )
+from tests.support import rows_shuffled
 from welltally.llm.arrays import Ragged
 from welltally.llm.compact_windows import compact_windows, sliding_jaccard
 from welltally.llm.passages import (
@@ -158,6 +159,20 @@ def test_repetitive_tiles_meet_in_one_row_and_lose_no_alignment(spark):
     assert sorted(map(tuple, rows)) == [(0, start, 0b11 << 8) for start in range(-29, 40)]
 
 
+def test_copies_keep_their_own_echoes_and_their_windows_are_not_shuffled_as_rows(spark):
+    originals = [prose(2000 + n, 5000) for n in range(4)]
+    texts = [*originals, *originals, *(f"word{n} " * 80 for n in range(40))]
+    search = Search(hashes=12)
+    with rows_shuffled(spark) as stages:
+        rows = find_passages(documents(spark, texts).coalesce(1), search).collect()
+    assert sorted(row[:5] for row in rows) == [
+        *((4 + n, 0, 5000, n, 0) for n in range(4)),
+        *((doc, 1, 80, doc, 0) for doc in range(8, 48)),
+    ]
+    # A tile has about three windows under each hash.
+    assert max(stages) < 3 * (8 * 5000 // search.tile)
+
+
 def test_an_empty_table(spark):
     assert find_passages(documents(spark, [])).collect() == []
 
@@ -176,6 +191,22 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(rows, span):
     assert list(zip(*compact_windows(hashes, span))) == expected
 
 
+@given(st.lists(st.lists(st.integers(0, 6), max_size=25), max_size=4), st.integers(2, 6))
+def test_trimmed_windows_keep_all_their_runs(rows, span):
+    hashes = Ragged.of_lengths(np.array(sum(rows, []), np.uint64) << 32, list(map(len, rows)))
+    assert list(zip(*compact_windows(hashes, span, trimmed=True))) == [
+        (row, max(left, centre - span + 1), centre, min(right, centre + span - 1))
+        for row, left, centre, right in zip(*compact_windows(hashes, span))
+    ]
+
+
+@given(st.dictionaries(st.integers(0, 11), st.integers(0, 40)), st.integers(1, 8))
+def test_similarities_of_edited_runs_without_repeats_are_those_of_the_sets(edits, span):
+    one, other = list(range(12)), [edits.get(at, at) for at in range(12)]
+    expected = [jaccard(one[at : at + span], other[at : at + span]) for at in range(13 - span)]
+    assert sliding_jaccard(*np.array([[one], [other]], np.uint32), span).tolist() == [expected]
+
+
 @given(st.integers(0, 999), st.integers(1, 8))
 def test_sliding_similarities_are_those_of_the_sets(seed, span):
     one, other = np.random.default_rng(seed).integers(0, 6, (2, 3, 12), np.uint32)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from welltally.llm.arrays import Ragged, run_starts, sliding_argmin
+from welltally.llm.arrays import Ragged, ranges, run_starts, sliding_argmin
 from welltally.llm.shingles import GOLDEN, mix
 
 
@@ -19,27 +19,45 @@ class Windows(NamedTuple):
     right: np.ndarray
 
 
-def compact_windows(hashes: Ragged, span: int) -> Windows:
+def compact_windows(hashes: Ragged, span: int, trimmed: bool = False) -> Windows:
     """The nodes of each row's Cartesian tree whose subtrees have at least ``span`` tokens.
 
     Those nodes are the minima of the runs of ``span`` tokens, and they form the top of the tree.
-    A subtree reaches to the nearest smaller node on either side. Ties go to the left.
+    A subtree reaches to the nearest smaller node on either side. Ties go to the left. A ``trimmed``
+    window ends less than ``span`` from its centre, and still has all its runs of ``span`` tokens.
     """
-    owners = hashes.owners
-    minima = sliding_argmin(hashes.values, span)
-    minima = minima[owners[: len(minima)] == owners[span - 1 :]]
-    centre = minima[run_starts(minima)]
-    row = owners[centre]
-    first, last = hashes.offsets[row], hashes.offsets[row + 1] - 1
-
-    keys = hashes.values[centre] >> 32 << 32 | centre.view(np.uint64)
-    before = _nearest_smaller(keys, row)
-    after = _nearest_smaller(keys[::-1], row[::-1])[::-1]
-    left = np.where(before < 0, first, centre[before] + 1)
-    right = np.where(after < 0, last, centre[::-1][after] - 1)
+    minima, borders = sliding_argmin(hashes.values, span), hashes.offsets[1:-1]
+    across = ranges(borders - span + 1, np.full(len(borders), span - 1))
+    minima[across[(across >= 0) & (across < len(minima))]] = -1
+    opens = np.flatnonzero(run_starts(minima))
+    within = minima[opens] >= 0
+    left, right = opens[within], np.append(opens, len(minima))[1:][within] + span - 2
+    centre = minima[left]
+    row = Ragged(centre, np.searchsorted(centre, hashes.offsets)).owners
+    first = hashes.offsets[row]
+
+    if not trimmed:
+        keys = hashes.values[centre] >> 32 << 32 | centre.view(np.uint64)
+        before = _nearest_smaller(keys, row)
+        after = _nearest_smaller(keys[::-1], row[::-1])[::-1]
+        left = np.where(before < 0, first, centre[before] + 1)
+        right = np.where(after < 0, hashes.offsets[row + 1], centre[::-1][after]) - 1
     return Windows(row, left - first, centre - first, right - first)
 
 
+def sliding_count(flags: np.ndarray, span: int) -> np.ndarray:
+    """For each row of a matrix, the flags that are set in each ``span`` columns."""
+    before = np.zeros((len(flags), flags.shape[1] + 1), np.int32)
+    np.cumsum(flags, axis=1, dtype=np.int32, out=before[:, 1:])
+    return before[:, span:] - before[:, :-span]
+
+
+def rows_with_equal_minima(minima: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """Whether each row may have two windows with one min-hash, as any with two equal runs has."""
+    keys = np.sort(row << 32 | minima.astype(np.uint32))
+    return np.bincount(keys[~run_starts(keys)] >> 32, minlength=rows) > 0
+
+
 def first_occurrences(tokens: Ragged, span: int) -> np.ndarray:
     """For each position, where its row first has the ``span`` tokens that start there."""
     first, owners = np.arange(len(tokens.values)), tokens.owners
@@ -56,9 +74,17 @@ def first_occurrences(tokens: Ragged, span: int) -> np.ndarray:
 
 def sliding_jaccard(one: np.ndarray, other: np.ndarray, span: int) -> np.ndarray:
     """For two matrices of 32-bit tokens, the similarity of the sets in each ``span`` columns."""
+    matching = one == other
+    common = sliding_count(matching, span)
+    similarity = common / (2 * span - common)
+    # Counting matches is enough unless a token also comes in another column.
+    tangled = _surplus(np.concatenate([one, other], axis=1)) > np.count_nonzero(matching, axis=1)
+    one, other = one[tangled], other[tangled]
     both = np.stack([one, other], axis=2).reshape(-1, 2 * one.shape[1])
     union = _sliding_distinct(both, 2 * span)[:, ::2]
-    return (_sliding_distinct(one, span) + _sliding_distinct(other, span) - union) / union
+    sizes = _sliding_distinct(one, span) + _sliding_distinct(other, span)
+    similarity[tangled] = (sizes - union) / union
+    return similarity
 
 
 def smallest_runs(
@@ -67,9 +93,12 @@ def smallest_runs(
     """The places in the runs at ``starts``, and the fewest distinct tokens of a run over each."""
     blocks, block = np.unique(starts // span, return_inverse=True)
     held = tokens.take(span * blocks[:, None] + np.arange(2 * span - 1), mode="clip")
-    sizes = np.full(len(tokens) + span - 1, span + 1, np.uint64)
+    sizes = np.full(len(tokens) + span - 1, span + 1, np.min_scalar_type(span + 1))
     sizes[starts + span - 1] = _sliding_distinct(held, span)[block, starts % span]
-    least = sizes[sliding_argmin(sizes << 32, span)]
+    least, covered = sizes, 1
+    while covered < span:
+        step = min(covered, span - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
     places = np.flatnonzero(least <= span)
     return places, least[places]
 
@@ -84,7 +113,20 @@ def _nearest_smaller(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return pointer
 
 
+def _surplus(tokens: np.ndarray) -> np.ndarray:
+    """How many more tokens than distinct ones each row has."""
+    ranked = np.sort(tokens, axis=1)
+    return np.count_nonzero(ranked[:, 1:] == ranked[:, :-1], axis=1)
+
+
 def _sliding_distinct(tokens: np.ndarray, span: int) -> np.ndarray:
+    distinct = np.full((len(tokens), tokens.shape[1] - span + 1), span, np.int32)
+    repetitive = _surplus(tokens) > 0
+    distinct[repetitive] = span - _sliding_surplus(tokens[repetitive], span)
+    return distinct
+
+
+def _sliding_surplus(tokens: np.ndarray, span: int) -> np.ndarray:
     count, width = tokens.shape
     ranked = np.sort(tokens.astype(np.int64) << 24 | np.arange(width), axis=1)
     # Neighbours in this order that are equal tokens less than a span apart count once too often.
@@ -92,4 +134,4 @@ def _sliding_distinct(tokens: np.ndarray, span: int) -> np.ndarray:
     earlier, later = ranked[row, rank] & 0xFFFFFF, ranked[row, rank + 1] & 0xFFFFFF
     enter = np.bincount(row * width + np.maximum(later - span + 1, 0), minlength=tokens.size)
     leave = np.bincount(row * width + earlier + 1, minlength=tokens.size)
-    return span - (enter - leave).reshape(count, width).cumsum(axis=1)[:, : width - span + 1]
+    return (enter - leave).reshape(count, width).cumsum(axis=1)[:, : width - span + 1]

@@ -22,18 +22,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from welltally.llm.arrays import Ragged, ranges, run_starts, slices
 from welltally.llm.compact_windows import (
     compact_windows,
     first_occurrences,
+    rows_with_equal_minima,
+    sliding_count,
     sliding_jaccard,
     smallest_runs,
 )
@@ -47,8 +48,8 @@ from welltally.llm.corpus import (
     read_table,
 )
 from welltally.llm.expressions import let, places, with_stretches
-from welltally.llm.repeats import BLOCK_SCHEMA, Repeats, by_bucket, count_buckets
-from welltally.llm.shingles import mix, shingle_hashes
+from welltally.llm.repeats import BLOCK_SCHEMA, UNCOUNTED, Repeated, Repeats, count_buckets
+from welltally.llm.shingles import mix, seeded_mixes, shingle_hashes
 from welltally.llm.workspace import Workspace, keep, ship_code
 
 PASSAGE_COLUMNS = (
@@ -60,10 +61,10 @@ PASSAGE_COLUMNS = (
     "similarity",
 )
 TILE_KEY = ["doc_id", "tile"]
-# A row holds either a block of windows or an echo.
-SCANNED = pa.schema(
-    {"bucket": pa.int32(), "records": pa.binary(), "doc_id": pa.int64()}
-    | dict.fromkeys(("left", "centre", "right"), pa.int32())
+TOKENS = pa.schema({"token": pa.int64()})
+CANDIDATES = pa.schema(
+    dict.fromkeys(("doc_id", "source_doc_id", "starts", "likely"), pa.int64())
+    | dict.fromkeys(("tile", "source_start"), pa.int32())
 )
 PROBES = pa.schema(
     dict.fromkeys(("doc_id", "starts", "token", "holders"), pa.int64())
@@ -76,6 +77,8 @@ BATCH_GROWTH = 32
 HELD_TOKENS = 500_000
 # Pairs of a tile and a source that a task aligns at once.
 HELD_PAIRS = 256
+# Text that a task hashes at once, so that its arrays stay in the processor's cache.
+HELD_TEXT_BYTES = 384 * 1024
 
 
 @dataclass(frozen=True)
@@ -115,14 +118,11 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     texts = document_texts(docs)
     buckets = count_buckets(texts)
     with Workspace() as work:
-        signatures = Repeats(buckets, fields=("hash_no", "left", "right"))
-        scanned = work.store(_scan(texts, signatures, search))
-        echoes = work.store(_echoes(scanned.where("bucket IS NULL"), search))
-        blocks = scanned.where("bucket IS NOT NULL").select("bucket", "records")
-        repeated = signatures.find(blocks, work)
-        work.release(scanned)
-        windows = _tiled(repeated, search)
-        candidates = work.store(_interval_join(windows.where("later"), search))
+        fields, largest = ("hash_no", "first_lead", "last_lead"), max(search.hashes, search.span)
+        signatures = Repeats(buckets, fields, largest=largest)
+        windows = signatures.count(_scan(texts, signatures, search), work)
+        echoes = work.store(_echoes(windows.uncounted(), search))
+        candidates = work.store(_interval_join(windows, search))
 
         likely = candidates.withColumn("starts", F.expr("starts & likely")).where("starts != 0")
         sources = likely.select("source_doc_id", "source_tile")
@@ -131,10 +131,11 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
         work.release(tiles)
 
         open_runs = work.store(_without(candidates, verified, "starts"))
-        holders = work.store(_without(_holders(windows, open_runs, work), verified, "copies"))
-        work.release(repeated)
+        holders = _holders(windows, open_runs, search, work)
+        holders = work.store(_without(holders, verified, "copies"))
+        windows.release(work)
         shingles = _shared_shingles(texts, holders, buckets, search, work)
-        probes = work.store(_probes(open_runs, shingles, buckets, search))
+        probes = work.store(_probes(open_runs, shingles, search))
         found = [echoes, verified, *_search_on(texts, probes, shingles, search, work)]
         parts = (part.select(*PASSAGE_COLUMNS) for part in found)
         return keep(_joined_up(reduce(DataFrame.union, parts)))
@@ -163,121 +164,133 @@ def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(texts: DataFrame, signatures: Repeats, search: Search) -> DataFrame:
-    """Blocks of the compact windows under every hash, and rows without a bucket for the echoes.
+    """Blocks of the compact windows under every hash, with uncounted records for the echoes.
 
-    An echo is a stretch of starts, ``left..right``, whose runs its own document had before, from
-    ``centre`` on. It needs no windows, of which periodic text would have one in every period.
+    A window's runs start from ``first_lead`` to ``last_lead`` places before its min-hash. An echo
+    is a stretch of starts whose runs its own document had before; its token holds its last start
+    and where the earlier runs begin. It needs no windows, of which periodic text would have one in
+    every period.
     """
+    span = search.span
 
-    def padded(rows: pa.RecordBatch) -> pa.RecordBatch:
-        columns = {field.name: pa.nulls(len(rows), field.type) for field in SCANNED}
-        return pa.record_batch(columns | dict(zip(rows.schema.names, rows.columns)))
-
-    def windows(batches: Iterator[pa.RecordBatch], echoes: list) -> Iterator[np.ndarray]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         seeds = mix(np.arange(1, search.hashes + 1, dtype=np.uint64))
-        for batch in slices(batches):
+        for batch in slices(batches, HELD_TEXT_BYTES):
             doc_ids = batch["doc_id"].to_numpy()
             tokens = shingle_hashes(batch["text"], search.width)
-            first = first_occurrences(tokens, search.span)
-            fresh = first == np.arange(len(first))
-            opens, closes = np.flatnonzero(np.diff(np.r_[True, fresh, True])).reshape(-1, 2).T
-            row = np.searchsorted(tokens.offsets, opens, "right") - 1
-            bounds = np.stack([opens, first[opens], closes - 1]) - tokens.offsets[row]
-            columns = [doc_ids[row], *bounds.astype(np.int32)]
-            echoes.append(pa.record_batch(columns, ["doc_id", "left", "centre", "right"]))
-
-            fresh_before = np.concatenate([[0], np.cumsum(fresh)])
-            for hash_no, seed in enumerate(seeds):
-                hashes = Ragged(mix(tokens.values ^ seed), tokens.offsets)
-                row, left, centre, right = compact_windows(hashes, search.span)
-                base = tokens.offsets[row]
-                low = base + np.maximum(left, centre - search.span + 1)
-                high = base + np.minimum(centre, right - search.span + 1)
-                needed = fresh_before[high + 1] > fresh_before[low]
+            trees, may_echo = [], np.ones(len(batch), bool)
+            for hashes in seeded_mixes(tokens.values, seeds):
+                tree = compact_windows(Ragged(hashes, tokens.offsets), span, trimmed=True)
+                minima = hashes[tokens.offsets[tree.row] + tree.centre]
+                may_echo &= rows_with_equal_minima(minima, tree.row, len(batch))
+                trees.append((minima, *tree))
+
+            at = ranges(tokens.offsets[:-1][may_echo], tokens.lengths[may_echo])
+            first = at[first_occurrences(tokens.take(np.flatnonzero(may_echo)), span)]
+            echoed, first = at[first != at], first[first != at]
+            opens = run_starts(echoed - np.arange(len(echoed)))
+            row = np.searchsorted(tokens.offsets, echoed[opens], "right") - 1
+            base = tokens.offsets[row]
+            yield signatures.records(
+                (echoed[np.roll(opens, -1)] - base) << 32 | (first[opens] - base),
+                doc_id=doc_ids[row],
+                place=echoed[opens] - base,
+                weight=UNCOUNTED,
+            )
+
+            for hash_no, (minima, row, low, centre, right) in enumerate(trees):
+                base, high = tokens.offsets[row], right - span + 1
+                before, until = np.searchsorted(echoed, [base + low, base + high + 1])
                 yield signatures.records(
-                    hashes.values[(base + centre)[needed]],
-                    doc_id=doc_ids[row[needed]],
-                    place=centre[needed],
+                    minima,
+                    doc_id=doc_ids[row],
+                    place=centre,
                     hash_no=hash_no,
-                    left=left[needed],
-                    right=right[needed],
-                )
+                    first_lead=centre - low,
+                    last_lead=centre - high,
+                ).compress(until - before <= high - low)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        echoes = []
-        for blocks in signatures.pack(windows(batches, echoes)):
-            yield from map(padded, [blocks, *echoes])
-            echoes.clear()
-
-    return texts.mapInArrow(scan, from_arrow_schema(SCANNED))
+    return texts.mapInArrow(lambda batches: signatures.pack(windows(batches)), BLOCK_SCHEMA)
 
 
 def _echoes(rows: DataFrame, search: Search) -> DataFrame:
-    end = F.col("right") + search.min_words
-    return rows.select("doc_id", "left", end, "doc_id", "centre", F.lit(1.0)).toDF(*PASSAGE_COLUMNS)
+    end, source = f"int(token >> 32) + {search.min_words}", f"int(token & {2**32 - 1})"
+    return rows.selectExpr("doc_id", "place", end, "doc_id", source, "1D").toDF(*PASSAGE_COLUMNS)
 
 
-def _tiled(repeated: DataFrame, search: Search) -> DataFrame:
-    """For each tile that a repeated window reaches, the ``starts`` of its runs as a bit mask."""
-    tile = search.tile
-    own = {"token": "signature", "place": "centre"}
-    first = {"first_doc_id": "source_doc_id", "first_place": "source"}
-    return (
-        repeated.withColumnsRenamed(own | first)
-        .withColumn("low", F.expr(f"greatest(left, centre - {search.span - 1})"))
-        .withColumn("high", F.expr(f"least(centre, right - {search.span - 1})"))
-        .withColumn("tile", F.expr(f"explode(sequence(int(low div {tile}), int(high div {tile})))"))
-        .selectExpr(
-            "doc_id",
-            "tile",
-            "hash_no",
-            "signature",
-            "source_doc_id",
-            "doc_id != source_doc_id OR centre != source AS later",
-            f"tile * {tile} + source - centre AS source_start",
-            f"shiftleft(1L, least(high + 1 - tile * {tile}, {tile}))"
-            f" - shiftleft(1L, greatest(low - tile * {tile}, 0)) AS starts",
-        )
-    )
+def _later(windows: np.ndarray) -> np.ndarray:
+    """The windows that are not the corpus's first with their min-hash."""
+    elsewhere = windows["doc_id"] != windows["first_doc_id"]
+    return windows.compress(elsewhere | (windows["place"] != windows["first_place"]))
+
+
+def _tiled(windows: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window once for each tile it reaches, that tile, and its runs' starts as a bit mask."""
+    place, size = windows["place"].astype(np.int64), search.tile
+    low, high = place - windows["first_lead"], place - windows["last_lead"]
+    reach = high // size - low // size + 1
+    tile, window = ranges(low // size, reach), np.repeat(np.arange(len(windows)), reach)
+    low, high = low[window] - tile * size, high[window] - tile * size
+    return windows.take(window), tile, (1 << np.minimum(high + 1, size)) - (1 << np.maximum(low, 0))
+
+
+def _document_keys(*doc_ids: np.ndarray) -> list[np.ndarray]:
+    """For each array of ids, numbers that are equal where the ids are, with 32 low bits free."""
+    numbers = pa.array(np.concatenate(doc_ids)).dictionary_encode().indices.to_numpy()
+    return np.split(numbers.astype(np.int64) << 32, np.cumsum([len(ids) for ids in doc_ids])[:-1])
 
 
 def _tile_of(place: Column, search: Search) -> Column:
     return F.floor(place / search.tile).cast("int")
 
 
-def _at_least(count: int, masks: Sequence[Column]) -> Column:
+def _at_least(count: int, masks: Sequence[np.ndarray]) -> np.ndarray:
     """The bits that are set in ``count`` or more of the masks."""
-    if count == 0 or count > len(masks):
-        return F.lit(-1 if count == 0 else 0).cast("long")
-    with_first = masks[0].bitwiseAND(_at_least(count - 1, masks[1:]))
-    return with_first.bitwiseOR(_at_least(count, masks[1:]))
+    reached = [np.full_like(masks[0], -1), *[np.zeros_like(masks[0])] * count]
+    for mask in masks:
+        reached[1:] = [more | fewer & mask for fewer, more in zip(reached, reached[1:])]
+    return reached[count]
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One member of each group of equal ``keys``, and the number of each key's group."""
+    order = np.argsort(keys)
+    opens, group = run_starts(keys[order]), np.empty(len(keys), np.int64)
+    group[order] = np.cumsum(opens) - 1
+    return order[opens], group
+
 
+def _bit_or(masks: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    merged = np.zeros(groups, np.int64)
+    np.bitwise_or.at(merged, group, masks)
+    return merged
 
-def _interval_join(votes: DataFrame, search: Search) -> DataFrame:
+
+def _interval_join(windows: Repeated, search: Search) -> DataFrame:
     """Each tile and source, with the nominated ``starts`` and those that got half of all votes."""
-    names = [f"hash_{number}" for number in range(search.hashes)]
-    by_hash = (
-        F.bit_or(F.when(F.col("hash_no") == number, F.col("starts")).otherwise(0)).alias(name)
-        for number, name in enumerate(names)
-    )
-    tile = Window.partitionBy("doc_id", "tile")
-    own, overall = list(map(F.col, names)), [F.col(f"any_{name}") for name in names]
-    return (
-        votes.repartition("doc_id", "tile")
-        .groupBy("doc_id", "tile", "source_doc_id", "source_start")
-        .agg(*by_hash)
-        .withColumns({f"any_{name}": F.bit_or(name).over(tile) for name in names})
-        .select(
-            "doc_id",
-            "tile",
-            "source_doc_id",
-            "source_start",
-            _tile_of(F.col("source_start"), search).alias("source_tile"),
-            _at_least(1, own).bitwiseAND(_at_least(search.votes, overall)).alias("starts"),
-            _at_least(search.hashes // 2, overall).alias("likely"),
-        )
-        .where("starts != 0")
-    )
+
+    def tally(records: np.ndarray) -> pa.Table:
+        votes, tile, starts = _tiled(_later(records), search)
+        source_start = tile * search.tile + votes["first_place"] - votes["place"]
+        doc, source_doc = _document_keys(votes["doc_id"], votes["first_doc_id"])
+        tiles, in_tile = _groups(doc + tile)
+        pairs, in_pair = _groups(in_tile << 32 | _groups(source_doc + source_start)[1])
+        cell = votes["hash_no"].astype(np.int64) * len(tiles) + in_tile
+        by_hash = np.split(_bit_or(starts, cell, search.hashes * len(tiles)), search.hashes)
+        nominated = _at_least(search.votes, by_hash)[in_tile[pairs]]
+        nominated &= _bit_or(starts, in_pair, len(pairs))
+        columns = {
+            "doc_id": votes["doc_id"].take(pairs),
+            "tile": tile[pairs],
+            "source_doc_id": votes["first_doc_id"].take(pairs),
+            "source_start": source_start[pairs],
+            "starts": nominated,
+            "likely": _at_least(search.hashes // 2, by_hash)[in_tile[pairs]],
+        }
+        return pa.table(columns, schema=CANDIDATES).filter(nominated != 0)
+
+    candidates = windows.by_document(tally, CANDIDATES)
+    return candidates.withColumn("source_tile", _tile_of(F.col("source_start"), search))
 
 
 def _tiles(texts: DataFrame, needed: DataFrame, search: Search) -> DataFrame:
@@ -285,7 +298,7 @@ def _tiles(texts: DataFrame, needed: DataFrame, search: Search) -> DataFrame:
     length = 2 * search.tile + search.span
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, HELD_TEXT_BYTES):
             tokens = shingle_hashes(batch["text"], search.width)
             tiles = Ragged.of_lists(batch["tiles"])
             # No run that gets verified reads the places that lie outside its document.
@@ -328,7 +341,7 @@ def _verify(candidates: DataFrame, tiles: DataFrame, search: Search) -> DataFram
             source = batch["source_start"].to_numpy()[:, None] + np.arange(search.tile)
             similarity[(source < 0) | (source > batch["source_last"].to_numpy()[:, None])] = 0
             passed = similarity >= search.threshold
-            copies = passed & (_sliding_count(matching, search.span) == search.span)
+            copies = passed & (sliding_count(matching, search.span) == search.span)
 
             matching &= columns >= passed.argmax(axis=1)[:, None]
             matching &= columns < length - passed[:, ::-1].argmax(axis=1)[:, None]
@@ -367,11 +380,6 @@ def _verify(candidates: DataFrame, tiles: DataFrame, search: Search) -> DataFram
     )
 
 
-def _sliding_count(flags: np.ndarray, span: int) -> np.ndarray:
-    before = np.pad(flags.cumsum(axis=1), ((0, 0), (1, 0)))
-    return before[:, span:] - before[:, :-span]
-
-
 def _without(runs: DataFrame, verified: DataFrame, mask: str) -> DataFrame:
     """Each tile's ``starts``, less those that ``verified`` has in its column ``mask``."""
     return (
@@ -383,32 +391,41 @@ def _without(runs: DataFrame, verified: DataFrame, mask: str) -> DataFrame:
     )
 
 
-def _holders(windows: DataFrame, open_runs: DataFrame, work: Workspace) -> DataFrame:
-    """The windows that have a min-hash of an open run."""
-    wanted = work.store(
-        windows.where("later")
-        .join(open_runs.withColumnRenamed("starts", "open"), TILE_KEY)
-        .where("starts & open != 0")
-        .select("signature")
-        .distinct()
-    )
-    return windows.join(wanted.hint("shuffle_hash"), "signature", "semi")
+def _holders(windows: Repeated, open_runs: DataFrame, search: Search, work: Workspace) -> DataFrame:
+    """The tiles and ``starts`` of the windows that have a min-hash of an open run."""
+
+    def minima(runs: pa.Table, records: np.ndarray) -> pa.Table:
+        votes, tile, starts = _tiled(_later(records), search)
+        own, voting = _document_keys(runs["doc_id"].to_numpy(), votes["doc_id"])
+        tiles, in_tile = _groups(np.concatenate([own + runs["tile"].to_numpy(), voting + tile]))
+        is_open = _bit_or(runs["starts"].to_numpy(), in_tile[: len(runs)], len(tiles))
+        wanted = votes["token"].compress(starts & is_open[in_tile[len(runs) :]] != 0)
+        return pa.table([pa.array(wanted).unique()], schema=TOKENS)
+
+    wanted = work.store(windows.beside(open_runs, minima, TOKENS))
+    return windows.rows(wanted, partial(_covered, search=search))
+
+
+def _covered(windows: np.ndarray, search: Search) -> pa.Table:
+    """Each tile that the windows reach, with the ``starts`` of all their runs."""
+    windows, tile, starts = _tiled(windows, search)
+    tiles, in_tile = _groups(_document_keys(windows["doc_id"])[0] + tile)
+    key = [windows["doc_id"].take(tiles), tile[tiles].astype(np.int32)]
+    return pa.table([*key, _bit_or(starts, in_tile, len(tiles))], [*TILE_KEY, "starts"])
 
 
 def _shared_shingles(
     texts: DataFrame, runs: DataFrame, buckets: int, search: Search, work: Workspace
-) -> DataFrame:
+) -> Repeated:
     """Each ``place`` in these runs whose ``token`` has several such places, its ``holders``.
 
-    ``size`` is the least number of distinct tokens in a run over the place, and ``smallest`` the
-    token's least size. ``since`` is the token's first place, or -1 if an earlier document has it.
-    ``turn`` spreads a token's places over the numbers below ``holders``, with the first at 0.
+    ``size`` is the least number of distinct tokens in a run over the place.
     """
-    repeats = Repeats(buckets, fields=("size",), least=("size",))
+    repeats = Repeats(buckets, fields=("size",), least=("size",), largest=search.span)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         bits = 1 << np.arange(search.tile)
-        for batch in slices(batches):
+        for batch in slices(batches, HELD_TEXT_BYTES):
             tokens = shingle_hashes(batch["text"], search.width)
             tiles, masks = Ragged.of_lists(batch["tile"]), Ragged.of_lists(batch["starts"])
             tile, bit = np.nonzero(masks.values[:, None] & bits)
@@ -428,27 +445,19 @@ def _shared_shingles(
         .select("doc_id", "text", "tiles.tile", "tiles.starts")
         .mapInArrow(lambda batches: repeats.pack(listed(batches)), BLOCK_SCHEMA)
     )
-    repeated = repeats.find(blocks, work)
-    since = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("first_place")).otherwise(-1)
-    # One draw for a whole document makes neighbouring tokens offer the same sources.
-    drawn = F.expr("shiftright(shiftrightunsigned(xxhash64(doc_id), 40) * holders, 24)")
-    shared = (
-        repeated.withColumnRenamed("least_size", "smallest")
-        .withColumn("since", since)
-        .withColumn("turn", F.when(F.col("since") == F.col("place"), 0).otherwise(drawn))
-    )
-    return work.view(shared, repeated)
+    return repeats.count(blocks, work)
 
 
-def _probes(open_runs: DataFrame, shingles: DataFrame, buckets: int, search: Search) -> DataFrame:
+def _probes(open_runs: DataFrame, shingles: Repeated, search: Search) -> DataFrame:
     """The rarest tokens of the open runs; a source with one has a ``size`` of at most ``room``.
 
     A source of ``size`` distinct tokens that lacks the ``rank`` rarest of a run's ``count`` has a
     similarity of at most ``(count - rank) / (size + rank)``, so no similar source is left out.
+    ``since`` is a token's first place, or -1 if an earlier document has it.
     """
     span, length = search.span, search.tile + search.span - 1
     threshold = max(search.threshold - 1e-9, 1e-9)
-    fields = ("place", "token", "holders", "since", "smallest")
+    fields = ("place", "token", "holders", "since", "least_size")
 
     def rarest(batch: pa.RecordBatch) -> pa.RecordBatch:
         base, place = batch["tile"].to_numpy() * search.tile, Ragged.of_lists(batch["place"])
@@ -458,12 +467,16 @@ def _probes(open_runs: DataFrame, shingles: DataFrame, buckets: int, search: Sea
         token, holders, since, smallest = grids
 
         is_open = batch["starts"].to_numpy()[:, None] >> np.arange(search.tile) & 1 == 1
-        shared = _sliding_count(holders.reshape(-1, length) > 0, span)
+        shared = sliding_count(holders.reshape(-1, length) > 0, span)
         row, start = np.nonzero(is_open & (shared >= threshold * span))
         cells = (row * length + start)[:, None] + np.arange(span)
         earlier = np.where(since[cells] < (base[row] + start)[:, None], holders[cells], 0)
-        order = np.lexsort((token[cells], earlier))
-        cells, earlier = (np.take_along_axis(values, order, 1) for values in (cells, earlier))
+        by_token = np.argsort(token.reshape(-1, length), axis=1, kind="stable")
+        by_token = (by_token + length * np.arange(len(batch))[:, None]).ravel()
+        standing = np.empty_like(by_token)
+        standing[by_token] = np.arange(len(by_token))
+        ranked = np.sort(earlier << 32 | standing[cells], axis=1)
+        cells, earlier = by_token[ranked & 0xFFFFFFFF], ranked >> 32
         new = holders[cells] == 0
         new[:, 0] = True
         new[:, 1:] |= np.diff(token[cells]) != 0
@@ -489,14 +502,12 @@ def _probes(open_runs: DataFrame, shingles: DataFrame, buckets: int, search: Sea
             schema=PROBES,
         )
 
-    def probe(runs: pa.Table, shared: pa.Table) -> pa.Table:
-        if not (len(runs) and len(shared)):
-            return PROBES.empty_table()
+    def probe(runs: pa.Table, shared: np.ndarray) -> pa.Table:
         own = {name: runs[name].to_numpy() for name in (*TILE_KEY, "starts")}
-        held = {name: shared[name].to_numpy() for name in ("doc_id", *fields)}
-        doc_ids = pa.array(np.concatenate([own["doc_id"], held["doc_id"]]))
-        doc = doc_ids.dictionary_encode().indices.to_numpy().astype(np.int64) << 32
-        base, at = doc[: len(runs)] + own["tile"] * search.tile, doc[len(runs) :] + held["place"]
+        since = np.where(shared["doc_id"] == shared["first_doc_id"], shared["first_place"], -1)
+        held = {n: since if n == "since" else np.ascontiguousarray(shared[n]) for n in fields}
+        doc, holder = _document_keys(own["doc_id"], shared["doc_id"])
+        base, at = doc + own["tile"] * search.tile, holder + held["place"]
         order = np.argsort(at)
         low, high = np.searchsorted(at[order], [base, base + length])
         hopeful = np.flatnonzero(high - low >= threshold * span)
@@ -508,12 +519,7 @@ def _probes(open_runs: DataFrame, shingles: DataFrame, buckets: int, search: Sea
             found.append(rarest(pa.record_batch({name: own[name][rows] for name in own} | lists)))
         return pa.Table.from_batches(found, PROBES)
 
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")
-    runs, shared = (
-        by_bucket(rows.withColumn("bucket", bucket), buckets)
-        for rows in (open_runs, shingles.select("doc_id", *fields))
-    )
-    return runs.cogroup(shared).applyInArrow(probe, from_arrow_schema(PROBES))
+    return shingles.beside(open_runs, probe, PROBES)
 
 
 def _tiles_before(reach: int, search: Search) -> Column:
@@ -585,23 +591,29 @@ def _alignments(probes: DataFrame, sources: DataFrame, search: Search) -> DataFr
 
 
 def _search_on(
-    texts: DataFrame, probes: DataFrame, shingles: DataFrame, search: Search, work: Workspace
+    texts: DataFrame, probes: DataFrame, shingles: Repeated, search: Search, work: Workspace
 ) -> Iterator[DataFrame]:
     """Verify the open runs against ever more holders, until each has passed or has met them all.
 
     A run drops out once it passes, so a large family of variants is not compared pair by pair.
+    ``turn`` spreads a token's places over the numbers below ``holders``, with the first at 0.
     """
     if probes.isEmpty():
         return
     wanted = work.store(probes.groupBy("token").agg(F.max("room").alias("room")))
+    is_first = F.expr("doc_id = first_doc_id AND place = first_place")
+    # One draw for a whole document makes neighbouring tokens offer the same sources.
+    drawn = F.expr("shiftright(shiftrightunsigned(xxhash64(doc_id), 40) * holders, 24)")
     sources = work.store(
-        shingles.join(wanted.hint("shuffle_hash"), "token")
+        shingles.rows(wanted)
+        .join(wanted.hint("shuffle_hash"), "token")
         .where("size <= room")
+        .withColumn("turn", F.when(is_first, 0).otherwise(drawn))
         .select("token", "size", "turn", "place", F.col("doc_id").alias("source_doc_id"))
     )
+    shingles.release(work)
     reached = sources.select("source_doc_id", _tiles_before(search.tile + search.span - 1, search))
     tiles = work.store(_tiles(texts, probes.select(TILE_KEY).union(reached), search))
-    work.release(shingles)
 
     low, high = 0, FIRST_BATCH
     while not probes.isEmpty():

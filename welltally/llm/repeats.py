@@ -1,14 +1,15 @@
 """Finding the places of all tokens that a corpus has more than once.
 
 Most tokens occur once, and a row for each costs far more to shuffle than to compute. So tasks pack
-their records into a block for each bucket of tokens, Spark brings a bucket's blocks together, and
-only repeated tokens become rows. A token that is frequent in a task sends one summary to its
-bucket. Its records are spread over all buckets, and get their totals in a join that can be split.
+their records into a block for each bucket of tokens, and Spark brings a bucket's blocks together.
+The repeated records stay packed, in blocks that can be regrouped by token or by document. A token
+that is frequent in a task sends one summary to its bucket. Its records are spread over all buckets,
+and get their totals in a join that can be split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from welltally.llm.arrays import Ragged, run_starts
 from welltally.llm.shingles import mix
@@ -27,6 +29,12 @@ BUCKET_TEXT_BYTES = 12 * MIB
 # A task packs this many records at once; a token with FREQUENT of them is summarised.
 PACKED_RECORDS = 400_000
 FREQUENT = 32
+# The weights of a record that its token's summary stands for, and of one that only travels along.
+SPREAD, UNCOUNTED = 0, -1
+# Lehmer's generator, by which Spark and numpy deal documents to the same buckets.
+MODULUS, MULTIPLIER = 2**31 - 1, 950_706_376
+
+Convert = Callable[[np.ndarray], pa.Table]
 
 
 def count_buckets(texts: DataFrame) -> int:
@@ -35,106 +43,246 @@ def count_buckets(texts: DataFrame) -> int:
     return max(ceil(size / BUCKET_TEXT_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
 
 
-def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """``rows`` grouped by their ``bucket``, each group in a task of its own."""
-    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+def as_table(records: np.ndarray) -> pa.Table:
+    """A column for each field of ``records``."""
+    return pa.table({name: np.ascontiguousarray(records[name]) for name in records.dtype.names})
 
 
 @dataclass(frozen=True)
 class Repeats:
     """Records of a ``token`` at a ``place`` of a ``doc_id``, with further integer ``fields``.
 
-    For the fields that are also in ``least``, each token's least value is found as well.
+    For the fields that are also in ``least``, each token's least value is found as well. No field
+    is further from zero than ``largest``, which sets the bytes that it takes.
     """
 
     buckets: int
     fields: tuple[str, ...]
     least: tuple[str, ...] = ()
+    largest: int = 2**31 - 1
+
+    @property
+    def _own(self) -> list[tuple]:
+        small = np.min_scalar_type(-self.largest - 1)
+        fields = ((name, small) for name in self.fields)
+        return [("token", "<i8"), ("doc_id", "<i8"), *fields, ("place", "<i4")]
+
+    @property
+    def _common(self) -> list[tuple]:
+        least = ((f"least_{name}", dict(self._own)[name]) for name in self.least)
+        return [("holders", "<i4"), ("first_doc_id", "<i8"), ("first_place", "<i4"), *least]
 
     @property
     def _dtype(self) -> np.dtype:
-        longs = [(name, "<i8") for name in ("token", "weight", "doc_id")]
-        return np.dtype([*longs, *((name, "<i4") for name in (*self.fields, "place"))])
+        return np.dtype([*self._own, ("weight", "<i4")])
+
+    @property
+    def counted_dtype(self) -> np.dtype:
+        """The fields of a record, followed by the totals of its token."""
+        return np.dtype(self._own + self._common)
 
     def records(self, token: np.ndarray, **columns: np.ndarray | int) -> np.ndarray:
         """One record for each 64-bit ``token``."""
-        records = np.empty(len(token), self._dtype)
+        records = np.zeros(len(token), self._dtype)
         for name, values in {"token": token.view(np.int64), "weight": 1, **columns}.items():
             records[name] = values
         return records
 
     def pack(self, parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """A task's records as rows of ``BLOCK_SCHEMA``."""
-        held = []
+        held, count = [], 0
         for part in parts:
             held.append(part)
-            if sum(map(len, held)) >= PACKED_RECORDS:
+            if (count := count + len(part)) >= PACKED_RECORDS:
                 yield self._blocks(held)
-                held = []
+                held, count = [], 0
         if held:
             yield self._blocks(held)
 
     def find(self, blocks: DataFrame, work: Workspace) -> DataFrame:
+        """A row for each record of :meth:`count`."""
+        return self.count(blocks, work).rows()
+
+    def count(self, blocks: DataFrame, work: Workspace) -> Repeated:
         """The packed records whose token has several, its ``holders``.
 
         ``first_doc_id`` and ``first_place`` are those of the earliest; see also ``least_<field>``.
         """
-        own = ["token", "doc_id", *self.fields, "place"]
-        common = ["holders", "first_doc_id", "first_place", *(f"least_{n}" for n in self.least)]
-        longs = ("token", "doc_id", "holders", "first_doc_id")
+        own, common = list(dict(self._own)), list(dict(self._common))
 
         def count(bucket: pa.Table) -> pa.Table:
-            packed = Ragged.of_bytes(bucket["records"].combine_chunks(), self._dtype).values
-            records, totals, token = self._totals(packed)
-            rows = np.flatnonzero((totals["weight"] != 1)[token])
-            records, totals = records.take(rows), totals.take(token[rows])
-            columns = [
-                *(records[name] for name in own),
-                *(totals[name] for name in ("weight", "doc_id", "place", *self.least)),
-                records["weight"] > 1,
-            ]
-            return pa.table(columns, [*own, *common, "is_summary"])
-
-        schema = "".join(f"{name} {'long' if name in longs else 'int'}, " for name in own + common)
-        counted = work.store(
-            by_bucket(blocks, self.buckets).applyInArrow(count, f"{schema}is_summary boolean")
-        )
-        summaries = work.store(counted.where("is_summary").select("token", *common).distinct())
-        spread = counted.where("holders = 0").select(own)
+            return self._counted(_unpacked(bucket, self._dtype))
+
+        schema = from_arrow_schema(self._counted(np.zeros(0, self._dtype)).schema)
+        counted = work.store(_grouped(blocks, "bucket", self.buckets).applyInArrow(count, schema))
+        summaries = work.store(counted.where("holders > 1").select("token", *common))
+        spread = counted.where(F.col("weight") == SPREAD).select(own)
         frequent = work.store(spread.join(summaries.hint("shuffle_hash"), "token"))
-        others = counted.where("holders > 1 AND NOT is_summary").drop("is_summary")
-        return work.view(others.unionByName(frequent), counted, summaries, frequent)
+        return Repeated(self, counted, frequent)
+
+    def document_blocks(self, counted: np.ndarray) -> pa.RecordBatch:
+        """A block of ``counted`` records for each ``doc_bucket``."""
+        bucket = counted["doc_id"] % MODULUS * MULTIPLIER % MODULUS % self.buckets
+        return self._dealt(counted, bucket, "doc_bucket")
 
     def _blocks(self, parts: list[np.ndarray]) -> pa.RecordBatch:
         records = self._joined(parts)
-        tokens = np.sort(records["token"])
-        later = tokens[FREQUENT - 1 :]
-        frequent = pa.array(np.unique(later[later == tokens[: len(later)]]))
-        spread = np.flatnonzero(pc.is_in(pa.array(records["token"]), frequent))
-        summaries = self._totals(records.take(spread))[1]
-        records["weight"][spread] = 0
+        tokens, weighs = np.ascontiguousarray(records["token"]), records["weight"] > 0
+        ranked = np.sort(tokens[weighs])
+        later = ranked[FREQUENT - 1 :]
+        frequent = later[later == ranked[: len(later)]]
+        frequent = pa.array(frequent[run_starts(frequent)])
+        is_frequent = np.asarray(pc.is_in(pa.array(tokens), frequent))
+        spread = np.flatnonzero(is_frequent & weighs)
+        summaries = self._totals(records.take(spread[np.argsort(tokens[spread])]))[0]
+        records["weight"][spread] = SPREAD
         records = self._joined([records, summaries])
-        route = records["token"].astype(np.uint64)
-        route[spread] = mix((records["doc_id"][spread] << 20 ^ spread).view(np.uint64))
-        bucket = (route % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
+        route = np.concatenate([tokens, summaries["token"]])
+        free = np.flatnonzero(is_frequent | ~weighs)
+        route[free] = mix((records["doc_id"][free] << 20 ^ free).view(np.uint64)).view(np.int64)
+        return self._dealt(records, route - route // self.buckets * self.buckets, "bucket")
+
+    def _dealt(self, records: np.ndarray, bucket: np.ndarray, name: str) -> pa.RecordBatch:
         sizes = np.bincount(bucket)
         filled = np.flatnonzero(sizes)
-        blocks = Ragged.of_lengths(records.take(np.argsort(bucket, kind="stable")), sizes[filled])
-        return pa.record_batch({"bucket": filled.astype(np.int32), "records": blocks.to_binary()})
+        order = np.argsort(bucket.astype(np.min_scalar_type(self.buckets)), kind="stable")
+        blocks = Ragged.of_lengths(records.take(order), sizes[filled])
+        return pa.record_batch({name: filled.astype(np.int32), "records": blocks.to_binary()})
 
-    def _joined(self, parts: list[np.ndarray]) -> np.ndarray:
+    def _joined(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate([part.view(np.uint8) for part in parts]).view(self._dtype)
 
-    def _totals(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The records by token, a summary of each token, and the number of each record's one."""
-        records = records.take(np.argsort(records["token"]))
+    def _counted(self, packed: np.ndarray) -> pa.Table:
+        """A bucket's repeated records in blocks, and rows for summaries and weightless records."""
+        weighs = packed["weight"] > 0
+        order = np.flatnonzero(weighs)
+        tokens = np.ascontiguousarray(packed["token"])
+        order = order[np.argsort(tokens[order])]
+        opens = run_starts(tokens[order])
+        alone = opens & np.append(opens[1:], True) & (packed["weight"] == 1)[order]
+        records = packed.take(order[~alone])
+        totals, token = self._totals(records)
+
+        counted = np.empty(len(records), self.counted_dtype)
+        for name, _ in self._own:
+            counted[name] = records[name]
+        for (name, _), total in zip(self._common, ("weight", "doc_id", "place", *self.least)):
+            counted[name] = totals[total].take(token)
+        is_summary = records["weight"] > 1
+        summaries = counted.compress(is_summary)
+        blocks = pa.table(self.document_blocks(counted.compress(~is_summary)))
+        bucket = np.resize(totals["token"][:1] % self.buckets, len(blocks)).astype(np.int32)
+        parts = [
+            blocks.append_column("bucket", pa.array(bucket)),
+            as_table(summaries.compress(run_starts(summaries["token"]))),
+            as_table(packed.compress(~weighs)),
+        ]
+        return pa.concat_tables(parts, promote_options="default")
+
+    def _totals(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For records sorted by token, a summary of each token and the number of each one's own."""
         opens = run_starts(records["token"])
         starts, token = np.flatnonzero(opens), np.cumsum(opens) - 1
         totals = records.take(starts)
-        totals["weight"] = np.add.reduceat(records["weight"], starts)
+        weights = np.add.reduceat(records["weight"].astype(np.int64), starts)
+        totals["weight"] = pa.array(weights).cast(pa.int32())
         for name in ("doc_id", *self.least):
-            totals[name] = np.minimum.reduceat(records[name], starts)
-        in_first = records["doc_id"] == totals["doc_id"][token]
+            totals[name] = np.minimum.reduceat(np.ascontiguousarray(records[name]), starts)
+        in_first = records["doc_id"] == totals["doc_id"].take(token)
         places = np.where(in_first, records["place"], np.iinfo(np.int32).max)
         totals["place"] = np.minimum.reduceat(places, starts)
-        return records, totals, token
+        return totals, token
+
+
+@dataclass(frozen=True)
+class Repeated:
+    """The stored outcome of :meth:`Repeats.count`: blocks, and rows for the ``frequent`` tokens."""
+
+    repeats: Repeats
+    counted: DataFrame
+    frequent: DataFrame
+
+    def release(self, work: Workspace) -> None:
+        """Remove the tables from the workspace that stored them."""
+        work.release(self.counted, self.frequent)
+
+    def uncounted(self) -> DataFrame:
+        """The ``token``, ``doc_id`` and ``place`` of the records with the weight ``UNCOUNTED``."""
+        return self.counted.where(F.col("weight") == UNCOUNTED).select("token", "doc_id", "place")
+
+    def rows(self, tokens: DataFrame | None = None, convert: Convert = as_table) -> DataFrame:
+        """What ``convert`` makes of all records, or of those with a ``token`` among ``tokens``."""
+        dtype, buckets = self.repeats.counted_dtype, self.repeats.buckets
+        schema = from_arrow_schema(convert(np.zeros(0, dtype)).schema)
+
+        def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from convert(_as_records(batch, dtype)).to_batches()
+
+        def of_tokens(blocks: pa.Table, wanted: pa.Table) -> pa.Table:
+            records = _unpacked(blocks, dtype)
+            own = pa.array(np.ascontiguousarray(records["token"]))
+            return convert(records.take(np.flatnonzero(pc.is_in(own, wanted["token"]))))
+
+        frequent, blocks = self.frequent, _grouped(self._blocks("bucket"), "bucket", buckets)
+        if tokens is None:
+            others = blocks.applyInArrow(lambda held: convert(_unpacked(held, dtype)), schema)
+        else:
+            frequent = frequent.join(tokens.hint("shuffle_hash"), "token", "semi")
+            bucket = F.pmod("token", F.lit(buckets)).cast("int").alias("bucket")
+            asked = _grouped(tokens.select("token", bucket), "bucket", buckets)
+            others = blocks.cogroup(asked).applyInArrow(of_tokens, schema)
+        return others.union(frequent.mapInArrow(of_rows, schema))
+
+    def by_document(self, convert: Convert, schema: pa.Schema) -> DataFrame:
+        """What ``convert`` makes of each bucket of whole documents' records."""
+        dtype = self.repeats.counted_dtype
+        return self._documents().applyInArrow(
+            lambda blocks: convert(_unpacked(blocks, dtype)), from_arrow_schema(schema)
+        )
+
+    def beside(
+        self, rows: DataFrame, join: Callable[[pa.Table, np.ndarray], pa.Table], schema: pa.Schema
+    ) -> DataFrame:
+        """What ``join`` makes of the ``rows`` and records of each bucket of documents with both."""
+        dtype, buckets = self.repeats.counted_dtype, self.repeats.buckets
+
+        def joined(own: pa.Table, blocks: pa.Table) -> pa.Table:
+            if not (len(own) and len(blocks)):
+                return schema.empty_table()
+            return join(own, _unpacked(blocks, dtype))
+
+        bucket = F.expr(f"int(pmod(doc_id, {MODULUS}L) * {MULTIPLIER} % {MODULUS} % {buckets})")
+        asked = _grouped(rows.withColumn("doc_bucket", bucket), "doc_bucket", buckets)
+        return asked.cogroup(self._documents()).applyInArrow(joined, from_arrow_schema(schema))
+
+    def _blocks(self, bucket: str) -> DataFrame:
+        return self.counted.where(F.col(bucket).isNotNull()).select(bucket, "records")
+
+    def _documents(self) -> GroupedData:
+        repeats = self.repeats
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield repeats.document_blocks(_as_records(batch, repeats.counted_dtype))
+
+        blocks = self._blocks("doc_bucket")
+        blocks = blocks.union(self.frequent.mapInArrow(pack, blocks.schema))
+        return _grouped(blocks, "doc_bucket", repeats.buckets)
+
+
+def _grouped(rows: DataFrame, bucket: str, buckets: int) -> GroupedData:
+    """``rows`` grouped by their column ``bucket``, each group in a task of its own."""
+    return rows.repartitionById(buckets, bucket).groupBy(bucket)
+
+
+def _unpacked(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
+    parts = [Ragged.of_bytes(chunk).values for chunk in blocks["records"].chunks if len(chunk)]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(dtype)
+
+
+def _as_records(rows: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    records = np.empty(len(rows), dtype)
+    for name in dtype.names:
+        records[name] = rows[name].to_numpy()
+    return records

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,16 @@ MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers."""
-    mixed = values ^ (values >> 30)
+    return _scrambled(values ^ (values >> 30))
+
+
+def seeded_mixes(values: np.ndarray, seeds: np.ndarray) -> Iterator[np.ndarray]:
+    """``mix(values ^ seed)`` for each seed, with the first step taken once for all of them."""
+    folded = values ^ (values >> 30)
+    return (_scrambled(folded ^ seed) for seed in seeds ^ (seeds >> 30))
+
+
+def _scrambled(mixed: np.ndarray) -> np.ndarray:
     mixed *= MIXERS[0]
     mixed ^= mixed >> 27
     mixed *= MIXERS[1]
@@ -24,13 +35,20 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of each non-empty range of bytes."""
-    counts = (lengths + 7) >> 3
-    ends, place = np.cumsum(counts), ranges(0, counts)
-    chunks = eight_bytes(data)[np.repeat(starts, counts) + 8 * place]
+    """A hash of each non-empty range of bytes: a sum over its chunks of eight."""
+    eights = eight_bytes(data)
+    firsts = eights[starts] << (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
+    hashes = mix(firsts + GOLDEN) + lengths.astype(np.uint64) * GOLDEN
+
+    longer = np.flatnonzero(lengths > 8)
+    starts, lengths = starts[longer], lengths[longer]
+    counts = (lengths - 1) >> 3
+    ends, place = np.cumsum(counts), ranges(1, counts)
+    chunks = eights[np.repeat(starts, counts) + 8 * place]
     chunks[ends - 1] <<= (8 * (-lengths & 7)).astype(np.uint64)
     chunks += (place.view(np.uint64) + 1) * GOLDEN
-    return np.add.reduceat(mix(chunks), ends - counts) + lengths.astype(np.uint64) * GOLDEN
+    hashes[longer] += np.add.reduceat(mix(chunks), ends - counts)
+    return hashes
 
 
 def word_hashes(texts: pa.Array) -> Ragged:

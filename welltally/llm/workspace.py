@@ -60,13 +60,6 @@ class Workspace:
         table = self._tables[folder] = write_table(rows, folder.path, partition_by)
         return table
 
-    def view(self, rows: DataFrame, *tables: DataFrame) -> DataFrame:
-        """``rows``, which read the stored ``tables``; releasing them now releases those."""
-        for folder, table in self._tables.items():
-            if any(table is part for part in tables):
-                self._tables[folder] = rows
-        return rows
-
     def release(self, *tables: DataFrame) -> None:
         """Remove stored tables that no later step reads."""
         for folder, table in self._tables.items():
