@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, drop_file, files_of, frame, rows_of, rows_shuffled, write_archive
 from welltally.jobs.medallion import refresh, replay
+from welltally.jobs.quality import silver_expectations
 from welltally.jobs.withdrawal import withdraw_files
 from welltally.session import filled_in
 from welltally.sources.feeds import COSTS, PRODUCTION
@@ -145,3 +146,19 @@ def test_a_task_reads_a_bounded_share_of_many_files(spark, lake, tmp_path, setti
 
         drain(file_stream(spark, "text string").parquet(folder), lake, table, note_tasks)
     assert len(tasks) == 3 and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+@pytest.fixture
+def archive_for_ten_tasks(tmp_path, settings, monkeypatch) -> str:
+    monkeypatch.setattr("welltally.plans.silver.SORTED_LINES_PER_TASK", ROWS // 10)
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    settings({f"spark.sql.adaptive.{size}": "1" for size in sizes})
+    return write_archive(tmp_path / "archive", production_feed=month_of(PRODUCTION))
+
+
+def test_a_larger_feed_has_its_rules_counted_by_more_tasks(spark, archive_for_ten_tasks):
+    with rows_shuffled(spark) as stages:
+        counts = silver_expectations(spark, archive_for_ten_tasks)
+    # Each task that sorts a share of the feed passes on one row of counts.
+    assert sorted(stages)[-2:] == [10, ROWS]
+    assert rows_of(counts.where("passed > 0"), "passed") == [(ROWS,)] * 3

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from welltally.concurrency import run_together
 from welltally.operators.expectations import Rule, count_rules, failed_rule_names
 from welltally.plans.gold import KPI_RULES, read_kpis
-from welltally.plans.silver import parse_beside_raw, read_clean
+from welltally.plans.silver import parse_beside_raw, read_clean, room_to_clean
 from welltally.quality_log import log_counts, whole_table_counts
 from welltally.sources.archive import read_archive
 from welltally.sources.feeds import FEEDS, PRODUCTION, Feed
@@ -55,7 +55,8 @@ def silver_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     def check(feed: Feed) -> None:
         check_table(lake, SILVER[feed], read_clean(spark, data_dir, feed), feed.silver_rules)
 
-    run_together(spark, (partial(check, feed) for feed in FEEDS))
+    with room_to_clean(spark, data_dir, FEEDS):
+        run_together(spark, (partial(check, feed) for feed in FEEDS))
     return whole_table_counts(lake)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,12 @@ from welltally.functions.parsing import empty_to_null, parse_date, parse_number
 from welltally.operators.dedupe import first_delivery
 from welltally.operators.expectations import enforce
 from welltally.operators.placement import Placement
+from welltally.session import filled_in
 from welltally.sources.archive import read_archive
 from welltally.sources.feeds import LINEAGE, Feed
 
 KEY_PARSERS = {"pozo_id": empty_to_null, "fecha": parse_date}
+SORTED_LINES_PER_TASK = 1_000_000
 
 
 def parse_lines(lines: DataFrame, feed: Feed, keep: Sequence[Column | str] = LINEAGE) -> DataFrame:
@@ -70,3 +74,18 @@ def read_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
 def read_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The silver rows of an archived feed."""
     return clean(read_archive(spark, data_dir, feed.archive), feed)
+
+
+def room_to_clean(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed]
+) -> AbstractContextManager[None]:
+    """A block whose shuffles have enough partitions to compute :func:`read_clean` of ``feeds``.
+
+    Each partition is sorted whole. Adaptive execution merges small ones but cannot split those of
+    an aggregate, so with a fixed number of them a task's memory would grow with the feed.
+    """
+    lines = max(read_archive(spark, data_dir, feed.archive).count() for feed in feeds)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = max(usual, ceil(lines / SORTED_LINES_PER_TASK))
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return filled_in(spark, {setting: str(count)})
