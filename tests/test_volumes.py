@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, drop_file, files_of, frame, rows_of, rows_shuffled, write_archive
+from welltally.jobs.export import landing_csv_export
 from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.quality import silver_expectations
 from welltally.jobs.withdrawal import withdraw_files
@@ -162,3 +163,9 @@ def test_a_larger_feed_has_its_rules_counted_by_more_tasks(spark, archive_for_te
     # Each task that sorts a share of the feed passes on one row of counts.
     assert sorted(stages)[-2:] == [10, ROWS]
     assert rows_of(counts.where("passed > 0"), "passed") == [(ROWS,)] * 3
+
+
+def test_a_larger_feed_is_exported_by_more_tasks(spark, archive_for_ten_tasks):
+    exported = landing_csv_export(spark, archive_for_ten_tasks)
+    assert sum("/production/" in file for file in exported.inputFiles()) == 10
+    assert exported.count() == ROWS

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from welltally.concurrency import run_together
 from welltally.errors import ForeignFolderError
-from welltally.plans.silver import read_clean
+from welltally.plans.silver import read_clean, room_to_clean
 from welltally.sources.feeds import FEEDS, Feed
 from welltally.sources.files import Location
 from welltally.sources.landing import feed_folder, read_feed_csv, write_feed_csv
@@ -56,5 +56,6 @@ def _claim(base: Location) -> None:
 def landing_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of the archived feeds, exported and read back."""
     base = scratch_folder(spark).path
-    export_feeds(spark, {feed: read_clean(spark, data_dir, feed) for feed in FEEDS}, base)
+    with room_to_clean(spark, data_dir, FEEDS):
+        export_feeds(spark, {feed: read_clean(spark, data_dir, feed) for feed in FEEDS}, base)
     return read_export(spark, base)
