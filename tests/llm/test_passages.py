@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given
@@ -22,6 +23,7 @@ from welltally.llm.compact_windows import compact_windows, sliding_jaccard
 from welltally.llm.passages import (
     Search,
     _alignments,
+    _holders,
     _meetings,
     find_passages,
     near_duplicate_passages,
@@ -173,6 +175,24 @@ def test_copies_keep_their_own_echoes_and_their_windows_are_not_shuffled_as_rows
     assert max(stages) < 3 * (8 * 5000 // search.tile)
 
 
+def test_a_family_of_near_copies_lists_each_of_its_tiles_once(spark, many_partitions):
+    base, listed = prose(3000, 150), []
+    texts = [base]
+    for n in range(100):
+        texts.append(with_word(with_word(base, n + 10, f"one{n}"), n + 30, f"other{n}"))
+
+    def listing(*arguments):
+        holders = _holders(*arguments)
+        listed.extend(holders.select("doc_id", "tile").collect())
+        return holders
+
+    with patch("welltally.llm.passages._holders", listing):
+        found = words_in(find_passages(documents(spark, texts).coalesce(1)).collect())
+    assert len(texts) < len(listed) == len(set(listed))
+    exact, near = (words_in_repeats(dict(enumerate(texts)), least) for least in (1, 0.75))
+    assert exact <= found <= near
+
+
 def test_an_empty_table(spark):
     assert find_passages(documents(spark, [])).collect() == []
 

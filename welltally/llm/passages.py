@@ -62,6 +62,7 @@ PASSAGE_COLUMNS = (
 )
 TILE_KEY = ["doc_id", "tile"]
 TOKENS = pa.schema({"token": pa.int64()})
+RUNS = pa.schema({"doc_id": pa.int64(), "tile": pa.int32(), "starts": pa.int64()})
 CANDIDATES = pa.schema(
     dict.fromkeys(("doc_id", "source_doc_id", "starts", "likely"), pa.int64())
     | dict.fromkeys(("tile", "source_start"), pa.int32())
@@ -392,7 +393,11 @@ def _without(runs: DataFrame, verified: DataFrame, mask: str) -> DataFrame:
 
 
 def _holders(windows: Repeated, open_runs: DataFrame, search: Search, work: Workspace) -> DataFrame:
-    """The tiles and ``starts`` of the windows that have a min-hash of an open run."""
+    """The tiles and ``starts`` of the windows that have a min-hash of an open run.
+
+    In a large family of copies nearly every window has one. A document's windows are therefore
+    brought together first, so that a tile makes one row however many of them reach it.
+    """
 
     def minima(runs: pa.Table, records: np.ndarray) -> pa.Table:
         votes, tile, starts = _tiled(_later(records), search)
@@ -403,7 +408,7 @@ def _holders(windows: Repeated, open_runs: DataFrame, search: Search, work: Work
         return pa.table([pa.array(wanted).unique()], schema=TOKENS)
 
     wanted = work.store(windows.beside(open_runs, minima, TOKENS))
-    return windows.rows(wanted, partial(_covered, search=search))
+    return windows.by_document(partial(_covered, search=search), RUNS, wanted)
 
 
 def _covered(windows: np.ndarray, search: Search) -> pa.Table:
@@ -411,7 +416,7 @@ def _covered(windows: np.ndarray, search: Search) -> pa.Table:
     windows, tile, starts = _tiled(windows, search)
     tiles, in_tile = _groups(_document_keys(windows["doc_id"])[0] + tile)
     key = [windows["doc_id"].take(tiles), tile[tiles].astype(np.int32)]
-    return pa.table([*key, _bit_or(starts, in_tile, len(tiles))], [*TILE_KEY, "starts"])
+    return pa.table([*key, _bit_or(starts, in_tile, len(tiles))], schema=RUNS)
 
 
 def _shared_shingles(

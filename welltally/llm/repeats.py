@@ -210,34 +210,20 @@ class Repeated:
         """The ``token``, ``doc_id`` and ``place`` of the records with the weight ``UNCOUNTED``."""
         return self.counted.where(F.col("weight") == UNCOUNTED).select("token", "doc_id", "place")
 
-    def rows(self, tokens: DataFrame | None = None, convert: Convert = as_table) -> DataFrame:
-        """What ``convert`` makes of all records, or of those with a ``token`` among ``tokens``."""
-        dtype, buckets = self.repeats.counted_dtype, self.repeats.buckets
-        schema = from_arrow_schema(convert(np.zeros(0, dtype)).schema)
-
-        def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from convert(_as_records(batch, dtype)).to_batches()
+    def rows(self, tokens: DataFrame | None = None) -> DataFrame:
+        """A row for each record, or for each with a ``token`` among ``tokens``."""
+        dtype = self.repeats.counted_dtype
+        return self._rare(tokens, as_table).union(self._frequent(tokens).select(*dtype.names))
 
-        def of_tokens(blocks: pa.Table, wanted: pa.Table) -> pa.Table:
-            records = _unpacked(blocks, dtype)
-            own = pa.array(np.ascontiguousarray(records["token"]))
-            return convert(records.take(np.flatnonzero(pc.is_in(own, wanted["token"]))))
+    def by_document(
+        self, convert: Convert, schema: pa.Schema, tokens: DataFrame | None = None
+    ) -> DataFrame:
+        """What ``convert`` makes of each bucket of whole documents' records.
 
-        frequent, blocks = self.frequent, _grouped(self._blocks("bucket"), "bucket", buckets)
-        if tokens is None:
-            others = blocks.applyInArrow(lambda held: convert(_unpacked(held, dtype)), schema)
-        else:
-            frequent = frequent.join(tokens.hint("shuffle_hash"), "token", "semi")
-            bucket = F.pmod("token", F.lit(buckets)).cast("int").alias("bucket")
-            asked = _grouped(tokens.select("token", bucket), "bucket", buckets)
-            others = blocks.cogroup(asked).applyInArrow(of_tokens, schema)
-        return others.union(frequent.mapInArrow(of_rows, schema))
-
-    def by_document(self, convert: Convert, schema: pa.Schema) -> DataFrame:
-        """What ``convert`` makes of each bucket of whole documents' records."""
+        With ``tokens``, it is given only the records with a ``token`` among these.
+        """
         dtype = self.repeats.counted_dtype
-        return self._documents().applyInArrow(
+        return self._documents(tokens).applyInArrow(
             lambda blocks: convert(_unpacked(blocks, dtype)), from_arrow_schema(schema)
         )
 
@@ -259,15 +245,40 @@ class Repeated:
     def _blocks(self, bucket: str) -> DataFrame:
         return self.counted.where(F.col(bucket).isNotNull()).select(bucket, "records")
 
-    def _documents(self) -> GroupedData:
+    def _frequent(self, tokens: DataFrame | None) -> DataFrame:
+        if tokens is None:
+            return self.frequent
+        return self.frequent.join(tokens.hint("shuffle_hash"), "token", "semi")
+
+    def _rare(self, tokens: DataFrame | None, convert: Convert) -> DataFrame:
+        """What ``convert`` makes of the records in blocks, one bucket of tokens at a time."""
+        dtype, buckets = self.repeats.counted_dtype, self.repeats.buckets
+        schema = from_arrow_schema(convert(np.zeros(0, dtype)).schema)
+
+        def of_tokens(blocks: pa.Table, wanted: pa.Table) -> pa.Table:
+            records = _unpacked(blocks, dtype)
+            own = pa.array(np.ascontiguousarray(records["token"]))
+            return convert(records.take(np.flatnonzero(pc.is_in(own, wanted["token"]))))
+
+        blocks = _grouped(self._blocks("bucket"), "bucket", buckets)
+        if tokens is None:
+            return blocks.applyInArrow(lambda held: convert(_unpacked(held, dtype)), schema)
+        bucket = F.pmod("token", F.lit(buckets)).cast("int").alias("bucket")
+        asked = _grouped(tokens.select("token", bucket), "bucket", buckets)
+        return blocks.cogroup(asked).applyInArrow(of_tokens, schema)
+
+    def _documents(self, tokens: DataFrame | None = None) -> GroupedData:
         repeats = self.repeats
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield repeats.document_blocks(_as_records(batch, repeats.counted_dtype))
 
-        blocks = self._blocks("doc_bucket")
-        blocks = blocks.union(self.frequent.mapInArrow(pack, blocks.schema))
+        if tokens is None:
+            blocks = self._blocks("doc_bucket")
+        else:
+            blocks = self._rare(tokens, lambda records: pa.table(repeats.document_blocks(records)))
+        blocks = blocks.union(self._frequent(tokens).mapInArrow(pack, blocks.schema))
         return _grouped(blocks, "doc_bucket", repeats.buckets)
 
 
