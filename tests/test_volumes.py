@@ -14,6 +14,7 @@ from welltally.jobs.export import landing_csv_export
 from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.quality import silver_expectations
 from welltally.jobs.withdrawal import withdraw_files
+from welltally.models.training import experiment_on_archive
 from welltally.session import filled_in
 from welltally.sources.feeds import COSTS, PRODUCTION
 from welltally.sources.landing import land_lines, write_feed_csv
@@ -22,7 +23,14 @@ from welltally.streaming.margin import update_daily_margin
 from welltally.streaming.runner import drain
 from welltally.streaming.silver import merge_into_silver
 from welltally.streaming.timely import update_timely_production
-from welltally.tables import BRONZE, DAILY_MARGIN, KPIS, SILVER, TIMELY_PRODUCTION
+from welltally.tables import (
+    BRONZE,
+    DAILY_MARGIN,
+    FEATURES,
+    KPIS,
+    SILVER,
+    TIMELY_PRODUCTION,
+)
 
 WELLS, DAYS = 40, 28
 ROWS = WELLS * DAYS
@@ -169,3 +177,21 @@ def test_a_larger_feed_is_exported_by_more_tasks(spark, archive_for_ten_tasks):
     exported = landing_csv_export(spark, archive_for_ten_tasks)
     assert sum("/production/" in file for file in exported.inputFiles()) == 10
     assert exported.count() == ROWS
+
+
+def test_features_for_training_shuffle_each_day_once_and_no_flood(
+    spark, tmp_path, settings, many_partitions
+):
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        }
+    )
+    flood = [("W0", "2025-01-01", str(n), "1", "1", "b.csv", at("2025-01")) for n in range(9000)]
+    feeds = {"production_feed": month_of(PRODUCTION) + flood, "cost_feed": month_of(COSTS)}
+    with rows_shuffled(spark) as stages:
+        lake = experiment_on_archive(spark, write_archive(tmp_path / "archive", **feeds)).lake
+    assert [rows for rows in stages if rows > ROWS / 4] == [2 * ROWS - DAYS]
+    sums = sorted(rows_of(lake.read(FEATURES), "oil_bbl", "opex_usd"))
+    assert sums == [(10.0 * (DAYS - 1), 10.0 * DAYS)] + [(10.0 * DAYS, 10.0 * DAYS)] * (WELLS - 1)

@@ -162,7 +162,7 @@ def _risk_metrics(model: Model, test_rows: DataFrame) -> dict[str, float]:
 def experiment_on_archive(spark: SparkSession, data_dir: str) -> RunLog:
     """An empty run log in a new lakehouse that holds the feature table of the archived feeds."""
     lake = Lakehouse.scratch(spark)
-    lake.replace(FEATURES, read_features(spark, data_dir))
+    lake.replace(FEATURES, read_features(spark, data_dir, whole_months=True))
     return RunLog(lake)
 
 

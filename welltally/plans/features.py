@@ -119,9 +119,9 @@ def _feature_columns(span: Callable[[int, int], WindowSpec]) -> dict[str, Column
     }
 
 
-def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows of the archived feeds."""
-    return with_features(read_kpis(spark, data_dir))
+def read_features(spark: SparkSession, data_dir: str, whole_months: bool = False) -> DataFrame:
+    """The feature rows of the archived feeds, on top of :func:`read_kpis`."""
+    return with_features(read_kpis(spark, data_dir, whole_months=whole_months))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

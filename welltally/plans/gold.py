@@ -12,8 +12,10 @@ from welltally.functions.calendar import month_start
 from welltally.functions.numeric import round_half_away
 from welltally.operators.dedupe import delivery_order, group_deliveries, measures_of
 from welltally.operators.expectations import Rule
+from welltally.operators.placement import Placement
 from welltally.plans.silver import own_fields, read_clean, read_deliveries
 from welltally.sources.feeds import COSTS, OIL, OPEX, PRICES, PRODUCTION, Feed
+from welltally.tables import SILVER
 
 # The monthly sum that each daily measure goes into.
 MONTHLY_SUMS = {
@@ -113,19 +115,27 @@ def stack_days(production: DataFrame, costs: DataFrame, *carry: str) -> DataFram
     return readings.unionByName(own_fields(costs, COSTS, *carry), allowMissingColumns=True)
 
 
-def pair_days(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
+def pair_days(delivered: Mapping[Feed, DataFrame], whole_months: bool = False) -> DataFrame:
     """One row per well-day, with its first reading and its first cost line among ``delivered``.
 
-    Both feeds are deduplicated in the same shuffle, which also joins them.
+    Both feeds are deduplicated in the same shuffle, which also joins them. That scatters a well's
+    month over more tasks the larger the feeds are, until summing it shuffles every day again.
+    ``whole_months`` keeps it in one task of bounded size, for which the rows are counted now.
     """
+
+    def earliest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        lines = (F.expr(f"min({feed.name}) AS {feed.name}") for feed in delivered)
+        return group_deliveries(rows, keys).agg(*lines).select(*rows.columns)
+
     readings, costs = (
         rows.selectExpr(*feed.keys, f"{delivery_order(feed.measures)} AS {feed.name}")
         for feed, rows in delivered.items()
     )
     both = readings.unionByName(costs, allowMissingColumns=True)
-    first = group_deliveries(both, PRODUCTION.keys).agg(
-        *(F.expr(f"min({feed.name}) AS {feed.name}") for feed in delivered)
-    )
+    if whole_months:
+        first = Placement(both, SILVER[PRODUCTION]).reduce(both, earliest)
+    else:
+        first = earliest(both, PRODUCTION.keys)
     measures = (column for feed in delivered for column in measures_of(feed.name, feed.measures))
     is_reading = f"{PRODUCTION.name} IS NOT NULL AS is_reading"
     return first.selectExpr(*PRODUCTION.keys, is_reading, *measures)
@@ -165,13 +175,19 @@ def monthly_oil(production: DataFrame) -> DataFrame:
 
 
 def read_kpis(
-    spark: SparkSession, data_dir: str, production: Feed = PRODUCTION, costs: Feed = COSTS
+    spark: SparkSession,
+    data_dir: str,
+    production: Feed = PRODUCTION,
+    costs: Feed = COSTS,
+    whole_months: bool = False,
 ) -> DataFrame:
     """The KPI rows of the archived feeds, as far as the measures of the given feeds allow.
 
     Every measure takes part in choosing among deliveries, so Spark cannot prune them by itself.
+    For ``whole_months``, see :func:`pair_days`.
     """
-    days = pair_days({feed: read_deliveries(spark, data_dir, feed) for feed in (production, costs)})
+    delivered = {feed: read_deliveries(spark, data_dir, feed) for feed in (production, costs)}
+    days = pair_days(delivered, whole_months)
     return derive_kpis(monthly_totals(days), read_clean(spark, data_dir, PRICES))
 
 
