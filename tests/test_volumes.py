@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, drop_file, files_of, frame, rows_of, rows_shuffled, write_archive
 from welltally.jobs.export import landing_csv_export
+from welltally.jobs.gold import snapshot_of_archive
 from welltally.jobs.medallion import refresh, replay
 from welltally.jobs.quality import silver_expectations
 from welltally.jobs.withdrawal import withdraw_files
@@ -27,6 +28,7 @@ from welltally.tables import (
     BRONZE,
     DAILY_MARGIN,
     FEATURES,
+    KPI_SNAPSHOT,
     KPIS,
     SILVER,
     TIMELY_PRODUCTION,
@@ -195,3 +197,14 @@ def test_features_for_training_shuffle_each_day_once_and_no_flood(
     assert [rows for rows in stages if rows > ROWS / 4] == [2 * ROWS - DAYS]
     sums = sorted(rows_of(lake.read(FEATURES), "oil_bbl", "opex_usd"))
     assert sums == [(10.0 * (DAYS - 1), 10.0 * DAYS)] + [(10.0 * DAYS, 10.0 * DAYS)] * (WELLS - 1)
+
+
+def test_a_snapshot_of_the_archive_shuffles_each_day_once(
+    spark, tmp_path, settings, many_partitions
+):
+    settings({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32"})
+    data_dir = write_archive(tmp_path / "archive", production_feed=month_of(PRODUCTION))
+    with rows_shuffled(spark) as stages:
+        lake = snapshot_of_archive(spark, data_dir)
+    assert [rows for rows in stages if rows > ROWS / 4] == [ROWS]
+    assert rows_of(lake.read(KPI_SNAPSHOT), "oil_bbl") == [(10.0 * DAYS,)] * WELLS

@@ -57,7 +57,7 @@ def rebuild_features(lake: Lakehouse) -> None:
 def snapshot_of_archive(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse with the KPI snapshot of the archived feeds."""
     lake = Lakehouse.scratch(spark)
-    lake.replace(KPI_SNAPSHOT, read_kpis(spark, data_dir))
+    lake.replace(KPI_SNAPSHOT, read_kpis(spark, data_dir, whole_months=True))
     return lake
 
 
