@@ -184,27 +184,19 @@ def test_a_larger_feed_is_exported_by_more_tasks(spark, archive_for_ten_tasks):
 def test_features_for_training_shuffle_each_day_once_and_no_flood(
     spark, tmp_path, settings, many_partitions
 ):
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        }
-    )
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
     flood = [("W0", "2025-01-01", str(n), "1", "1", "b.csv", at("2025-01")) for n in range(9000)]
     feeds = {"production_feed": month_of(PRODUCTION) + flood, "cost_feed": month_of(COSTS)}
     with rows_shuffled(spark) as stages:
         lake = experiment_on_archive(spark, write_archive(tmp_path / "archive", **feeds)).lake
-    assert [rows for rows in stages if rows > ROWS / 4] == [2 * ROWS - DAYS]
+    assert [rows for rows in stages if rows > 2 * WELLS] == [2 * ROWS - DAYS]
     sums = sorted(rows_of(lake.read(FEATURES), "oil_bbl", "opex_usd"))
     assert sums == [(10.0 * (DAYS - 1), 10.0 * DAYS)] + [(10.0 * DAYS, 10.0 * DAYS)] * (WELLS - 1)
 
 
-def test_a_snapshot_of_the_archive_shuffles_each_day_once(
-    spark, tmp_path, settings, many_partitions
-):
-    settings({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32"})
+def test_a_snapshot_of_the_archive_shuffles_each_day_once(spark, tmp_path, many_partitions):
     data_dir = write_archive(tmp_path / "archive", production_feed=month_of(PRODUCTION))
     with rows_shuffled(spark) as stages:
         lake = snapshot_of_archive(spark, data_dir)
-    assert [rows for rows in stages if rows > ROWS / 4] == [ROWS]
+    assert [rows for rows in stages if rows > 2 * WELLS] == [ROWS]
     assert rows_of(lake.read(KPI_SNAPSHOT), "oil_bbl") == [(10.0 * DAYS,)] * WELLS
