@@ -13,6 +13,8 @@ from welltally.sources.lakehouse import Table
 # At most this many 64-bit words are broadcast. With 30 million keys, 3 other rows in 100 pass.
 FILTER_WORDS = 1 << 22
 BITS_PER_KEY = 4
+# Up to so many keys of a partition go into a filter without a look at what is stored there.
+FEW_KEYS = 50_000
 
 
 class KeyFilter:
@@ -70,3 +72,19 @@ class Footprint(KeyFilter):
     def narrow(self, stored: DataFrame) -> DataFrame:
         """Like :meth:`KeyFilter.narrow`, without reading the other partitions."""
         return super().narrow(stored.where(self.in_partitions))
+
+
+def possible_matches(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Like :meth:`Footprint.narrow`, for ``rows`` that bring the table's partition column along.
+
+    A large load lies mostly in partitions that hold little or nothing yet. Its keys there would
+    fill the filter until much of the history passed, so such partitions are taken whole instead.
+    """
+    column = F.col(table.partition.column)
+    arriving = dict(rows.groupBy(column).count().collect())
+    large = [value for value, count in arriving.items() if count > FEW_KEYS]
+    held = dict(stored.where(column.isin(large)).groupBy(column).count().collect()) if large else {}
+    whole = [value for value in large if held.get(value, 0) < arriving[value]]
+    searched = column.isin([value for value in arriving if value not in whole])
+    found = KeyFilter(rows.where(searched), table.keys).narrow(stored.where(searched))
+    return found.unionByName(stored.where(column.isin(whole)))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from welltally.operators.footprint import Footprint, KeyFilter
+from welltally.operators.footprint import Footprint, KeyFilter, possible_matches
 from welltally.sources.lakehouse import Lakehouse, Table
 from welltally.sources.scratch import staged
 
@@ -81,7 +81,8 @@ def _upsert_gathered(
 ) -> None:
     lake.finish_rewrites(table)
     with staged(lake.spark, table.partition.assign(changes)) as batch:
-        stored = (within or Footprint(batch, table)).narrow(read_revised(lake, table))
+        current = read_revised(lake, table)
+        stored = within.narrow(current) if within else possible_matches(batch, current, table)
         with staged(lake.spark, stored) as rivals:
             unseen, doubtful = KeyFilter(rivals, table.keys).split(batch)
             lake.append(table, unseen.select(*rivals.columns), gathered=True)
