@@ -11,9 +11,10 @@ from welltally.operators.layout import tile
 from welltally.plans.dashboards import CARDS_VIEW, LAST_MONTHS_VIEW, VIEW_QUERIES
 from welltally.plans.features import with_features
 from welltally.plans.gold import KPI_RULES, monthly_kpis, read_kpis
+from welltally.plans.silver import room_to_clean
 from welltally.quality_log import log_counts
 from welltally.session import TIMESTAMP_STATISTICS, filled_in
-from welltally.sources.feeds import FEEDS
+from welltally.sources.feeds import COSTS, FEEDS, PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.tables import FEATURES, KPI_SNAPSHOT, KPIS, SILVER
 
@@ -57,7 +58,8 @@ def rebuild_features(lake: Lakehouse) -> None:
 def snapshot_of_archive(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse with the KPI snapshot of the archived feeds."""
     lake = Lakehouse.scratch(spark)
-    lake.replace(KPI_SNAPSHOT, read_kpis(spark, data_dir, whole_months=True))
+    with room_to_clean(spark, data_dir, (PRODUCTION, COSTS)):
+        lake.replace(KPI_SNAPSHOT, read_kpis(spark, data_dir, whole_months=True))
     return lake
 
 

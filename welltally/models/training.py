@@ -19,6 +19,8 @@ from welltally.operators.metrics import area_under_roc, confusion, rmse
 from welltally.operators.splits import SEED, class_weights, random_split, stratified_split
 from welltally.plans.features import OIL_LABEL, RISK_LABEL, complete_rows, read_features
 from welltally.plans.runs import METRICS, OIL_ARTIFACT, OIL_RUN_NAME, RISK_ARTIFACT, RISK_RUN_NAME
+from welltally.plans.silver import room_to_clean
+from welltally.sources.feeds import COSTS, PRODUCTION
 from welltally.sources.lakehouse import Lakehouse
 from welltally.sources.scratch import checkpoint
 from welltally.tables import FEATURES, WELL_MONTH
@@ -162,7 +164,8 @@ def _risk_metrics(model: Model, test_rows: DataFrame) -> dict[str, float]:
 def experiment_on_archive(spark: SparkSession, data_dir: str) -> RunLog:
     """An empty run log in a new lakehouse that holds the feature table of the archived feeds."""
     lake = Lakehouse.scratch(spark)
-    lake.replace(FEATURES, read_features(spark, data_dir, whole_months=True))
+    with room_to_clean(spark, data_dir, (PRODUCTION, COSTS)):
+        lake.replace(FEATURES, read_features(spark, data_dir, whole_months=True))
     return RunLog(lake)
 
 

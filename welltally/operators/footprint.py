@@ -42,6 +42,11 @@ class KeyFilter:
         """Exactly the ``stored`` rows that have one of the keys."""
         return self.narrow(stored).join(self._keys.distinct(), self._same_key, "semi")
 
+    def mark(self, stored: DataFrame, name: str) -> DataFrame:
+        """All ``stored`` rows, with column ``name`` true for those that :meth:`narrow` keeps."""
+        joined = stored.join(self._words, self._passes, "left")
+        return joined.withColumn(name, F.col("_set").isNotNull()).drop("_word", "_set")
+
     def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Without a shuffle: the rows that surely have none of the keys, and the rest."""
         return tuple(stored.join(self._words, self._passes, how) for how in ("anti", "semi"))

@@ -12,8 +12,9 @@ from welltally.functions.calendar import month_start
 from welltally.functions.numeric import round_half_away
 from welltally.operators.dedupe import delivery_order, group_deliveries, measures_of
 from welltally.operators.expectations import Rule
+from welltally.operators.month_sums import month_addends
 from welltally.operators.placement import Placement
-from welltally.plans.silver import own_fields, read_clean, read_deliveries
+from welltally.plans.silver import own_fields, read_clean, read_deliveries, tasks_to_clean
 from welltally.sources.feeds import COSTS, OIL, OPEX, PRICES, PRODUCTION, Feed
 from welltally.tables import SILVER
 
@@ -184,10 +185,14 @@ def read_kpis(
     """The KPI rows of the archived feeds, as far as the measures of the given feeds allow.
 
     Every measure takes part in choosing among deliveries, so Spark cannot prune them by itself.
-    For ``whole_months``, see :func:`pair_days`.
+    For ``whole_months``, see :func:`pair_days`. A feed that fills several tasks then repays the
+    extra stages of :func:`month_addends`, which sorts only the days that came more than once.
     """
     delivered = {feed: read_deliveries(spark, data_dir, feed) for feed in (production, costs)}
-    days = pair_days(delivered, whole_months)
+    if whole_months and any(tasks_to_clean(spark, data_dir, feed) > 1 for feed in delivered):
+        days = stack_days(*(month_addends(rows, feed.measures) for feed, rows in delivered.items()))
+    else:
+        days = pair_days(delivered, whole_months)
     return derive_kpis(monthly_totals(days), read_clean(spark, data_dir, PRICES))
 
 

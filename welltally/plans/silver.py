@@ -76,6 +76,11 @@ def read_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return clean(read_archive(spark, data_dir, feed.archive), feed)
 
 
+def tasks_to_clean(spark: SparkSession, data_dir: str, feed: Feed) -> int:
+    """How many tasks it takes for each to hold a bounded share of an archived feed."""
+    return ceil(read_archive(spark, data_dir, feed.archive).count() / SORTED_LINES_PER_TASK)
+
+
 def room_to_clean(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed]
 ) -> AbstractContextManager[None]:
@@ -84,8 +89,7 @@ def room_to_clean(
     Each partition is sorted whole. Adaptive execution merges small ones but cannot split those of
     an aggregate, so with a fixed number of them a task's memory would grow with the feed.
     """
-    lines = max(read_archive(spark, data_dir, feed.archive).count() for feed in feeds)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = max(usual, ceil(lines / SORTED_LINES_PER_TASK))
+    count = max(usual, *(tasks_to_clean(spark, data_dir, feed) for feed in feeds))
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     return filled_in(spark, {setting: str(count)})
